@@ -1,0 +1,75 @@
+"""Tree ensembles for a series that is too long for one task, fitted on all its rows by MLlib."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from gridcast.models import trees
+from gridcast.models.trees import TreeSettings
+from gridcast.storage.scratch import materialize_measured, scratch_folder
+
+
+def fit_across_cluster(rows: DataFrame, inputs: Sequence[str], settings: TreeSettings) -> DataFrame:
+    """Fit one model and return it as a single row with its ``ensemble``, like those fitted in a task."""
+    features = F.array(*(F.coalesce(name, F.lit(trees.MISSING)).cast("float").cast("double") for name in inputs))
+    examples, target = materialize_measured(
+        rows.select(array_to_vector(features).alias("features"), F.col("target_load").alias("label")),
+        rows=F.count("*"),
+        low=F.min("label"),
+        high=F.max("label"),
+    )
+    model = _estimator(settings, target["rows"]).fit(examples)
+    folder = scratch_folder(rows.sparkSession, "model")
+    model.save(folder)
+    nodes = rows.sparkSession.read.parquet(f"{folder}/data").selectExpr(
+        "treeID AS tree",
+        "nodeData.id",
+        "nodeData.leftChild AS left",
+        "nodeData.rightChild AS right",
+        "nodeData.prediction",
+        "nodeData.split.featureIndex AS feature",
+        "get(nodeData.split.leftCategoriesOrThreshold, 0) AS threshold",
+    )
+    weights = np.array(model.treeWeights)
+    bounds = {} if settings.boosted else {"low": target["low"], "high": target["high"]}
+
+    def to_ensemble(saved: pd.DataFrame) -> pd.DataFrame:
+        saved = saved.sort_values(["tree", "id"], ignore_index=True)
+        root, children = saved.index.to_numpy() - saved["id"].to_numpy(), saved[["left", "right"]].to_numpy()
+        level, levels = np.unique(root), []
+        while len(level):
+            levels.append(level)
+            parents = level[children[level, 0] >= 0]
+            level = (root[parents, None] + children[parents]).ravel()
+        ordered = saved.iloc[np.concatenate(levels)].sort_values("tree", kind="stable")
+        value = np.where(ordered["left"] < 0, ordered["prediction"] * weights[ordered["tree"]], ordered["threshold"])
+        feature, sizes = ordered["feature"].to_numpy(np.int8), np.bincount(ordered["tree"])
+        ensemble = trees.Ensemble(feature, value.astype(np.float32), sizes, 0.0, not settings.boosted, **bounds)
+        return pd.DataFrame({"ensemble": [ensemble.to_bytes()]})
+
+    # The group is the nodes of this one model, whose number the settings bound.
+    return nodes.groupBy(F.lit("model")).applyInPandas(to_ensemble, "ensemble binary")
+
+
+def _estimator(settings: TreeSettings, row_count: int) -> GBTRegressor | RandomForestRegressor:
+    shared = {
+        "maxDepth": settings.max_depth,
+        "maxBins": trees.MAX_BINS,
+        "minInstancesPerNode": settings.min_node_rows,
+        # MLlib measures the gain of a split per row.
+        "minInfoGain": settings.min_gain / row_count,
+        "subsamplingRate": settings.row_share,
+        "featureSubsetStrategy": str(float(settings.column_share)),
+        "seed": settings.seed,
+    }
+    if not settings.boosted:
+        return RandomForestRegressor(numTrees=settings.trees, **shared)
+    # MLlib fits each tree to twice the residual, so half the step gives the same rate.
+    return GBTRegressor(maxIter=settings.trees, stepSize=settings.learning_rate / 2, **shared)
