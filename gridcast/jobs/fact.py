@@ -7,15 +7,14 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridcast.functions.clock import day_of, year_month
+from gridcast.functions.clock import day_of, midnight
 from gridcast.operators.balance import matching
 from gridcast.operators.merge import changed_rows
 from gridcast.plans import calendar, fact, land_use
 from gridcast.schemas import LOAD_KEYS
-from gridcast.storage.scratch import materialize_measured
 from gridcast.storage.table import Table
 from gridcast.storage.warehouse import Warehouse
-from gridcast.storage.writes import VERSION_STAMPS, action_since, upsert_into
+from gridcast.storage.writes import VERSION_STAMPS, action_since, batch_for, upsert_into
 
 log = logging.getLogger(__name__)
 
@@ -70,23 +69,20 @@ def repair(
     """
     table, load, weather = warehouse.table(FACT), warehouse.table("stg_load"), warehouse.table("stg_weather")
     areas = _areas(warehouse, areas)
-    scope, size = materialize_measured(
-        fact.refresh_scope(table.read(), fact.touched_days(new_load, new_weather, areas)),
-        days=F.count("*"),
-        months=F.collect_set(year_month(F.col("day"))),
-    )
+    days = fact.refresh_scope(table.read(), fact.touched_days(new_load, new_weather, areas))
+    scope = batch_for(table, days.withColumn("datetime", midnight(F.col("day"))))
 
-    def on_days(rows: DataFrame, days: DataFrame) -> DataFrame:
-        return matching(rows.withColumn("day", day_of(F.col("datetime"))), days, size["days"]).drop("day")
+    def on_days(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+        return matching(rows.withColumn("day", day_of(F.col("datetime"))), wanted, scope.count).drop("day")
 
-    affected = scope.where("is_affected").select("area_id", "day")
+    affected = scope.rows.where("is_affected").select("area_id", "day")
     rebuilt = fact.build_fact(
-        on_days(load.read(size["months"]), scope.select("area_id", "day")),
-        on_days(weather.read(size["months"]), scope.join(areas, "area_id").select("station_id", "day").distinct()),
+        on_days(load.read(scope.labels), scope.rows.select("area_id", "day")),
+        on_days(weather.read(scope.labels), scope.rows.join(areas, "area_id").select("station_id", "day").distinct()),
         areas,
         align=table.notes.get("align", "exact"),
     )
-    stored = on_days(table.read(size["months"]), affected)
+    stored = on_days(table.read(scope.labels), affected)
     changes = changed_rows(on_days(rebuilt, affected), stored, LOAD_KEYS, fact.COMPUTED_COLUMNS)
     return merge(warehouse, changes, {**(progress or _progress(load, weather)), "lag_mode": "rows"})
 

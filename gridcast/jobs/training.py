@@ -15,6 +15,7 @@ from gridcast.functions.clock import at
 from gridcast.functions.horizons import ALL_HORIZONS
 from gridcast.functions.weather import WEATHER_MEASURES
 from gridcast.jobs.fact import FACT
+from gridcast.jobs.parallel import side_by_side
 from gridcast.models.catalog import GRIDS, LEARNERS
 from gridcast.models.evaluation import cross_validate, holdout_errors
 from gridcast.operators.balance import attach
@@ -110,8 +111,7 @@ def examples(warehouse: Warehouse, now: datetime, options: TrainingOptions) -> D
     """One row per reading of the training window and horizon, with the inputs of the configuration."""
     rows = recent_readings_with_weather(warehouse, now)
     shifted = shift_ready_areas(warehouse, rows, options.min_readings, options.use_rolling)
-    per_horizon = features.by_horizon(shifted, options.horizons, options.min_readings)
-    return features.with_inputs(per_horizon, options.use_weather, options.use_rolling)
+    return features.with_inputs_by_horizon(shifted, options.inputs, options.horizons, options.min_readings)
 
 
 def recent_readings(warehouse: Warehouse, now: datetime) -> DataFrame:
@@ -158,9 +158,12 @@ def finish_run(
     errors = evaluated.rows
 
     saved = models.join(errors, list(MODEL_KEYS)).withColumns({**described, "saved_at": at(now)})
-    upsert_into(warehouse.table("models"), saved)
     predictions = scored.join(errors, list(MODEL_KEYS)).withColumns(described)
-    logged = warehouse.table("model_predictions").append_once(predictions, model_name, token)
+    _, logged = side_by_side(
+        warehouse.spark,
+        lambda: upsert_into(warehouse.table("models"), saved),
+        lambda: warehouse.table("model_predictions").append_once(predictions, model_name, token),
+    )
     log.info("%s: %d models saved, %d predictions logged", model_name, evaluated.count, logged.count)
     return TrainingRun(models, errors, predictions, logged.rows, trials)
 

@@ -61,7 +61,7 @@ def fit_across_cluster(rows: DataFrame, inputs: Sequence[str], settings: TreeSet
 def _estimator(settings: TreeSettings, row_count: int) -> GBTRegressor | RandomForestRegressor:
     shared = {
         "maxDepth": settings.max_depth,
-        "maxBins": trees.MAX_BINS,
+        "maxBins": trees.bins_for(row_count),
         "minInstancesPerNode": settings.min_node_rows,
         # MLlib measures the gain of a split per row.
         "minInfoGain": settings.min_gain / row_count,

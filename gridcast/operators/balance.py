@@ -7,8 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A million keys of a few fixed-width columns make a hash table of well under 100 MB.
-MAX_BROADCAST_KEYS = 1_000_000
+from gridcast.storage.scratch import materialize_measured
+
+MAX_BROADCAST_BYTES = 64 << 20
+# What a row of a few fixed-width columns takes in a hash table, at most.
+NARROW_ROW_BYTES = 128
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -25,14 +28,23 @@ def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str =
     return rows.join(summary.repartition(F.xxhash64(*keys)), list(keys), how)
 
 
+def lookup(rows: DataFrame, row_bytes: int = NARROW_ROW_BYTES) -> DataFrame:
+    """Compute the smaller side of a join now, and mark it for broadcast if its counted size allows.
+
+    Spark would learn that size only after shuffling the larger side for nothing. Beyond the limit
+    the join is a shuffle, whose hot keys adaptive execution splits.
+    """
+    rows, found = materialize_measured(rows, count=F.count("*"))
+    return _broadcast_if_small(rows, found["count"] * row_bytes)
+
+
 def matching(rows: DataFrame, wanted: DataFrame, at_most: int) -> DataFrame:
     """The rows whose key occurs in ``wanted``, which is known to have ``at_most`` that many rows.
 
     A short list of keys is broadcast, so a large table is filtered where it is read. A long one
     is joined by shuffle.
     """
-    keys = F.broadcast(wanted) if at_most <= MAX_BROADCAST_KEYS else wanted
-    return rows.join(keys, wanted.columns, "left_semi")
+    return rows.join(_broadcast_if_small(wanted, at_most * NARROW_ROW_BYTES), wanted.columns, "left_semi")
 
 
 def spread(files: DataFrame, id_column: str) -> DataFrame:
@@ -41,3 +53,7 @@ def spread(files: DataFrame, id_column: str) -> DataFrame:
     if files.isStreaming or files.rdd.getNumPartitions() >= cores:
         return files
     return files.repartition(cores, id_column)
+
+
+def _broadcast_if_small(rows: DataFrame, size_bytes: int) -> DataFrame:
+    return F.broadcast(rows) if size_bytes <= MAX_BROADCAST_BYTES else rows

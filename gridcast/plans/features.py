@@ -123,22 +123,25 @@ def labelled(rows: DataFrame) -> DataFrame:
     return rows.where("target_load IS NOT NULL")
 
 
-def supervised(rows: DataFrame, use_rolling: bool = False, min_readings: int = MIN_TRAINING_READINGS) -> DataFrame:
+def supervised(rows: DataFrame, min_readings: int = MIN_TRAINING_READINGS) -> DataFrame:
     """The labelled rows of readings for all horizons."""
-    return labelled(by_horizon(with_shifts(rows, use_rolling), min_readings=min_readings))
+    return labelled(by_horizon(with_shifts(rows), min_readings=min_readings))
 
 
-def with_inputs(rows: DataFrame, use_weather: bool = True, use_rolling: bool = False) -> DataFrame:
-    """Give rows of ``by_horizon`` the inputs of a configuration, as doubles without nulls."""
-    is_holiday = F.col("is_holiday") if "is_holiday" in rows.columns else F.lit(False)
+def with_inputs_by_horizon(
+    shifted: DataFrame,
+    inputs: Sequence[str],
+    horizons: Sequence[str] = ALL_HORIZONS,
+    min_readings: int = MIN_TRAINING_READINGS,
+) -> DataFrame:
+    """Like ``by_horizon``, with the named inputs as doubles without nulls."""
     terms = {
         **calendar_encodings(F.col("datetime")),
-        "is_holiday": F.coalesce(is_holiday, F.lit(False)),
-        "lag_horizon": F.coalesce("lag_horizon", F.lit(0.0)),
-        **(filled_weather_terms() if use_weather else {}),
+        **filled_weather_terms(),
+        "is_holiday": F.col("is_holiday").eqNullSafe(True) if "is_holiday" in shifted.columns else F.lit(False),
     }
-    names = input_names(use_weather, use_rolling)
-    return rows.withColumns({name: terms.get(name, F.col(name)).cast("double") for name in names})
+    shared = {name: terms.get(name, F.col(name)).cast("double") for name in inputs if name != "lag_horizon"}
+    return by_horizon(shifted.withColumns(shared), horizons, min_readings).fillna({"lag_horizon": 0.0})
 
 
 def training_readiness(rows: DataFrame, areas: DataFrame, min_readings: int = MIN_TRAINING_READINGS) -> DataFrame:
@@ -188,7 +191,8 @@ def approximate_split(rows: DataFrame, min_readings: int = MIN_TRAINING_READINGS
 
 def _rolling_means(series: WindowSpec) -> dict[str, Column]:
     recent, filled = series.rowsBetween(1 - ROLLING_READINGS, 0), filled_weather()
-    return {name: F.round(F.avg(filled[measure]).over(recent), 6) for name, measure in ROLLING_INPUTS.items()}
+    count = F.least(F.row_number().over(series), F.lit(ROLLING_READINGS))
+    return {name: F.round(F.sum(filled[measure]).over(recent) / count, 6) for name, measure in ROLLING_INPUTS.items()}
 
 
 def _fold() -> Column:

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gridcast.functions.clock import year_month
+from gridcast.functions.clock import day_of
 from gridcast.functions.horizons import is_known_horizon
 
 
@@ -18,15 +18,21 @@ class TableSpec:
 
     columns: str | None = None
     keys: tuple[str, ...] = ()
-    """Natural key, which merges match on and files are sorted by."""
-    partition: Callable[[], Column] | None = None
-    """Name of the folder a row is stored in. It has few values and depends on the key alone."""
+    """Natural key, which merges match on and files are sorted by. It decides a row's partition."""
+    time_column: str | None = None
+    """Partitions the table by month or by day."""
+    category: Callable[[], Column] | None = None
+    """Partitions the table by a text with few values instead."""
     id_column: str | None = None
     """Surrogate id that rises with every append."""
 
+    @property
+    def is_partitioned(self) -> bool:
+        return bool(self.time_column or self.category)
 
-def _by_month(column: str) -> Callable[[], Column]:
-    return lambda: year_month(F.col(column))
+    def label(self) -> Column:
+        """The text by which a row's partition is found: its date or its category."""
+        return day_of(F.col(self.time_column)).cast("string") if self.time_column else self.category()
 
 
 def _by_horizon() -> Column:
@@ -70,14 +76,14 @@ TABLES = {
         """load_id bigint, area_id bigint, datetime timestamp_ntz, load_mw double, source string,
         inserted_at timestamp_ntz, is_processed boolean, origin_id bigint""",
         keys=LOAD_KEYS,
-        partition=_by_month("datetime"),
+        time_column="datetime",
         id_column="load_id",
     ),
     "stg_weather": TableSpec(
         """weather_id bigint, station_id bigint, datetime timestamp_ntz, temp_c double, windspeed_kmh double,
         precip_mm double, humidity_pct double, source string, inserted_at timestamp_ntz, origin_id bigint""",
         keys=WEATHER_KEYS,
-        partition=_by_month("datetime"),
+        time_column="datetime",
         id_column="weather_id",
     ),
     "etl_watermark": TableSpec(
@@ -91,7 +97,7 @@ TABLES = {
         lag_load_168h double, hour int, day_of_week int, month int, is_holiday boolean,
         commercial_area_pct double, industrial_area_pct double, {VERSION_COLUMNS}""",
         keys=LOAD_KEYS,
-        partition=_by_month("datetime"),
+        time_column="datetime",
     ),
     "dim_date": TableSpec(
         """datetime timestamp_ntz, hour int, day_of_week int, month int, year int, season string,
@@ -104,7 +110,7 @@ TABLES = {
         is_backtest boolean, model_algorithm string, use_weather boolean, use_rolling boolean,
         residual_mw double, target_residual_mw double""",
         keys=FORECAST_KEYS,
-        partition=_by_horizon,
+        category=_by_horizon,
         id_column="pred_id",
     ),
     "models": TableSpec(
@@ -114,7 +120,7 @@ TABLES = {
         trees int, max_depth int, ensemble binary, size_bytes bigint, run_rmse double, run_si_pct double,
         saved_at timestamp_ntz, {VERSION_COLUMNS}""",
         keys=(*MODEL_KEYS, "model_name"),
-        partition=_by_model,
+        category=_by_model,
     ),
     "weather_ingest_ledger": TableSpec(
         """file_id bigint, station_id bigint, record_count bigint, outside_month bigint, inserted_rows bigint,
@@ -123,13 +129,13 @@ TABLES = {
     "accepted_feed": TableSpec(
         "area_id bigint, datetime timestamp_ntz, feed_id bigint, load_mw double",
         keys=(*LOAD_KEYS, "feed_id"),
-        partition=_by_month("datetime"),
+        time_column="datetime",
     ),
     "hourly_load": TableSpec(
         """area_id bigint, hour_start timestamp_ntz, reading_count bigint, avg_load_mw double, min_load_mw double,
         max_load_mw double, last_load_mw double""",
         keys=("area_id", "hour_start"),
-        partition=_by_month("hour_start"),
+        time_column="hour_start",
     ),
     "latest_actuals": TableSpec(
         f"""area_id bigint, datetime timestamp_ntz, load_id bigint, load_mw double, source string,
@@ -140,12 +146,12 @@ TABLES = {
         """area_id bigint, target_datetime timestamp_ntz, datetime timestamp_ntz, load_id bigint, load_mw double,
         pred_id bigint, forecast_horizon string, model_run_at timestamp_ntz, predicted_load_mw double""",
         keys=("area_id", "target_datetime"),
-        partition=_by_month("target_datetime"),
+        time_column="target_datetime",
     ),
     "daily_forecast_errors": TableSpec(
         """area_id bigint, forecast_horizon string, target_date date, pair_count bigint, rmse double, mae double,
         si_pct double""",
         keys=(*MODEL_KEYS, "target_date"),
-        partition=_by_month("target_date"),
+        time_column="target_date",
     ),
 }

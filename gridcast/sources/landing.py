@@ -10,7 +10,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.storage.files import Files
+from gridcast.storage.files import Files, stream_options
 from gridcast.storage.warehouse import Warehouse
 
 _FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
@@ -25,6 +25,9 @@ class Landing(Protocol):
 
     def zone_files(self) -> DataFrame: ...
 
+    def new_weather_files(self, files_per_batch: int | None = None) -> DataFrame:
+        """The weather files, past and future, as a stream."""
+
 
 class LandedTables:
     """Files packed into the warehouse tables of the same names, which suits very many small files."""
@@ -44,6 +47,9 @@ class LandedTables:
     def zone_files(self) -> DataFrame:
         return self._warehouse.read("zone_files")
 
+    def new_weather_files(self, files_per_batch: int | None = None) -> DataFrame:
+        return self._warehouse.table("weather_files").stream(files_per_batch)
+
 
 class LandingFolder:
     """Loose files, laid out as::
@@ -66,7 +72,7 @@ class LandingFolder:
 
     def load_files(self) -> DataFrame:
         exports, interties = (
-            self._fetches(folder, "file_id", "area_id").withColumn("source", F.lit(source))
+            _fetches(self._files(folder), "file_id", "area_id").withColumn("source", F.lit(source))
             for source, folder in (("export", self._export_dir), ("intertie", f"{self._root}/intertie"))
         )
         return exports.unionByName(interties).select(
@@ -74,29 +80,20 @@ class LandingFolder:
         )
 
     def report_pages(self) -> DataFrame:
-        pages = self._fetches(f"{self._root}/report", "report_id", "area_id")
+        pages = _fetches(self._files(f"{self._root}/report"), "report_id", "area_id")
         return pages.select("report_id", "area_id", "fetched_at", _utf8_text().alias("html"))
 
     def weather_files(self) -> DataFrame:
-        month = F.regexp_extract("file_name", r"\d{4}-\d\d", 0).try_cast("date")
-        files = self._fetches(f"{self._root}/weather", "file_id", "station_id")
-        return files.select("file_id", "station_id", month.alias("file_month"), "fetched_at", "content")
+        return _station_files(self._files(f"{self._root}/weather"))
 
     def zone_files(self) -> DataFrame:
         area_id = F.regexp_extract("path", r"/(\d+)\.geojson$", 1).try_cast("bigint")
         files = self._files(f"{self._root}/zones").select(area_id.alias("area_id"), _utf8_text().alias("geojson"))
         return files.where("area_id IS NOT NULL")
 
-    def _fetches(self, folder: str, id_column: str, site_column: str) -> DataFrame:
-        site, fetch, name = (F.regexp_extract("path", r"/(\d+)/(\d+)/([^/]+)$", group) for group in (1, 2, 3))
-        files = self._files(folder).select(
-            fetch.try_cast("bigint").alias(id_column),
-            site.try_cast("bigint").alias(site_column),
-            name.alias("file_name"),
-            F.col("modificationTime").cast("timestamp_ntz").alias("fetched_at"),
-            "content",
-        )
-        return files.dropna(subset=[id_column, site_column])
+    def new_weather_files(self, files_per_batch: int | None = None) -> DataFrame:
+        reader = self._spark.readStream.format("binaryFile").schema(_FILE_COLUMNS)
+        return _station_files(reader.options(**stream_options(files_per_batch)).load(f"{self._root}/weather/*"))
 
     def _files(self, folder: str) -> DataFrame:
         folders = [folder] if Files(self._spark, folder).exists(folder) else []
@@ -104,6 +101,23 @@ class LandingFolder:
         return reader.option("recursiveFileLookup", True).load(folders)
 
 
+def _fetches(files: DataFrame, id_column: str, site_column: str) -> DataFrame:
+    site, fetch, name = (F.regexp_extract("path", r"/(\d+)/(\d+)/([^/]+)$", group) for group in (1, 2, 3))
+    fetches = files.select(
+        fetch.try_cast("bigint").alias(id_column),
+        site.try_cast("bigint").alias(site_column),
+        name.alias("file_name"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("fetched_at"),
+        "content",
+    )
+    return fetches.dropna(subset=[id_column, site_column])
+
+
+def _station_files(files: DataFrame) -> DataFrame:
+    month = F.regexp_extract("file_name", r"\d{4}-\d\d", 0).try_cast("date").alias("file_month")
+    return _fetches(files, "file_id", "station_id").select("file_id", "station_id", month, "fetched_at", "content")
+
+
 def _utf8_text() -> Column:
     """The file's bytes as text; a broken byte sequence becomes U+FFFD instead of failing the job."""
     return F.make_valid_utf8(F.col("content").cast("string"))

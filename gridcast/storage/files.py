@@ -5,6 +5,11 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
+def stream_options(files_per_batch: int | None) -> dict[str, object]:
+    """Options for a file stream over nested folders."""
+    return {"recursiveFileLookup": True, **({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {})}
+
+
 class Files:
     """The Hadoop file system that holds ``root``."""
 

@@ -2,30 +2,33 @@
 
 Spark writes each change into a private folder, together with a short manifest of the folders
 that make up the table afterwards. Renaming that folder to the next version number publishes it.
-Nothing is overwritten or deleted, so a reader keeps its version and a stopped job leaves no trace.
+Nothing is overwritten or deleted, so a reader keeps its version and never sees a stopped write.
 """
 
 from __future__ import annotations
 
 import json
-import logging
 import uuid
 from collections.abc import Collection, Mapping
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridcast.operators.columns import conform
 from gridcast.schemas import TableSpec
-from gridcast.storage.files import Files
-
-log = logging.getLogger(__name__)
+from gridcast.storage.files import Files, stream_options
 
 MANIFEST = "_manifest.json"
 PARTITION = "part"
+# How much of an ISO date names the partition of a table that is laid out by time.
+GRAINS = {"month": len("yyyy-MM"), "day": len("yyyy-MM-dd")}
+# A partition is written by up to this many tasks, or by more where adaptive execution finds it large.
+WRITERS_PER_PARTITION = 8
+
+Notes = Mapping[str, Any]
 
 
 @dataclass(frozen=True)
@@ -38,53 +41,54 @@ class Written:
 
 @dataclass(frozen=True)
 class _Manifest:
-    columns: str | None = None
-    adopted: str | None = None
-    """Existing Parquet data that the table started from and still reads in place."""
+    columns: str | None
+    grain: str
+    adopted: str | None
+    """Existing Parquet data that the table started from."""
+    reads_adopted: bool
+    """Whether that data is still part of the table. The first rewrite ends this."""
     folders: list[str] = field(default_factory=list)
     last_id: int | None = None
-    notes: dict[str, Any] = field(default_factory=dict)
+    notes: Notes = field(default_factory=dict)
 
 
 class Table:
     """One version of a table. Writing moves it to the next, and fails if another writer got there first."""
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec, adopt: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, spec: TableSpec, adopt: str | None = None, grain: str = "month"
+    ) -> None:
         self.spark, self.path, self.spec = spark, path, spec
+        self.name = path.rpartition("/")[2]
         self._files = Files(spark, path)
         self.version = max((int(name[1:]) for name in self._files.names(path) if name.startswith("v")), default=0)
         if self.version:
             text = self._files.read_text(f"{path}/{_version_name(self.version)}/{MANIFEST}")
             self._manifest = _Manifest(**json.loads(text))
         else:
-            self._manifest = _Manifest(spec.columns, adopt if adopt and Files(spark, adopt).exists(adopt) else None)
-
-    @property
-    def name(self) -> str:
-        return self.path.rpartition("/")[2]
+            found = bool(adopt) and Files(spark, adopt).exists(adopt)
+            self._manifest = _Manifest(spec.columns, grain, adopt if found else None, found)
 
     @property
     def exists(self) -> bool:
-        return bool(self.version or self._manifest.adopted)
+        return self.version > 0 or self._manifest.reads_adopted
 
     @property
     def is_empty(self) -> bool:
         """True if the table is known to have no rows without reading any."""
-        return not (self._manifest.folders or self._manifest.adopted)
+        return not (self._manifest.folders or self._manifest.reads_adopted)
 
     @property
-    def notes(self) -> Mapping[str, Any]:
+    def notes(self) -> Notes:
         """Progress marks that jobs have stored together with their writes."""
         return self._manifest.notes
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """All rows, or those of some partitions without opening the files of the others."""
-        folders = [name for name in self._manifest.folders if partitions is None or _partition_of(name) in partitions]
-        if not self._manifest.adopted:
+    def read(self, labels: Collection[str] | None = None) -> DataFrame:
+        """All rows, or only the partitions that hold rows with these labels; see ``TableSpec.label``."""
+        folders = [name for name in self._manifest.folders if labels is None or self._holds(name, labels)]
+        if not self._manifest.reads_adopted:
             return self._read_folders(folders)
-        adopted = self._read_adopted()
-        if partitions is not None:
-            adopted = adopted.where(self.spec.partition().isin(*partitions))
+        adopted = self._read_adopted() if labels is None else self._read_adopted().where(self._belongs_with(labels))
         return adopted.unionByName(self._read_folders(folders)) if folders else adopted
 
     def appended_since(self, version: int, writer: str | None = None) -> DataFrame:
@@ -99,30 +103,24 @@ class Table:
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The adopted rows and all published appends, past and future, as a stream."""
-
-        def source(pattern: str) -> DataFrame:
-            options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-            reader = self.spark.readStream.schema(self._columns).options(recursiveFileLookup=True, **options)
-            return reader.parquet(pattern)
-
-        appended = source(f"{self.path}/v*/added-*")
-        first_rows = self.notes.get("adopted_from", self._manifest.adopted)
-        if not first_rows:
+        reader = self.spark.readStream.schema(self._columns).options(**stream_options(files_per_batch))
+        appended = reader.parquet(f"{self.path}/v*/added-*")
+        if not self._manifest.adopted:
             return appended
         # A file source wants a folder or a pattern; braces make a pattern of a single file's name.
-        folder, _, name = first_rows.rpartition("/")
-        return source(f"{folder}/{{{name}}}").unionByName(appended)
+        folder, _, name = self._manifest.adopted.rpartition("/")
+        return reader.parquet(f"{folder}/{{{name}}}").unionByName(appended)
 
     def create_if_missing(self) -> None:
         if not self.exists:
             self._commit(self._pending_folder(), self._manifest)
 
-    def append(self, rows: DataFrame, writer: str = "job", notes: Mapping[str, Any] | None = None) -> Written:
+    def append(self, rows: DataFrame, writer: str = "job", notes: Notes | None = None) -> Written:
         """Add rows. Those without the table's id column get ids above all stored ones."""
-        id_column, last_id = self.spec.id_column, self._last_id()
-        if id_column and id_column not in rows.columns:
-            return self._publish(rows, f"added-{writer}", self._manifest, notes, last_id, first_id=last_id + 1)
-        return self._publish(rows, f"added-{writer}", self._manifest, notes, last_id)
+        kept = self._manifest
+        if self.spec.id_column and kept.last_id is None and kept.reads_adopted:
+            kept = replace(kept, last_id=self._read_adopted().agg(F.max(self.spec.id_column)).first()[0])
+        return self._publish(rows, f"added-{writer}", kept, notes)
 
     def append_once(self, rows: DataFrame, writer: str, token: str | int) -> Written:
         """Append, unless the writer's last append had this token; then return what that one wrote."""
@@ -133,44 +131,51 @@ class Table:
             return Written(earlier, earlier.count())
         return self.append(rows, writer, {note: {"token": token, "version": self.version + 1}})
 
-    def replace(
-        self, rows: DataFrame, partitions: Collection[str] | None = None, notes: Mapping[str, Any] | None = None
-    ) -> Written:
-        """Make ``rows`` the content of the table, or of some partitions. They may be read from it."""
-        kept = []
-        if partitions is not None:
-            kept = [name for name in self._manifest.folders if _partition_of(name) not in partitions]
-            if self._manifest.adopted:
-                others = self._read_adopted().where(~self.spec.partition().isin(*partitions))
-                rows = rows.unionByName(others, allowMissingColumns=True)
-        if self._manifest.adopted:
-            notes = {**(notes or {}), "adopted_from": self._manifest.adopted}
-        return self._publish(rows, "rewritten", _Manifest(folders=kept), notes, self._manifest.last_id or 0)
-
-    def _publish(
-        self,
-        rows: DataFrame,
-        kind: str,
-        kept: _Manifest,
-        notes: Mapping[str, Any] | None,
-        last_id: int,
-        first_id: int | None = None,
-    ) -> Written:
-        columns = self.spec.columns or ", ".join(f"`{c.name}` {c.dataType.simpleString()}" for c in rows.schema)
-        pending, version = self._pending_folder(), _version_name(self.version + 1)
-        count, greatest_id = self._write_files(rows, f"{pending}/{kind}", first_id)
-
-        folders = [f"{version}/{kind}"] if count else []
-        if self.spec.partition:
+    def replace(self, rows: DataFrame, labels: Collection[str] | None = None, notes: Notes | None = None) -> Written:
+        """Put ``rows`` in the place of what ``read(labels)`` returns. They may be computed from it."""
+        others = [name for name in self._manifest.folders if labels is not None and not self._holds(name, labels)]
+        if labels is not None and self._manifest.reads_adopted:
+            rows = rows.unionByName(self._read_adopted().where(~self._belongs_with(labels)), allowMissingColumns=True)
+        return self._publish(rows, "rewritten", replace(self._manifest, folders=others, reads_adopted=False), notes)
+
+    def _publish(self, rows: DataFrame, kind: str, kept: _Manifest, notes: Notes | None) -> Written:
+        pending, published = self._pending_folder(), f"{_version_name(self.version + 1)}/{kind}"
+        count, last_id = self._write_files(rows, f"{pending}/{kind}", kept.last_id or 0)
+        if self.spec.is_partitioned:
             names = self._files.names(f"{pending}/{kind}")
-            folders = [f"{version}/{kind}/{name}" for name in names if name.startswith(f"{PARTITION}=")]
-        manifest = _Manifest(
-            columns, kept.adopted, kept.folders + folders, max(last_id, greatest_id), {**self.notes, **(notes or {})}
+            folders = [f"{published}/{name}" for name in names if name.startswith(f"{PARTITION}=")]
+        else:
+            folders = [published] if count else []
+        manifest = replace(
+            kept,
+            columns=self.spec.columns or ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes),
+            folders=kept.folders + folders,
+            last_id=last_id,
+            notes={**kept.notes, **(notes or {})},
         )
         self._commit(pending, manifest)
-        log.debug("%s %s: %d rows %s", self.path, version, count, kind)
         return Written(self._read_folders(folders), count)
 
+    def _write_files(self, rows: DataFrame, folder: str, last_id: int) -> tuple[int, int]:
+        """Write evenly sized files, sorted by key. Returns the number of rows and the greatest id in use."""
+        spec, observation = self.spec, Observation()
+        needs_ids = spec.id_column and spec.id_column not in rows.columns
+        folder_columns = [PARTITION] if spec.is_partitioned else []
+        if spec.columns:
+            rows = conform(rows, StructType.fromDDL(spec.columns))
+        if spec.is_partitioned:
+            writer = F.pmod(F.xxhash64(spec.keys[0]), F.lit(WRITERS_PER_PARTITION))
+            placed = rows.withColumns({PARTITION: self._partition(), "_writer": writer})
+            rows = placed.hint("rebalance", PARTITION, "_writer").drop("_writer")
+        if needs_ids:
+            rows = rows.withColumn(spec.id_column, F.monotonically_increasing_id() + last_id + 1)
+        rows = rows.observe(observation, F.count("*").alias("rows"), F.max(spec.id_column or F.lit(0)).alias("id"))
+        if spec.keys:
+            rows = rows.sortWithinPartitions(*folder_columns, *spec.keys)
+        rows.write.partitionBy(*folder_columns).parquet(folder)
+        found = observation.get
+        return found["rows"], max(found["id"] or 0, last_id)
+
     def _pending_folder(self) -> str:
         return f"{self.path}/pending/{uuid.uuid4().hex}"
 
@@ -179,23 +184,18 @@ class Table:
         self._files.rename(pending, f"{self.path}/{_version_name(self.version + 1)}")
         self.version, self._manifest = self.version + 1, manifest
 
-    def _write_files(self, rows: DataFrame, folder: str, first_id: int | None) -> tuple[int, int]:
-        """Write evenly sized files, sorted by key. Returns the number of rows and their greatest id."""
-        spec = self.spec
-        folder_columns = [PARTITION] if spec.partition else []
-        if spec.columns:
-            rows = conform(rows, StructType.fromDDL(spec.columns))
-        if spec.partition:
-            rows = rows.withColumn(PARTITION, spec.partition()).hint("rebalance", PARTITION)
-        if first_id is not None:
-            rows = rows.withColumn(spec.id_column, F.monotonically_increasing_id() + first_id)
-        observation = Observation()
-        greatest_id = F.max(spec.id_column or F.lit(0))
-        rows = rows.observe(observation, F.count("*").alias("count"), greatest_id.alias("greatest_id"))
-        if spec.keys:
-            rows = rows.sortWithinPartitions(*folder_columns, *spec.keys)
-        rows.write.partitionBy(*folder_columns).parquet(folder)
-        return observation.get["count"], observation.get["greatest_id"] or 0
+    def _partition(self) -> Column:
+        label = self.spec.label()
+        return F.substring(label, 1, GRAINS[self._manifest.grain]) if self.spec.time_column else label
+
+    def _partitions_for(self, labels: Collection[str]) -> set[str]:
+        return {label[: GRAINS[self._manifest.grain]] if self.spec.time_column else label for label in labels}
+
+    def _belongs_with(self, labels: Collection[str]) -> Column:
+        return self._partition().isin(*self._partitions_for(labels))
+
+    def _holds(self, folder: str, labels: Collection[str]) -> bool:
+        return folder.rpartition("=")[2] in self._partitions_for(labels)
 
     @property
     def _columns(self) -> str:
@@ -204,23 +204,15 @@ class Table:
             raise FileNotFoundError(f"no table has been written to {self.path}")
         return columns
 
-    def _last_id(self) -> int:
-        if self._manifest.last_id is None and self._manifest.adopted and self.spec.id_column:
-            return self._read_adopted().agg(F.max(self.spec.id_column)).first()[0] or 0
-        return self._manifest.last_id or 0
-
     def _read_adopted(self) -> DataFrame:
         return self.spark.read.schema(self._columns).parquet(self._manifest.adopted)
 
     def _read_folders(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return conform(self.spark.range(0).select(), StructType.fromDDL(self._columns)).limit(0)
         reader = self.spark.read.schema(self._columns).option("recursiveFileLookup", True)
-        rows = reader.parquet(*(f"{self.path}/{name}" for name in folders))
-        return rows if folders else rows.limit(0)
+        return reader.parquet(*(f"{self.path}/{name}" for name in folders))
 
 
 def _version_name(version: int) -> str:
     return f"v{version:08d}"
-
-
-def _partition_of(folder: str) -> str:
-    return folder.rpartition("=")[2]

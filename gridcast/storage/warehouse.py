@@ -4,24 +4,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridcast.arguments import checked_choice
 from gridcast.schemas import TABLES, TableSpec
 from gridcast.session import enable_skew_handling
 from gridcast.storage.scratch import scratch_folder
-from gridcast.storage.table import Table
+from gridcast.storage.table import GRAINS, Table
 
 
 class Warehouse:
     """The tables under ``root``.
 
     A table that hasn't been written yet starts from ``<data_dir>/<name>.parquet`` if that exists.
-    Such data is read in place: it is neither copied nor changed.
+    Such data is read in place: it is neither copied nor changed. New tables of time series are
+    partitioned by ``grain``; choose ``"day"`` where rewriting a month for every refresh is too much.
     """
 
-    def __init__(self, spark: SparkSession, root: str, data_dir: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, root: str, data_dir: str | None = None, grain: str = "month") -> None:
         enable_skew_handling(spark)
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.data_dir = str(data_dir).rstrip("/") if data_dir else None
+        self.grain = checked_choice("grain", grain, GRAINS)
 
     @classmethod
     def over(cls, spark: SparkSession, data_dir: str) -> Warehouse:
@@ -34,7 +37,7 @@ class Warehouse:
     def table(self, name: str) -> Table:
         """The current version of a table."""
         adopt = f"{self.data_dir}/{name}.parquet" if self.data_dir and name in TABLES else None
-        return Table(self.spark, self.path(name), TABLES.get(name, TableSpec()), adopt)
+        return Table(self.spark, self.path(name), TABLES.get(name, TableSpec()), adopt, self.grain)
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()

@@ -23,22 +23,23 @@ VERSION_STAMPS = ("created_in", "updated_in")
 
 @dataclass(frozen=True)
 class Batch:
-    """Materialized rows, their number and the partitions of a table that they belong to."""
+    """Materialized rows, their number, and their distinct partition labels, which the calendar bounds."""
 
     rows: DataFrame
     count: int
-    partitions: list[str]
+    labels: list[str]
 
 
 def batch_for(table: Table, rows: DataFrame) -> Batch:
-    rows, sizes = materialize_measured(rows, count=F.count("*"), partitions=F.collect_set(table.spec.partition()))
-    return Batch(rows, sizes["count"], list(sizes["partitions"]))
+    labels = F.array_join(F.collect_set(table.spec.label()), " ")
+    rows, found = materialize_measured(rows, count=F.count("*"), labels=labels)
+    return Batch(rows, found["count"], found["labels"].split())
 
 
 def unstored(table: Table, batch: Batch) -> DataFrame:
     """The rows of a batch whose key the table lacks. A small batch doesn't make the table shuffle."""
     keys = table.spec.keys
-    known = matching(table.read(batch.partitions), batch.rows.select(*keys), batch.count)
+    known = matching(table.read(batch.labels), batch.rows.select(*keys), batch.count)
     return absent_from(batch.rows, known, keys)
 
 
@@ -61,19 +62,19 @@ def upsert_into(
     rows = rows.withColumns(dict.fromkeys(VERSION_STAMPS, F.lit(table.version + 1)))
     if table.is_empty:
         return table.replace(rows, notes=notes)
-    partitions = None
-    if table.spec.partition:
+    labels = None
+    if table.spec.is_partitioned:
         batch = batch_for(table, rows)
-        rows, partitions = batch.rows, batch.partitions
-    stored = table.read(partitions)
+        rows, labels = batch.rows, batch.labels
+    stored = table.read(labels)
     merged = upsert(stored, conform(rows, stored.schema), table.spec.keys, keep=[*keep, "created_in"])
-    return table.replace(merged, partitions, notes)
+    return table.replace(merged, labels, notes)
 
 
 def replace_groups(table: Table, groups: Batch, rows: DataFrame) -> Written:
     """Put ``rows`` in the place of all stored rows that match a row of ``groups``."""
-    others = table.read(groups.partitions).join(groups.rows, groups.rows.columns, "left_anti")
-    return table.replace(others.unionByName(rows), groups.partitions)
+    others = table.read(groups.labels).join(groups.rows, groups.rows.columns, "left_anti")
+    return table.replace(others.unionByName(rows), groups.labels)
 
 
 def action_since(version: int, inserted: str = "inserted", updated: str = "updated") -> Column:

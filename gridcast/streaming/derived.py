@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gridcast.functions.clock import day_of, hour_start
 from gridcast.functions.horizons import target_time
 from gridcast.jobs import fact
+from gridcast.jobs.parallel import side_by_side
 from gridcast.operators.balance import matching
 from gridcast.operators.columns import named
 from gridcast.operators.picking import reversed_id
@@ -31,8 +32,11 @@ def keep_fact_current(
     name = "fact"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        target.table("stg_load").append_once(batch.where("load_id IS NOT NULL"), name, batch_id)
-        target.table("stg_weather").append_once(batch.where("weather_id IS NOT NULL"), name, batch_id)
+        side_by_side(
+            target.spark,
+            lambda: target.table("stg_load").append_once(batch.where("load_id IS NOT NULL"), name, batch_id),
+            lambda: target.table("stg_weather").append_once(batch.where("weather_id IS NOT NULL"), name, batch_id),
+        )
         fact.refresh(target, areas)
 
     both = load.unionByName(weather, allowMissingColumns=True)
@@ -48,7 +52,7 @@ def keep_hourly_load(feed: DataFrame, warehouse: Warehouse, every: str | None =
         hour = hour_start(F.col("datetime")).alias("hour_start")
         new = insert_new(accepted, batch.distinct(), name, batch_id).rows
         hours = batch_for(hourly, new.select("area_id", hour).distinct())
-        rows = matching(accepted.read(hours.partitions).select("*", hour), hours.rows, hours.count)
+        rows = matching(accepted.read(hours.labels).select("*", hour), hours.rows, hours.count)
         figures = named(
             reading_count=F.count("*"),
             avg_load_mw=F.avg("load_mw"),
@@ -73,7 +77,7 @@ def keep_forecast_errors(
         target_date = day_of(F.col("target_datetime")).alias("target_date")
         new = waiting.append_once(batch, name, batch_id).rows
         days = batch_for(errors, new.select("area_id", target_date).distinct())
-        rows = matching(waiting.read(days.partitions).select("*", target_date), days.rows, days.count)
+        rows = matching(waiting.read(days.labels).select("*", target_date), days.rows, days.count)
         replace_groups(errors, days, accuracy.daily_errors(rows.where("pred_id IS NOT NULL"), rows.where("load_id IS NOT NULL")))
 
     both = (

@@ -60,8 +60,9 @@ class LiveTail:
         state = self.warehouse.table(f"{self.client}_state")
         if state.notes.get("batch_id") == batch_id:
             return
-        rows, seen = materialize_measured(batch.unionByName(state.read()) if state.exists else batch, last=F.max("sent_at"))
-        self._answer(rows, seen["last"], batch_id, batch_id)
+        rows = batch.unionByName(state.read()) if state.exists else batch
+        rows, seen = materialize_measured(rows, last_poll=F.max("sent_at").cast("string"))
+        self._answer(rows, seen["last_poll"] and datetime.fromisoformat(seen["last_poll"]), batch_id, batch_id)
 
     def _answer(self, rows: DataFrame, open_poll: datetime | None, token: str | int, batch_id: int) -> None:
         """Send the messages of all polls before ``open_poll``, then store the new state."""
