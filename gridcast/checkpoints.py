@@ -8,8 +8,6 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from gridcast.operators.columns import named
-
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -38,4 +36,5 @@ def materialize(rows: DataFrame) -> DataFrame:
 def materialize_measured(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize the rows and evaluate small aggregates over them in the same pass."""
     observation = Observation()
-    return materialize(rows.observe(observation, *named(**aggregates))), observation.get
+    observed = rows.observe(observation, *(aggregate.alias(name) for name, aggregate in aggregates.items()))
+    return materialize(observed), observation.get

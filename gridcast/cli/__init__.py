@@ -45,7 +45,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--warehouse", required=True, help="folder of the tables that jobs write")
     parser.add_argument("--data-dir", help="folder of <table>.parquet data to start from; it is only read")
     parser.add_argument("--grain", choices=list(GRAINS), default="month", help="how new tables are partitioned")
-    parser.add_argument("--landing", help="folder of landed files; without it they are read from tables")
+    parser.add_argument("--landing", help="folder of landed files (default: <data dir>/landing, or else tables)")
     parser.add_argument("--now", type=wall_clock, default=datetime.now(), help="the current wall-clock time")
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
     parser.add_argument("--output", help="new folder for the whole result as Parquet, instead of printing it")

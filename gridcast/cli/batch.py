@@ -161,7 +161,7 @@ def compact(context: Context) -> DataFrame:
     return maintenance.compact_staging(context.warehouse).where("conflicting")
 
 
-@COMMANDS.add(option("folder", "new folder for the CSV files"), option("--table", "what to back up", default="stg_load"))
+@COMMANDS.add(option("folder", "new folder for the files"), option("--table", "what to back up", default="stg_load"))
 def backup(context: Context) -> None:
     """Back up a table as CSV files."""
     maintenance.back_up(context.warehouse, context.options.table, context.options.folder)
@@ -171,18 +171,21 @@ def backup(context: Context) -> None:
 def restore(context: Context) -> DataFrame:
     """Make a CSV backup the newest version of its table."""
     table = context.options.table
-    return context.warehouse.publish(table, maintenance.restore(context.warehouse.spark, table, context.options.folder))
+    return context.warehouse.publish(table, maintenance.restore(context.warehouse, table, context.options.folder))
 
 
 @COMMANDS.add(
     option("folder", "new folder for the maps"),
     horizon_option("H1"),
     option("--time", "ISO time to show (default: each area's latest predicted time)"),
+    switch("--file-per-area", "write one file per area instead of one line"),
 )
 def export_zones(context: Context) -> DataFrame:
     """Write each area's map as GeoJSON with predicted and actual loads."""
     options = context.options
-    return reports.export_zone_maps(context.warehouse, context.landing(), options.folder, options.horizon, options.time)
+    return reports.export_zone_maps(
+        context.warehouse, context.landing(), options.folder, options.horizon, options.time, options.file_per_area
+    )
 
 
 @COMMANDS.add()

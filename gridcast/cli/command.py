@@ -11,7 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from gridcast.functions.horizons import ALL_HORIZONS
-from gridcast.sources.landing import LandedTables, Landing, LandingFolder
+from gridcast.sources.landing import Landing, open_landing
 from gridcast.storage.warehouse import Warehouse
 
 Option = tuple[str, dict[str, Any]]
@@ -30,11 +30,7 @@ class Context:
         return self.warehouse.read(table)
 
     def landing(self, export_dir: str | None = None) -> Landing:
-        if self.options.landing:
-            return LandingFolder(self.warehouse.spark, self.options.landing, export_dir)
-        if export_dir:
-            raise ValueError("--export-dir needs --landing")
-        return LandedTables(self.warehouse)
+        return open_landing(self.warehouse, self.options.landing, export_dir)
 
 
 @dataclass(frozen=True)

@@ -29,7 +29,7 @@ def filled_weather() -> dict[str, Column]:
 
 
 def filled_weather_terms() -> dict[str, Column]:
-    """Weather inputs without nulls. The flags judge the measured temperature, never the default."""
+    """Weather inputs without nulls. The flags go by the measured temperature, never the default."""
     filled, observed = filled_weather(), observed_weather_terms()
     return {
         **filled,

@@ -9,17 +9,18 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridcast.checkpoints import materialize, materialize_measured
 from gridcast.functions.clock import at
 from gridcast.jobs import intake
 from gridcast.jobs import watermarks as bookkeeping
 from gridcast.operators.balance import attach
+from gridcast.operators.merge import absent_from
 from gridcast.plans import staging, watermarks
 from gridcast.plans.watermarks import Period
 from gridcast.sources.landing import Landing
 from gridcast.sources.load_feed import typed_feed, validated_feed
 from gridcast.sources.report_pages import parse_pages
 from gridcast.sources.weather_files import weather_records
-from gridcast.storage.scratch import materialize, materialize_measured
 from gridcast.storage.warehouse import Warehouse
 from gridcast.storage.writes import batch_for, insert_new, unstored
 
@@ -41,7 +42,8 @@ def extract_load(warehouse: Warehouse, landing: Landing, period: Period, dry_run
 
 def extract_weather(warehouse: Warehouse, landing: Landing, period: Period, dry_run: bool = False) -> DataFrame:
     """Store the observations in each station's period; otherwise like ``extract_load``."""
-    files = materialize(watermarks.weather_files_in_period(landing.weather_files(), warehouse.read("etl_watermark"), period))
+    marks = warehouse.read("etl_watermark")
+    files = materialize(watermarks.weather_files_in_period(landing.weather_files(), marks, period))
     records = weather_records(files) if dry_run else intake.read_weather(warehouse, files, period.now)
     offered = records.where("in_file_month").withColumn("source", F.lit("weather"))
     return _extract(warehouse, "stg_weather", "weather-extract", offered, staging.weather_to_store, period, dry_run)
@@ -63,7 +65,10 @@ def validate_feed(warehouse: Warehouse, feed: DataFrame, now: datetime) -> DataF
     """Give every feed row a verdict, and add the rejected ones with their text to ``feed_quarantine``."""
     validated = materialize(validated_feed(feed))
     rejected = validated.where("verdict != 'ok'").withColumn("rejected_at", at(now))
-    log.info("%d feed rows quarantined", warehouse.table("feed_quarantine").append(rejected).count)
+    quarantine = warehouse.table("feed_quarantine")
+    if quarantine.exists:
+        rejected = absent_from(rejected, quarantine.read(), ["feed_id"])
+    log.info("%d feed rows quarantined", quarantine.append(rejected).count)
     return validated
 
 
@@ -78,7 +83,8 @@ def _extract(
 ) -> DataFrame:
     table, marks = warehouse.table(table_name), warehouse.table("etl_watermark")
     site = table.spec.keys[0]
-    fetched, measured = materialize_measured(watermarks.in_period(offered, site, marks.read(), period), rows=F.count("*"))
+    in_period = watermarks.in_period(offered, site, marks.read(), period)
+    fetched, measured = materialize_measured(in_period, rows=F.count("*"))
     log.info("%s: %d rows fetched", writer, measured["rows"])
     candidates, reach = to_store(fetched, at(period.now)), staging.stored_by_source(fetched, site)
 

@@ -21,7 +21,9 @@ log = logging.getLogger(__name__)
 FACT = "fact_energy_weather"
 
 
-def build(warehouse: Warehouse, areas: DataFrame | None = None, lag_mode: str = "rows", align: str = "exact") -> DataFrame:
+def build(
+    warehouse: Warehouse, areas: DataFrame | None = None, lag_mode: str = "rows", align: str = "exact"
+) -> DataFrame:
     """Build the fact from all of staging and merge it into the stored one. Returns the stored fact."""
     load, weather = warehouse.table("stg_load"), warehouse.table("stg_weather")
     rows = fact.build_fact(load.read(), weather.read(), _areas(warehouse, areas), lag_mode, align)
@@ -38,7 +40,8 @@ def merge(warehouse: Warehouse, batch: DataFrame, notes: dict[str, object] | Non
 
 def changes_since(table: Table, version: int) -> DataFrame:
     """The stored fact, with whether each row was ``inserted``, ``updated`` or ``kept`` after a version."""
-    return table.read().select(*LOAD_KEYS, action_since(version).alias("action"), *fact.COMPUTED_COLUMNS, *fact.EDITED_COLUMNS)
+    action = action_since(version).alias("action")
+    return table.read().select(*LOAD_KEYS, action, *fact.COMPUTED_COLUMNS, *fact.EDITED_COLUMNS)
 
 
 def refresh(warehouse: Warehouse, areas: DataFrame | None = None) -> DataFrame:
@@ -68,6 +71,8 @@ def repair(
     Only the days around those rows are rebuilt, and only the partitions that change are rewritten.
     """
     table, load, weather = warehouse.table(FACT), warehouse.table("stg_load"), warehouse.table("stg_weather")
+    if table.notes.get("lag_mode", "rows") != "rows":
+        raise ValueError("only a fact whose lags count readings can be repaired; build it again instead")
     areas = _areas(warehouse, areas)
     days = fact.refresh_scope(table.read(), fact.touched_days(new_load, new_weather, areas))
     scope = batch_for(table, days.withColumn("datetime", midnight(F.col("day"))))
@@ -97,13 +102,15 @@ def stored_fact(warehouse: Warehouse) -> Table:
 def apply_holidays(warehouse: Warehouse) -> DataFrame:
     """Set ``is_holiday`` in the stored fact from the holiday dates. Returns the stored fact."""
     table = stored_fact(warehouse)
-    return table.replace(calendar.with_holidays(table.read(), warehouse.read("holiday_dates"))).rows.drop(*VERSION_STAMPS)
+    flagged = calendar.with_holidays(table.read(), warehouse.read("holiday_dates"))
+    return table.replace(flagged).rows.drop(*VERSION_STAMPS)
 
 
 def apply_land_use(warehouse: Warehouse) -> DataFrame:
     """Set the two land shares in the stored fact from the land-use zones. Returns the stored fact."""
     table = stored_fact(warehouse)
-    return table.replace(land_use.with_land_shares(table.read(), warehouse.read("geo_land_use"))).rows.drop(*VERSION_STAMPS)
+    filled = land_use.with_land_shares(table.read(), warehouse.read("geo_land_use"))
+    return table.replace(filled).rows.drop(*VERSION_STAMPS)
 
 
 def _areas(warehouse: Warehouse, given: DataFrame | None) -> DataFrame:

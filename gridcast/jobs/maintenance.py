@@ -4,13 +4,12 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridcast.checkpoints import materialize, materialize_measured
 from gridcast.plans import accuracy, staging
-from gridcast.schemas import TABLES
 from gridcast.sources.csv_backup import read_backup, write_backup
-from gridcast.storage.scratch import materialize, materialize_measured
 from gridcast.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -23,7 +22,7 @@ def compact_staging(warehouse: Warehouse) -> DataFrame:
         staging.compacted(table.read()), dropped=F.sum(F.col("copies") - 1), conflicts=F.count_if("conflicting")
     )
     table.replace(kept)
-    log.info("compaction dropped %d repeated rows; %d times had conflicting loads", found["dropped"] or 0, found["conflicts"])
+    log.info("compaction dropped %d rows; %d times had conflicting loads", found["dropped"] or 0, found["conflicts"])
     return kept
 
 
@@ -32,9 +31,9 @@ def back_up(warehouse: Warehouse, table_name: str, folder: str) -> None:
     write_backup(warehouse.read(table_name), folder)
 
 
-def restore(spark: SparkSession, table_name: str, folder: str) -> DataFrame:
+def restore(warehouse: Warehouse, table_name: str, folder: str) -> DataFrame:
     """Read a backup with its table's declared columns."""
-    return read_backup(spark, folder, TABLES[table_name].columns)
+    return read_backup(warehouse.spark, folder, warehouse.table(table_name).columns)
 
 
 def append_predictions(warehouse: Warehouse, delivery: DataFrame) -> int:

@@ -11,17 +11,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.arguments import checked_choice, checked_horizon, wall_clock
+from gridcast.checkpoints import materialize
 from gridcast.functions.clock import at
 from gridcast.functions.horizons import ALL_HORIZONS
 from gridcast.functions.weather import WEATHER_MEASURES
 from gridcast.jobs.fact import FACT
-from gridcast.jobs.parallel import side_by_side
 from gridcast.models.catalog import GRIDS, LEARNERS
 from gridcast.models.evaluation import cross_validate, holdout_errors
 from gridcast.operators.balance import attach
+from gridcast.parallel import side_by_side
 from gridcast.plans import fact, features, staging
 from gridcast.schemas import LOAD_KEYS, MODEL_KEYS
-from gridcast.storage.scratch import materialize, materialize_measured
 from gridcast.storage.warehouse import Warehouse
 from gridcast.storage.writes import upsert_into
 
@@ -130,11 +130,10 @@ def recent_readings_with_weather(warehouse: Warehouse, now: datetime) -> DataFra
 
 def shift_ready_areas(warehouse: Warehouse, rows: DataFrame, min_readings: int, use_rolling: bool = False) -> DataFrame:
     """Materialize the shifted readings once for all later steps, and list areas with too few in ``untrained_areas``."""
-    is_short = (F.col("row_no") == 1) & (F.col("series_rows") < min_readings)
-    shifted, found = materialize_measured(features.with_shifts(rows, use_rolling), short=F.count_if(is_short))
-    warehouse.publish("untrained_areas", shifted.where(is_short).selectExpr("area_id", "series_rows AS readings"))
-    if found["short"]:
-        log.warning("%d areas have fewer than %d readings and are left out", found["short"], min_readings)
+    shifted = materialize(features.with_shifts(rows, use_rolling))
+    short = features.areas_short_of_readings(shifted, warehouse.read("grid_areas"), min_readings)
+    if left_out := warehouse.table("untrained_areas").replace(short).count:
+        log.warning("%d areas have fewer than %d readings and are left out", left_out, min_readings)
     return shifted
 
 

@@ -11,9 +11,9 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridcast.checkpoints import materialize_measured, scratch_folder
 from gridcast.models import trees
 from gridcast.models.trees import TreeSettings
-from gridcast.storage.scratch import materialize_measured, scratch_folder
 
 
 def fit_across_cluster(rows: DataFrame, inputs: Sequence[str], settings: TreeSettings) -> DataFrame:

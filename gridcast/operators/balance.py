@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.storage.scratch import materialize_measured
+from gridcast.checkpoints import materialize_measured
 
 MAX_BROADCAST_BYTES = 64 << 20
 # What a row of a few fixed-width columns takes in a hash table, at most.

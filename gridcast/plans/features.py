@@ -89,6 +89,14 @@ def with_shifts(rows: DataFrame, use_rolling: bool = False) -> DataFrame:
     return over_series(rows, ["area_id"], shifts, before=reach, after=reach)
 
 
+def areas_short_of_readings(shifted: DataFrame, areas: DataFrame, min_readings: int) -> DataFrame:
+    """The areas that can't be trained, with their number of shifted readings; also those that have none."""
+    lengths = shifted.where("row_no = 1").select("area_id", "series_rows")
+    every_area = lengths.unionByName(areas.selectExpr("area_id", "0 AS series_rows"))
+    counted = every_area.groupBy("area_id").agg(F.max("series_rows").alias("readings"))
+    return counted.where(F.col("readings") < min_readings)
+
+
 def by_horizon(
     shifted: DataFrame, horizons: Sequence[str] = ALL_HORIZONS, min_readings: int = MIN_TRAINING_READINGS
 ) -> DataFrame:

@@ -18,6 +18,7 @@ DEFAULT_REACH = timedelta(days=7)
 RECENT_ROWS = 10
 CHART_DAYS = 7
 
+_RANKED = ("pred_id", "area_id", "position")
 _SERVED = ("predicted_load_mw", "run_rmse AS rmse", "run_si_pct AS si_pct", "model_version", "model_run_at")
 
 
@@ -56,7 +57,8 @@ def predictions_in_range(
     start, end = wall_clock(start or now - DEFAULT_REACH), wall_clock(end or now + DEFAULT_REACH)
     rows = latest_run(log, horizon) if latest_run_only else of_horizon(log, horizon)
     in_range = rows.where(within(F.col("datetime"), start, end))
-    newest = top_per_group(in_range, MODEL_KEYS, [F.desc("datetime"), "pred_id"], checked_count("limit", limit, MAX_LIMIT))
+    limit = checked_count("limit", limit, MAX_LIMIT)
+    newest = top_per_group(in_range, MODEL_KEYS, [F.desc("datetime"), "pred_id"], limit)
     return newest.selectExpr("pred_id", *MODEL_KEYS, "position", "datetime", *_SERVED)
 
 
@@ -77,9 +79,7 @@ def predictions_by_config(
             rows = rows.where(F.col(name) == value)
     rows = rows.where(within(F.col("datetime"), start and wall_clock(start), end and wall_clock(end)))
     oldest = top_per_group(rows, ["area_id"], ["datetime", "pred_id"], checked_count("limit", limit, MAX_LIMIT))
-    return oldest.select(
-        "pred_id", "area_id", "position", "datetime", "forecast_horizon", "model_run_at", "predicted_load_mw", "run_rmse"
-    )
+    return oldest.select(*_RANKED, "datetime", "forecast_horizon", "model_run_at", "predicted_load_mw", "run_rmse")
 
 
 def latest_prediction(log: DataFrame, horizon: str | None = None) -> DataFrame:
@@ -94,9 +94,7 @@ def recent_predictions(log: DataFrame, limit: int = RECENT_ROWS) -> DataFrame:
     """Each area's most recently produced predictions, of any horizon."""
     order = [F.desc("model_run_at"), F.desc("datetime"), "pred_id"]
     recent = top_per_group(log.where("model_run_at IS NOT NULL"), ["area_id"], order, limit)
-    return recent.select(
-        "pred_id", "area_id", "position", "model_run_at", "datetime", "forecast_horizon", "predicted_load_mw", "run_rmse"
-    )
+    return recent.select(*_RANKED, "model_run_at", "datetime", "forecast_horizon", "predicted_load_mw", "run_rmse")
 
 
 def forecast_vs_actual(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridcast.checkpoints import materialize
 from gridcast.functions.grades import target_status
 from gridcast.functions.horizons import RMSE_TARGET_MW, SI_TARGET_PCT, VARIANT_RMSE_TARGET_MW, per_horizon
 from gridcast.functions.metrics import for_display
@@ -13,7 +14,6 @@ from gridcast.operators.picking import last_per_key, reversed_id
 from gridcast.operators.series import over_series, with_earlier_max
 from gridcast.plans.predictions import run_rows
 from gridcast.schemas import MODEL_KEYS, RUN_KEYS
-from gridcast.storage.scratch import materialize
 
 DEFAULT_ALGORITHM = "boosted_trees"
 

@@ -16,7 +16,7 @@ from gridcast.plans.actuals import latest_actual
 from gridcast.plans.predictions import forecasts, latest_prediction, latest_run, of_horizon
 from gridcast.plans.staging import readings
 from gridcast.schemas import LOAD_KEYS, MODEL_KEYS
-from gridcast.sources.zone_files import with_zone_properties
+from gridcast.sources.zone_files import extended_map
 
 ZONE_LOADS = ("predicted_load_mw", "actual_load_mw", "residual_mw")
 
@@ -48,7 +48,7 @@ def zone_shares(
 
 
 def stamped_maps(files: DataFrame, shares: DataFrame) -> DataFrame:
-    """Each area's GeoJSON text, with its ``zone_shares`` among the properties of every feature."""
+    """Each area's GeoJSON text with its ``area_id``, and its ``zone_shares`` among every feature's properties."""
 
     def properties(zone_id: Column) -> dict[str, Column]:
         return {
@@ -58,7 +58,7 @@ def stamped_maps(files: DataFrame, shares: DataFrame) -> DataFrame:
             "horizon": F.col("forecast_horizon"),
         }
 
-    stamped = with_zone_properties(F.col("geojson"), properties)
+    stamped = extended_map(F.col("geojson"), properties, area_id=F.col("area_id"))
     return files.join(shares, "area_id").select("area_id", stamped.alias("geojson"))
 
 
@@ -66,7 +66,8 @@ def latest_snapshot(zones: DataFrame, log: DataFrame, load: DataFrame, now: date
     """Every zone with its area's whole latest prediction and latest actual, 0 where there is none."""
     predicted = latest_prediction(log, horizon).select("area_id", "predicted_load_mw")
     actual = latest_actual(load).selectExpr("area_id", "load_mw AS actual_load_mw", "datetime")
-    stamped = zones.select("area_id", "zone_no", "zone_id").join(predicted, "area_id", "left").join(actual, "area_id", "left")
+    listed = zones.select("area_id", "zone_no", "zone_id")
+    stamped = listed.join(predicted, "area_id", "left").join(actual, "area_id", "left")
     return (
         stamped.fillna(0.0, ["predicted_load_mw", "actual_load_mw"])
         .withColumn("excess_mw", F.expr("predicted_load_mw - actual_load_mw"))

@@ -23,7 +23,8 @@ def degradation_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write actual minus predicted into the log; every stored prediction with both its residuals."""
-    stored = maintenance.backfill_residuals(Warehouse.over(spark, data_dir)).withColumn("target_datetime", target_time())
+    log = maintenance.backfill_residuals(Warehouse.over(spark, data_dir))
+    stored = log.withColumn("target_datetime", target_time())
     return stored.select(
         "pred_id", *MODEL_KEYS, "datetime", "predicted_load_mw", "residual_mw", "target_datetime", "target_residual_mw"
     )
@@ -38,7 +39,7 @@ def run_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 def error_by_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """When forecasts miss: errors by horizon, kind of day and hour."""
     tables = Warehouse.over(spark, data_dir)
-    return accuracy.error_by_calendar(tables.read("model_predictions"), tables.read("stg_load"), tables.read("holiday_dates"))
+    return accuracy.error_by_calendar(*map(tables.read, ("model_predictions", "stg_load", "holiday_dates")))
 
 
 def version_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:

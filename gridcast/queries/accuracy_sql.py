@@ -1,6 +1,15 @@
 """The results of ``accuracy`` in DuckDB SQL."""
 
-from gridcast.queries.shared_sql import FORECAST_PAIRS, MAE, READINGS, RMSE, RUN_ROWS, SCATTER_INDEX, by_horizon, first_rows
+from gridcast.queries.shared_sql import (
+    FORECAST_PAIRS,
+    MAE,
+    READINGS,
+    RMSE,
+    RUN_ROWS,
+    SCATTER_INDEX,
+    by_horizon,
+    first_rows,
+)
 
 RUN_PERFORMANCE = f"""
     SELECT area_id, forecast_horizon, model_run_at, count(*) AS prediction_count, avg(run_rmse) AS avg_rmse,
@@ -10,14 +19,16 @@ RUN_PERFORMANCE = f"""
 
 DEGRADATION_ALERTS = f"""
     WITH runs AS (
-        SELECT area_id, forecast_horizon, model_run_at, max(run_si_pct) AS si_pct, {by_horizon(5, 7, 10)} AS si_target_pct
+        SELECT area_id, forecast_horizon, model_run_at, max(run_si_pct) AS si_pct,
+            {by_horizon(5, 7, 10)} AS si_target_pct
         FROM {RUN_ROWS} GROUP BY ALL HAVING si_pct IS NOT NULL),
     ordered AS (
         SELECT *, lag(si_pct) OVER history AS previous_si_pct, lead(si_pct) OVER history IS NULL AS is_latest,
             count(*) FILTER (si_pct <= si_target_pct) OVER history AS good_runs
         FROM runs WINDOW history AS (PARTITION BY area_id, forecast_horizon ORDER BY model_run_at))
     SELECT area_id, forecast_horizon, model_run_at, si_pct, si_target_pct, previous_si_pct,
-        CAST(row_number() OVER (PARTITION BY area_id, forecast_horizon, good_runs ORDER BY model_run_at) AS INT) AS streak,
+        CAST(row_number() OVER (PARTITION BY area_id, forecast_horizon, good_runs ORDER BY model_run_at) AS INT)
+            AS streak,
         is_latest
     FROM ordered WHERE si_pct > si_target_pct"""
 
@@ -47,10 +58,12 @@ ERRORS_BY_CALENDAR = f"""
     FROM {FORECAST_PAIRS} GROUP BY 1, 2, 3"""
 
 VERSION_COMPARISON = f"""
-    WITH latest AS {first_rows(FORECAST_PAIRS, "area_id, forecast_horizon, datetime, model_version", "model_run_at DESC")}
+    WITH latest AS
+        {first_rows(FORECAST_PAIRS, "area_id, forecast_horizon, datetime, model_version", "model_run_at DESC")}
     SELECT area_id, forecast_horizon, count(*) AS shared_count,
         sqrt(avg(a.miss * a.miss)) AS rmse_v1, sqrt(avg(b.miss * b.miss)) AS rmse_v2,
         avg(abs(a.miss)) AS mae_v1, avg(abs(b.miss)) AS mae_v2,
-        CASE WHEN abs(rmse_v1 - rmse_v2) < 0.000001 THEN 'tie' WHEN rmse_v1 < rmse_v2 THEN 'v1.0' ELSE 'v2.0' END AS winner
+        CASE WHEN abs(rmse_v1 - rmse_v2) < 0.000001 THEN 'tie'
+            WHEN rmse_v1 < rmse_v2 THEN 'v1.0' ELSE 'v2.0' END AS winner
     FROM latest a JOIN latest b USING (area_id, forecast_horizon, datetime)
     WHERE a.model_version = 'v1.0' AND b.model_version = 'v2.0' GROUP BY area_id, forecast_horizon"""

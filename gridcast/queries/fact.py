@@ -12,7 +12,7 @@ from gridcast.plans import calendar, fact
 from gridcast.plans.land_use import LAND_SHARES
 from gridcast.queries import SNAPSHOT_TIME
 from gridcast.schemas import LOAD_KEYS
-from gridcast.sources.landing import LandedTables
+from gridcast.sources.landing import open_landing
 from gridcast.storage.warehouse import Warehouse
 
 
@@ -29,7 +29,7 @@ def gold_build_by_clock(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_refresh(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Run both daily extracts and refresh the fact; per area, what changed and its watermarks."""
     tables = Warehouse.over(spark, data_dir)
-    return sequences.daily_refresh(tables, LandedTables(tables), now).summary
+    return sequences.daily_refresh(tables, open_landing(tables), now).summary
 
 
 def gold_hour_aligned(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,8 @@ WEATHER_FEATURES = f"""
             coalesce(precip_mm, 0) AS precip_mm, hdd_flag IS TRUE AS hdd_flag, cdd_flag IS TRUE AS cdd_flag
         FROM ({GOLD_FACT}) WHERE {_IS_RECENT})
     SELECT *, temp_c * temp_c AS temp_squared, temp_c * windspeed_kmh AS windchill,
-        round(avg(temp_c) OVER recent, 6) AS temp_rolling_24h, round(avg(windspeed_kmh) OVER recent, 6) AS wind_rolling_24h
+        round(avg(temp_c) OVER recent, 6) AS temp_rolling_24h,
+        round(avg(windspeed_kmh) OVER recent, 6) AS wind_rolling_24h
     FROM filled WINDOW recent AS (PARTITION BY area_id ORDER BY datetime ROWS 23 PRECEDING)"""
 
 SUPERVISED_FRAME = f"""
@@ -71,7 +72,8 @@ PREDICTOR_STATISTICS = f"""
         SELECT area_id, forecast_horizon, predictor, count(amount) FILTER (is_train) AS train_values,
             count(DISTINCT amount) FILTER (is_train) > 1 AS kept, favg(amount) FILTER (is_train) AS mean,
             stddev_samp(amount) FILTER (is_train) AS deviation, favg(amount) FILTER (NOT is_train) AS test_mean
-        FROM wide UNPIVOT INCLUDE NULLS (amount FOR predictor IN (COLUMNS(* EXCLUDE (area_id, forecast_horizon, is_train))))
+        FROM wide UNPIVOT INCLUDE NULLS
+            (amount FOR predictor IN (COLUMNS(* EXCLUDE (area_id, forecast_horizon, is_train))))
         GROUP BY ALL)
     SELECT area_id, forecast_horizon, predictor, train_values, kept,
         CASE WHEN kept THEN round(mean, 9) END AS train_mean, CASE WHEN kept THEN round(deviation, 9) END AS train_sd,

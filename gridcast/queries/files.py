@@ -10,47 +10,48 @@ from gridcast.arguments import history_range
 from gridcast.jobs import intake, reports
 from gridcast.queries import SNAPSHOT_TIME
 from gridcast.sources import load_files
-from gridcast.sources.landing import LandedTables
+from gridcast.sources.landing import open_landing
 from gridcast.storage.warehouse import Warehouse
 
 
 def read_export_files(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Hourly load exports, whatever their headers, as one table in each area's local time."""
     tables = Warehouse.over(spark, data_dir)
-    return intake.read_exports(tables, tables.read("load_files"), now, *history_range(now))
+    return intake.read_exports(tables, open_landing(tables).load_files(), now, *history_range(now))
 
 
 def parse_report_pages(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
     """The net load and its time from every HTML status report that shows one."""
     tables = Warehouse.over(spark, data_dir)
-    return intake.read_reports(tables, tables.read("report_pages"), now)
+    return intake.read_reports(tables, open_landing(tables).report_pages(), now)
 
 
 def read_intertie_files(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
     """The hourly flow on the link to the neighbouring grid, from that grid's monthly archives."""
     tables = Warehouse.over(spark, data_dir)
-    return intake.read_interties(tables, tables.read("load_files"), now)
+    return intake.read_interties(tables, open_landing(tables).load_files(), now)
 
 
 def read_weather_files(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Every timed record of the monthly station files, with the same four measures for all."""
     tables = Warehouse.over(spark, data_dir)
-    return intake.read_weather(tables, tables.read("weather_files"), now).drop("in_file_month", "fetched_at")
+    return intake.read_weather(tables, open_landing(tables).weather_files(), now).drop("in_file_month", "fetched_at")
 
 
 def read_zone_files(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
     """One row per zone of each area's GeoJSON map, with its properties and polygon."""
     tables = Warehouse.over(spark, data_dir)
-    return intake.read_zones(tables, tables.read("zone_files"), now).drop("zone_count")
+    return intake.read_zones(tables, open_landing(tables).zone_files(), now).drop("zone_count")
 
 
 def file_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every landed load file: the columns recognized, its usable records, or why it is skipped."""
     tables = Warehouse.over(spark, data_dir)
-    return reports.header_audit(tables, LandedTables(tables))
+    return reports.header_audit(tables, open_landing(tables))
 
 
 def clock_change_collisions(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
     """The export readings that get lost when clocks go back and two instants share a local time."""
     tables = Warehouse.over(spark, data_dir)
-    return load_files.clock_change_collisions(tables.read("load_files"), tables.read("grid_areas"), *history_range(now))
+    files = open_landing(tables).load_files()
+    return load_files.clock_change_collisions(files, tables.read("grid_areas"), *history_range(now))

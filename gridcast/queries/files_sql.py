@@ -5,7 +5,8 @@ from gridcast.queries.shared_sql import IN_HISTORY, first_rows, local_time, numb
 
 def _fields(line: str) -> str:
     pieces = f"""regexp_extract_all(',' || {line}, ',("[^"]*")*[^,]*')"""
-    return f"""list_transform({pieces}, lambda f: CASE WHEN f[2] = '"' THEN replace(f[3:-2], '""', '"') ELSE f[2:] END)"""
+    unquoted = """CASE WHEN f[2] = '"' THEN replace(f[3:-2], '""', '"') ELSE f[2:] END"""
+    return f"list_transform({pieces}, lambda f: {unquoted})"
 
 
 def _leftmost(condition: str) -> str:
@@ -36,7 +37,8 @@ _LOAD_HEADERS = rf"""(
     WITH split AS (SELECT *, regexp_split_to_array(content, '\r?\n') AS lines FROM load_files),
     given AS (SELECT *, {_fields("ltrim(lines[1], chr(65279))")} AS raw FROM split),
     named AS (
-        SELECT *, CASE WHEN source = 'export' THEN raw ELSE list_transform(raw, lambda n: upper({stripped("n")})) END AS names
+        SELECT *, CASE WHEN source = 'export' THEN raw
+            ELSE list_transform(raw, lambda n: upper({stripped("n")})) END AS names
         FROM given),
     chosen AS (
         SELECT *, CASE WHEN source = 'export' THEN {_EXPORT_TIME} ELSE {_INTERTIE_TIME} END AS time_at,
@@ -61,7 +63,8 @@ _LOAD_RECORDS = rf"""(
         FROM texts)
     SELECT file_id, area_id, source, file_name, line_no, {number("fields[value_at]")} AS amount,
         {local_time("stamp[:length(stamp) - length(suffix)]")} - to_minutes(CASE WHEN length(suffix) < 6 THEN 0
-            ELSE CAST(suffix[1] || '1' AS INT) * (CAST(suffix[2:3] AS INT) * 60 + CAST(suffix[5:6] AS INT)) END) AS moment
+            ELSE CAST(suffix[1] || '1' AS INT) * (CAST(suffix[2:3] AS INT) * 60 + CAST(suffix[5:6] AS INT))
+            END) AS moment
     FROM zoned)"""
 
 _EXPORT_RECORDS = f"""(
@@ -108,7 +111,8 @@ REPORT_READINGS = rf"""
         FROM pages),
     texts AS (
         SELECT *, list_transform(regexp_extract_all(markup, '(?is)<t[dh]\b.*?</t[dh]>'), lambda cell:
-            trim(regexp_replace(replace(regexp_replace(cell, '<[^>]*>', '', 'g'), '&nbsp;', ' '), '\s+', ' ', 'g'))) AS cells
+            trim(regexp_replace(replace(regexp_replace(cell, '<[^>]*>', '', 'g'), '&nbsp;', ' '), '\s+', ' ', 'g')))
+            AS cells
         FROM numbered),
     parsed AS (
         SELECT *, CASE WHEN contains(cells[1], 'Net Load') THEN {number("replace(cells[2], ',', '')")} END AS amount,
@@ -129,14 +133,17 @@ WEATHER_RECORDS = rf"""
             regexp_extract_all(hex(content), '..'), lambda digits: chr(CAST('0x' || digits AS INT))), '') AS body
         FROM weather_files),
     split AS (
-        SELECT file_id, station_id, regexp_split_to_array(regexp_replace(body, '^ï»¿', ''), '\r?\n') AS lines FROM decoded),
-    numbered AS (SELECT file_id, station_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no FROM split),
+        SELECT file_id, station_id, regexp_split_to_array(regexp_replace(body, '^ï»¿', ''), '\r?\n') AS lines
+        FROM decoded),
+    numbered AS (
+        SELECT file_id, station_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no FROM split),
     marked AS (
         SELECT *, contains(line, 'Date/Time') OR (contains(line, ',')
             AND {stripped("lag(line) OVER (PARTITION BY file_id ORDER BY line_no)")} = '') AS may_be_header
         FROM numbered),
     placed AS (
-        SELECT *, coalesce(min(line_no) FILTER (may_be_header) OVER (PARTITION BY file_id), 1) AS header_no FROM marked),
+        SELECT *, coalesce(min(line_no) FILTER (may_be_header) OVER (PARTITION BY file_id), 1) AS header_no
+        FROM marked),
     headers AS (
         SELECT file_id, list_transform({_fields("line")}, lambda n: {stripped("n")}) AS names
         FROM placed WHERE line_no = header_no),
@@ -161,7 +168,8 @@ MAP_ZONES = """
         SELECT area_id, json_extract(CASE WHEN json_valid(geojson) THEN geojson END, '$.features[*]') AS features
         FROM zone_files),
     numbered AS (
-        SELECT area_id, unnest(features) AS feature, CAST(generate_subscripts(features, 1) - 1 AS INT) AS zone_no FROM maps)
+        SELECT area_id, unnest(features) AS feature, CAST(generate_subscripts(features, 1) - 1 AS INT) AS zone_no
+        FROM maps)
     SELECT area_id, zone_no, coalesce(feature ->> '$.id', 'zone_' || zone_no) AS zone_id,
         feature ->> '$.properties.zone_name' AS zone_name,
         CAST(feature ->> '$.properties.population' AS BIGINT) AS population,

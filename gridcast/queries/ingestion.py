@@ -12,7 +12,7 @@ from gridcast.plans import watermarks
 from gridcast.plans.watermarks import Period
 from gridcast.queries import SNAPSHOT_TIME
 from gridcast.schemas import LOAD_KEYS, WATERMARK_KEYS
-from gridcast.sources.landing import LandedTables
+from gridcast.sources.landing import open_landing
 from gridcast.sources.load_feed import validated_feed
 from gridcast.storage.warehouse import Warehouse
 from gridcast.storage.writes import VERSION_STAMPS, action_since
@@ -23,32 +23,32 @@ _STORED_LOAD = ("load_mw", "source", "inserted_at", "is_processed")
 def seed_history(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Run the historical load of all sources; one row per source and site that stored something."""
     tables = Warehouse.over(spark, data_dir)
-    return seed.seed_history(tables, LandedTables(tables), seed.SeedOptions(now))
+    return seed.seed_history(tables, open_landing(tables), seed.SeedOptions(now))
 
 
 def seed_load_sources(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Merge exports, report pages and intertie files into load staging by priority; the rows stored."""
     tables = Warehouse.over(spark, data_dir)
-    return seed.seed_load(tables, LandedTables(tables), seed.SeedOptions(now)).select(*LOAD_KEYS, *_STORED_LOAD)
+    return seed.seed_load(tables, open_landing(tables), seed.SeedOptions(now)).select(*LOAD_KEYS, *_STORED_LOAD)
 
 
 def seed_weather_history(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Backfill weather staging from the station files; the rows stored."""
     tables = Warehouse.over(spark, data_dir)
-    return seed.seed_weather(tables, LandedTables(tables), seed.SeedOptions(now)).drop("weather_id", "origin_id")
+    return seed.seed_weather(tables, open_landing(tables), seed.SeedOptions(now)).drop("weather_id", "origin_id")
 
 
 def extract_load_daily(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Run the daily load extract from report pages; the rows stored and their area's new watermark."""
     tables = Warehouse.over(spark, data_dir)
-    stored = extract.extract_load(tables, LandedTables(tables), Period(now))
+    stored = extract.extract_load(tables, open_landing(tables), Period(now))
     return stored.selectExpr(*LOAD_KEYS, "origin_id AS report_id", *_STORED_LOAD, "new_watermark")
 
 
 def extract_weather_daily(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Run the daily weather extract; the rows stored and their station's new watermark."""
     tables = Warehouse.over(spark, data_dir)
-    return extract.extract_weather(tables, LandedTables(tables), Period(now)).drop("weather_id", "origin_id")
+    return extract.extract_weather(tables, open_landing(tables), Period(now)).drop("weather_id", "origin_id")
 
 
 def bootstrap_watermarks(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
@@ -97,4 +97,4 @@ def backup_staging_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Warehouse.over(spark, data_dir)
     folder = tables.path("backup")
     maintenance.back_up(tables, "stg_load", folder)
-    return maintenance.restore(spark, "stg_load", folder).drop("origin_id")
+    return maintenance.restore(tables, "stg_load", folder).drop("origin_id")

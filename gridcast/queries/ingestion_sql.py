@@ -93,7 +93,8 @@ FEED_VERDICTS = f"""
     FROM {TYPED_FEED}"""
 
 STORED_FEED = f"""
-    SELECT area_id, datetime, feed_id, load_mw, source, inserted_at, is_processed FROM {new_load(TYPED_FEED, "feed_id")}"""
+    SELECT area_id, datetime, feed_id, load_mw, source, inserted_at, is_processed
+    FROM {new_load(TYPED_FEED, "feed_id")}"""
 
 EXTRACT_PREVIEW = f"""
     WITH dated AS (

@@ -10,6 +10,7 @@ from gridcast.arguments import HISTORY_START, history_range, start_of_day
 from gridcast.jobs import reports
 from gridcast.plans import accuracy, coverage, quality
 from gridcast.queries import SNAPSHOT_TIME
+from gridcast.sources.landing import open_landing
 from gridcast.sources.load_files import intertie_flows
 from gridcast.storage.warehouse import Warehouse
 
@@ -67,4 +68,5 @@ def domain_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def intertie_cross_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each area's stored load against the intertie flow, and how many flows were stored as load."""
     tables = Warehouse.over(spark, data_dir)
-    return accuracy.intertie_cross_check(intertie_flows(tables.read("load_files")), tables.read("stg_load"))
+    flows = intertie_flows(open_landing(tables).load_files())
+    return accuracy.intertie_cross_check(flows, tables.read("stg_load"))

@@ -21,7 +21,8 @@ LOAD_GAPS = f"""
     FROM {_STEPS} WHERE step_hours > 2"""
 
 MISSING_HOURS = f"""
-    WITH firsts AS (SELECT area_id, greatest(min(datetime), TIMESTAMP '2023-01-01') AS since FROM stg_load GROUP BY ALL),
+    WITH firsts AS (
+        SELECT area_id, greatest(min(datetime), TIMESTAMP '2023-01-01') AS since FROM stg_load GROUP BY ALL),
     expected AS (
         SELECT *, unnest(generate_series(date_trunc('hour', since), {NOW}, INTERVAL 1 HOUR)) AS datetime FROM firsts)
     SELECT area_id, datetime AS missing_hour, row_number() OVER (PARTITION BY area_id ORDER BY datetime) AS position

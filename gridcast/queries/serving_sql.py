@@ -5,6 +5,7 @@ from gridcast.queries.shared_sql import LATEST_RUN_ROWS, NOW, READINGS, RUN_ROWS
 _LAST_WEEK = f"datetime BETWEEN {NOW} - INTERVAL 7 DAY AND {NOW}"
 _MONTH_AGO = f"{NOW} - INTERVAL 30 DAY"
 _KNOWN_HORIZONS = "(FROM model_predictions WHERE forecast_horizon IN ('H1', 'H2', 'H3'))"
+_NEWEST_FIRST = "datetime DESC, model_run_at DESC NULLS LAST, pred_id"
 _SERVED = "predicted_load_mw, run_rmse AS rmse, run_si_pct AS si_pct, model_version, model_run_at"
 
 
@@ -25,7 +26,8 @@ def _chart(shift_hours: int) -> str:
         FROM {LATEST_RUN_ROWS} WHERE forecast_horizon = 'H1')"""
     return f"""
         WITH measured AS (
-            SELECT *, {_position("area_id", "datetime DESC")} FROM {READINGS} WHERE {_LAST_WEEK} QUALIFY position <= 168),
+            SELECT *, {_position("area_id", "datetime DESC")} FROM {READINGS}
+            WHERE {_LAST_WEEK} QUALIFY position <= 168),
         forecast AS (
             SELECT *, {_position("area_id", "datetime")} FROM {first_rows(run, "area_id, datetime", "pred_id")}
             WHERE {_LAST_WEEK} QUALIFY position <= 168)
@@ -75,10 +77,11 @@ DEFAULT_CONFIG_PREDICTIONS = f"""
 
 LATEST_PREDICTIONS = f"""
     SELECT area_id, forecast_horizon, pred_id, datetime, {_SERVED}
-    FROM {first_rows(_KNOWN_HORIZONS, "area_id, forecast_horizon", "datetime DESC, model_run_at DESC NULLS LAST, pred_id")}"""
+    FROM {first_rows(_KNOWN_HORIZONS, "area_id, forecast_horizon", _NEWEST_FIRST)}"""
 
 RECENT_PREDICTIONS = f"""
-    SELECT pred_id, area_id, {_position("area_id", "model_run_at DESC, datetime DESC, pred_id")}, model_run_at, datetime,
+    SELECT pred_id, area_id, {_position("area_id", "model_run_at DESC, datetime DESC, pred_id")},
+        model_run_at, datetime,
         forecast_horizon, predicted_load_mw, run_rmse
     FROM model_predictions WHERE model_run_at IS NOT NULL QUALIFY position <= 10"""
 
@@ -96,7 +99,8 @@ VARIANT_RANKING = f"""
         SELECT *, forecast_horizon || if(use_weather, '_W1', '_W0') || if(use_rolling, '_R1', '_R0') AS config_key
         FROM {RUN_ROWS})
     SELECT area_id, config_key, forecast_horizon, model_run_at,
-        regexp_replace(model_algorithm, '_', ' ') || if(use_weather, ' (W)', ' (B)') || if(use_rolling, '+R', '') AS label,
+        regexp_replace(model_algorithm, '_', ' ') || if(use_weather, ' (W)', ' (B)')
+            || if(use_rolling, '+R', '') AS label,
         run_rmse, run_si_pct, {_position("area_id, forecast_horizon", "run_rmse NULLS LAST, config_key")},
         {by_horizon(50, 80, 150)} AS rmse_target,
         CASE WHEN run_rmse <= rmse_target THEN 'On Target' WHEN run_rmse <= 1.2 * rmse_target THEN 'Near Target'

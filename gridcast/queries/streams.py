@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridcast.jobs.fact import FACT
 from gridcast.plans import staging
 from gridcast.plans.fact import BUILT_COLUMNS
+from gridcast.sources.landing import open_landing
 from gridcast.storage.warehouse import Warehouse
 from gridcast.storage.writes import VERSION_STAMPS
 from gridcast.streaming import derived, ingest, publish
@@ -51,7 +52,7 @@ def stream_ingest_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ingest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger of what each station file added to weather staging as it streamed in."""
     tables = Warehouse.over(spark, data_dir)
-    ingest.ingest_weather(tables.table("weather_files").stream(), tables).awaitTermination()
+    ingest.ingest_weather(open_landing(tables).new_weather_files(), tables).awaitTermination()
     return tables.read("weather_ingest_ledger")
 
 

@@ -28,7 +28,8 @@ PUBLISHED_ROWS = """
     FROM stg_load"""
 
 STAGING_AFTER_FEED = f"""
-    SELECT area_id, datetime, load_mw, source, received_at AS inserted_at, feed_id FROM {new_load(TYPED_FEED, "feed_id")}
+    SELECT area_id, datetime, load_mw, source, received_at AS inserted_at, feed_id
+    FROM {new_load(TYPED_FEED, "feed_id")}
     UNION ALL SELECT area_id, datetime, load_mw, source, inserted_at, NULL FROM {READINGS}"""
 
 WEATHER_LEDGER = f"""

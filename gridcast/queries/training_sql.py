@@ -5,9 +5,11 @@ from gridcast.queries.shared_sql import MAE, NOW, RMSE, SCATTER_INDEX
 
 BASELINE_METRICS = f"""
     WITH offered AS (
-        SELECT l.area_id, forecast_horizon, is_train, target_load AS actual, l.load_mw AS persistence, w.load_mw AS weekly,
+        SELECT l.area_id, forecast_horizon, is_train, target_load AS actual,
+            l.load_mw AS persistence, w.load_mw AS weekly,
             avg(target_load) FILTER (is_train) OVER (PARTITION BY l.area_id, forecast_horizon) AS train_mean
-        FROM {LABELLED_ROWS} l LEFT JOIN {NUMBERED_READINGS} w ON w.area_id = l.area_id AND w.place = target_place - 168),
+        FROM {LABELLED_ROWS} l
+        LEFT JOIN {NUMBERED_READINGS} w ON w.area_id = l.area_id AND w.place = target_place - 168),
     misses AS (
         SELECT *, actual - forecast AS miss
         FROM offered UNPIVOT (forecast FOR baseline IN (persistence, weekly, train_mean)) WHERE NOT is_train)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridcast.jobs import reports
 from gridcast.plans import land_use, zone_maps
 from gridcast.queries import SNAPSHOT_TIME
-from gridcast.sources.landing import LandedTables
+from gridcast.sources.landing import open_landing
 from gridcast.sources.zone_files import map_zones
 from gridcast.storage.warehouse import Warehouse
 
@@ -17,20 +17,20 @@ from gridcast.storage.warehouse import Warehouse
 def zone_map_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each area's map as GeoJSON with its latest next-day loads; one row per zone."""
     tables = Warehouse.over(spark, data_dir)
-    return reports.export_zone_maps(tables, LandedTables(tables), tables.path("zone_maps"))
+    return reports.export_zone_maps(tables, open_landing(tables), tables.path("zone_maps"))
 
 
 def zone_latest_snapshot(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Every map zone with its area's whole latest prediction and latest actual."""
     tables = Warehouse.over(spark, data_dir)
-    zones = map_zones(tables.read("zone_files"))
+    zones = map_zones(open_landing(tables).zone_files())
     return zone_maps.latest_snapshot(zones, tables.read("model_predictions"), tables.read("stg_load"), now)
 
 
 def zone_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest runs and the actual load spread evenly over the map zones, with colour bands."""
     tables = Warehouse.over(spark, data_dir)
-    zones = map_zones(tables.read("zone_files"))
+    zones = map_zones(open_landing(tables).zone_files())
     return zone_maps.zone_allocation(zones, tables.read("model_predictions"), tables.read("stg_load"))
 
 

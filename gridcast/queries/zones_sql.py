@@ -4,13 +4,16 @@ from gridcast.queries.files_sql import MAP_ZONES
 from gridcast.queries.serving_sql import LATEST_ACTUALS, LATEST_PREDICTIONS
 from gridcast.queries.shared_sql import LATEST_RUN_ROWS, NOW, READINGS, first_rows
 
-_ZONES = f"(SELECT area_id, zone_no, zone_id, zone_name, count(*) OVER (PARTITION BY area_id) AS zones FROM ({MAP_ZONES}))"
+_ZONES = f"""(
+    SELECT area_id, zone_no, zone_id, zone_name, count(*) OVER (PARTITION BY area_id) AS zones FROM ({MAP_ZONES}))"""
 
 ZONE_MAP_LOADS = f"""
     WITH newest AS (
-        FROM model_predictions WHERE forecast_horizon = 'H1' QUALIFY datetime = max(datetime) OVER (PARTITION BY area_id)),
+        FROM model_predictions WHERE forecast_horizon = 'H1'
+        QUALIFY datetime = max(datetime) OVER (PARTITION BY area_id)),
     totals AS (
-        SELECT area_id, forecast_horizon, datetime, coalesce(sum(predicted_load_mw), 0) AS total FROM newest GROUP BY ALL)
+        SELECT area_id, forecast_horizon, datetime, coalesce(sum(predicted_load_mw), 0) AS total
+        FROM newest GROUP BY ALL)
     SELECT area_id, zone_no, zone_id, zone_name, forecast_horizon, datetime, total / zones AS predicted_load_mw,
         nullif(load_mw, 0) / zones AS actual_load_mw, actual_load_mw - predicted_load_mw AS residual_mw
     FROM {_ZONES} JOIN totals USING (area_id) LEFT JOIN {READINGS} USING (area_id, datetime)"""
@@ -25,12 +28,14 @@ ZONE_SNAPSHOT = f"""
 ZONE_ALLOCATION = f"""
     WITH shares AS (
         SELECT area_id, forecast_horizon, datetime, zone_no, round(p.predicted_load_mw / zones, 6) AS predicted_load_mw,
-            round(load_mw / zones, 6) AS actual_load_mw, round((load_mw - p.predicted_load_mw) / zones, 6) AS residual_mw
+            round(load_mw / zones, 6) AS actual_load_mw,
+            round((load_mw - p.predicted_load_mw) / zones, 6) AS residual_mw
         FROM {first_rows(LATEST_RUN_ROWS, "area_id, forecast_horizon, datetime", "pred_id")} p
         JOIN {_ZONES} USING (area_id) LEFT JOIN {READINGS} USING (area_id, datetime))
     SELECT *,
         CASE WHEN coalesce(predicted_load_mw, 0) = 0 THEN 'none' WHEN predicted_load_mw < 100 THEN 'low'
-            WHEN predicted_load_mw < 200 THEN 'medium' WHEN predicted_load_mw < 300 THEN 'high' ELSE 'peak' END AS load_band,
+            WHEN predicted_load_mw < 200 THEN 'medium' WHEN predicted_load_mw < 300 THEN 'high'
+            ELSE 'peak' END AS load_band,
         CASE WHEN coalesce(residual_mw, 0) = 0 THEN 'none' WHEN abs(residual_mw) < 10 THEN 'low'
             WHEN abs(residual_mw) < 25 THEN 'medium' ELSE 'high' END AS residual_band
     FROM shares"""
@@ -41,7 +46,8 @@ LOAD_BY_ZONE = f"""
             CASE WHEN commercial_pct BETWEEN 0 AND 1 AND area_sq_km >= 0 THEN commercial_pct * area_sq_km END AS land
         FROM geo_land_use),
     weighted AS (
-        SELECT *, people / nullif(sum(people) OVER area, 0) AS pop_weight, land / nullif(sum(land) OVER area, 0) AS comm_weight
+        SELECT *, people / nullif(sum(people) OVER area, 0) AS pop_weight,
+            land / nullif(sum(land) OVER area, 0) AS comm_weight
         FROM sized WINDOW area AS (PARTITION BY area_id))
     SELECT zone_id, datetime, area_id, load_mw * pop_weight AS estimated_load_mw, pop_weight, comm_weight,
         {NOW} AS computed_at

@@ -29,6 +29,14 @@ class Landing(Protocol):
         """The weather files, past and future, as a stream."""
 
 
+def open_landing(warehouse: Warehouse, folder: str | None = None, export_dir: str | None = None) -> Landing:
+    """The given folder, else the folder ``landing`` beside the warehouse's data, else the packed tables."""
+    beside_data = f"{warehouse.data_dir or warehouse.root}/landing"
+    if folder or export_dir or Files(warehouse.spark, beside_data).exists(beside_data):
+        return LandingFolder(warehouse.spark, folder or beside_data, export_dir)
+    return LandedTables(warehouse)
+
+
 class LandedTables:
     """Files packed into the warehouse tables of the same names, which suits very many small files."""
 
@@ -62,7 +70,7 @@ class LandingFolder:
 
     A fetch id is a number that belongs to one file and rises with every fetch. A file's
     modification time, in the session's zone, is its fetch time. ``export_dir`` replaces
-    ``<root>/export``. Files at other paths are not read.
+    ``<root>/export``. Files at other paths are not read, and Spark doesn't list files of zero bytes.
     """
 
     def __init__(self, spark: SparkSession, root: str, export_dir: str | None = None) -> None:

@@ -50,8 +50,8 @@ def unreadable_files(files: DataFrame) -> DataFrame:
     return invalid.selectExpr("area_id AS file_id", "area_id AS site_id", "'invalid_json' AS reason")
 
 
-def with_zone_properties(geojson: Column, properties: Callable[[Column], Mapping[str, Column]]) -> Column:
-    """The text of a valid map with more properties on every feature; all else in it is kept.
+def extended_map(geojson: Column, properties: Callable[[Column], Mapping[str, Column]], **members: Column) -> Column:
+    """A valid map as one line of text, with more ``members`` and more properties on every feature. All else is kept.
 
     ``properties`` receives the feature's zone id.
     """
@@ -63,7 +63,8 @@ def with_zone_properties(geojson: Column, properties: Callable[[Column], Mapping
         return _with_members(feature, {"properties": F.to_variant_object(_with_members(given, added))})
 
     features = F.from_json(geojson, f"features array<{_ANY_OBJECT}>")["features"]
-    replaced = {"features": F.to_variant_object(F.transform(features, extended))}
+    replaced = {name: value.cast("variant") for name, value in members.items()}
+    replaced["features"] = F.to_variant_object(F.transform(features, extended))
     return F.to_json(_with_members(F.from_json(geojson, _ANY_OBJECT), replaced))
 
 

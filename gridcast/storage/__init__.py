@@ -1 +1 @@
-"""Parquet tables with all-or-nothing writes, and scratch space in the shared checkpoint folder."""
+"""Parquet tables with all-or-nothing appends, upserts and rewrites."""

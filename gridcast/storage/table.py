@@ -27,6 +27,8 @@ PARTITION = "part"
 GRAINS = {"month": len("yyyy-MM"), "day": len("yyyy-MM-dd")}
 # A partition is written by up to this many tasks, or by more where adaptive execution finds it large.
 WRITERS_PER_PARTITION = 8
+# Sorted series compress so well that row groups limited by bytes alone would be too long to read in parallel.
+ROW_GROUP_ROWS = 250_000
 
 Notes = Mapping[str, Any]
 
@@ -78,6 +80,13 @@ class Table:
         """True if the table is known to have no rows without reading any."""
         return not (self._manifest.folders or self._manifest.reads_adopted)
 
+    @property
+    def columns(self) -> str:
+        columns = self.spec.columns or self._manifest.columns
+        if not columns:
+            raise FileNotFoundError(f"no table has been written to {self.path}")
+        return columns
+
     @property
     def notes(self) -> Notes:
         """Progress marks that jobs have stored together with their writes."""
@@ -103,7 +112,7 @@ class Table:
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The adopted rows and all published appends, past and future, as a stream."""
-        reader = self.spark.readStream.schema(self._columns).options(**stream_options(files_per_batch))
+        reader = self.spark.readStream.schema(self.columns).options(**stream_options(files_per_batch))
         appended = reader.parquet(f"{self.path}/v*/added-*")
         if not self._manifest.adopted:
             return appended
@@ -172,7 +181,7 @@ class Table:
         rows = rows.observe(observation, F.count("*").alias("rows"), F.max(spec.id_column or F.lit(0)).alias("id"))
         if spec.keys:
             rows = rows.sortWithinPartitions(*folder_columns, *spec.keys)
-        rows.write.partitionBy(*folder_columns).parquet(folder)
+        rows.write.option("parquet.block.row.count.limit", ROW_GROUP_ROWS).partitionBy(*folder_columns).parquet(folder)
         found = observation.get
         return found["rows"], max(found["id"] or 0, last_id)
 
@@ -197,20 +206,13 @@ class Table:
     def _holds(self, folder: str, labels: Collection[str]) -> bool:
         return folder.rpartition("=")[2] in self._partitions_for(labels)
 
-    @property
-    def _columns(self) -> str:
-        columns = self.spec.columns or self._manifest.columns
-        if not columns:
-            raise FileNotFoundError(f"no table has been written to {self.path}")
-        return columns
-
     def _read_adopted(self) -> DataFrame:
-        return self.spark.read.schema(self._columns).parquet(self._manifest.adopted)
+        return self.spark.read.schema(self.columns).parquet(self._manifest.adopted)
 
     def _read_folders(self, folders: list[str]) -> DataFrame:
         if not folders:
-            return conform(self.spark.range(0).select(), StructType.fromDDL(self._columns)).limit(0)
-        reader = self.spark.read.schema(self._columns).option("recursiveFileLookup", True)
+            return conform(self.spark.range(0).select(), StructType.fromDDL(self.columns)).limit(0)
+        reader = self.spark.read.schema(self.columns).option("recursiveFileLookup", True)
         return reader.parquet(*(f"{self.path}/{name}" for name in folders))
 
 

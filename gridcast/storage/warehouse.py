@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridcast.arguments import checked_choice
+from gridcast.checkpoints import scratch_folder
 from gridcast.schemas import TABLES, TableSpec
 from gridcast.session import enable_skew_handling
-from gridcast.storage.scratch import scratch_folder
 from gridcast.storage.table import GRAINS, Table
 
 

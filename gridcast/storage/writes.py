@@ -10,10 +10,10 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridcast.checkpoints import materialize_measured
 from gridcast.operators.balance import matching
 from gridcast.operators.columns import conform
 from gridcast.operators.merge import absent_from, upsert
-from gridcast.storage.scratch import materialize_measured
 from gridcast.storage.table import Table, Written
 
 log = logging.getLogger(__name__)

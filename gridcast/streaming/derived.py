@@ -13,10 +13,10 @@ from pyspark.sql.streaming import StreamingQuery
 from gridcast.functions.clock import day_of, hour_start
 from gridcast.functions.horizons import target_time
 from gridcast.jobs import fact
-from gridcast.jobs.parallel import side_by_side
 from gridcast.operators.balance import matching
 from gridcast.operators.columns import named
 from gridcast.operators.picking import reversed_id
+from gridcast.parallel import side_by_side
 from gridcast.plans import accuracy
 from gridcast.plans.predictions import run_rows
 from gridcast.sources.load_feed import typed_feed
@@ -78,7 +78,8 @@ def keep_forecast_errors(
         new = waiting.append_once(batch, name, batch_id).rows
         days = batch_for(errors, new.select("area_id", target_date).distinct())
         rows = matching(waiting.read(days.labels).select("*", target_date), days.rows, days.count)
-        replace_groups(errors, days, accuracy.daily_errors(rows.where("pred_id IS NOT NULL"), rows.where("load_id IS NOT NULL")))
+        forecasts, actuals = rows.where("pred_id IS NOT NULL"), rows.where("load_id IS NOT NULL")
+        replace_groups(errors, days, accuracy.daily_errors(forecasts, actuals))
 
     both = (
         run_rows(predictions)

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from gridcast.checkpoints import materialize
 from gridcast.operators.columns import named
 from gridcast.plans import staging
 from gridcast.sources.load_feed import typed_feed
 from gridcast.sources.weather_files import weather_records
-from gridcast.storage.scratch import materialize
 from gridcast.storage.warehouse import Warehouse
 from gridcast.storage.writes import insert_new
 from gridcast.streaming.runner import start
@@ -63,5 +63,9 @@ def _ledger(files: DataFrame, records: DataFrame, inserted: DataFrame) -> DataFr
     counts = ["record_count", "outside_month", "inserted_rows"]
     joined = files.select("file_id", "station_id").join(read, "file_id", "left").join(stored, "file_id", "left")
     return joined.fillna(0, counts).selectExpr(
-        "file_id", "station_id", *counts, "record_count - outside_month - inserted_rows AS skipped_rows", "latest_inserted"
+        "file_id",
+        "station_id",
+        *counts,
+        "record_count - outside_month - inserted_rows AS skipped_rows",
+        "latest_inserted",
     )

@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from gridcast.checkpoints import materialize_measured
 from gridcast.functions.clock import at, plus_seconds, seconds_between
 from gridcast.operators.picking import first_per_key
 from gridcast.operators.series import with_earlier_max
 from gridcast.plans.actuals import HISTORY_TAIL, history_tail
-from gridcast.storage.scratch import materialize_measured
 from gridcast.storage.warehouse import Warehouse
 from gridcast.streaming.runner import start
 
@@ -53,7 +53,8 @@ class LiveTail:
         """The rows that can still be sent, each with the first moment at which the client could see it."""
         connected = at(self.connected_at)
         polls = F.greatest(F.ceil(seconds_between(connected, F.col("inserted_at")) / POLL_SECONDS), F.lit(0))
-        recent = load.where(F.col("inserted_at").isNotNull() & (F.col("datetime") >= at(self.connected_at - HISTORY_TAIL)))
+        is_recent = F.col("datetime") >= at(self.connected_at - HISTORY_TAIL)
+        recent = load.where(is_recent & F.col("inserted_at").isNotNull())
         return recent.withColumn("sent_at", plus_seconds(connected, polls.cast("bigint") * POLL_SECONDS)).select(*_ROW)
 
     def _advance(self, batch: DataFrame, batch_id: int) -> None:

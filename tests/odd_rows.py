@@ -100,7 +100,8 @@ def _predictions() -> list[tuple]:
         for step in (0, 1, 2, 2, 3, 30):
             value = None if step == 1 else 900.0 + 7 * step
             time = t("2025-01-14 03:00") + step * HOUR
-            rows.append((next(ids), area, time, value, rmse, si, horizon, version, run_at and t(run_at), False, *config))
+            run = (rmse, si, horizon, version, run_at and t(run_at), False, *config)
+            rows.append((next(ids), area, time, value, *run))
     rows.append((1, 1, t("2025-01-14 03:00"), None, 60.0, 5.1, "H1", "v2.0", t("2025-01-15 04:00")))
     rows.append((2, 3, SKIPPED_HOUR - 24 * HOUR, 0.0, 1.0, 1.0, "H1", "v1.0", SKIPPED_HOUR))
     return rows
@@ -132,7 +133,7 @@ def _feed() -> list[tuple]:
 
 def _load_files() -> list[tuple]:
     autumn = (
-        '﻿"zone, name",Date,timestamp,load,consumption\r\n'
+        '\ufeff"zone, name",Date,timestamp,load,consumption\r\n'
         '"a, b",x,2024-11-03T05:30:00Z,1,"901"\r\n'
         "a,x,2024-11-03 01:30-05:00,1,902,surplus\r\n"
         " \r\n"
@@ -140,6 +141,7 @@ def _load_files() -> list[tuple]:
         "a,x,2024-11-03 09:00\r\n"
         "a,x,2022-06-01,1,904"
     )
+    ragged = " Hour ,NS_Limit, ns \n2025-01-19 15:00,1,400\n2025-01-15 05:00,1,-30\n2025-01-15 06:00,,20\n"
     files = [
         (1, "export", "b.csv", autumn),
         (1, "export", "B.csv", "datetime,load\n2025-01-19 20:00,12\n2025-01-19 20:00,950\n2025-01-19 21:00,951\n"),
@@ -152,7 +154,7 @@ def _load_files() -> list[tuple]:
         (2, "export", "g.csv", None),
         (2, "export", "h.csv", "Date,Load"),
         (2, "other", "i.csv", "Date,Load\n2025-01-01,1"),
-        (1, "intertie", "j", " Hour ,NS_Limit, ns \n2025-01-19 15:00,1,400\n2025-01-15 05:00,1,-30\n2025-01-15 06:00,,20\n"),
+        (1, "intertie", "j", ragged),
         (1, "intertie", "k", "Date,Trans_Load\n2025-01-22,350\n2025-01-15 05:00,77\n2025-01-15 07:00Z,1\n"),
         (2, "intertie", "l", "Date,NS\n2024-12-06,10\n2024-12-07,20\n"),
         (2, "intertie", "m", "<html>busy</html>"),
@@ -187,13 +189,14 @@ def _pages() -> list[tuple]:
 def _weather_files() -> list[tuple]:
     with_notes = (
         '"Station","Île, East"\r\n \r\n"Year","Month","Day","Hour (LST)","Dew Point Temp (°C)", Temp (C) \r\n'
-        '"2025","1","15","5","1","2.5"\r\n2025,01,16,07:45,1,M\r\n\r\n2025,1,16,24,1,3\r\n2024,12,31,23,1,4\r\n2025,1,17,0'
+        '"2025","1","15","5","1","2.5"\r\n2025,01,16,07:45,1,M\r\n\r\n'
+        "2025,1,16,24,1,3\r\n2024,12,31,23,1,4\r\n2025,1,17,0"
     )
     revised = "Date/Time (LST),Temp (°C),Wind Spd (km/h),Rel Hum (%)\n2025-01-16 07:00,9,9,9\n2025-01-20 03:00,1,2,3\n"
     files = [
         (7, date(2025, 1, 1), with_notes.encode("latin-1")),
         (7, date(2025, 1, 1), revised.encode("latin-1")),
-        (8, date(2025, 1, 1), "﻿Date,Temp (°C),Total Precip (mm)\n2025-01-19 07:00,1,0.2\n".encode()),
+        (8, date(2025, 1, 1), "\ufeffDate,Temp (°C),Total Precip (mm)\n2025-01-19 07:00,1,0.2\n".encode()),
         (8, date(2024, 3, 1), b"Year,Month,Day,Time,Temp (C)\n2024,3,10,02:00,-4\n"),
         (8, date(2024, 4, 1), b"Year,Month,Temp (C)\n2024,4,5\n"),
         (8, date(2024, 5, 1), b""),

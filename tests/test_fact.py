@@ -57,4 +57,5 @@ def test_a_late_reading_changes_only_itself_and_the_next_168_and_keeps_edits(spa
 def test_the_scope_of_a_refresh_is_a_week_of_readings_on_both_sides(spark):
     stored = frame(spark, "stg_load", daily_cycle(1, START, 2400) + daily_cycle(2, START, 2400))
     scope = fact.refresh_scope(stored, frame(spark, "area_id bigint, day date", [(1, date(2024, 11, 15))]))
-    assert values(scope, "area_id", "day", "is_affected") == [(1, date(2024, 11, day), day >= 15) for day in range(8, 23)]
+    expected = [(1, date(2024, 11, day), day >= 15) for day in range(8, 23)]
+    assert values(scope, "area_id", "day", "is_affected") == expected

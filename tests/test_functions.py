@@ -24,7 +24,8 @@ def assert_maps(spark, kind, function, expected):
 
 def test_numbers_are_read_strictly(spark):
     readable = {"+1020": 1020.0, " 1.2e3\t": 1200.0, "-.5": -0.5, "7.": 7.0, "1E-400": 0.0}
-    unreadable = [None, "", ".", "NaN", "inf", "1,204.5", "812 MW", "1e999", "1d", "0x10", "1 2", "١٢", "9" * 50_000 + "x"]
+    very_long = "9" * 50_000 + "x"
+    unreadable = [None, "", ".", "NaN", "inf", "1,204.5", "812 MW", "1e999", "1d", "0x10", "1 2", "١٢", very_long]
     assert_maps(spark, "string", text.to_number, {**readable, **dict.fromkeys(unreadable)})
 
 

@@ -59,7 +59,8 @@ def test_a_stopped_seed_is_completed_and_a_further_run_adds_nothing(odd, monkeyp
 
 def test_sources_win_by_priority_and_can_be_skipped(spark, odd_dir):
     def seeded(*skip):
-        warehouse, options = Warehouse.over(spark, odd_dir), seed.SeedOptions(NOW, date(2025, 1, 19), skip=frozenset(skip))
+        warehouse = Warehouse.over(spark, odd_dir)
+        options = seed.SeedOptions(NOW, date(2025, 1, 19), skip=frozenset(skip))
         rows = seed.seed_load(warehouse, LandedTables(warehouse), options)
         return values(rows.where("area_id = 1 AND hour(datetime) IN (9, 15, 16)"), "load_mw", "source")
 
@@ -113,8 +114,10 @@ def test_a_failed_extract_does_not_block_the_other(odd, caplog):
 
 
 def test_the_feed_is_quarantined_and_stored_once(odd):
-    extract.validate_feed(odd, odd.read("load_feed"), NOW)
-    assert values(odd.read("feed_quarantine").where("verdict != 'bad_time'"), "load_text") == ["299.99", "3000.01", "abc"]
+    for _ in range(2):
+        extract.validate_feed(odd, odd.read("load_feed"), NOW)
+    bad_loads = odd.read("feed_quarantine").where("verdict != 'bad_time'")
+    assert values(bad_loads, "load_text") == ["299.99", "3000.01", "abc"]
     assert [extract.store_feed(odd, odd.read("load_feed"), NOW).count() for _ in range(2)] == [8, 0]
 
 

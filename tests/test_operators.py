@@ -38,7 +38,8 @@ def test_blocks_equal_one_window(series, keys, block_rows, before, after):
         }
 
     whole = Window.partitionBy(*keys)
-    numbers = {"row_no": F.row_number().over(whole.orderBy("datetime")).cast("bigint"), "series_rows": F.count("*").over(whole)}
+    row_no = F.row_number().over(whole.orderBy("datetime")).cast("bigint")
+    numbers = {"row_no": row_no, "series_rows": F.count("*").over(whole)}
     expected = series.withColumns({**numbers, **columns(whole.orderBy("datetime"))})
     assert_same_rows(over_series(series, keys, columns, before=before, after=after, block_rows=block_rows), expected)
 
@@ -59,7 +60,8 @@ def test_top_rows_below_and_above_sparks_own_limit(spark, limit):
 
 def test_picked_rows_stay_whole(spark):
     rows = frame(spark, "key int, id int, rank int, text string", [(1, 2, 5, "b"), (1, 1, None, None), (1, 3, 5, "c")])
-    assert values(first_per_key(rows, ["key"], "id", copies=F.count("*")), "rank", "text", "copies") == [(None, None, 3)]
+    first = first_per_key(rows, ["key"], "id", copies=F.count("*"))
+    assert values(first, "rank", "text", "copies") == [(None, None, 3)]
     assert values(last_per_key(rows, ["key"], "rank", reversed_id("id")), "text") == ["b"]
 
 

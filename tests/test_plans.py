@@ -80,7 +80,10 @@ def test_a_hot_key_is_split_when_its_summary_is_too_large_to_broadcast(spark, pr
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
     }
     with configured(spark, small_cluster):
-        joined = balance.attach(rows, summary, ["key"]) if prepare == "attach" else rows.join(balance.lookup(summary), "key")
+        if prepare == "attach":
+            joined = balance.attach(rows, summary, ["key"])
+        else:
+            joined = rows.join(balance.lookup(summary), "key")
         totals = joined.groupBy("key").agg(F.count_if(F.col("value") == F.col("top")))
         assert len(totals.collect()) == 2501
     assert "skew=true" in plan_of(totals)

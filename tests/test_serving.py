@@ -15,7 +15,11 @@ def load(spark):
 
 @pytest.fixture(scope="module")
 def log(spark):
-    described = [("H1", "2025-01-14", "boosted_trees", 40.0), ("H1", "2025-01-15", "linear", 70.0), ("H2", "2025-01-10", "linear", 1.0)]
+    described = [
+        ("H1", "2025-01-14", "boosted_trees", 40.0),
+        ("H1", "2025-01-15", "linear", 70.0),
+        ("H2", "2025-01-10", "linear", 1.0),
+    ]
     rows = [
         (pred_id, 1, DAY, 600.0, rmse, 5.0, horizon, "v2.0", t(run_at), False, algorithm, True, False)
         for pred_id, (horizon, run_at, algorithm, rmse) in enumerate(described, 1)

@@ -10,7 +10,7 @@ import pytest
 from gridcast.arguments import history_range
 from gridcast.jobs import intake, reports
 from gridcast.sources.csv_backup import read_backup, write_backup
-from gridcast.sources.landing import LandedTables, LandingFolder
+from gridcast.sources.landing import LandedTables, LandingFolder, open_landing
 from gridcast.sources.load_feed import typed_feed
 from gridcast.storage.warehouse import Warehouse
 from gridcast.streaming.ingest import ingest_weather
@@ -46,7 +46,8 @@ def test_report_pages(odd):
 
 def test_a_page_is_read_to_its_end(warehouse_with):
     filler = "<tr><td>Feeder</td><td>1</td></tr>" * 20_000
-    warehouse = warehouse_with(report_pages=[(1, 1, NOW, f"<table>{filler}<tr><td>Net Load</td><td>640</td></tr></table>")])
+    page = f"<table>{filler}<tr><td>Net Load</td><td>640</td></tr></table>"
+    warehouse = warehouse_with(report_pages=[(1, 1, NOW, page)])
     assert values(intake.read_reports(warehouse, warehouse.read("report_pages"), NOW), "load_mw") == [640]
 
 
@@ -59,7 +60,8 @@ def test_weather_files(odd):
         (1, 5, t("2025-01-17 00:00"), None, None),
         (3, 1, t("2025-01-19 07:00"), None, 0.2),
     ]
-    assert values(odd.read("skipped_weather"), "file_id", "reason") == [(5, "no_time_column"), (6, "empty"), (7, "empty")]
+    skipped = [(5, "no_time_column"), (6, "empty"), (7, "empty")]
+    assert values(odd.read("skipped_weather"), "file_id", "reason") == skipped
 
 
 def test_invalid_maps_give_no_zones(warehouse_with):
@@ -71,17 +73,20 @@ def test_invalid_maps_give_no_zones(warehouse_with):
     assert values(warehouse.read("skipped_zones"), "site_id") == [2, 3, 4, 5, 6, 7]
 
 
-def test_exported_maps_keep_everything_and_gain_the_loads(odd, tmp_path):
-    reports.export_zone_maps(odd, LandedTables(odd), str(tmp_path / "maps"), "h2", "2025-01-14T05:00Z")
-    (exported,) = tmp_path.glob("maps/area_id=1/part-*")
+@pytest.mark.parametrize("file_per_area", [False, True])
+def test_exported_maps_keep_everything_and_gain_the_loads(odd, tmp_path, file_per_area):
+    reports.export_zone_maps(odd, LandedTables(odd), str(tmp_path / "maps"), "h2", "2025-01-14T05:00Z", file_per_area)
+    files = tmp_path.glob("maps/area_id=1/part-*" if file_per_area else "maps/part-*")
+    (exported,) = (line for file in files for line in file.read_text().splitlines())
 
     (actual,) = values(odd.read("stg_load").where("area_id = 1 AND datetime = '2025-01-14 05:00'"), "load_mw")
     loads = {"predicted_load_mw": 2 * 914, "actual_load_mw": actual, "residual_mw": actual - 2 * 914}
-    added = {"timestamp": "2025-01-14T05:00:00", "horizon": "H2", **{name: round(mw / 3, 2) for name, mw in loads.items()}}
+    shares = {name: round(mw / 3, 2) for name, mw in loads.items()}
+    added = {"timestamp": "2025-01-14T05:00:00", "horizon": "H2", **shares}
     expected = json.loads(odd_tables()["zone_files"][0][1])
     for feature, zone_id in zip(expected["features"], ["d", "zone_1", "d"]):
         feature["properties"] = {**(feature["properties"] or {}), **added, "zone_id": zone_id}
-    assert json.loads(exported.read_text()) == expected
+    assert json.loads(exported) == {**expected, "area_id": 1}
 
     with pytest.raises(ValueError, match="horizon"):
         reports.export_zone_maps(odd, LandedTables(odd), str(tmp_path / "other"), "H4")
@@ -107,7 +112,7 @@ def test_a_landing_folder_reads_like_the_packed_tables(spark, odd, tmp_path):
         land(f"zones/{area}.geojson", geojson)
     land("report/notes.txt", "not a fetch")
 
-    loose, packed = LandingFolder(spark, tmp_path, tmp_path / "elsewhere"), LandedTables(odd)
+    loose, packed = open_landing(odd, tmp_path, tmp_path / "elsewhere"), open_landing(odd)
     assert_same_rows(loose.load_files(), packed.load_files().where("length(content) > 0 AND source != 'other'"))
     assert_same_rows(loose.report_pages(), packed.report_pages().where("html IS NOT NULL"))
     assert_same_rows(loose.weather_files(), packed.weather_files().where("length(content) > 0"))
@@ -115,7 +120,8 @@ def test_a_landing_folder_reads_like_the_packed_tables(spark, odd, tmp_path):
     assert LandingFolder(spark, tmp_path / "nothing").load_files().isEmpty()
 
     ingest_weather(loose.new_weather_files(), odd).awaitTermination()
-    assert values(odd.read("weather_ingest_ledger"), "file_id", "inserted_rows") == [(1, 2), (2, 1), (3, 1), (4, 1), (5, 0)]
+    ledger = odd.read("weather_ingest_ledger")
+    assert values(ledger, "file_id", "inserted_rows") == [(1, 2), (2, 1), (3, 1), (4, 1), (5, 0)]
 
 
 def test_a_feed_without_its_load_column_is_refused(odd):
@@ -124,7 +130,8 @@ def test_a_feed_without_its_load_column_is_refused(odd):
 
 
 def test_csv_backup_restores_every_value(spark, tmp_path):
-    texts = [None, "", " ", '""', '"', "\\N", "\\", "\\\\n", "a,b", "x\r\ny\n", "\0", "#c", "\tÎle ☃ ", "null", "﻿"]
+    like_null = [None, "", " ", '""', "\\N", "null"]
+    texts = [*like_null, '"', "\\", "\\\\n", "a,b", "x\r\ny\n", "\0", "#c", "\tÎle ☃ ", "\ufeff"]
     numbers = [0.1 + 0.2, 5e-324, 1.7976931348623157e308, -0.0, None]
     times = [t("2024-03-10 02:30:00.000001"), t("1500-02-28 23:59:59.999999"), None]
     columns = "id int, text string, number double, time timestamp_ntz"

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from gridcast.storage.scratch import checkpoint_root
+from gridcast.checkpoints import checkpoint_root
 from gridcast.storage.writes import insert_new, upsert_into
 from tests.builders import frame, t, values
 
@@ -38,7 +38,7 @@ def test_appends_get_greater_ids_and_leave_adopted_data_alone(spark, warehouse_w
 def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse_with, write):
     warehouse = warehouse_with()
     warehouse.publish("numbers", spark.range(3))
-    failing = spark.range(0, 1000, 1, 8).select(F.when(F.col("id") == 999, F.raise_error("stop")).otherwise(F.col("id")).alias("id"))
+    failing = spark.range(0, 1000, 1, 8).selectExpr("IF(id = 999, raise_error('stop'), id) AS id")
     with pytest.raises(PySparkException):
         getattr(warehouse.table("numbers"), write)(failing)
     assert values(warehouse.read("numbers"), "id") == [0, 1, 2]

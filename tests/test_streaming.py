@@ -131,9 +131,14 @@ def test_hourly_load(deliveries, odd, odd_dir):
     assert_same_rows(odd.read("hourly_load"), run_sql(streams_sql.HOURLY_LOAD, odd_dir))
 
 
+def track_errors(deliveries, warehouse):
+    predictions, load = deliveries.stream("model_predictions"), deliveries.stream("stg_load")
+    return derived.keep_forecast_errors(predictions, load, warehouse)
+
+
 def test_forecast_errors(deliveries, odd, odd_dir):
     deliveries.feed(
-        lambda: derived.keep_forecast_errors(deliveries.stream("model_predictions"), deliveries.stream("stg_load"), odd),
+        lambda: track_errors(deliveries, odd),
         model_predictions=shuffled_with_winners_last(given(odd_dir, "model_predictions"), "pred_id"),
         stg_load=shuffled_with_winners_last(given(odd_dir, "stg_load"), "load_id"),
     )
@@ -142,9 +147,10 @@ def test_forecast_errors(deliveries, odd, odd_dir):
 
 def test_a_day_disappears_when_its_only_pair_is_overruled(deliveries, odd):
     time = CLIENT_CONNECTS_AT
-    forecasts = [[(pred_id, 1, time, value, None, None, "H1", None, time)] for pred_id, value in ((2, 900.0), (1, None))]
+    run = (None, None, "H1", None, time)
+    forecasts = [[(2, 1, time, 900.0, *run)], [(1, 1, time, None, *run)]]
     deliveries.feed(
-        lambda: derived.keep_forecast_errors(deliveries.stream("model_predictions"), deliveries.stream("stg_load"), odd),
+        lambda: track_errors(deliveries, odd),
         crash=False,
         model_predictions=[arrow_table("model_predictions", rows) for rows in forecasts],
         stg_load=[arrow_table("stg_load", rows) for rows in ([(1, 1, time + 24 * HOUR, 950.0)], [])],
@@ -179,4 +185,5 @@ def test_live_tail_equals_polling_one_by_one(deliveries, odd):
     deliveries.feed(lambda: tail.start(deliveries.stream("stg_load")), stg_load=parts)
     tail.flush()
     tail.flush()
-    assert values(tail.messages(), "message_type", "load_id", "sent_at") == sorted(polled_one_by_one(rows, connected, 41))
+    expected = sorted(polled_one_by_one(rows, connected, 41))
+    assert values(tail.messages(), "message_type", "load_id", "sent_at") == expected

@@ -90,13 +90,15 @@ def test_tree_trainers(query, results, matrix):
 
 
 def test_linear_models_equal_least_squares_on_one_machine(spark, medium_dir, results, matrix):
-    sample = [query(spark, medium_dir).toPandas() for query in (training.train_linear_forecast, training.compare_feature_sets)]
+    queries = (training.train_linear_forecast, training.compare_feature_sets)
+    sample = [query(spark, medium_dir).toPandas() for query in queries]
     cases = [
         (matrix, results[training.train_linear_forecast], results[training.compare_feature_sets]),
         (run_sql(FEATURE_MATRIX, medium_dir).to_pandas(), *sample),
     ]
     for examples, trained, compared in cases:
-        joined, compared = examples.merge(trained[[*ROW, "predicted_load_mw"]]), compared.set_index([*MODEL, "feature_set"])
+        joined = examples.merge(trained[[*ROW, "predicted_load_mw"]])
+        compared = compared.set_index([*MODEL, "feature_set"])
         assert len(joined) == len(examples) == len(trained)
         for model, rows in joined.groupby(MODEL):
             for name, inputs in FEATURE_SETS.items():
