@@ -36,8 +36,10 @@ def r_squared(actual: Column, predicted: Column) -> Column:
 
 def correlation(left: Column, right: Column) -> Column:
     """Pearson correlation of two columns that are null on the same rows; null if either is constant."""
-    spread = F.stddev_pop(left) * F.stddev_pop(right)
-    return F.when(varies(left) & varies(right), F.try_divide(F.covar_pop(left, right), spread))
+    covariance = F.covar_pop(left, right)
+    # Rounding can make the spread a little smaller than the covariance, which would give more than 1.
+    spread = F.greatest(F.stddev_pop(left) * F.stddev_pop(right), F.abs(covariance))
+    return F.when(varies(left) & varies(right), F.try_divide(covariance, spread))
 
 
 def squared_correlation(actual: Column, predicted: Column) -> Column:

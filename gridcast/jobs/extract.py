@@ -93,6 +93,7 @@ def _extract(
     else:
         inserted = insert_new(table, candidates, writer).rows
         stored = bookkeeping.uncounted(marks, [table], writer)
-        bookkeeping.record(marks, watermarks.advanced_marks(stored, reach, marks.read(), period.now), [table], writer)
+        advanced = watermarks.advanced_marks(stored, reach, marks.read(), period.now)
+        bookkeeping.record(warehouse, advanced, [table], writer)
     new_marks = reach.selectExpr("source_name AS source", f"site_id AS {site}", "latest AS new_watermark")
     return attach(inserted, new_marks, ["source", site]).select(*inserted.columns, "new_watermark")

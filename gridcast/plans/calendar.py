@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.functions.calendar import calendar_fields, season
-from gridcast.functions.clock import at, day_of, plus_hours
+from gridcast.functions.clock import at, day_of, hour_start, plus_hours
 from gridcast.operators.columns import named
 
 CALENDAR_START = datetime(2023, 1, 1)
@@ -27,6 +27,12 @@ def dim_date(holidays: DataFrame, start: datetime = CALENDAR_START, end: datetim
     return with_calendar(hours.withColumns(calendar_fields(F.col("datetime"))), holidays)
 
 
+def with_dim_date(rows: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Add the columns of the calendar dimension for each row's full hour; null outside the calendar."""
+    hours = dimension.withColumnRenamed("datetime", "_hour")
+    return rows.join(hours, hour_start(F.col("datetime")) == F.col("_hour"), "left").drop("_hour")
+
+
 def with_calendar(rows: DataFrame, holidays: DataFrame) -> DataFrame:
     """Add the year, season and holiday of each row's date, so that off-hour rows get them too."""
     time = F.col("datetime")

@@ -11,7 +11,7 @@ from gridcast.jobs import reports, sequences
 from gridcast.plans import calendar, fact
 from gridcast.plans.land_use import LAND_SHARES
 from gridcast.queries import SNAPSHOT_TIME
-from gridcast.schemas import LOAD_KEYS
+from gridcast.schemas import LOAD_KEYS, MODEL_KEYS
 from gridcast.sources.landing import open_landing
 from gridcast.storage.warehouse import Warehouse
 
@@ -53,6 +53,13 @@ def dim_date_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.build_calendar(Warehouse.over(spark, data_dir))
 
 
+def predictions_with_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged prediction joined to the stored calendar dimension, for slicing by season or holiday."""
+    tables = Warehouse.over(spark, data_dir)
+    log = tables.read("model_predictions").select("pred_id", *MODEL_KEYS, "datetime", "predicted_load_mw")
+    return calendar.with_dim_date(log, reports.build_calendar(tables))
+
+
 def gold_apply_holidays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the stored fact's holiday flag; its readings with that flag, the holiday's name, year and season."""
     tables = Warehouse.over(spark, data_dir)

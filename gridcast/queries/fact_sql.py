@@ -76,6 +76,10 @@ HOURLY_CALENDAR = f"""
     FROM range(TIMESTAMP '2023-01-01', TIMESTAMP '2027-01-01', INTERVAL 1 HOUR) hours(datetime)
     LEFT JOIN {HOLIDAYS} ON holiday_date = CAST(datetime AS DATE)"""
 
+PREDICTIONS_WITH_CALENDAR = f"""
+    SELECT pred_id, area_id, forecast_horizon, p.datetime, predicted_load_mw, c.* EXCLUDE (datetime)
+    FROM model_predictions p LEFT JOIN ({HOURLY_CALENDAR}) c ON c.datetime = date_trunc('hour', p.datetime)"""
+
 READINGS_WITH_HOLIDAYS = f"""
     SELECT area_id, datetime, load_mw, holiday_date IS NOT NULL AS is_holiday, holiday_name,
         CAST(year(datetime) AS INT) AS year, {SEASON} AS season

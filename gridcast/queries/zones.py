@@ -14,6 +14,11 @@ from gridcast.sources.zone_files import map_zones
 from gridcast.storage.warehouse import Warehouse
 
 
+def predicted_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every predicted time, the total that the zone map shares out and how many predictions it adds up."""
+    return zone_maps.total_predicted(Warehouse.over(spark, data_dir).read("model_predictions"))
+
+
 def zone_map_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each area's map as GeoJSON with its latest next-day loads; one row per zone."""
     tables = Warehouse.over(spark, data_dir)

@@ -7,6 +7,11 @@ from gridcast.queries.shared_sql import LATEST_RUN_ROWS, NOW, READINGS, first_ro
 _ZONES = f"""(
     SELECT area_id, zone_no, zone_id, zone_name, count(*) OVER (PARTITION BY area_id) AS zones FROM ({MAP_ZONES}))"""
 
+PREDICTED_TOTALS = """
+    SELECT area_id, forecast_horizon, datetime, count(predicted_load_mw) AS prediction_count,
+        coalesce(sum(predicted_load_mw), 0) AS total_predicted_mw
+    FROM model_predictions WHERE forecast_horizon IN ('H1', 'H2', 'H3') GROUP BY ALL"""
+
 ZONE_MAP_LOADS = f"""
     WITH newest AS (
         FROM model_predictions WHERE forecast_horizon = 'H1'
