@@ -72,14 +72,15 @@ def error_by_calendar(log: DataFrame, load: DataFrame, holidays: DataFrame) -> D
 
 def version_head_to_head(log: DataFrame, load: DataFrame, first: str = "v1.0", second: str = "v2.0") -> DataFrame:
     """Two model versions on exactly the hours that both have forecast, each by its latest run."""
+    is_first = F.when(F.col("model_version").isin(first, second), F.col("model_version") == first)
 
-    def latest_of(version: str) -> Column:
-        return F.max_by("predicted", F.when(F.col("model_version") == version, F.col("model_run_at")))
+    def latest_where(condition: Column) -> Column:
+        return F.max_by("predicted", F.when(condition, F.col("model_run_at")))
 
     hours = (
-        forecast_pairs(log, load, "model_version")
+        forecast_pairs(log.withColumn("is_first", is_first), load, "is_first")
         .groupBy(*MODEL_KEYS, "target_datetime")
-        .agg(*named(actual=F.max("actual"), v1=latest_of(first), v2=latest_of(second)))
+        .agg(*named(actual=F.max("actual"), v1=latest_where(F.col("is_first")), v2=latest_where(~F.col("is_first"))))
         .where("v1 IS NOT NULL AND v2 IS NOT NULL")
     )
     errors = {

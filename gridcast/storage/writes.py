@@ -51,7 +51,8 @@ def insert_new(table: Table, rows: DataFrame, writer: str, token: str | int | No
     batch = batch_for(table, rows)
     new = unstored(table, batch)
     written = table.append(new, writer) if token is None else table.append_once(new, writer, token)
-    log.info("%s: %d rows inserted, %d skipped as already stored", writer, written.count, batch.count - written.count)
+    skipped = batch.count - written.count
+    log.info("%s: %d rows inserted into %s, %d skipped as already stored", writer, written.count, table.name, skipped)
     return written
 
 

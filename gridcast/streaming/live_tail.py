@@ -1,7 +1,8 @@
 """The feed of a live client: recent history on connecting, then a poll every 30 seconds.
 
-Time is taken from the rows, which must arrive in ``inserted_at`` order, so the messages don't
-depend on batch sizes. A poll is answered once a row of a later one shows that it is complete.
+Time is taken from the rows' ``inserted_at``, so the messages don't depend on batch sizes as long as
+rows arrive in that order. A poll is answered once a row of a later one shows that it is complete.
+A row that arrives after its poll was answered joins the poll that is still open.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,19 +19,21 @@ from gridcast.functions.clock import at, plus_seconds, seconds_between
 from gridcast.operators.picking import first_per_key
 from gridcast.operators.series import with_earlier_max
 from gridcast.plans.actuals import HISTORY_TAIL, history_tail
+from gridcast.storage.table import Table
 from gridcast.storage.warehouse import Warehouse
 from gridcast.streaming.runner import start
 
 POLL_SECONDS = 30
 
-_ROW = ("area_id", "datetime", "load_id", "load_mw", "sent_at")
+_READING = ("area_id", "datetime", "load_id", "load_mw")
 
 
 @dataclass(frozen=True)
 class LiveTail:
     """One client's feed. Its messages and its state are tables named after the ``client``.
 
-    The state has the rows of the unanswered poll, and each area's cursor as a row without a load.
+    Polls are numbered from 1, and connecting counts as poll 0. The state holds the rows of the open
+    poll, and each area's cursor as a row that has only an area and a time.
     """
 
     warehouse: Warehouse
@@ -38,57 +41,57 @@ class LiveTail:
     client: str = "live_tail"
 
     def start(self, load: DataFrame, every: str | None = None) -> StreamingQuery:
-        return start(self._scheduled(load).writeStream.foreachBatch(self._advance), self.warehouse, self.client, every)
+        is_recent = F.col("datetime") >= at(self.connected_at - HISTORY_TAIL)
+        poll = F.ceil(seconds_between(at(self.connected_at), F.col("inserted_at")) / POLL_SECONDS).cast("bigint")
+        rows = load.where(is_recent & F.col("inserted_at").isNotNull()).select(*_READING, poll.alias("poll"))
+        return start(rows.writeStream.foreachBatch(self._advance), self.warehouse, self.client, every)
 
     def flush(self) -> None:
-        """Answer the last poll too. Call this when the stream has stopped and that poll's time has passed."""
-        state = self.warehouse.table(f"{self.client}_state")
+        """Answer the open poll too. Call this when the stream has stopped and that poll's time has passed."""
+        state = self._state()
         if state.exists:
-            self._answer(state.read(), None, f"flush after {state.notes['batch_id']}", state.notes["batch_id"])
+            self._answer(state.read(), state.notes["open_poll"] + 1, state.notes["batch_id"])
 
     def messages(self) -> DataFrame:
         return self.warehouse.read(f"{self.client}_messages")
 
-    def _scheduled(self, load: DataFrame) -> DataFrame:
-        """The rows that can still be sent, each with the first moment at which the client could see it."""
-        connected = at(self.connected_at)
-        polls = F.greatest(F.ceil(seconds_between(connected, F.col("inserted_at")) / POLL_SECONDS), F.lit(0))
-        is_recent = F.col("datetime") >= at(self.connected_at - HISTORY_TAIL)
-        recent = load.where(is_recent & F.col("inserted_at").isNotNull())
-        return recent.withColumn("sent_at", plus_seconds(connected, polls.cast("bigint") * POLL_SECONDS)).select(*_ROW)
+    def _state(self) -> Table:
+        return self.warehouse.table(f"{self.client}_state")
 
     def _advance(self, batch: DataFrame, batch_id: int) -> None:
-        state = self.warehouse.table(f"{self.client}_state")
+        state = self._state()
         if state.notes.get("batch_id") == batch_id:
             return
-        rows = batch.unionByName(state.read()) if state.exists else batch
-        rows, seen = materialize_measured(rows, last_poll=F.max("sent_at").cast("string"))
-        self._answer(rows, seen["last_poll"] and datetime.fromisoformat(seen["last_poll"]), batch_id, batch_id)
+        open_poll = state.notes.get("open_poll", 0)
+        rows = batch.withColumn("poll", F.greatest("poll", F.lit(open_poll)))
+        rows, seen = materialize_measured(rows.unionByName(state.read()) if state.exists else rows, poll=F.max("poll"))
+        self._answer(rows, seen["poll"] or open_poll, batch_id)
 
-    def _answer(self, rows: DataFrame, open_poll: datetime | None, token: str | int, batch_id: int) -> None:
+    def _answer(self, rows: DataFrame, open_poll: int, batch_id: int) -> None:
         """Send the messages of all polls before ``open_poll``, then store the new state."""
-        connected = at(self.connected_at)
-        is_open = F.col("sent_at").eqNullSafe(at(open_poll)) if open_poll else F.lit(False)
+        is_open = F.col("poll").eqNullSafe(open_poll)
         answered = rows.where(~is_open)
-        history = history_tail(answered.where(F.col("sent_at") == connected), self.connected_at)
-        messages = (
-            history.withColumn("sent_at", connected)
-            .select(F.lit("historical").alias("message_type"), *_ROW)
-            .unionByName(self._live(answered).select(F.lit("live_actual").alias("message_type"), *_ROW))
-        )
-        self.warehouse.table(f"{self.client}_messages").append_once(messages, "tail", token)
+        history = history_tail(answered.where("poll = 0"), self.connected_at).withColumn("sent_at", self._time_of(0))
+        messages = _as_messages(history, "historical").unionByName(_as_messages(self._live(answered), "live_actual"))
+        self.warehouse.table(f"{self.client}_messages").append_once(messages, "tail", f"{batch_id} {open_poll}")
 
         cursors = answered.groupBy("area_id").agg(F.max("datetime").alias("datetime"))
         state = rows.where(is_open).unionByName(cursors, allowMissingColumns=True)
-        self.warehouse.table(f"{self.client}_state").replace(state, notes={"batch_id": batch_id})
+        self._state().replace(state, notes={"batch_id": batch_id, "open_poll": open_poll})
 
     def _live(self, rows: DataFrame) -> DataFrame:
         """The rows that lie past their area's cursor at their poll: past all that earlier polls have seen."""
-        connected = at(self.connected_at)
-        first_poll = plus_seconds(connected, POLL_SECONDS)
-        poll = F.when(F.col("sent_at").isNull(), connected).otherwise(F.greatest("sent_at", first_poll))
-        ahead = rows.where(F.col("datetime") > connected).withColumn("sent_at", poll)
+        is_cursor = F.col("load_id").isNull()
+        sent_at = self._time_of(F.when(is_cursor, 0).otherwise(F.greatest("poll", F.lit(1))))
+        ahead = rows.where(F.col("datetime") > at(self.connected_at)).withColumn("sent_at", sent_at)
         polls = ahead.groupBy("area_id", "sent_at").agg(F.max("datetime").alias("newest"))
         cursors = with_earlier_max(polls, ["area_id"], "sent_at", F.col("newest"), "cursor")
-        visible = first_per_key(ahead.where("load_id IS NOT NULL"), ["area_id", "sent_at", "datetime"], "load_id")
+        visible = first_per_key(ahead.where(~is_cursor), ["area_id", "sent_at", "datetime"], "load_id")
         return visible.join(cursors, ["area_id", "sent_at"]).where("cursor IS NULL OR datetime > cursor")
+
+    def _time_of(self, poll: Column | int) -> Column:
+        return plus_seconds(at(self.connected_at), poll * POLL_SECONDS)
+
+
+def _as_messages(rows: DataFrame, message_type: str) -> DataFrame:
+    return rows.select(F.lit(message_type).alias("message_type"), *_READING, "sent_at")

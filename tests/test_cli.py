@@ -45,7 +45,13 @@ def test_reading_commands_print_a_table(run, command, capsys):
 
 
 @pytest.mark.parametrize(
-    "line", ["show-actuals --limit 10001", "show-summary --days 400", "train --algorithm linear --min-readings 5000"]
+    "line",
+    [
+        "show-actuals --limit 10001",
+        "show-summary --days 400",
+        "train --algorithm linear --min-readings 5000",
+        "forecast --model linear",
+    ],
 )
 def test_failures_end_with_an_error_status(run, line):
     assert run(line) == 1

@@ -187,3 +187,13 @@ def test_live_tail_equals_polling_one_by_one(deliveries, odd):
     tail.flush()
     expected = sorted(polled_one_by_one(rows, connected, 41))
     assert values(tail.messages(), "message_type", "load_id", "sent_at") == expected
+
+
+def test_a_row_that_misses_its_poll_joins_the_open_one(deliveries, odd):
+    connected, tail = CLIENT_CONNECTS_AT, LiveTail(odd, CLIENT_CONNECTS_AT)
+    on_time = [(1, 1, connected + HOUR, 700.0, None, connected + HOUR)]
+    late = [(load_id, 2, connected + hours * HOUR, 700.0, None, connected) for load_id, hours in ((2, -1), (3, 1))]
+    parts = [arrow_table("stg_load", rows) for rows in (on_time, late)]
+    deliveries.feed(lambda: tail.start(deliveries.stream("stg_load")), crash=False, stg_load=parts)
+    tail.flush()
+    assert values(tail.messages(), "load_id", "sent_at") == [(1, connected + HOUR), (3, connected + HOUR)]
