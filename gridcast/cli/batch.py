@@ -145,7 +145,8 @@ def backtest(context: Context) -> DataFrame:
 )
 def forecast(context: Context) -> DataFrame:
     """Forecast ahead from the newest readings with the saved models."""
-    name, min_readings = context.options.model, context.options.min_readings
+    name = context.options.model
+    min_readings = context.options.min_readings
     forecasts = forecasting.forecast_ahead(context.warehouse, context.now, name, _horizons(context), min_readings)
     if forecasts.isEmpty():
         raise ValueError(f"no area has both a saved {name} model and enough readings")

@@ -35,7 +35,8 @@ def show_summary(context: Context) -> DataFrame:
 @COMMANDS.add(horizon_option(), *RANGE, switch("--all-runs", "not only the latest run"))
 def show_predictions(context: Context) -> DataFrame:
     """The newest predictions in a range, by default a week before and after now."""
-    log, options = context.read("model_predictions"), context.options
+    log = context.read("model_predictions")
+    options = context.options
     return predictions.predictions_in_range(
         log, context.now, options.horizon, options.start, options.end, options.limit, not options.all_runs
     )
@@ -48,7 +49,9 @@ def show_predictions(context: Context) -> DataFrame:
 )
 def show_chart(context: Context) -> DataFrame:
     """Actual load beside the latest run."""
-    load, log, options = context.read("stg_load"), context.read("model_predictions"), context.options
+    load = context.read("stg_load")
+    log = context.read("model_predictions")
+    options = context.options
     return predictions.forecast_vs_actual(load, log, context.now, options.horizon, options.days, options.at_target_time)
 
 

@@ -34,8 +34,10 @@ def stream_weather(context: Context) -> None:
 @COMMANDS.add(option("target", "warehouse folder that receives the live fact"), *PACE)
 def stream_fact(context: Context) -> None:
     """Keep a gold fact current in another warehouse."""
-    load, weather = _stream(context, "stg_load"), _stream(context, "stg_weather")
-    areas, target = context.read("grid_areas"), Warehouse(context.warehouse.spark, context.options.target)
+    load = _stream(context, "stg_load")
+    weather = _stream(context, "stg_weather")
+    areas = context.read("grid_areas")
+    target = Warehouse(context.warehouse.spark, context.options.target)
     derived.keep_fact_current(load, weather, areas, target, context.options.every).awaitTermination()
 
 
@@ -48,7 +50,8 @@ def stream_hourly(context: Context) -> None:
 @COMMANDS.add(*PACE)
 def stream_errors(context: Context) -> None:
     """Keep daily forecast errors as predictions and actual loads arrive."""
-    predictions, load = _stream(context, "model_predictions"), _stream(context, "stg_load")
+    predictions = _stream(context, "model_predictions")
+    load = _stream(context, "stg_load")
     derived.keep_forecast_errors(predictions, load, context.warehouse, context.options.every).awaitTermination()
 
 

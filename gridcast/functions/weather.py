@@ -30,7 +30,8 @@ def filled_weather() -> dict[str, Column]:
 
 def filled_weather_terms() -> dict[str, Column]:
     """Weather inputs without nulls. The flags go by the measured temperature, never the default."""
-    filled, observed = filled_weather(), observed_weather_terms()
+    filled = filled_weather()
+    observed = observed_weather_terms()
     return {
         **filled,
         "hdd_flag": F.coalesce(observed["hdd_flag"], F.lit(False)),

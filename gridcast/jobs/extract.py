@@ -81,12 +81,14 @@ def _extract(
     period: Period,
     dry_run: bool,
 ) -> DataFrame:
-    table, marks = warehouse.table(table_name), warehouse.table("etl_watermark")
+    table = warehouse.table(table_name)
+    marks = warehouse.table("etl_watermark")
     site = table.spec.keys[0]
     in_period = watermarks.in_period(offered, site, marks.read(), period)
     fetched, measured = materialize_measured(in_period, rows=F.count("*"))
     log.info("%s: %d rows fetched", writer, measured["rows"])
-    candidates, reach = to_store(fetched, at(period.now)), staging.stored_by_source(fetched, site)
+    candidates = to_store(fetched, at(period.now))
+    reach = staging.stored_by_source(fetched, site)
 
     if dry_run:
         inserted = unstored(table, batch_for(table, candidates))

@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.functions.clock import day_of, midnight
-from gridcast.operators.balance import matching
+from gridcast.operators.balance import lookup, matching
 from gridcast.operators.merge import changed_rows
 from gridcast.plans import calendar, fact, land_use
 from gridcast.schemas import LOAD_KEYS
 from gridcast.storage.table import Table
 from gridcast.storage.warehouse import Warehouse
-from gridcast.storage.writes import VERSION_STAMPS, action_since, batch_for, upsert_into
+from gridcast.storage.writes import VERSION_STAMPS, action_since, batch_for, update_columns, upsert_into
 
 log = logging.getLogger(__name__)
 
@@ -25,7 +26,8 @@ def build(
     warehouse: Warehouse, areas: DataFrame | None = None, lag_mode: str = "rows", align: str = "exact"
 ) -> DataFrame:
     """Build the fact from all of staging and merge it into the stored one. Returns the stored fact."""
-    load, weather = warehouse.table("stg_load"), warehouse.table("stg_weather")
+    load = warehouse.table("stg_load")
+    weather = warehouse.table("stg_weather")
     rows = fact.build_fact(load.read(), weather.read(), _areas(warehouse, areas), lag_mode, align)
     return merge(warehouse, rows, {**_progress(load, weather), "lag_mode": lag_mode, "align": align})
 
@@ -49,13 +51,16 @@ def refresh(warehouse: Warehouse, areas: DataFrame | None = None) -> DataFrame:
 
     The fact is built in full if there is none yet, or if its lags go by the clock.
     """
-    table, load, weather = warehouse.table(FACT), warehouse.table("stg_load"), warehouse.table("stg_weather")
+    table = warehouse.table(FACT)
+    load = warehouse.table("stg_load")
+    weather = warehouse.table("stg_weather")
     seen = table.notes
     if seen.get("lag_mode") != "rows":
         return build(warehouse, areas, seen.get("lag_mode", "rows"), seen.get("align", "exact"))
     if _progress(load, weather).items() <= seen.items():
         return changes_since(table, table.version)
-    new_load, new_weather = load.appended_since(seen["load_version"]), weather.appended_since(seen["weather_version"])
+    new_load = load.appended_since(seen["load_version"])
+    new_weather = weather.appended_since(seen["weather_version"])
     return repair(warehouse, new_load, new_weather, areas, _progress(load, weather))
 
 
@@ -70,7 +75,9 @@ def repair(
 
     Only the days around those rows are rebuilt, and only the partitions that change are rewritten.
     """
-    table, load, weather = warehouse.table(FACT), warehouse.table("stg_load"), warehouse.table("stg_weather")
+    table = warehouse.table(FACT)
+    load = warehouse.table("stg_load")
+    weather = warehouse.table("stg_weather")
     if table.notes.get("lag_mode", "rows") != "rows":
         raise ValueError("only a fact whose lags count readings can be repaired; build it again instead")
     areas = _areas(warehouse, areas)
@@ -102,15 +109,16 @@ def stored_fact(warehouse: Warehouse) -> Table:
 def apply_holidays(warehouse: Warehouse) -> DataFrame:
     """Set ``is_holiday`` in the stored fact from the holiday dates. Returns the stored fact."""
     table = stored_fact(warehouse)
-    flagged = calendar.with_holidays(table.read(), warehouse.read("holiday_dates"))
-    return table.replace(flagged).rows.drop(*VERSION_STAMPS)
+    update_columns(table, ["is_holiday"], partial(calendar.with_holidays, holidays=warehouse.read("holiday_dates")))
+    return table.read().drop(*VERSION_STAMPS)
 
 
 def apply_land_use(warehouse: Warehouse) -> DataFrame:
     """Set the two land shares in the stored fact from the land-use zones. Returns the stored fact."""
     table = stored_fact(warehouse)
-    filled = land_use.with_land_shares(table.read(), warehouse.read("geo_land_use"))
-    return table.replace(filled).rows.drop(*VERSION_STAMPS)
+    shares = lookup(land_use.land_shares(warehouse.read("geo_land_use")))
+    update_columns(table, list(land_use.LAND_SHARES), partial(land_use.with_land_shares, shares=shares))
+    return table.read().drop(*VERSION_STAMPS)
 
 
 def _areas(warehouse: Warehouse, given: DataFrame | None) -> DataFrame:

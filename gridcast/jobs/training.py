@@ -77,7 +77,8 @@ class TrainingRun:
 
 def train(warehouse: Warehouse, now: datetime, options: TrainingOptions = TrainingOptions()) -> TrainingRun:
     """Fit on the earliest 80% of each area's labelled readings, test on the rest, and log predictions for all."""
-    learner, inputs = LEARNERS[options.algorithm], options.inputs
+    learner = LEARNERS[options.algorithm]
+    inputs = options.inputs
     rows = features.labelled(examples(warehouse, now, options))
     training, trials = rows.where("is_train"), None
     if options.tune and options.algorithm in GRIDS:
@@ -91,7 +92,9 @@ def train(warehouse: Warehouse, now: datetime, options: TrainingOptions = Traini
 
 def backtest(warehouse: Warehouse, now: datetime, start: str | datetime, options: TrainingOptions) -> DataFrame:
     """Train only on targets measured before ``start``, forecast the readings from then on, and log that."""
-    learner, inputs, first = LEARNERS[options.algorithm], options.inputs, at(wall_clock(start))
+    learner = LEARNERS[options.algorithm]
+    inputs = options.inputs
+    first = at(wall_clock(start))
     rows = features.labelled(examples(warehouse, now, options))
     training = rows.where(F.col("target_datetime") < first)
     ahead = rows.where(F.col("datetime") >= first).withColumn("is_train", F.lit(False))
@@ -123,7 +126,8 @@ def recent_readings_with_weather(warehouse: Warehouse, now: datetime) -> DataFra
     """The same with their weather: from the stored fact if there is one, otherwise straight from staging."""
     stored = warehouse.table(FACT)
     if stored.is_empty:
-        weather, areas = warehouse.read("stg_weather"), warehouse.read("grid_areas")
+        weather = warehouse.read("stg_weather")
+        areas = warehouse.read("grid_areas")
         return fact.with_weather(recent_readings(warehouse, now), weather, areas).drop("weather_id")
     return features.training_window(stored.read(), now).select(*LOAD_KEYS, "load_mw", *WEATHER_MEASURES, "is_holiday")
 
@@ -151,7 +155,8 @@ def finish_run(
 
     Repeating a run with the same time and configuration logs nothing twice.
     """
-    scored, token = materialize(scored), f"{now} {configuration}"
+    scored = materialize(scored)
+    token = f"{now} {configuration}"
     stamped = holdout_errors(scored).withColumns({"model_name": F.lit(model_name), "model_run_at": at(now)})
     evaluated = warehouse.table("training_runs").append_once(stamped, model_name, token)
     errors = evaluated.rows

@@ -42,7 +42,8 @@ def fit_across_cluster(rows: DataFrame, inputs: Sequence[str], settings: TreeSet
 
     def to_ensemble(saved: pd.DataFrame) -> pd.DataFrame:
         saved = saved.sort_values(["tree", "id"], ignore_index=True)
-        root, children = saved.index.to_numpy() - saved["id"].to_numpy(), saved[["left", "right"]].to_numpy()
+        root = saved.index.to_numpy() - saved["id"].to_numpy()
+        children = saved[["left", "right"]].to_numpy()
         level, levels = np.unique(root), []
         while len(level):
             levels.append(level)
@@ -50,7 +51,8 @@ def fit_across_cluster(rows: DataFrame, inputs: Sequence[str], settings: TreeSet
             level = (root[parents, None] + children[parents]).ravel()
         ordered = saved.iloc[np.concatenate(levels)].sort_values("tree", kind="stable")
         value = np.where(ordered["left"] < 0, ordered["prediction"] * weights[ordered["tree"]], ordered["threshold"])
-        feature, sizes = ordered["feature"].to_numpy(np.int8), np.bincount(ordered["tree"])
+        feature = ordered["feature"].to_numpy(np.int8)
+        sizes = np.bincount(ordered["tree"])
         ensemble = trees.Ensemble(feature, value.astype(np.float32), sizes, 0.0, not settings.boosted, **bounds)
         return pd.DataFrame({"ensemble": [ensemble.to_bytes()]})
 

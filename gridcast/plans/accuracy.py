@@ -105,7 +105,8 @@ def intertie_cross_check(flows: DataFrame, load: DataFrame) -> DataFrame:
     marked = load.withColumn("is_flow", F.col("source").eqNullSafe("intertie"))
     both = flows.select(*LOAD_KEYS, "flow_mw").join(readings(marked, "is_flow"), list(LOAD_KEYS), "full")
     is_matched = F.expr("flow_mw IS NOT NULL AND NOT is_flow")
-    flow, matched_load = F.when(is_matched, F.col("flow_mw")), F.when(is_matched, F.col("load_mw"))
+    flow = F.when(is_matched, F.col("flow_mw"))
+    matched_load = F.when(is_matched, F.col("load_mw"))
     figures = named(
         flow_count=F.count("flow_mw"),
         plausible_as_load=F.count_if(is_plausible_load("flow_mw")),

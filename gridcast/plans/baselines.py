@@ -91,7 +91,8 @@ def _daily_lines(rows: DataFrame, days: int) -> DataFrame:
     so_far = Window.partitionBy("area_id").orderBy("known_on")
     # Measuring from the first day's means keeps the sums of squares from cancelling.
     centred = steps.withColumns({f"origin_{axis}": F.first(f"mean_{axis}").over(so_far) for axis in "xy"})
-    dx, dy = F.expr("mean_x - origin_x"), F.expr("mean_y - origin_y")
+    dx = F.expr("mean_x - origin_x")
+    dy = F.expr("mean_y - origin_y")
 
     def mean(term: Column) -> Column:
         return F.sum(F.col("n") * term).over(so_far) / F.sum("n").over(so_far)

@@ -198,14 +198,16 @@ def approximate_split(rows: DataFrame, min_readings: int = MIN_TRAINING_READINGS
 
 
 def _rolling_means(series: WindowSpec) -> dict[str, Column]:
-    recent, filled = series.rowsBetween(1 - ROLLING_READINGS, 0), filled_weather()
+    recent = series.rowsBetween(1 - ROLLING_READINGS, 0)
+    filled = filled_weather()
     count = F.least(F.row_number().over(series), F.lit(ROLLING_READINGS))
     return {name: F.round(F.sum(filled[measure]).over(recent) / count, 6) for name, measure in ROLLING_INPUTS.items()}
 
 
 def _fold() -> Column:
     """The fold of a training row. Folds are consecutive, and earlier ones take the spare rows."""
-    size, spare = _divide(F.col("train_rows"), F.lit(FOLDS)), F.col("train_rows") % FOLDS
+    size = _divide(F.col("train_rows"), F.lit(FOLDS))
+    spare = F.col("train_rows") % FOLDS
     ends = (size * fold + F.least(spare, F.lit(fold)) for fold in range(1, FOLDS))
     return sum(((F.col("row_no") > end).cast("int") for end in ends), F.lit(1))
 

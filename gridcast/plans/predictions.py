@@ -54,7 +54,8 @@ def predictions_in_range(
     latest_run_only: bool = True,
 ) -> DataFrame:
     """The newest predictions per area and horizon in a range, by default a week before and after now."""
-    start, end = wall_clock(start or now - DEFAULT_REACH), wall_clock(end or now + DEFAULT_REACH)
+    start = wall_clock(start or now - DEFAULT_REACH)
+    end = wall_clock(end or now + DEFAULT_REACH)
     rows = latest_run(log, horizon) if latest_run_only else of_horizon(log, horizon)
     in_range = rows.where(within(F.col("datetime"), start, end))
     limit = checked_count("limit", limit, MAX_LIMIT)

@@ -70,7 +70,8 @@ def duplicate_keys(read: ReadTable) -> DataFrame:
     """The natural keys that occur more than once, with the first and last id that has them."""
 
     def repeated(name: str) -> DataFrame:
-        (site, *others), id_column = TABLES[name].keys, ID_COLUMNS[name]
+        site, *others = TABLES[name].keys
+        id_column = ID_COLUMNS[name]
         copies = named(table_name=F.lit(name), first_id=F.min(id_column), last_id=F.max(id_column), copies=F.count("*"))
         return read(name).groupBy(F.col(site).alias("site_id"), *others).agg(*copies).where("copies > 1")
 

@@ -42,7 +42,8 @@ def zone_shares(
         log = log.where(F.col("datetime") == at(wall_clock(time)))
     latest = last_per_key(total_predicted(log, horizon), MODEL_KEYS, "datetime")
     totals = latest.join(readings(load), list(LOAD_KEYS), "left").join(_zone_counts(zones), "area_id")
-    predicted, actual = F.expr("total_predicted_mw / zone_count"), F.expr("nullif(load_mw, 0) / zone_count")
+    predicted = F.expr("total_predicted_mw / zone_count")
+    actual = F.expr("nullif(load_mw, 0) / zone_count")
     shares = named(predicted_load_mw=predicted, actual_load_mw=actual, residual_mw=actual - predicted)
     return totals.select(*MODEL_KEYS, "datetime", *shares)
 
@@ -82,7 +83,8 @@ def zone_allocation(zones: DataFrame, log: DataFrame, load: DataFrame, horizon:
     Shares are computed once per time. They are repeated for the zones last, after all shuffles.
     """
     measured = forecasts(latest_run(log, horizon)).join(readings(load), list(LOAD_KEYS), "left")
-    predicted, actual = F.expr("predicted_load_mw / zone_count"), F.expr("load_mw / zone_count")
+    predicted = F.expr("predicted_load_mw / zone_count")
+    actual = F.expr("load_mw / zone_count")
     shares = measured.join(_zone_counts(zones), "area_id").withColumns(
         {name: F.round(share, 6) for name, share in zip(ZONE_LOADS, (predicted, actual, actual - predicted))}
     )

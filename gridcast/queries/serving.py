@@ -77,7 +77,8 @@ def forecast_vs_actual(spark: SparkSession, data_dir: str, now: datetime = SNAPS
 def forecast_vs_actual_at_target(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
     """The same chart with each prediction drawn at the hour it is meant for."""
     tables = Warehouse.over(spark, data_dir)
-    load, log = tables.read("stg_load"), tables.read("model_predictions")
+    load = tables.read("stg_load")
+    log = tables.read("model_predictions")
     return predictions.forecast_vs_actual(load, log, now, at_target_time=True)
 
 

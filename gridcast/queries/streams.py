@@ -60,7 +60,8 @@ def stream_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fact that was kept current from streams of load and weather rows."""
     tables = Warehouse.over(spark, data_dir)
     live = Warehouse(spark, tables.path("live"))
-    load, weather = tables.table("stg_load").stream(), tables.table("stg_weather").stream()
+    load = tables.table("stg_load").stream()
+    weather = tables.table("stg_weather").stream()
     derived.keep_fact_current(load, weather, tables.read("grid_areas"), live).awaitTermination()
     return live.read(FACT).select(*BUILT_COLUMNS)
 
@@ -75,6 +76,7 @@ def stream_hourly_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily errors per area and horizon, from streams of predictions and of the loads that follow them."""
     tables = Warehouse.over(spark, data_dir)
-    predictions, load = tables.table("model_predictions").stream(), tables.table("stg_load").stream()
+    predictions = tables.table("model_predictions").stream()
+    load = tables.table("stg_load").stream()
     derived.keep_forecast_errors(predictions, load, tables).awaitTermination()
     return tables.read("daily_forecast_errors")

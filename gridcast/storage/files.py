@@ -23,6 +23,10 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def find(self, path: str) -> str | None:
+        """The full name of an existing path, which no longer depends on the working folder; else None."""
+        return self._system.makeQualified(self._path(path)).toString() if self.exists(path) else None
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it doesn't exist."""
         if not self.exists(folder):

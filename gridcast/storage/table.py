@@ -68,8 +68,8 @@ class Table:
             text = self._files.read_text(f"{path}/{_version_name(self.version)}/{MANIFEST}")
             self._manifest = _Manifest(**json.loads(text))
         else:
-            found = bool(adopt) and Files(spark, adopt).exists(adopt)
-            self._manifest = _Manifest(spec.columns, grain, adopt if found else None, found)
+            adopted = adopt and Files(spark, adopt).find(adopt)
+            self._manifest = _Manifest(spec.columns, grain, adopted, reads_adopted=bool(adopted))
 
     @property
     def exists(self) -> bool:
@@ -148,7 +148,8 @@ class Table:
         return self._publish(rows, "rewritten", replace(self._manifest, folders=others, reads_adopted=False), notes)
 
     def _publish(self, rows: DataFrame, kind: str, kept: _Manifest, notes: Notes | None) -> Written:
-        pending, published = self._pending_folder(), f"{_version_name(self.version + 1)}/{kind}"
+        pending = self._pending_folder()
+        published = f"{_version_name(self.version + 1)}/{kind}"
         count, last_id = self._write_files(rows, f"{pending}/{kind}", kept.last_id or 0)
         if self.spec.is_partitioned:
             names = self._files.names(f"{pending}/{kind}")
@@ -191,7 +192,8 @@ class Table:
     def _commit(self, pending: str, manifest: _Manifest) -> None:
         self._files.write_text(f"{pending}/{MANIFEST}", json.dumps(asdict(manifest), indent=1))
         self._files.rename(pending, f"{self.path}/{_version_name(self.version + 1)}")
-        self.version, self._manifest = self.version + 1, manifest
+        self.version = self.version + 1
+        self._manifest = manifest
 
     def _partition(self) -> Column:
         label = self.spec.label()

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -72,6 +72,14 @@ def upsert_into(
     return table.replace(merged, labels, notes)
 
 
+def update_columns(table: Table, columns: Sequence[str], update: Callable[[DataFrame], DataFrame]) -> None:
+    """Store the values that ``update`` gives to ``columns``. Partitions in which none changes aren't rewritten."""
+    values = F.struct(*columns)
+    changed = update(table.read().withColumn("_before", values)).where(~values.eqNullSafe(F.col("_before")))
+    if labels := changed.agg(F.collect_set(table.spec.label())).first()[0]:
+        table.replace(update(table.read(labels)), labels)
+
+
 def replace_groups(table: Table, groups: Batch, rows: DataFrame) -> Written:
     """Put ``rows`` in the place of all stored rows that match a row of ``groups``."""
     others = table.read(groups.labels).join(groups.rows, groups.rows.columns, "left_anti")

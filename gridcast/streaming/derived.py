@@ -48,7 +48,8 @@ def keep_hourly_load(feed: DataFrame, warehouse: Warehouse, every: str | None =
     name = "hourly-load"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        accepted, hourly = warehouse.table("accepted_feed"), warehouse.table("hourly_load")
+        accepted = warehouse.table("accepted_feed")
+        hourly = warehouse.table("hourly_load")
         hour = hour_start(F.col("datetime")).alias("hour_start")
         new = insert_new(accepted, batch.distinct(), name, batch_id).rows
         hours = batch_for(hourly, new.select("area_id", hour).distinct())
@@ -73,12 +74,14 @@ def keep_forecast_errors(
     name = "forecast-errors"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        waiting, errors = warehouse.table("forecasts_and_actuals"), warehouse.table("daily_forecast_errors")
+        waiting = warehouse.table("forecasts_and_actuals")
+        errors = warehouse.table("daily_forecast_errors")
         target_date = day_of(F.col("target_datetime")).alias("target_date")
         new = waiting.append_once(batch, name, batch_id).rows
         days = batch_for(errors, new.select("area_id", target_date).distinct())
         rows = matching(waiting.read(days.labels).select("*", target_date), days.rows, days.count)
-        forecasts, actuals = rows.where("pred_id IS NOT NULL"), rows.where("load_id IS NOT NULL")
+        forecasts = rows.where("pred_id IS NOT NULL")
+        actuals = rows.where("load_id IS NOT NULL")
         replace_groups(errors, days, accuracy.daily_errors(forecasts, actuals))
 
     both = (

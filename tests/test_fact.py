@@ -19,7 +19,8 @@ def test_refreshes_for_late_rows_equal_a_full_build(spark, warehouse_with, lag_m
     sparse = daily_cycle(3, START, 2400)[::11]
     revised = [(-row[0], *row[1:3], row[3] + 1) for row in daily_cycle(1, START, 2400)[::700]]
     off_hour = [(7, 2, START + 30.5 * HOUR, 900.0), (8, 1, START - 900 * HOUR, 901.0)]
-    load, weather = [*daily_cycle(1, START, 2400), *daily_cycle(2, START, 300), *sparse], weather_cycle(7, START, 2000)
+    load = [*daily_cycle(1, START, 2400), *daily_cycle(2, START, 300), *sparse]
+    weather = weather_cycle(7, START, 2000)
     for rows in (load, weather):
         random.Random(1).shuffle(rows)
 
@@ -53,6 +54,11 @@ def test_a_late_reading_changes_only_itself_and_the_next_168_and_keeps_edits(spa
     assert all("2024-11" in path for path in files ^ set(stored.inputFiles()))
     assert fact_jobs.refresh(warehouse).where("action != 'kept'").isEmpty()
 
+    assert set(fact_jobs.apply_holidays(warehouse).inputFiles()) == set(stored.inputFiles())
+    filled = fact_jobs.apply_land_use(warehouse)
+    assert set(values(filled, "commercial_area_pct")) == {0.4}
+    assert all("2024-11" in path for path in files ^ set(filled.inputFiles()))
+
 
 def test_the_scope_of_a_refresh_is_a_week_of_readings_on_both_sides(spark):
     stored = frame(spark, "stg_load", daily_cycle(1, START, 2400) + daily_cycle(2, START, 2400))

@@ -1,4 +1,7 @@
-"""Column expressions against hand-computed answers and against Python's own parsers."""
+"""Column expressions against hand-computed answers and against Python's own parsers.
+
+The unreadable texts are made up for the tests.
+"""
 
 import csv
 import io

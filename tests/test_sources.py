@@ -66,6 +66,7 @@ def test_weather_files(odd):
 
 def test_invalid_maps_give_no_zones(warehouse_with):
     valid = '{"features": [{"id": "a"}, {}]}'
+    # The damaged maps are made up for the test.
     broken = [valid[:-1], valid + "}", valid.replace('"', "'"), f"[{valid}]", "", None]
     warehouse = warehouse_with(zone_files=list(enumerate([valid, "{}", *broken])))
     zones = intake.read_zones(warehouse, warehouse.read("zone_files"), NOW)
@@ -112,7 +113,8 @@ def test_a_landing_folder_reads_like_the_packed_tables(spark, odd, tmp_path):
         land(f"zones/{area}.geojson", geojson)
     land("report/notes.txt", "not a fetch")
 
-    loose, packed = open_landing(odd, tmp_path, tmp_path / "elsewhere"), open_landing(odd)
+    loose = open_landing(odd, tmp_path, tmp_path / "elsewhere")
+    packed = open_landing(odd)
     assert_same_rows(loose.load_files(), packed.load_files().where("length(content) > 0 AND source != 'other'"))
     assert_same_rows(loose.report_pages(), packed.report_pages().where("html IS NOT NULL"))
     assert_same_rows(loose.weather_files(), packed.weather_files().where("length(content) > 0"))

@@ -11,7 +11,9 @@ from gridcast.checkpoints import checkpoint_root
 from gridcast.storage.writes import insert_new, upsert_into
 from tests.builders import frame, t, values
 
-JANUARY, LATER_IN_JANUARY, FEBRUARY = t("2025-01-05"), t("2025-01-20"), t("2025-02-05")
+JANUARY = t("2025-01-05")
+LATER_IN_JANUARY = t("2025-01-20")
+FEBRUARY = t("2025-02-05")
 STORED = [(10, 1, JANUARY, 500.0), (11, 1, FEBRUARY, 600.0)]
 
 

@@ -132,7 +132,8 @@ def test_hourly_load(deliveries, odd, odd_dir):
 
 
 def track_errors(deliveries, warehouse):
-    predictions, load = deliveries.stream("model_predictions"), deliveries.stream("stg_load")
+    predictions = deliveries.stream("model_predictions")
+    load = deliveries.stream("stg_load")
     return derived.keep_forecast_errors(predictions, load, warehouse)
 
 
