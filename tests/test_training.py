@@ -8,6 +8,8 @@ import pytest
 
 from gridcast.jobs import forecasting, nightly
 from gridcast.jobs.training import TrainingOptions, backtest, train
+from gridcast.models.catalog import FOREST, LEARNERS
+from gridcast.models.ensembles import TreeLearner
 from gridcast.models.evaluation import FEATURE_SETS
 from gridcast.queries import training
 from gridcast.queries.features_sql import FEATURE_MATRIX, SUPERVISED_FRAME
@@ -205,6 +207,17 @@ def test_nightly_models_forecast_with_their_saved_scaling(warehouse_with):
     assert list(times) == [row[2] for row in load[600:]] and rmse([row[3] for row in load[600:]], predicted) < 30
 
 
+def test_a_model_fitted_across_the_cluster_is_saved_and_forecasts_like_the_others(warehouse_with, monkeypatch):
+    monkeypatch.setitem(LEARNERS, "random_forest", TreeLearner(FOREST, max_task_rows=400))
+    series = {1: daily_cycle(1, t("2024-12-01"), 624), 2: daily_cycle(2, t("2024-12-01"), 456)}
+    warehouse = warehouse_with(stg_load=[row for rows in series.values() for row in rows[:-24]])
+    train(warehouse, NOW, TrainingOptions("random_forest", ["H1"], min_readings=400))
+    ahead = forecasting.forecast_ahead(warehouse, NOW, "random_forest", min_readings=400)
+    for area_id, rows in series.items():
+        _, predicted = zip(*values(ahead.where(f"area_id = {area_id}"), "target_datetime", "predicted_load_mw"))
+        assert rmse([row[3] for row in rows[-24:]], predicted) < 30
+
+
 def test_empty_tables_train_nothing(spark, empty_dir, results):
     for query, found in run_all(spark, empty_dir).items():
         assert found.empty and list(found.columns) == list(results[query].columns)
