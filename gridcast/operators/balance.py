@@ -35,7 +35,7 @@ def lookup(rows: DataFrame, row_bytes: int = NARROW_ROW_BYTES) -> DataFrame:
     the join is a shuffle, whose hot keys adaptive execution splits.
     """
     rows, found = materialize_measured(rows, count=F.count("*"))
-    return _broadcast_if_small(rows, found["count"] * row_bytes)
+    return broadcast_if_small(rows, found["count"] * row_bytes)
 
 
 def matching(rows: DataFrame, wanted: DataFrame, at_most: int) -> DataFrame:
@@ -44,7 +44,7 @@ def matching(rows: DataFrame, wanted: DataFrame, at_most: int) -> DataFrame:
     A short list of keys is broadcast, so a large table is filtered where it is read. A long one
     is joined by shuffle.
     """
-    return rows.join(_broadcast_if_small(wanted, at_most * NARROW_ROW_BYTES), wanted.columns, "left_semi")
+    return rows.join(broadcast_if_small(wanted, at_most * NARROW_ROW_BYTES), wanted.columns, "left_semi")
 
 
 def spread(files: DataFrame, id_column: str) -> DataFrame:
@@ -55,5 +55,6 @@ def spread(files: DataFrame, id_column: str) -> DataFrame:
     return files.repartition(cores, id_column)
 
 
-def _broadcast_if_small(rows: DataFrame, size_bytes: int) -> DataFrame:
+def broadcast_if_small(rows: DataFrame, size_bytes: int) -> DataFrame:
+    """Mark rows for broadcast if their measured size allows it."""
     return F.broadcast(rows) if size_bytes <= MAX_BROADCAST_BYTES else rows
