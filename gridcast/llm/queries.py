@@ -2,27 +2,118 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.llm import exact_dedup, repeated_passages
+from gridcast.checkpoints import scratch_folder
+from gridcast.llm import (
+    class_lm,
+    embedding_dedup,
+    exact_dedup,
+    language_id,
+    license_scan,
+    near_dedup,
+    packing,
+    piece_lattice,
+    repeated_passages,
+    token_ledger,
+)
+from gridcast.llm.license_catalog import known_licenses
+from gridcast.llm.piece_model import PieceModel
+from gridcast.llm.tokens import TokenizerFile, tokenizer_path
+from gridcast.operators.balance import spread
 from gridcast.session import enable_skew_handling
 
+TRAINING_TOKENIZER = "word_bpe_49k.json"
+COUNTED_TOKENIZERS = (TRAINING_TOKENIZER, "byte_bpe_50k.json")
+PIECE_MODEL = "piece_bpe_32k.model"
+END_OF_DOCUMENT = 2
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     enable_skew_handling(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def document_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a class bigram model that was learned from four of five folds."""
+    corpus = class_lm.tokenize(_documents(spark, data_dir), held_out=_in_fold(1, of=5))
+    model = class_lm.fit(corpus)
+    train_tokens = F.lit(model.classes.tokens).cast("long").alias("train_tokens")
+    return class_lm.score(corpus, model).select(
+        "doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
+    )
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 4096 tokens, with a checksum of its ids."""
+    return piece_summary(pack_for_training(_documents(spark, data_dir)))
+
+
+def pack_for_training(documents: DataFrame) -> DataFrame:
+    return packing.pack(documents, TokenizerFile(tokenizer_path(TRAINING_TOKENIZER)), END_OF_DOCUMENT)
+
+
+def piece_summary(pieces: DataFrame, *more: str) -> DataFrame:
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", *more)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language by a network that was learned from the labels of three of four folds."""
+    documents, held_out = _documents(spark, data_dir), _in_fold(2, of=4)
+    model = language_id.fit(documents.where(~held_out))
+    return language_id.identify(documents, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the known licence that it is as a whole, and those that its lines declare."""
+    return license_scan.scan(_documents(spark, data_dir), known_licenses(spark))
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one that stays of all whose texts are equal but for white space."""
     groups = exact_dedup.copy_groups(read_table(spark, data_dir, "documents"))
     return groups.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
 
 
+def near_copy_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each vector, its links within its label at a cosine of 0.98 or more, and the component they form."""
+    return embedding_dedup.near_vector_components(read_table(spark, data_dir, "embeddings"))
+
+
+def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents, bytes and tokens by source, language and tokenizer, from a fresh ledger.
+
+    The documents are booked on arrival with an estimate. Tokenizing them revises it, and a further
+    batch inserts their counts under the other tokenizer.
+    """
+    documents = _documents(spark, data_dir)
+    first, second = (TokenizerFile(tokenizer_path(name)) for name in COUNTED_TOKENIZERS)
+    ledger = token_ledger.TokenLedger(spark, scratch_folder(spark, "token-ledger"))
+    estimates = token_ledger.estimated(documents, first)
+    ledger.commit("arrival", estimates)
+    ledger.commit(f"count-{first.version}", token_ledger.revised(estimates, token_ledger.counted(documents, first)))
+    ledger.commit(f"count-{second.version}", token_ledger.counted(documents, second))
+    return ledger.totals()
+
+
+def near_copy_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, its class of texts linked by five-word shingles at a similarity of 0.8 or more."""
+    return near_dedup.near_copy_classes(_documents(spark, data_dir)).drop("text_hash")
+
+
+def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them gives its text back."""
+    model = PieceModel.load(tokenizer_path(PIECE_MODEL))
+    decoded = piece_lattice.decode(piece_lattice.encode(_documents(spark, data_dir), model), model)
+    round_trip = F.xxhash64("text") == F.col("text_hash")
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", round_trip.alias("round_trip"))
+
+
 def passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, how much lies in 100-byte strings seen earlier, and a digest of the rest."""
-    found = repeated_passages.repeated_spans(read_table(spark, data_dir, "documents"))
+    found = repeated_passages.repeated_spans(_documents(spark, data_dir))
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span.stop - span.start)
     return found.select(
         "doc_id",
@@ -31,3 +122,12 @@ def passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("remaining", 256).alias("kept_sha256"),
     )
+
+
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "documents"), "doc_id")
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """Folds go by a checksum of the id. A null id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

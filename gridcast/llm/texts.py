@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -13,6 +14,9 @@ from gridcast.llm.arrays import offsets_of, portions
 
 # Scratch arrays are several times the size of their text, so text is worked on in slices of this size.
 SLICE_BYTES = 1 << 19
+# This much text shares one vocabulary.
+BUNDLE_BYTES = 32 << 20
+_ROW_BYTES = 32
 
 
 class Words(NamedTuple):
@@ -37,10 +41,22 @@ def slices(batches: Iterable[pa.RecordBatch], *columns: str, limit: int = SLICE_
     """The same rows in batches that hold about ``limit`` bytes in the given columns, or one longer row."""
     for batch in batches:
         sizes = sum(pc.binary_length(batch[name]).to_numpy().astype(np.int64) for name in columns)
-        for portion in portions(sizes, limit):
+        for portion in portions(sizes + _ROW_BYTES, limit):
             yield batch[portion]
 
 
+def bundles(batches: Iterable[pa.RecordBatch]) -> Iterator[Iterator[pa.RecordBatch]]:
+    """Slices of the rows in consecutive bundles of bounded size. Use up each before taking the next."""
+    passed = 0
+
+    def bundle_of(rows: pa.RecordBatch) -> int:
+        nonlocal passed
+        passed += rows.nbytes
+        return passed // BUNDLE_BYTES
+
+    return (bundle for _, bundle in groupby(slices(batches, "text"), bundle_of))
+
+
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of non-null texts, end to end and uncopied, and the offsets of the texts in them."""
     _, offsets, data = (texts := texts.cast(pa.large_binary())).buffers()
@@ -78,9 +94,10 @@ def cut_before(data: np.ndarray, offsets: np.ndarray, opens: np.ndarray) -> Word
     return Words(binary_array(data, starts), np.searchsorted(starts, offsets))
 
 
-def coded(batches: Iterable[pa.RecordBatch], split: Splitter) -> tuple[pa.Array, list[CodedTexts]]:
-    """The distinct words in the column ``text``, and the rows in slices with their words as codes."""
-    parts = [(rows, split(rows["text"])) for rows in slices(batches, "text")]
+def coded(bundle: Iterable[pa.RecordBatch], split: Splitter) -> tuple[pa.Array, list[CodedTexts]]:
+    """The distinct words of a bundle, and its slices with codes in the place of the column ``text``."""
+    # Taking the other columns copies them, so that they don't keep the texts' buffer alive.
+    parts = [(rows.drop_columns("text").take(np.arange(len(rows))), split(rows["text"])) for rows in bundle]
     encoded = pa.chunked_array([words.values for _, words in parts], pa.binary()).dictionary_encode()
     vocabulary = encoded.chunk(0).dictionary if encoded.num_chunks else pa.array([], pa.binary())
     codes = (chunk.indices.to_numpy() for chunk in encoded.chunks if len(chunk))
@@ -96,3 +113,8 @@ def sums_per_text(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     filled = offsets[1:] > offsets[:-1]
     sums[filled] = np.add.reduceat(values, offsets[:-1][filled], dtype=sums.dtype)
     return sums
+
+
+def ascii_lower(texts: pa.Array) -> pa.Array:
+    """The texts with A to Z in lower case."""
+    return pc.ascii_lower(texts.cast(pa.large_binary()).view(pa.large_string()))

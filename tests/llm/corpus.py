@@ -63,3 +63,12 @@ def odd_rows():
 def ordered(rows):
     """Rows as tuples in one fixed order, nulls included."""
     return sorted(map(tuple, rows), key=repr)
+
+
+def least_reachable(nodes, links):
+    """The least node of each node's connected component."""
+    least = {node: node for node in nodes}
+    while changed := [(a, b) for a, b in links if least[a] != least[b]]:
+        for a, b in changed:
+            least[a] = least[b] = min(least[a], least[b])
+    return least

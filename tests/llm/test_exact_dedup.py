@@ -4,7 +4,9 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from gridcast.llm import queries, queries_sql
 from gridcast.llm.exact_dedup import copy_groups, drop_copies, sha256
+from tests.compare import assert_same_rows, run_sql
 from tests.llm.corpus import frame, odd_rows, ordered, with_clashing_columns
 
 ROWS = [
@@ -48,3 +50,9 @@ def test_one_row_of_each_group_stays(spark):
 
 def test_no_rows_give_no_rows(spark):
     assert copy_groups(frame(spark, [])).count() == drop_copies(frame(spark, [])).count() == 0
+
+
+def test_the_query_equals_its_sql(spark, medium_dir, tmp_path):
+    frame(spark, ROWS).write.parquet(f"{tmp_path}/documents.parquet")
+    for data_dir in (medium_dir, str(tmp_path)):
+        assert_same_rows(queries.exact_copies(spark, data_dir), run_sql(queries_sql.EXACT_COPY_GROUPS, data_dir))
