@@ -117,4 +117,5 @@ def sums_per_text(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 def ascii_lower(texts: pa.Array) -> pa.Array:
     """The texts with A to Z in lower case."""
-    return pc.ascii_lower(texts.cast(pa.large_binary()).view(pa.large_string()))
+    data, offsets = flat_bytes(texts)
+    return binary_array(data + (data - np.uint8(65) < 26) * np.uint8(32), offsets)
