@@ -103,7 +103,8 @@ class PieceModel:
         piece = self.surfaces[number]
         borders = [0, *accumulate(len(character.encode()) for character in piece.decode())]
         # Bytes join into known characters first, at rank 0.
-        merges = [start << POSITION_SHIFT for start, stop in pairwise(borders) if stop - start > 1 and piece[start:stop] in self._ranks]
+        merges = [a << POSITION_SHIFT for a, b in pairwise(borders) if b - a > 1 and piece[a:b] in self._ranks]
+        last_at = 0
         while len(borders) > 2:
             spans = enumerate(zip(borders, borders[2:]))
             options = [(self._ranks[piece[a:b]], at) for at, (a, b) in spans if piece[a:b] in self._ranks]
@@ -112,8 +113,10 @@ class PieceModel:
             rank, at = min(options)
             merge = (rank << _RANK_SHIFT) + (borders[at] << POSITION_SHIFT)
             if merges and merge <= merges[-1]:
-                merge = ((merges[-1] >> _STEP_SHIFT) + 1 << _STEP_SHIFT) + rank
+                # The last merge made this one possible, so it sorts right behind: by rank, then left before right.
+                merge = (((merges[-1] >> _STEP_SHIFT) + 1) << _STEP_SHIFT) + 2 * rank + (at == last_at)
             merges.append(merge)
+            last_at = at
             del borders[at + 1]
         return merges
 

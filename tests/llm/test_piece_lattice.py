@@ -58,7 +58,9 @@ def test_a_unigram_model_gives_paths_as_good_as_those_of_sentencepiece(spark, pa
         return [sum(model.scores[piece] for piece in ids) for ids in paths]
 
     assert not model.is_bpe
-    assert scores(ids_by_document(spark, texts, model)) == scores(expected)
+    for ours, theirs in zip(scores(ids_by_document(spark, texts, model)), scores(expected), strict=True):
+        # SentencePiece adds in single precision, and misses the best path where that no longer counts exactly.
+        assert ours == theirs or theirs < min(ours, -(2**24))
 
 
 def test_sample_documents_get_the_ids_of_sentencepiece(spark, small_dir, path):
