@@ -55,7 +55,7 @@ def scan(documents: DataFrame, known: DataFrame) -> DataFrame:
     """Look up each entire text, and each entire line of it, among ``known`` rows of ``license`` and ``text``.
 
     Returns one row per input row: ``doc_id``, ``canonical_sha256``, ``license`` (if the text as a
-    whole is a known one, else null) and ``licenses`` (that one and those of its lines, sorted).
+    whole is a known one, else null) and ``licenses`` (that one, or else those of its lines, sorted).
 
     Null and empty texts have the digest of no bytes and match nothing. Long texts are hashed whole.
     If known texts of several licences are equal, the first name counts. Ids are only passed on, and
@@ -84,7 +84,8 @@ def scan(documents: DataFrame, known: DataFrame) -> DataFrame:
         F.count_if(is_entire).alias("rows"),
     )
     repeated = findings.withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
-    return repeated.select("doc_id", "canonical_sha256", "license", "licenses")
+    licenses = F.when(F.isnull("license"), F.col("licenses")).otherwise(F.array("license"))
+    return repeated.select("doc_id", "canonical_sha256", "license", licenses.alias("licenses"))
 
 
 def _canonical_lines(text: Column) -> Column:
