@@ -26,6 +26,8 @@ from gridcast.operators.balance import shuffle_partitions
 MAX_WORD_BYTES = 256
 # A word is encoded once for this many input partitions, which bounds its list of return addresses.
 TASKS_PER_LEXICON = 4096
+# A word's edges take over a hundred times its own bytes, so words are spread wider than other rows.
+LATTICE_TASKS_PER_PARTITION = 4
 
 
 def encode(documents: DataFrame, model: PieceModel, max_word_bytes: int = MAX_WORD_BYTES) -> DataFrame:
@@ -45,9 +47,9 @@ def encode(documents: DataFrame, model: PieceModel, max_word_bytes: int = MAX_WO
     rows = documents.select(*identity_of(documents), prefixed.cast("binary").alias("text"))
     blocks = word_blocks.placed(word_blocks.pack(rows, partial(_words, model.joined_bytes(), max_word_bytes)))
 
-    asked = word_blocks.questions(blocks)
+    tasks = LATTICE_TASKS_PER_PARTITION * shuffle_partitions(documents.sparkSession)
     lexicon = F.floor(word_blocks.asking_task() / TASKS_PER_LEXICON).alias("lexicon")
-    asked = asked.select("*", lexicon).repartition(shuffle_partitions(documents.sparkSession), "word", "lexicon")
+    asked = word_blocks.questions(blocks).select("*", lexicon).repartition(tasks, "word", "lexicon")
     words = asked.groupBy("word", "lexicon").agg(F.collect_list("slot").alias("slots"))
     answers = _best_paths(words, model).select(F.explode("slots").alias("slot"), "ids")
     schema = "doc_id long, text_hash long, ids array<int>"

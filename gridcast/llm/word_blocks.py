@@ -13,7 +13,9 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,7 +60,7 @@ def pack(rows: DataFrame, split: Splitter) -> DataFrame:
             yield _packed(first + serial, *coded(bundle, split))
 
     in_order = rows.sortWithinPartitions(F.xxhash64(*rows.columns))
-    return in_order.mapInArrow(packed, "block long, rows binary, vocabulary binary, codes binary")
+    return in_order.mapInArrow(packed, "block long, rows binary, vocabulary binary, codes array<binary>")
 
 
 def placed(rows: DataFrame) -> DataFrame:
@@ -101,20 +103,20 @@ def with_answers(
 
 
 def _packed(number: int, vocabulary: pa.Array, parts: list[CodedTexts]) -> pa.RecordBatch:
-    # Frequent words get small codes, which compress to little more than a byte.
+    # Frequent words get short codes, and the many rare ones share prefixes with their neighbours.
     counts = np.zeros(len(vocabulary), np.int64)
     for part in parts:
         np.add.at(counts, part.codes, 1)
-    by_count = np.argsort(-counts, kind="stable")
-    recoded = np.argsort(by_count).astype(np.int32)
-    rows = pa.Table.from_batches([part.rows.append_column("n_words", pa.array(np.diff(part.offsets))) for part in parts])
-    codes = pa.chunked_array([recoded[part.codes] for part in parts])
+    order = pc.sort_indices(vocabulary).to_numpy()
+    order = order[np.argsort(-counts[order], kind="stable")]
+    recoded = np.argsort(order).astype(np.int32)
+    rows = [part.rows.append_column("n_words", pa.array(np.diff(part.offsets))) for part in parts]
     return pa.record_batch(
         {
             "block": [number],
-            "rows": [_compressed(rows, "PLAIN")],
-            "vocabulary": [_compressed(pa.table({"word": vocabulary.take(by_count)}), "DELTA_LENGTH_BYTE_ARRAY")],
-            "codes": [_compressed(pa.table({"code": codes}), "BYTE_STREAM_SPLIT")],
+            "rows": [_compressed(pa.Table.from_batches(rows), "PLAIN")],
+            "vocabulary": [_compressed(pa.table({"word": vocabulary.take(order)}), "DELTA_BYTE_ARRAY")],
+            "codes": [list(_planes(np.concatenate([recoded[part.codes] for part in parts])))],
         }
     )
 
@@ -125,10 +127,21 @@ def _compressed(table: pa.Table, encoding: str) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
+def _planes(codes: np.ndarray) -> Iterator[bytes]:
+    """The codes in digits of seven bits, lowest first. The eighth bit says that the next plane has another."""
+    while len(codes):
+        longer = codes > 127
+        yield zstandard.compress(codes.astype(np.uint8) | longer * np.uint8(128), level=1)
+        codes = codes[longer] >> 7
+
+
 def _unpacked(blocks: pa.RecordBatch | pa.Table, row: int) -> Block:
-    rows, vocabulary, codes = (
+    rows, vocabulary = (
         pq.ParquetFile(pa.BufferReader(blocks[name][row].as_buffer())).read(use_threads=False).combine_chunks()
-        for name in ("rows", "vocabulary", "codes")
+        for name in ("rows", "vocabulary")
     )
-    words = vocabulary["word"].combine_chunks()
-    return Block(blocks["block"][row].as_py(), rows.to_batches()[0], words, codes["code"].to_numpy())
+    codes = np.zeros(0, np.int32)
+    for plane in reversed(blocks["codes"][row].as_py()):
+        higher, codes = codes, np.frombuffer(zstandard.decompress(plane), np.uint8).astype(np.int32)
+        codes[codes > 127] += (higher - 1) << 7
+    return Block(blocks["block"][row].as_py(), rows.to_batches()[0], vocabulary["word"].combine_chunks(), codes)
