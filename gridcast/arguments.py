@@ -52,3 +52,16 @@ def checked_choice(name: str, value: str, choices: Iterable[str]) -> str:
 def checked_horizon(horizon: str) -> str:
     """Accept a horizon name in any case and refuse unknown ones."""
     return checked_choice("horizon", horizon.upper(), HORIZON_HOURS)
+
+
+def source_bounds(text: str) -> tuple[str, tuple[float, float]]:
+    """Read a source and its range of plausible loads from ``intertie=0:3000``."""
+    source, limits = text.rsplit("=", 1)
+    low, high = map(float, limits.split(":"))
+    return source, (low, high)
+
+
+def area_folder(text: str) -> tuple[int, str]:
+    """Read an area id and its folder from ``12=/downloads/north``."""
+    area_id, folder = text.split("=", 1)
+    return int(area_id), folder

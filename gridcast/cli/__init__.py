@@ -7,16 +7,16 @@ import logging
 from collections.abc import Sequence
 from datetime import datetime
 
-from gridcast.arguments import wall_clock
-from gridcast.cli import batch, reading, streams
+from gridcast.arguments import source_bounds, wall_clock
+from gridcast.cli import batch, reading, releases, streams
 from gridcast.cli.command import Context
 from gridcast.session import build_session
-from gridcast.storage.table import GRAINS
+from gridcast.storage.table import DEFAULT_BUCKETS, GRAINS
 from gridcast.storage.warehouse import Warehouse
 
 log = logging.getLogger("gridcast")
 
-COMMANDS = (*batch.COMMANDS, *reading.COMMANDS, *streams.COMMANDS)
+COMMANDS = (*batch.COMMANDS, *releases.COMMANDS, *reading.COMMANDS, *streams.COMMANDS)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -24,8 +24,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
-    warehouse = Warehouse(build_session(options.master), options.warehouse, options.data_dir, options.grain)
+    spark, bounds = build_session(options.master), dict(options.bounds)
     try:
+        warehouse = Warehouse(spark, options.warehouse, options.data_dir, options.grain, options.buckets, bounds)
         result = options.run(Context(warehouse, options))
         if result is not None and options.output:
             result.write.parquet(options.output)
@@ -45,6 +46,15 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--warehouse", required=True, help="folder of the tables that jobs write")
     parser.add_argument("--data-dir", help="folder of <table>.parquet data to start from; it is only read")
     parser.add_argument("--grain", choices=list(GRAINS), default="month", help="how new tables are partitioned")
+    parser.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help="buckets of areas in new derived tables")
+    parser.add_argument(
+        "--bounds",
+        type=source_bounds,
+        action="append",
+        default=[],
+        metavar="SOURCE=LOW:HIGH",
+        help="a source's own range of plausible loads in MW; may be repeated",
+    )
     parser.add_argument("--landing", help="folder of landed files (default: <data dir>/landing, or else tables)")
     parser.add_argument("--now", type=wall_clock, default=datetime.now(), help="the current wall-clock time")
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")

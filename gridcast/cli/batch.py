@@ -6,10 +6,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from gridcast.arguments import HISTORY_START, history_range
+from gridcast.arguments import HISTORY_START, area_folder, history_range
 from gridcast.cli.command import Commands, Context, horizon_option, option, switch
 from gridcast.functions.horizons import ALL_HORIZONS
-from gridcast.jobs import extract, fact, forecasting, maintenance, nightly, reports, sequences, training
+from gridcast.jobs import extract, fact, forecasting, imports, maintenance, nightly, reports, sequences, training
 from gridcast.jobs.seed import SOURCES, SeedOptions, seed_history
 from gridcast.jobs.watermarks import bootstrap
 from gridcast.models.catalog import LEARNERS
@@ -59,6 +59,16 @@ def install(context: Context) -> DataFrame:
     return _at_least_one_model(checked)
 
 
+@COMMANDS.add(option("folders", "an area id and its folder", type=area_folder, nargs="+", metavar="ID=FOLDER"), *DATES)
+def import_exports(context: Context) -> DataFrame:
+    """Load flat folders of CSV exports, one per area, and account for every file."""
+    options = context.options
+    if len(folders := dict(options.folders)) < len(options.folders):
+        raise ValueError("an area can have only one folder in a run")
+    dates = SeedOptions(context.now, options.start or HISTORY_START, options.end)
+    return imports.import_export_folders(context.warehouse, folders, dates)
+
+
 @COMMANDS.add()
 def daily(context: Context) -> DataFrame:
     """Run the load extract, the weather extract and the fact refresh."""
@@ -93,6 +103,12 @@ def store_feed(context: Context) -> DataFrame:
     return extract.store_feed(context.warehouse, context.read("load_feed"), context.now)
 
 
+@COMMANDS.add()
+def replay_feed(context: Context) -> DataFrame:
+    """Store the quarantined feed rows that pass under the given bounds."""
+    return extract.replay_quarantine(context.warehouse, context.now)
+
+
 @COMMANDS.add(
     option("--lag-mode", "count lags in readings or in hours", choices=LAG_MODES, default="rows"),
     option("--align", "match weather on the exact time or the full hour", choices=ALIGNMENTS, default="exact"),
@@ -165,6 +181,12 @@ def compact(context: Context) -> DataFrame:
     return maintenance.compact_staging(context.warehouse).where("conflicting")
 
 
+@COMMANDS.add(option("table", "what to tidy"), option("--keep", "versions to keep readable", type=int, default=100))
+def tidy(context: Context) -> DataFrame:
+    """Merge a table's small appends, and list the folders that can then be removed."""
+    return maintenance.tidy(context.warehouse, context.options.table, context.options.keep)
+
+
 @COMMANDS.add(option("folder", "new folder for the files"), option("--table", "what to back up", default="stg_load"))
 def backup(context: Context) -> None:
     """Back up a table as CSV files."""
@@ -216,6 +238,24 @@ def report_alerts(context: Context) -> DataFrame:
     return reports.degradation_alerts(context.warehouse)
 
 
+@COMMANDS.add()
+def report_sources(context: Context) -> DataFrame:
+    """Write an alert for each daily extract that has failed or fallen behind."""
+    return reports.check_sources(context.warehouse, context.now).where("health != 'ok'")
+
+
+@COMMANDS.add()
+def report_drift(context: Context) -> DataFrame:
+    """Write how far the last week's inputs have moved from their history."""
+    return reports.input_drift(context.warehouse, context.now)
+
+
+@COMMANDS.add()
+def map_zones(context: Context) -> DataFrame:
+    """Write the map zone of each land-use zone."""
+    return reports.build_zone_mapping(context.warehouse, context.landing())
+
+
 @COMMANDS.add()
 def report_zone_loads(context: Context) -> DataFrame:
     """Write the hourly load of each land-use zone."""

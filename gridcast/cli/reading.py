@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from gridcast.arguments import DEFAULT_LIMIT, HISTORY_START, history_range, start_of_day
 from gridcast.cli.command import Commands, Context, horizon_option, option, switch
-from gridcast.jobs.forecasting import saved_models
+from gridcast.jobs.forecasting import MODEL_NAMES, inventory, saved_models
+from gridcast.jobs.prediction_log import latest_runs
 from gridcast.jobs.training import recent_readings
 from gridcast.plans import accuracy, actuals, coverage, features, predictions, quality, runs
 
@@ -37,8 +38,9 @@ def show_predictions(context: Context) -> DataFrame:
     """The newest predictions in a range, by default a week before and after now."""
     log = context.read("model_predictions")
     options = context.options
+    run_times = latest_runs(context.warehouse)
     return predictions.predictions_in_range(
-        log, context.now, options.horizon, options.start, options.end, options.limit, not options.all_runs
+        log, context.now, options.horizon, options.start, options.end, options.limit, not options.all_runs, run_times
     )
 
 
@@ -52,7 +54,8 @@ def show_chart(context: Context) -> DataFrame:
     load = context.read("stg_load")
     log = context.read("model_predictions")
     options = context.options
-    return predictions.forecast_vs_actual(load, log, context.now, options.horizon, options.days, options.at_target_time)
+    chart = predictions.forecast_vs_actual_at_target if options.at_target_time else predictions.forecast_vs_actual
+    return chart(load, log, context.now, options.horizon, options.days, latest_runs(context.warehouse))
 
 
 @COMMANDS.add(horizon_option())
@@ -79,6 +82,12 @@ def show_models(context: Context) -> DataFrame:
     return saved_models(context.warehouse)
 
 
+@COMMANDS.add(option("--model", "which saved models", choices=MODEL_NAMES, default="boosted_trees"))
+def show_inventory(context: Context) -> DataFrame:
+    """Which areas and horizons have a saved model, and which lack one."""
+    return inventory(context.warehouse, context.now, context.options.model)
+
+
 @COMMANDS.add()
 def show_readiness(context: Context) -> DataFrame:
     """Which areas have enough history to train."""

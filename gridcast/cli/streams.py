@@ -27,8 +27,9 @@ def stream_load(context: Context) -> None:
 @COMMANDS.add(*PACE)
 def stream_weather(context: Context) -> None:
     """Ingest station files into staging as they land."""
-    files = context.landing().new_weather_files(context.options.files_per_batch)
-    ingest.ingest_weather(files, context.warehouse, context.options.every).awaitTermination()
+    landing = context.landing()
+    files = landing.new_weather_files(context.options.files_per_batch)
+    ingest.ingest_weather(files, context.warehouse, context.options.every, landing).awaitTermination()
 
 
 @COMMANDS.add(option("target", "warehouse folder that receives the live fact"), *PACE)

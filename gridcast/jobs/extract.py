@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,14 +19,15 @@ from gridcast.operators.merge import absent_from
 from gridcast.plans import staging, watermarks
 from gridcast.plans.watermarks import Period
 from gridcast.sources.landing import Landing
-from gridcast.sources.load_feed import typed_feed, validated_feed
-from gridcast.sources.report_pages import parse_pages
+from gridcast.sources.load_feed import Bounds, typed_feed, validated_feed
 from gridcast.sources.weather_files import weather_records
 from gridcast.storage.warehouse import Warehouse
 from gridcast.storage.writes import batch_for, insert_new, unstored
 
 log = logging.getLogger(__name__)
 
+QUARANTINE = "feed_quarantine"
+
 
 def extract_load(warehouse: Warehouse, landing: Landing, period: Period, dry_run: bool = False) -> DataFrame:
     """Store the plausible loads of the report pages in each area's period.
@@ -33,18 +35,22 @@ def extract_load(warehouse: Warehouse, landing: Landing, period: Period, dry_run
     Returns the new rows with their area's ``new_watermark``. A dry run returns the same and writes no table.
     """
     if dry_run:
-        pages = parse_pages(landing.report_pages()).where("load_mw IS NOT NULL")
+        pages = intake.preview_reports(warehouse, landing.report_pages())
     else:
-        pages = intake.read_reports(warehouse, landing.report_pages(), period.now)
+        pages = intake.read_reports(warehouse, landing.report_pages(), period.now, landing.stray_files("report"))
+    pages = pages.where(watermarks.in_any_period(warehouse.read("etl_watermark"), "report", period))
     offered = pages.withColumnRenamed("report_id", "origin_id").withColumn("source", F.lit("report"))
-    return _extract(warehouse, "stg_load", "load-extract", offered, staging.load_to_store, period, dry_run)
+    return _extract(warehouse, "stg_load", "load-extract", offered, _load_to_store(warehouse), period, dry_run)
 
 
 def extract_weather(warehouse: Warehouse, landing: Landing, period: Period, dry_run: bool = False) -> DataFrame:
     """Store the observations in each station's period; otherwise like ``extract_load``."""
     marks = warehouse.read("etl_watermark")
     files = materialize(watermarks.weather_files_in_period(landing.weather_files(), marks, period))
-    records = weather_records(files) if dry_run else intake.read_weather(warehouse, files, period.now)
+    if dry_run:
+        records = weather_records(files)
+    else:
+        records = intake.read_weather(warehouse, files, period.now, landing.stray_files("weather"))
     offered = records.where("in_file_month").withColumn("source", F.lit("weather"))
     return _extract(warehouse, "stg_weather", "weather-extract", offered, staging.weather_to_store, period, dry_run)
 
@@ -52,26 +58,46 @@ def extract_weather(warehouse: Warehouse, landing: Landing, period: Period, dry_
 def extract_feed(warehouse: Warehouse, feed: DataFrame, period: Period, dry_run: bool = False) -> DataFrame:
     """Store the feed rows in the period of their area and source; otherwise like ``extract_load``."""
     offered = typed_feed(feed).withColumnRenamed("feed_id", "origin_id").drop("time_text", "load_text")
-    return _extract(warehouse, "stg_load", "feed-extract", offered, staging.load_to_store, period, dry_run)
+    return _extract(warehouse, "stg_load", "feed-extract", offered, _load_to_store(warehouse), period, dry_run)
 
 
 def store_feed(warehouse: Warehouse, feed: DataFrame, now: datetime) -> DataFrame:
     """Store the valid rows of a feed batch regardless of watermarks, so that late rows fill old holes."""
     offered = typed_feed(feed).withColumnRenamed("feed_id", "origin_id")
-    return insert_new(warehouse.table("stg_load"), staging.load_to_store(offered, at(now)), "feed").rows
+    return insert_new(warehouse.table("stg_load"), _load_to_store(warehouse)(offered, at(now)), "feed").rows
 
 
 def validate_feed(warehouse: Warehouse, feed: DataFrame, now: datetime) -> DataFrame:
     """Give every feed row a verdict, and add the rejected ones with their text to ``feed_quarantine``."""
-    validated = materialize(validated_feed(feed))
+    validated = materialize(validated_feed(feed, warehouse.load_bounds))
     rejected = validated.where("verdict != 'ok'").withColumn("rejected_at", at(now))
-    quarantine = warehouse.table("feed_quarantine")
+    quarantine = warehouse.table(QUARANTINE)
     if quarantine.exists:
         rejected = absent_from(rejected, quarantine.read(), ["feed_id"])
     log.info("%d feed rows quarantined", quarantine.append(rejected).count)
     return validated
 
 
+def replay_quarantine(warehouse: Warehouse, now: datetime, bounds: Bounds | None = None) -> DataFrame:
+    """Judge the quarantined rows again, by the warehouse's bounds overlaid with these, and store those that pass.
+
+    Returns each with its ``outcome``. Only unreadable and out-of-range rows stay in quarantine. A run
+    that stopped after storing finds its own rows again, and so reports the same outcomes.
+    """
+    quarantine, table = warehouse.table(QUARANTINE), warehouse.table("stg_load")
+    bounds = {**warehouse.load_bounds, **(bounds or {})}
+    rows = quarantine.read()
+    offered = staging.load_to_store(rows.withColumnRenamed("feed_id", "origin_id"), at(now), bounds)
+    inserted = insert_new(table, offered, "replay", f"{quarantine.version} {sorted(bounds.items())}").rows
+    judged = staging.with_replay_outcome(rows, inserted, bounds)
+    quarantine.replace(judged.where("outcome IN ('unreadable', 'out_of_range')").select(*rows.columns))
+    return judged
+
+
+def _load_to_store(warehouse: Warehouse) -> Callable[[DataFrame, Column], DataFrame]:
+    return partial(staging.load_to_store, bounds=warehouse.load_bounds)
+
+
 def _extract(
     warehouse: Warehouse,
     table_name: str,

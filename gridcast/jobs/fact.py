@@ -15,7 +15,7 @@ from gridcast.plans import calendar, fact, land_use
 from gridcast.schemas import LOAD_KEYS
 from gridcast.storage.table import Table
 from gridcast.storage.warehouse import Warehouse
-from gridcast.storage.writes import VERSION_STAMPS, action_since, batch_for, update_columns, upsert_into
+from gridcast.storage.writes import VERSION_STAMPS, action_since, batch_for, overwrite_with, update_columns, upsert_into
 
 log = logging.getLogger(__name__)
 
@@ -25,11 +25,20 @@ FACT = "fact_energy_weather"
 def build(
     warehouse: Warehouse, areas: DataFrame | None = None, lag_mode: str = "rows", align: str = "exact"
 ) -> DataFrame:
-    """Build the fact from all of staging and merge it into the stored one. Returns the stored fact."""
+    """Build the fact from all of staging and merge it into the stored one. Returns the stored fact.
+
+    If staging has been rewritten since the fact last saw it, rows that it no longer has leave the fact too.
+    """
+    table = warehouse.table(FACT)
     load = warehouse.table("stg_load")
     weather = warehouse.table("stg_weather")
     rows = fact.build_fact(load.read(), weather.read(), _areas(warehouse, areas), lag_mode, align)
-    return merge(warehouse, rows, {**_progress(load, weather), "lag_mode": lag_mode, "align": align})
+    notes = {**_progress(load, weather), "lag_mode": lag_mode, "align": align}
+    if not _was_rewritten(table, load, weather):
+        return merge(warehouse, rows, notes)
+    written = overwrite_with(table, rows, fact.EDITED_COLUMNS, {**notes, "shrunk_after": table.version})
+    log.info("fact: staging was rewritten; %d rows rebuilt", written.count)
+    return changes_since(table, table.version - 1)
 
 
 def merge(warehouse: Warehouse, batch: DataFrame, notes: dict[str, object] | None = None) -> DataFrame:
@@ -49,16 +58,16 @@ def changes_since(table: Table, version: int) -> DataFrame:
 def refresh(warehouse: Warehouse, areas: DataFrame | None = None) -> DataFrame:
     """Apply the staging rows appended since the fact was last built or refreshed. Returns what ``merge`` does.
 
-    The fact is built in full if there is none yet, or if its lags go by the clock.
+    The fact is built in full if there is none yet, if its lags go by the clock, or if staging was rewritten.
     """
     table = warehouse.table(FACT)
     load = warehouse.table("stg_load")
     weather = warehouse.table("stg_weather")
     seen = table.notes
-    if seen.get("lag_mode") != "rows":
-        return build(warehouse, areas, seen.get("lag_mode", "rows"), seen.get("align", "exact"))
     if _progress(load, weather).items() <= seen.items():
         return changes_since(table, table.version)
+    if seen.get("lag_mode") != "rows" or _was_rewritten(table, load, weather):
+        return build(warehouse, areas, seen.get("lag_mode", "rows"), seen.get("align", "exact"))
     new_load = load.appended_since(seen["load_version"])
     new_weather = weather.appended_since(seen["weather_version"])
     return repair(warehouse, new_load, new_weather, areas, _progress(load, weather))
@@ -81,7 +90,7 @@ def repair(
     if table.notes.get("lag_mode", "rows") != "rows":
         raise ValueError("only a fact whose lags count readings can be repaired; build it again instead")
     areas = _areas(warehouse, areas)
-    days = fact.refresh_scope(table.read(), fact.touched_days(new_load, new_weather, areas))
+    days = fact.refresh_scope(day_counts(warehouse), fact.touched_days(new_load, new_weather, areas))
     scope = batch_for(table, days.withColumn("datetime", midnight(F.col("day"))))
 
     def on_days(rows: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -99,6 +108,27 @@ def repair(
     return merge(warehouse, changes, {**(progress or _progress(load, weather)), "lag_mode": "rows"})
 
 
+def day_counts(warehouse: Warehouse) -> DataFrame:
+    """The fact's ``rows`` per area and day, kept in ``fact_days``. Only partitions written since are counted again."""
+    table = warehouse.table(FACT)
+    days = warehouse.table("fact_days", table.buckets)
+    counted = days.notes.get("fact_version", 0)
+    if counted == table.version:
+        return days.read()
+    notes = {"fact_version": table.version}
+    if counted <= table.notes.get("shrunk_after", 0):
+        return days.replace(fact.rows_per_day(table.read()), notes=notes).rows
+    labels = table.changed_since(counted)
+    others = days.read(labels).withColumn("datetime", F.col("day")).where(~table.belongs_with(labels))
+    days.replace(others.drop("datetime").unionByName(fact.rows_per_day(table.read(labels))), labels, notes)
+    return days.read()
+
+
+def current_rows(warehouse: Warehouse) -> DataFrame | None:
+    """The stored fact after catching up with staging; None if the warehouse keeps no fact."""
+    return None if warehouse.table(FACT).is_empty else refresh(warehouse).drop("action")
+
+
 def stored_fact(warehouse: Warehouse) -> Table:
     """The fact table, built first if the warehouse has none."""
     if warehouse.table(FACT).is_empty:
@@ -128,3 +158,11 @@ def _areas(warehouse: Warehouse, given: DataFrame | None) -> DataFrame:
 def _progress(load: Table, weather: Table) -> dict[str, object]:
     """How far staging has been processed; stored in the same write as the fact rows."""
     return {"load_version": load.version, "weather_version": weather.version}
+
+
+def _was_rewritten(table: Table, load: Table, weather: Table) -> bool:
+    """Whether staging has changed in other ways than by appends since the fact's progress was stored."""
+    seen = table.notes
+    return "load_version" in seen and not (
+        load.only_appended_since(seen["load_version"]) and weather.only_appended_since(seen["weather_version"])
+    )

@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.checkpoints import materialize, materialize_measured
+from gridcast.jobs import prediction_log
 from gridcast.plans import accuracy, staging
 from gridcast.sources.csv_backup import read_backup, write_backup
 from gridcast.storage.warehouse import Warehouse
+from gridcast.storage.writes import update_columns
 
 log = logging.getLogger(__name__)
 
@@ -26,6 +30,17 @@ def compact_staging(warehouse: Warehouse) -> DataFrame:
     return kept
 
 
+def tidy(warehouse: Warehouse, table_name: str, keep_versions: int) -> DataFrame:
+    """Merge a table's small appends, and list each ``folder`` that its newest versions don't need.
+
+    Removing them is left to whoever runs the storage. A reader that lags further behind then fails or
+    rebuilds instead of missing rows; a stream can't tell, so keep more versions than any stream lags.
+    """
+    table = warehouse.table(table_name)
+    table.compact()
+    return warehouse.spark.createDataFrame(pa.table({"folder": pa.array(table.expired(keep_versions), pa.string())}))
+
+
 def back_up(warehouse: Warehouse, table_name: str, folder: str) -> None:
     """Write a table as CSV files with headers into a new folder."""
     write_backup(warehouse.read(table_name), folder)
@@ -38,11 +53,13 @@ def restore(warehouse: Warehouse, table_name: str, folder: str) -> DataFrame:
 
 def append_predictions(warehouse: Warehouse, delivery: DataFrame) -> int:
     """Append a trainer's rows to the log, all or none. Columns that its layout lacks read as null."""
-    return warehouse.table("model_predictions").append(delivery, "delivery").count
+    return prediction_log.append(warehouse, delivery, "delivery").count
 
 
 def backfill_residuals(warehouse: Warehouse) -> DataFrame:
     """Write actual minus predicted into the stored log wherever the actual is known. Returns the stored log."""
     table = warehouse.table("model_predictions")
     measured = materialize(staging.readings(warehouse.read("stg_load")))
-    return table.replace(accuracy.with_residuals(table.read(), measured)).rows
+    update_columns(table, ["residual_mw", "target_residual_mw"], partial(accuracy.with_residuals, measured=measured))
+    prediction_log.store_latest_runs(warehouse)
+    return table.read()

@@ -15,7 +15,8 @@ from gridcast.checkpoints import materialize
 from gridcast.functions.clock import at
 from gridcast.functions.horizons import ALL_HORIZONS
 from gridcast.functions.weather import WEATHER_MEASURES
-from gridcast.jobs.fact import FACT
+from gridcast.jobs import prediction_log
+from gridcast.jobs.fact import current_rows
 from gridcast.models.catalog import GRIDS, LEARNERS
 from gridcast.models.evaluation import cross_validate, holdout_errors
 from gridcast.operators.balance import attach
@@ -106,7 +107,7 @@ def backtest(warehouse: Warehouse, now: datetime, start: str | datetime, options
     result = attach(scored, errors, MODEL_KEYS).withColumns(
         {**options.description(), "is_backtest": F.lit(True), "model_run_at": at(now)}
     )
-    warehouse.table("model_predictions").append_once(result, "backtest", f"{now} {start} {options!r}")
+    prediction_log.append(warehouse, result, "backtest", f"{now} {start} {options!r}")
     return result.withColumn("residual_mw", F.expr("target_load - predicted_load_mw"))
 
 
@@ -123,13 +124,13 @@ def recent_readings(warehouse: Warehouse, now: datetime) -> DataFrame:
 
 
 def recent_readings_with_weather(warehouse: Warehouse, now: datetime) -> DataFrame:
-    """The same with their weather: from the stored fact if there is one, otherwise straight from staging."""
-    stored = warehouse.table(FACT)
-    if stored.is_empty:
+    """The same with their weather: from the refreshed fact if there is one, otherwise straight from staging."""
+    stored = current_rows(warehouse)
+    if stored is None:
         weather = warehouse.read("stg_weather")
         areas = warehouse.read("grid_areas")
         return fact.with_weather(recent_readings(warehouse, now), weather, areas).drop("weather_id")
-    return features.training_window(stored.read(), now).select(*LOAD_KEYS, "load_mw", *WEATHER_MEASURES, "is_holiday")
+    return features.training_window(stored, now).select(*LOAD_KEYS, "load_mw", *WEATHER_MEASURES, "is_holiday")
 
 
 def shift_ready_areas(warehouse: Warehouse, rows: DataFrame, min_readings: int, use_rolling: bool = False) -> DataFrame:
@@ -166,7 +167,7 @@ def finish_run(
     _, logged = side_by_side(
         warehouse.spark,
         lambda: upsert_into(warehouse.table("models"), saved),
-        lambda: warehouse.table("model_predictions").append_once(predictions, model_name, token),
+        lambda: prediction_log.append(warehouse, predictions, model_name, token),
     )
     log.info("%s: %d models saved, %d predictions logged", model_name, evaluated.count, logged.count)
     return TrainingRun(models, errors, predictions, logged.rows, trials)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridcast.operators.balance import shuffle_partitions
@@ -41,11 +41,26 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
         return frame.withColumn("position", position).where(F.col("position") <= limit)
 
     spark = rows.sparkSession
-    if limit > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+    if not _applies_before_shuffle(spark, limit):
         rows = top(rows, *keys, F.pmod(F.xxhash64(*rows.columns), F.lit(shuffle_partitions(spark))))
     return top(rows, *keys)
 
 
+def without_outranked(rows: DataFrame, keys: Sequence[str], order: Column | str, limit: int) -> DataFrame:
+    """Drop, before the shuffle, rows that are behind ``limit`` distinct values of their group.
+
+    This only saves later steps work. A limit too large for Spark to apply inside the tasks drops nothing.
+    """
+    if not _applies_before_shuffle(rows.sparkSession, limit):
+        return rows
+    rank = F.dense_rank().over(Window.partitionBy(*keys).orderBy(order))
+    return rows.withColumn("_rank", rank).where(F.col("_rank") <= limit).drop("_rank")
+
+
+def _applies_before_shuffle(spark: SparkSession, limit: int) -> bool:
+    return limit <= int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+
+
 def _pick(
     pick: Callable[[Column | str, Column | str], Column],
     rows: DataFrame,

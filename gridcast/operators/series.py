@@ -13,7 +13,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from gridcast.checkpoints import materialize
 from gridcast.functions.clock import day_of
+from gridcast.operators.balance import lookup
 
 # Series up to this length, nearly four years of hours, stay in one piece.
 BLOCK_ROWS = 32_768
@@ -37,9 +39,10 @@ def over_series(
 
     A long series is cut into blocks of consecutive rows. Each block also receives the days that
     hold its neighbouring rows, so the result equals that of one window over the whole series.
+    The rows are computed once, right away, for both the layout of the blocks and their contents.
     """
-    dated = rows.withColumn("_day", day_of(F.col(time)))
-    layout = _block_layout(dated, keys, before, after, block_rows)
+    dated = materialize(rows).withColumn("_day", day_of(F.col(time)))
+    layout = lookup(_block_layout(dated, keys, before, after, block_rows))
     placed = dated.join(layout, [*keys, "_day"], "left").withColumn("_block", F.explode_outer("_blocks"))
 
     ordered = Window.partitionBy(*keys, "_block").orderBy(time)

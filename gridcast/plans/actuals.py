@@ -11,7 +11,7 @@ from gridcast.arguments import DEFAULT_LIMIT, MAX_LIMIT, MAX_SUMMARY_DAYS, check
 from gridcast.functions.clock import at, within
 from gridcast.functions.metrics import for_display
 from gridcast.operators.columns import named
-from gridcast.operators.picking import last_per_key, reversed_id, top_per_group
+from gridcast.operators.picking import last_per_key, reversed_id, top_per_group, without_outranked
 from gridcast.plans.staging import readings
 from gridcast.schemas import LOAD_KEYS
 
@@ -38,7 +38,8 @@ def actuals_in_range(
 def newest_readings(load: DataFrame, limit: int) -> DataFrame:
     """Each area's newest readings; ``position`` is 1 for the newest."""
     limit = checked_count("limit", limit, MAX_LIMIT)
-    newest = top_per_group(readings(load, "source"), ["area_id"], [F.desc("datetime")], limit)
+    recent = without_outranked(load, ["area_id"], F.desc("datetime"), limit)
+    newest = top_per_group(readings(recent, "source"), ["area_id"], [F.desc("datetime")], limit)
     return newest.select(*LOAD_KEYS, "position", "load_mw", "source")
 
 

@@ -120,18 +120,22 @@ def touched_days(new_load: DataFrame, new_weather: DataFrame, areas: DataFrame)
     return new_load.select("area_id", day).unionByName(by_weather)
 
 
-def refresh_scope(fact: DataFrame, touched: DataFrame) -> DataFrame:
-    """The areas and days of staging that a refresh must read.
+def rows_per_day(fact: DataFrame) -> DataFrame:
+    return fact.groupBy("area_id", day_of(F.col("datetime")).alias("day")).agg(F.count("*").alias("rows"))
+
+
+def refresh_scope(counts: DataFrame, touched: DataFrame) -> DataFrame:
+    """The areas and days of staging that a refresh must read, given the stored fact's ``rows_per_day``.
 
     A day ``is_affected`` if it was touched or its lags reach back to a touched day. The other
     days in scope only supply the lags of affected ones. Distances are counted in the stored fact;
     new rows can only lengthen them, so the scope is never too small.
     """
-    stored = fact.select("area_id", day_of(F.col("datetime")).alias("day"), F.lit(False).alias("touched"))
     days = (
-        stored.unionByName(touched.withColumn("touched", F.lit(True)))
+        counts.withColumn("touched", F.lit(False))
+        .unionByName(touched.withColumns({"rows": F.lit(0), "touched": F.lit(True)}))
         .groupBy("area_id", "day")
-        .agg(F.count_if(~F.col("touched")).alias("rows"), F.bool_or("touched").alias("touched"))
+        .agg(F.sum("rows").alias("rows"), F.bool_or("touched").alias("touched"))
     )
     forward = Window.partitionBy("area_id").orderBy("day")
     backward = Window.partitionBy("area_id").orderBy(F.desc("day"))

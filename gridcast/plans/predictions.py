@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.arguments import DEFAULT_LIMIT, MAX_LIMIT, checked_count, checked_horizon, wall_clock
@@ -32,10 +32,15 @@ def run_rows(log: DataFrame, horizon: str | None = None) -> DataFrame:
     return of_horizon(log, horizon).where("model_run_at IS NOT NULL")
 
 
-def latest_run(log: DataFrame, horizon: str | None = None) -> DataFrame:
-    """The rows of the latest run of each area and horizon."""
+def latest_run_times(log: DataFrame) -> DataFrame:
+    """The greatest ``model_run_at`` of each area and horizon."""
+    return run_rows(log).groupBy(*MODEL_KEYS).agg(F.max("model_run_at").alias("model_run_at"))
+
+
+def latest_run(log: DataFrame, horizon: str | None = None, run_times: DataFrame | None = None) -> DataFrame:
+    """The rows of the latest run of each area and horizon. Known ``latest_run_times`` save a pass over the log."""
     rows = run_rows(log, horizon)
-    latest = rows.groupBy(*MODEL_KEYS).agg(F.max("model_run_at").alias("model_run_at"))
+    latest = latest_run_times(rows) if run_times is None else of_horizon(run_times, horizon)
     return rows.join(latest, list(RUN_KEYS), "left_semi")
 
 
@@ -52,17 +57,27 @@ def predictions_in_range(
     end: str | datetime | None = None,
     limit: int = DEFAULT_LIMIT,
     latest_run_only: bool = True,
+    run_times: DataFrame | None = None,
 ) -> DataFrame:
-    """The newest predictions per area and horizon in a range, by default a week before and after now."""
-    start = wall_clock(start or now - DEFAULT_REACH)
-    end = wall_clock(end or now + DEFAULT_REACH)
-    rows = latest_run(log, horizon) if latest_run_only else of_horizon(log, horizon)
-    in_range = rows.where(within(F.col("datetime"), start, end))
+    """The newest ``limit`` predictions per area and horizon in a range, by default a week before and after now."""
+    rows = latest_run(log, horizon, run_times) if latest_run_only else of_horizon(log, horizon)
     limit = checked_count("limit", limit, MAX_LIMIT)
-    newest = top_per_group(in_range, MODEL_KEYS, [F.desc("datetime"), "pred_id"], limit)
+    newest = top_per_group(rows.where(_around(now, start, end)), MODEL_KEYS, [F.desc("datetime"), "pred_id"], limit)
     return newest.selectExpr("pred_id", *MODEL_KEYS, "position", "datetime", *_SERVED)
 
 
+def all_predictions(
+    log: DataFrame,
+    now: datetime,
+    horizon: str | None = None,
+    start: str | datetime | None = None,
+    end: str | datetime | None = None,
+) -> DataFrame:
+    """Every prediction of every run in a range, by default a week before and after now."""
+    rows = of_horizon(log, horizon).where(_around(now, start, end))
+    return rows.selectExpr("pred_id", *MODEL_KEYS, "datetime", *_SERVED)
+
+
 def predictions_by_config(
     log: DataFrame,
     algorithm: str | None = None,
@@ -104,20 +119,42 @@ def forecast_vs_actual(
     now: datetime,
     horizon: str = "H1",
     days: int = CHART_DAYS,
-    at_target_time: bool = False,
+    run_times: DataFrame | None = None,
 ) -> DataFrame:
     """A chart of the last days' actuals and the latest run, keeping times that only one side has.
 
     Each side shows 24 points a day: the newest actuals and the oldest predictions. A prediction
-    is drawn at the hour it was made from, or with ``at_target_time`` at the hour it is meant for.
+    is drawn at the hour it was made from.
     """
-    points = checked_count("days", days, MAX_LIMIT // 24) * 24
-    in_range = within(F.col("datetime"), now - timedelta(days=days), now)
-    run = latest_run(log, horizon)
-    if at_target_time:
-        run = run.withColumn("datetime", target_time())
+    in_range, points = _last_days(now, days), days * 24
     actual = top_per_group(readings(load.where(in_range)), ["area_id"], [F.desc("datetime")], points)
-    predicted = top_per_group(forecasts(run.where(in_range)), ["area_id"], ["datetime"], points)
+    run = forecasts(latest_run(log, horizon, run_times).where(in_range))
+    return _chart(actual, top_per_group(run, ["area_id"], ["datetime"], points))
+
+
+def forecast_vs_actual_at_target(
+    load: DataFrame,
+    log: DataFrame,
+    now: datetime,
+    horizon: str = "H1",
+    days: int = CHART_DAYS,
+    run_times: DataFrame | None = None,
+) -> DataFrame:
+    """Every actual of the last days, and every prediction of the latest run at the time it is meant for."""
+    in_range = _last_days(now, days)
+    run = latest_run(log, horizon, run_times).withColumn("datetime", target_time())
+    return _chart(readings(load.where(in_range)), forecasts(run.where(in_range)))
+
+
+def _around(now: datetime, start: str | datetime | None, end: str | datetime | None) -> Column:
+    return within(F.col("datetime"), wall_clock(start or now - DEFAULT_REACH), wall_clock(end or now + DEFAULT_REACH))
+
+
+def _last_days(now: datetime, days: int) -> Column:
+    return within(F.col("datetime"), now - timedelta(days=checked_count("days", days, MAX_LIMIT // 24)), now)
+
+
+def _chart(actual: DataFrame, predicted: DataFrame) -> DataFrame:
     chart = actual.selectExpr(*LOAD_KEYS, "load_mw AS actual").join(
         predicted.selectExpr(*LOAD_KEYS, "predicted_load_mw AS predicted"), list(LOAD_KEYS), "full"
     )

@@ -18,7 +18,7 @@ from gridcast.functions.metrics import varies
 from gridcast.functions.weather import WEATHER_MEASURES
 from gridcast.operators.picking import first_per_key
 from gridcast.schemas import LOAD_KEYS, WEATHER_KEYS
-from gridcast.sources.load_feed import is_plausible_load
+from gridcast.sources.load_feed import Bounds, is_plausible_load
 from gridcast.sources.weather_files import MEASURE_PATTERNS
 
 _OFFER_COLUMNS = (*LOAD_KEYS, "load_mw", "source", "origin_id")
@@ -40,20 +40,33 @@ def compacted(load: DataFrame) -> DataFrame:
     return first_per_key(load, LOAD_KEYS, "load_id", copies=F.count("*"), conflicting=varies(F.col("load_mw")))
 
 
-def load_to_store(offered: DataFrame, inserted_at: Column) -> DataFrame:
+def load_to_store(offered: DataFrame, inserted_at: Column, bounds: Bounds | None = None) -> DataFrame:
     """Staging rows for the plausible load with the smallest ``origin_id`` of each area and time."""
-    plausible = offered.where(is_plausible_load()).select(*_OFFER_COLUMNS, inserted_at.alias("inserted_at"))
-    first = first_per_key(plausible.where("datetime IS NOT NULL"), LOAD_KEYS, "origin_id")
+    plausible = offered.where(is_plausible_load(bounds=bounds) & F.isnotnull("datetime"))
+    first = first_per_key(plausible.select(*_OFFER_COLUMNS, inserted_at.alias("inserted_at")), LOAD_KEYS, "origin_id")
     return first.withColumn("is_processed", F.lit(False))
 
 
-def load_by_priority(sources: Mapping[str, DataFrame], now: datetime) -> DataFrame:
+def with_replay_outcome(rejected: DataFrame, inserted: DataFrame, bounds: Bounds) -> DataFrame:
+    """Add what became of each rejected feed row, given the staging rows that replaying them has inserted."""
+    outcome = (
+        F.when(F.isnull("datetime") | F.isnull("load_mw"), "unreadable")
+        .when(~is_plausible_load(bounds=bounds), "out_of_range")
+        .when(F.isnull("origin_id"), "already_stored")
+        .when(F.col("origin_id") < F.col("feed_id"), "repeated")
+        .otherwise("inserted")
+    )
+    winners = inserted.select(*LOAD_KEYS, "origin_id")
+    return rejected.join(winners, list(LOAD_KEYS), "left").select(*rejected.columns, outcome.alias("outcome"))
+
+
+def load_by_priority(sources: Mapping[str, DataFrame], now: datetime, bounds: Bounds | None = None) -> DataFrame:
     """Staging rows for the plausible load of the best source of each area and time; the best comes first."""
     offers = (
         rows.withColumn("source", F.lit(name)).select(*_OFFER_COLUMNS, F.lit(priority).alias("priority"))
         for priority, (name, rows) in enumerate(sources.items())
     )
-    plausible = reduce(DataFrame.unionByName, offers).where(is_plausible_load())
+    plausible = reduce(DataFrame.unionByName, offers).where(is_plausible_load(bounds=bounds))
     best = first_per_key(plausible, LOAD_KEYS, "priority", "origin_id").drop("priority")
     return best.withColumns({"inserted_at": at(now), "is_processed": F.lit(False)})
 

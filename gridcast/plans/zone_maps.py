@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.arguments import wall_clock
+from gridcast.checkpoints import materialize_measured
 from gridcast.functions.clock import at
 from gridcast.functions.grades import load_band, residual_band
+from gridcast.operators.balance import matching
 from gridcast.operators.columns import named
 from gridcast.operators.picking import last_per_key
 from gridcast.plans.actuals import latest_actual
@@ -41,7 +43,7 @@ def zone_shares(
     if time:
         log = log.where(F.col("datetime") == at(wall_clock(time)))
     latest = last_per_key(total_predicted(log, horizon), MODEL_KEYS, "datetime")
-    totals = latest.join(readings(load), list(LOAD_KEYS), "left").join(_zone_counts(zones), "area_id")
+    totals = _with_actual(latest, load).join(_zone_counts(zones), "area_id")
     predicted = F.expr("total_predicted_mw / zone_count")
     actual = F.expr("nullif(load_mw, 0) / zone_count")
     shares = named(predicted_load_mw=predicted, actual_load_mw=actual, residual_mw=actual - predicted)
@@ -77,12 +79,14 @@ def latest_snapshot(zones: DataFrame, log: DataFrame, load: DataFrame, now: date
     )
 
 
-def zone_allocation(zones: DataFrame, log: DataFrame, load: DataFrame, horizon: str | None = None) -> DataFrame:
+def zone_allocation(
+    zones: DataFrame, log: DataFrame, load: DataFrame, horizon: str | None = None, run_times: DataFrame | None = None
+) -> DataFrame:
     """The latest runs' predictions and the actual load spread evenly over the zones, with colour bands.
 
     Shares are computed once per time. They are repeated for the zones last, after all shuffles.
     """
-    measured = forecasts(latest_run(log, horizon)).join(readings(load), list(LOAD_KEYS), "left")
+    measured = _with_actual(forecasts(latest_run(log, horizon, run_times)), load)
     predicted = F.expr("predicted_load_mw / zone_count")
     actual = F.expr("load_mw / zone_count")
     shares = measured.join(_zone_counts(zones), "area_id").withColumns(
@@ -97,5 +101,11 @@ def zone_allocation(zones: DataFrame, log: DataFrame, load: DataFrame, horizon:
     )
 
 
+def _with_actual(rows: DataFrame, load: DataFrame) -> DataFrame:
+    """Add ``load_mw`` at each row's area and time. Staging is cut down to those before its repeats are resolved."""
+    rows, found = materialize_measured(rows, count=F.count("*"))
+    return rows.join(readings(matching(load, rows.select(*LOAD_KEYS), found["count"])), list(LOAD_KEYS), "left")
+
+
 def _zone_counts(zones: DataFrame) -> DataFrame:
     return zones.where("zone_no = 0").select("area_id", "zone_count")

@@ -17,31 +17,37 @@ from gridcast.storage.warehouse import Warehouse
 def read_export_files(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Hourly load exports, whatever their headers, as one table in each area's local time."""
     tables = Warehouse.over(spark, data_dir)
-    return intake.read_exports(tables, open_landing(tables).load_files(), now, *history_range(now))
+    landing = open_landing(tables)
+    return intake.read_exports(tables, landing.load_files(), now, *history_range(now), landing.stray_files("export"))
 
 
 def parse_report_pages(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
     """The net load and its time from every HTML status report that shows one."""
     tables = Warehouse.over(spark, data_dir)
-    return intake.read_reports(tables, open_landing(tables).report_pages(), now)
+    landing = open_landing(tables)
+    return intake.read_reports(tables, landing.report_pages(), now, landing.stray_files("report"))
 
 
 def read_intertie_files(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
     """The hourly flow on the link to the neighbouring grid, from that grid's monthly archives."""
     tables = Warehouse.over(spark, data_dir)
-    return intake.read_interties(tables, open_landing(tables).load_files(), now)
+    landing = open_landing(tables)
+    return intake.read_interties(tables, landing.load_files(), now, landing.stray_files("intertie"))
 
 
 def read_weather_files(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Every timed record of the monthly station files, with the same four measures for all."""
     tables = Warehouse.over(spark, data_dir)
-    return intake.read_weather(tables, open_landing(tables).weather_files(), now).drop("in_file_month", "fetched_at")
+    landing = open_landing(tables)
+    records = intake.read_weather(tables, landing.weather_files(), now, landing.stray_files("weather"))
+    return records.drop("in_file_month", "fetched_at")
 
 
 def read_zone_files(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
     """One row per zone of each area's GeoJSON map, with its properties and polygon."""
     tables = Warehouse.over(spark, data_dir)
-    return intake.read_zones(tables, open_landing(tables).zone_files(), now).drop("zone_count")
+    landing = open_landing(tables)
+    return intake.read_zones(tables, landing.zone_files(), now, landing.stray_files("zones")).drop("zone_count")
 
 
 def file_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,7 @@ _EXPORT_LOAD = _first_present(
 _INTERTIE_TIME = _leftmost("contains(n, 'DATE') OR contains(n, 'TIME') OR contains(n, 'HOUR')")
 _INTERTIE_FLOW = _leftmost("n = 'NS' OR (contains(n, 'NS') AND contains(n, 'LOAD'))")
 
-_LOAD_HEADERS = rf"""(
+LOAD_HEADERS = rf"""(
     WITH split AS (SELECT *, regexp_split_to_array(content, '\r?\n') AS lines FROM load_files),
     given AS (SELECT *, {_fields("ltrim(lines[1], chr(65279))")} AS raw FROM split),
     named AS (
@@ -50,11 +50,11 @@ _LOAD_HEADERS = rf"""(
         WHEN time_at IS NULL OR value_at IS NULL THEN 'no_columns' ELSE 'ok' END AS status
     FROM chosen)"""
 
-_LOAD_RECORDS = rf"""(
+LOAD_RECORDS = rf"""(
     WITH numbered AS (
         SELECT file_id, area_id, source, file_name, time_at, value_at,
             unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no
-        FROM {_LOAD_HEADERS} WHERE status = 'ok'),
+        FROM {LOAD_HEADERS} WHERE status = 'ok'),
     split AS (SELECT *, {_fields("line")} AS fields FROM numbered WHERE line_no > 1 AND {stripped("line")} <> ''),
     texts AS (SELECT *, {stripped("fields[time_at]")} AS stamp FROM split),
     zoned AS (
@@ -71,7 +71,7 @@ _EXPORT_RECORDS = f"""(
     SELECT * FROM (
         SELECT area_id, timezone(time_zone, timezone('UTC', moment)) AS datetime, moment AS ts_utc,
             amount AS load_mw, file_name, file_id, line_no
-        FROM {_LOAD_RECORDS} JOIN grid_areas USING (area_id) WHERE source = 'export' AND amount IS NOT NULL)
+        FROM {LOAD_RECORDS} JOIN grid_areas USING (area_id) WHERE source = 'export' AND amount IS NOT NULL)
     WHERE {IN_HISTORY})"""
 
 EXPORT_READINGS = f"""
@@ -88,7 +88,7 @@ CLOCK_CHANGE_COLLISIONS = f"""
 
 INTERTIE_FLOWS = f"""
     SELECT area_id, moment AS datetime, amount AS flow_mw, file_id
-    FROM {_LOAD_RECORDS} WHERE source = 'intertie' AND moment IS NOT NULL AND amount IS NOT NULL
+    FROM {LOAD_RECORDS} WHERE source = 'intertie' AND moment IS NOT NULL AND amount IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY area_id, moment ORDER BY file_id, line_no) = 1"""
 
 HEADER_AUDIT = f"""
@@ -97,9 +97,9 @@ HEADER_AUDIT = f"""
         CASE WHEN status = 'ok' THEN names[value_at] END AS value_column,
         CASE WHEN status = 'ok' THEN coalesce(total, 0) END AS records,
         CASE WHEN status = 'ok' THEN coalesce(usable, 0) END AS usable_records
-    FROM {_LOAD_HEADERS} LEFT JOIN (
+    FROM {LOAD_HEADERS} LEFT JOIN (
         SELECT file_id, count(*) AS total, count(*) FILTER (moment IS NOT NULL AND amount IS NOT NULL) AS usable
-        FROM {_LOAD_RECORDS} GROUP BY ALL) USING (file_id)"""
+        FROM {LOAD_RECORDS} GROUP BY ALL) USING (file_id)"""
 
 REPORT_READINGS = rf"""
     WITH pages AS (

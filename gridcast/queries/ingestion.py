@@ -17,6 +17,9 @@ from gridcast.sources.load_feed import validated_feed
 from gridcast.storage.warehouse import Warehouse
 from gridcast.storage.writes import VERSION_STAMPS, action_since
 
+# A link to a neighbouring grid may well carry less than any area consumes.
+INTERTIE_BOUNDS = {"intertie": (0, 3000)}
+
 _STORED_LOAD = ("load_mw", "source", "inserted_at", "is_processed")
 
 
@@ -70,6 +73,16 @@ def insert_ignore_load(spark: SparkSession, data_dir: str, now: datetime = SNAPS
     return stored.selectExpr(*LOAD_KEYS, "origin_id AS feed_id", *_STORED_LOAD)
 
 
+def replay_rejected_loads(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """Store the feed, widen the intertie's bounds and replay the quarantine; each rejected row's outcome."""
+    tables = Warehouse.over(spark, data_dir)
+    extract.store_feed(tables, tables.read("load_feed"), now)
+    extract.validate_feed(tables, tables.read("load_feed"), now)
+    return extract.replay_quarantine(tables, now, INTERTIE_BOUNDS).selectExpr(
+        "feed_id", "area_id", "source", "datetime", "load_mw", "verdict AS first_verdict", "outcome"
+    )
+
+
 def extract_dry_run(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
     """What the next extract would fetch from the feed, and which late rows it would skip for good."""
     tables = Warehouse.over(spark, data_dir)

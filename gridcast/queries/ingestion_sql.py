@@ -96,6 +96,18 @@ STORED_FEED = f"""
     SELECT area_id, datetime, feed_id, load_mw, source, inserted_at, is_processed
     FROM {new_load(TYPED_FEED, "feed_id")}"""
 
+REPLAY_OUTCOMES = f"""
+    WITH held AS (SELECT area_id, datetime FROM stg_load UNION SELECT area_id, datetime FROM ({STORED_FEED})),
+    rejected AS (
+        SELECT *, load_mw BETWEEN if(source = 'intertie', 0, 300) AND 3000 AS passes
+        FROM ({FEED_VERDICTS}) WHERE verdict <> 'ok')
+    SELECT feed_id, area_id, source, datetime, load_mw, verdict AS first_verdict,
+        CASE WHEN datetime IS NULL OR load_mw IS NULL THEN 'unreadable' WHEN NOT passes THEN 'out_of_range'
+            WHEN held.area_id IS NOT NULL THEN 'already_stored'
+            WHEN feed_id > min(feed_id) OVER (PARTITION BY area_id, datetime, passes) THEN 'repeated'
+            ELSE 'inserted' END AS outcome
+    FROM rejected LEFT JOIN held USING (area_id, datetime)"""
+
 EXTRACT_PREVIEW = f"""
     WITH dated AS (
         SELECT r.*, {_PERIOD_START} AS period_start, {_PERIOD_END} AS period_end,

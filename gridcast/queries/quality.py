@@ -70,3 +70,13 @@ def intertie_cross_check(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Warehouse.over(spark, data_dir)
     flows = intertie_flows(open_landing(tables).load_files())
     return accuracy.intertie_cross_check(flows, tables.read("stg_load"))
+
+
+def source_health_alerts(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """Write an alert for each daily extract that has failed, is behind or lacks its data; the health of all."""
+    return reports.check_sources(Warehouse.over(spark, data_dir), now)
+
+
+def input_drift_report(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """Write how far each area's load and weather of the last week have moved from what its models learned on."""
+    return reports.input_drift(Warehouse.over(spark, data_dir), now)

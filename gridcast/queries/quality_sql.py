@@ -1,5 +1,6 @@
 """The results of ``quality`` in DuckDB SQL."""
 
+from gridcast.queries.fact_sql import GOLD_FACT
 from gridcast.queries.files_sql import INTERTIE_FLOWS
 from gridcast.queries.shared_sql import IN_HISTORY, NOW, READINGS, rounded
 
@@ -96,3 +97,36 @@ INTERTIE_CROSS_CHECK = f"""
             AS correlation,
         (SELECT count(*) FROM readings r WHERE r.area_id = pairs.area_id AND source = 'intertie') AS stored_as_load
     FROM pairs GROUP BY area_id"""
+
+SOURCE_HEALTH = f"""
+    WITH extracts AS (
+        SELECT 'report' AS source_name, area_id AS site_id, count(*) AS areas_served,
+            (SELECT max(datetime) FROM stg_load s WHERE s.area_id = a.area_id AND datetime <= {NOW}) AS latest_stored
+        FROM grid_areas a GROUP BY area_id
+        UNION ALL
+        SELECT 'weather', station_id, count(*),
+            (SELECT max(datetime) FROM stg_weather s WHERE s.station_id = a.station_id AND datetime <= {NOW})
+        FROM grid_areas a WHERE station_id IS NOT NULL GROUP BY station_id)
+    SELECT source_name, site_id, areas_served, status, last_extracted, latest_stored,
+        CASE WHEN watermark_id IS NULL THEN 'no_watermark' WHEN status = 'ERROR' THEN 'failed'
+            WHEN status = 'PENDING' THEN 'never_run' WHEN last_extracted < CAST({NOW} AS DATE) - 2 THEN 'stale'
+            WHEN latest_stored >= last_extracted - INTERVAL 2 HOUR THEN 'ok' ELSE 'missing_data' END AS health
+    FROM extracts LEFT JOIN etl_watermark USING (source_name, site_id)"""
+
+INPUT_DRIFT = f"""
+    WITH measured AS (
+        SELECT area_id, measure, value, datetime >= {NOW} - INTERVAL 7 DAY AS recent
+        FROM ({GOLD_FACT}) UNPIVOT INCLUDE NULLS (value FOR measure IN (load_mw, temp_c, windspeed_kmh, precip_mm))
+        WHERE datetime BETWEEN {NOW} - INTERVAL 2 YEAR AND {NOW}),
+    shares AS (
+        SELECT *, count(value) FILTER (recent) OVER up_to / count(value) FILTER (recent) OVER whole
+                - count(value) FILTER (NOT recent) OVER up_to / count(value) FILTER (NOT recent) OVER whole AS gap,
+            min(value) FILTER (NOT recent) OVER whole AS low, max(value) FILTER (NOT recent) OVER whole AS high
+        FROM measured
+        WINDOW whole AS (PARTITION BY area_id, measure), up_to AS (PARTITION BY area_id, measure ORDER BY value))
+    SELECT area_id, measure, count(value) FILTER (NOT recent) AS history_values,
+        count(value) FILTER (recent) AS recent_values, count(*) FILTER (recent AND value IS NULL) AS recent_nulls,
+        CASE WHEN history_values > 0 AND recent_values > 0 THEN round(max(abs(gap)), 9) END AS distance,
+        CASE WHEN distance IS NOT NULL THEN count(*) FILTER (recent AND value NOT BETWEEN low AND high) END
+            AS unseen_values
+    FROM shares GROUP BY area_id, measure"""

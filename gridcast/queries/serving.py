@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridcast.jobs.prediction_log import latest_runs
 from gridcast.plans import actuals, predictions, runs
 from gridcast.queries import SNAPSHOT_TIME
 from gridcast.storage.warehouse import Warehouse
@@ -43,13 +44,13 @@ def data_explorer(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_T
 
 def predictions_latest_run(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
     """The predictions of each latest run from a week before to a week after now, newest first."""
-    return predictions.predictions_in_range(Warehouse.over(spark, data_dir).read("model_predictions"), now)
+    tables = Warehouse.over(spark, data_dir)
+    return predictions.predictions_in_range(tables.read("model_predictions"), now, run_times=latest_runs(tables))
 
 
 def predictions_all_runs(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
-    """The same range over all runs, which shows how the forecast for an hour was revised."""
-    log = Warehouse.over(spark, data_dir).read("model_predictions")
-    return predictions.predictions_in_range(log, now, latest_run_only=False)
+    """Every prediction in the same range over all runs, which shows how the forecast for an hour was revised."""
+    return predictions.all_predictions(Warehouse.over(spark, data_dir).read("model_predictions"), now)
 
 
 def predictions_by_config(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,15 +72,17 @@ def recent_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_vs_actual(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Each area's seven-day chart of actual load and the latest next-day run."""
     tables = Warehouse.over(spark, data_dir)
-    return predictions.forecast_vs_actual(tables.read("stg_load"), tables.read("model_predictions"), now)
+    load = tables.read("stg_load")
+    log = tables.read("model_predictions")
+    return predictions.forecast_vs_actual(load, log, now, run_times=latest_runs(tables))
 
 
 def forecast_vs_actual_at_target(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
-    """The same chart with each prediction drawn at the hour it is meant for."""
+    """The same seven days with all their points, and each prediction drawn at the hour it is meant for."""
     tables = Warehouse.over(spark, data_dir)
     load = tables.read("stg_load")
     log = tables.read("model_predictions")
-    return predictions.forecast_vs_actual(load, log, now, at_target_time=True)
+    return predictions.forecast_vs_actual_at_target(load, log, now, run_times=latest_runs(tables))
 
 
 def horizon_performance(spark: SparkSession, data_dir: str) -> DataFrame:

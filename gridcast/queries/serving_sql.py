@@ -3,6 +3,7 @@
 from gridcast.queries.shared_sql import LATEST_RUN_ROWS, NOW, READINGS, RUN_ROWS, by_horizon, first_rows, rounded
 
 _LAST_WEEK = f"datetime BETWEEN {NOW} - INTERVAL 7 DAY AND {NOW}"
+_AROUND_NOW = f"datetime BETWEEN {NOW} - INTERVAL 7 DAY AND {NOW} + INTERVAL 7 DAY"
 _MONTH_AGO = f"{NOW} - INTERVAL 30 DAY"
 _KNOWN_HORIZONS = "(FROM model_predictions WHERE forecast_horizon IN ('H1', 'H2', 'H3'))"
 _NEWEST_FIRST = "datetime DESC, model_run_at DESC NULLS LAST, pred_id"
@@ -13,24 +14,17 @@ def _position(keys: str, order: str) -> str:
     return f"CAST(row_number() OVER (PARTITION BY {keys} ORDER BY {order}) AS INT) AS position"
 
 
-def _predictions_around_now(rows: str) -> str:
-    return f"""
-        SELECT pred_id, area_id, forecast_horizon, {_position("area_id, forecast_horizon", "datetime DESC, pred_id")},
-            datetime, {_SERVED}
-        FROM {rows} WHERE datetime BETWEEN {NOW} - INTERVAL 7 DAY AND {NOW} + INTERVAL 7 DAY QUALIFY position <= 1000"""
-
-
-def _chart(shift_hours: int) -> str:
+def _chart(shift_hours: int, shown: str) -> str:
     run = f"""(
         SELECT * REPLACE (datetime + INTERVAL {shift_hours} HOUR AS datetime)
         FROM {LATEST_RUN_ROWS} WHERE forecast_horizon = 'H1')"""
     return f"""
         WITH measured AS (
             SELECT *, {_position("area_id", "datetime DESC")} FROM {READINGS}
-            WHERE {_LAST_WEEK} QUALIFY position <= 168),
+            WHERE {_LAST_WEEK} QUALIFY {shown}),
         forecast AS (
             SELECT *, {_position("area_id", "datetime")} FROM {first_rows(run, "area_id, datetime", "pred_id")}
-            WHERE {_LAST_WEEK} QUALIFY position <= 168)
+            WHERE {_LAST_WEEK} QUALIFY {shown})
         SELECT area_id, datetime, load_mw AS actual, predicted_load_mw AS predicted,
             strftime(datetime, '%b %d %H:%M') AS time_label
         FROM measured FULL JOIN forecast USING (area_id, datetime)"""
@@ -66,8 +60,13 @@ DATA_EXPLORER = f"""
     FROM (SELECT *, CASE WHEN datetime >= {_MONTH_AGO} THEN load_mw END AS recent FROM {READINGS})
     WINDOW area AS (PARTITION BY area_id) QUALIFY position <= 50"""
 
-LATEST_RUN_PREDICTIONS = _predictions_around_now(LATEST_RUN_ROWS)
-ALL_RUN_PREDICTIONS = _predictions_around_now(_KNOWN_HORIZONS)
+LATEST_RUN_PREDICTIONS = f"""
+    SELECT pred_id, area_id, forecast_horizon, {_position("area_id, forecast_horizon", "datetime DESC, pred_id")},
+        datetime, {_SERVED}
+    FROM {LATEST_RUN_ROWS} WHERE {_AROUND_NOW} QUALIFY position <= 1000"""
+
+ALL_RUN_PREDICTIONS = f"""
+    SELECT pred_id, area_id, forecast_horizon, datetime, {_SERVED} FROM {_KNOWN_HORIZONS} WHERE {_AROUND_NOW}"""
 
 DEFAULT_CONFIG_PREDICTIONS = f"""
     SELECT pred_id, area_id, {_position("area_id", "datetime, pred_id")}, datetime, forecast_horizon, model_run_at,
@@ -85,8 +84,8 @@ RECENT_PREDICTIONS = f"""
         forecast_horizon, predicted_load_mw, run_rmse
     FROM model_predictions WHERE model_run_at IS NOT NULL QUALIFY position <= 10"""
 
-FORECAST_CHART = _chart(0)
-FORECAST_CHART_AT_TARGET = _chart(24)
+FORECAST_CHART = _chart(0, shown="position <= 168")
+FORECAST_CHART_AT_TARGET = _chart(24, shown="true")
 
 HORIZON_PERFORMANCE = f"""
     SELECT area_id, forecast_horizon, model_run_at AS latest_run_at, count(*) AS prediction_count,

@@ -52,7 +52,8 @@ def stream_ingest_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ingest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger of what each station file added to weather staging as it streamed in."""
     tables = Warehouse.over(spark, data_dir)
-    ingest.ingest_weather(open_landing(tables).new_weather_files(), tables).awaitTermination()
+    landing = open_landing(tables)
+    ingest.ingest_weather(landing.new_weather_files(), tables, landing=landing).awaitTermination()
     return tables.read("weather_ingest_ledger")
 
 

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from gridcast.jobs import reports
+from gridcast.jobs.prediction_log import latest_runs
 from gridcast.plans import land_use, zone_maps
 from gridcast.queries import SNAPSHOT_TIME
 from gridcast.sources.landing import open_landing
@@ -36,7 +37,14 @@ def zone_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest runs and the actual load spread evenly over the map zones, with colour bands."""
     tables = Warehouse.over(spark, data_dir)
     zones = map_zones(open_landing(tables).zone_files())
-    return zone_maps.zone_allocation(zones, tables.read("model_predictions"), tables.read("stg_load"))
+    log = tables.read("model_predictions")
+    return zone_maps.zone_allocation(zones, log, tables.read("stg_load"), run_times=latest_runs(tables))
+
+
+def zone_mapping_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and store the table that places each land-use zone in the map zone around its point."""
+    tables = Warehouse.over(spark, data_dir)
+    return reports.build_zone_mapping(tables, open_landing(tables))
 
 
 def zone_weighted_load(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:

@@ -65,3 +65,27 @@ ENERGY_BY_LAND_USE = f"""
     SELECT area_id, strftime(datetime, '%Y-%m') AS year_month, zone_category, zone_count, count(*) AS hour_count,
         sum(load_mw) AS energy_mwh, max(load_mw) AS peak_mw
     FROM hourly GROUP BY ALL"""
+
+ZONE_MAPPING = f"""
+    WITH rings AS (
+        SELECT area_id, zone_no, zone_id AS map_zone_id, unnest(coordinates) AS ring,
+            generate_subscripts(coordinates, 1) AS ring_no
+        FROM ({MAP_ZONES})),
+    edges AS (SELECT * EXCLUDE (ring), unnest(ring) AS a, unnest(ring[2:] || ring[:1]) AS b FROM rings),
+    seen AS (
+        SELECT zone_id, zone_no, map_zone_id, ring_no,
+            a[1] - lon AS ax, a[2] - lat AS ay, b[1] - lon AS bx, b[2] - lat AS b_y,
+            ax * b_y - ay * bx AS turn, ax * bx + ay * b_y AS dot
+        FROM edges JOIN geo_land_use USING (area_id)),
+    tested AS (
+        SELECT zone_id, zone_no, map_zone_id, ring_no,
+            count(*) FILTER ((ay > 0) <> (b_y > 0) AND (turn > 0) = (b_y > ay)) % 2 = 1 AS inside,
+            bool_or(ax * ax + ay * ay <= 1e-18
+                OR dot < 0 AND abs(turn) <= 1e-9 * sqrt((bx - ax) ^ 2 + (b_y - ay) ^ 2)) AS touches
+        FROM seen GROUP BY ALL),
+    matches AS (
+        SELECT zone_id, zone_no, map_zone_id FROM tested GROUP BY ALL
+        HAVING bool_or(touches) OR list(ring_no) FILTER (inside) = [1])
+    SELECT zone_id, area_id, CAST(count(zone_no) AS INT) AS match_count, min(zone_no) AS zone_no,
+        arg_min(map_zone_id, zone_no) AS map_zone_id
+    FROM geo_land_use LEFT JOIN matches USING (zone_id) GROUP BY zone_id, area_id"""

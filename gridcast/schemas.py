@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from gridcast.functions.clock import day_of
 from gridcast.functions.horizons import is_known_horizon
 
+# Areas are hashed to this many slots, which a bucketed table shares out among its buckets.
+AREA_SLOTS = 64
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -22,17 +25,27 @@ class TableSpec:
     time_column: str | None = None
     """Partitions the table by month or by day."""
     category: Callable[[], Column] | None = None
-    """Partitions the table by a text with few values instead."""
+    """Partitions the table by a text with few values."""
+    bucketed: bool = False
+    """Partitions the table by a hash of ``area_id``, so that a change to one area leaves most others alone."""
     id_column: str | None = None
     """Surrogate id that rises with every append."""
 
     @property
     def is_partitioned(self) -> bool:
-        return bool(self.time_column or self.category)
+        return bool(self.time_column or self.category or self.bucketed)
+
+    def label_parts(self) -> list[Column]:
+        """A row's date, area slot and category; empty where the table isn't laid out by them."""
+        return [
+            day_of(F.col(self.time_column)).cast("string") if self.time_column else F.lit(""),
+            F.pmod(F.xxhash64("area_id"), F.lit(AREA_SLOTS)).cast("string") if self.bucketed else F.lit(""),
+            self.category() if self.category else F.lit(""),
+        ]
 
     def label(self) -> Column:
-        """The text by which a row's partition is found: its date or its category."""
-        return day_of(F.col(self.time_column)).cast("string") if self.time_column else self.category()
+        """The text by which a row's partition is found, also in other tables that use no more of its parts."""
+        return F.concat_ws("_", *(F.coalesce(part, F.lit("none")) for part in self.label_parts()))
 
 
 def _by_horizon() -> Column:
@@ -46,6 +59,12 @@ def _by_model() -> Column:
 # The table versions that inserted and last wrote a row; upserts maintain them.
 VERSION_COLUMNS = "created_in int, updated_in int"
 
+MODEL_COLUMNS = """area_id bigint, forecast_horizon string, model_name string, model_algorithm string,
+    model_version string, use_weather boolean, use_rolling boolean, inputs array<string>,
+    input_means array<double>, input_sds array<double>, intercept double, coefficients array<double>,
+    trees int, max_depth int, ensemble binary, size_bytes bigint, run_rmse double, run_si_pct double,
+    saved_at timestamp_ntz"""
+
 LOAD_KEYS = ("area_id", "datetime")
 WEATHER_KEYS = ("station_id", "datetime")
 WATERMARK_KEYS = ("source_name", "site_id")
@@ -64,6 +83,10 @@ TABLES = {
         "file_id bigint, area_id bigint, source string, file_name string, fetched_at timestamp_ntz, content string"
     ),
     "report_pages": TableSpec("report_id bigint, area_id bigint, fetched_at timestamp_ntz, html string"),
+    "parsed_reports": TableSpec(
+        "report_id bigint, area_id bigint, datetime timestamp_ntz, load_mw double, time_from_page boolean",
+        keys=("datetime", "report_id"),
+    ),
     "weather_files": TableSpec(
         "file_id bigint, station_id bigint, file_month date, fetched_at timestamp_ntz, content binary"
     ),
@@ -98,7 +121,9 @@ TABLES = {
         commercial_area_pct double, industrial_area_pct double, {VERSION_COLUMNS}""",
         keys=LOAD_KEYS,
         time_column="datetime",
+        bucketed=True,
     ),
+    "fact_days": TableSpec("area_id bigint, day date, rows bigint", keys=("area_id", "day"), bucketed=True),
     "dim_date": TableSpec(
         """datetime timestamp_ntz, hour int, day_of_week int, month int, year int, season string,
         is_holiday boolean, holiday_name string""",
@@ -110,17 +135,23 @@ TABLES = {
         is_backtest boolean, model_algorithm string, use_weather boolean, use_rolling boolean,
         residual_mw double, target_residual_mw double""",
         keys=FORECAST_KEYS,
+        time_column="datetime",
         category=_by_horizon,
         id_column="pred_id",
     ),
-    "models": TableSpec(
-        f"""area_id bigint, forecast_horizon string, model_name string, model_algorithm string,
-        model_version string, use_weather boolean, use_rolling boolean, inputs array<string>,
-        input_means array<double>, input_sds array<double>, intercept double, coefficients array<double>,
-        trees int, max_depth int, ensemble binary, size_bytes bigint, run_rmse double, run_si_pct double,
-        saved_at timestamp_ntz, {VERSION_COLUMNS}""",
-        keys=(*MODEL_KEYS, "model_name"),
-        category=_by_model,
+    "latest_runs": TableSpec("area_id bigint, forecast_horizon string, model_run_at timestamp_ntz", keys=MODEL_KEYS),
+    "models": TableSpec(f"{MODEL_COLUMNS}, {VERSION_COLUMNS}", keys=(*MODEL_KEYS, "model_name"), category=_by_model),
+    "model_versions": TableSpec(MODEL_COLUMNS, keys=(*MODEL_KEYS, "model_version"), category=_by_horizon),
+    "model_registry": TableSpec(
+        f"""area_id bigint, forecast_horizon string, active_version string, previous_version string,
+        changed_at timestamp_ntz, {VERSION_COLUMNS}""",
+        keys=MODEL_KEYS,
+    ),
+    "model_releases": TableSpec(
+        """release_id bigint, area_id bigint, forecast_horizon string, action string, from_version string,
+        to_version string, changed_at timestamp_ntz""",
+        keys=MODEL_KEYS,
+        id_column="release_id",
     ),
     "weather_ingest_ledger": TableSpec(
         """file_id bigint, station_id bigint, record_count bigint, outside_month bigint, inserted_rows bigint,
@@ -130,12 +161,14 @@ TABLES = {
         "area_id bigint, datetime timestamp_ntz, feed_id bigint, load_mw double",
         keys=(*LOAD_KEYS, "feed_id"),
         time_column="datetime",
+        bucketed=True,
     ),
     "hourly_load": TableSpec(
         """area_id bigint, hour_start timestamp_ntz, reading_count bigint, avg_load_mw double, min_load_mw double,
         max_load_mw double, last_load_mw double""",
         keys=("area_id", "hour_start"),
         time_column="hour_start",
+        bucketed=True,
     ),
     "latest_actuals": TableSpec(
         f"""area_id bigint, datetime timestamp_ntz, load_id bigint, load_mw double, source string,
@@ -147,11 +180,13 @@ TABLES = {
         pred_id bigint, forecast_horizon string, model_run_at timestamp_ntz, predicted_load_mw double""",
         keys=("area_id", "target_datetime"),
         time_column="target_datetime",
+        bucketed=True,
     ),
     "daily_forecast_errors": TableSpec(
         """area_id bigint, forecast_horizon string, target_date date, pair_count bigint, rmse double, mae double,
         si_pct double""",
         keys=(*MODEL_KEYS, "target_date"),
         time_column="target_date",
+        bucketed=True,
     ),
 }

@@ -7,13 +7,15 @@ from __future__ import annotations
 
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridcast.sources.folders import FILE_COLUMNS, empty_files, read_files, utf8_text
 from gridcast.storage.files import Files, stream_options
 from gridcast.storage.warehouse import Warehouse
 
-_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
+_FETCH_PATH = r"/(\d{1,18})/(\d{1,18})/([^/]+)$"
+_MAP_PATH = r"/(\d{1,18})\.geojson$"
 
 
 class Landing(Protocol):
@@ -28,6 +30,12 @@ class Landing(Protocol):
     def new_weather_files(self, files_per_batch: int | None = None) -> DataFrame:
         """The weather files, past and future, as a stream."""
 
+    def unstreamed_weather_files(self) -> DataFrame:
+        """The weather files that the stream passes over because they have no bytes."""
+
+    def stray_files(self, source: str) -> DataFrame | None:
+        """The ``path`` of each file of a source that is not where the layout expects it; None if there can't be any."""
+
 
 def open_landing(warehouse: Warehouse, folder: str | None = None, export_dir: str | None = None) -> Landing:
     """The given folder, else the folder ``landing`` beside the warehouse's data, else the packed tables."""
@@ -58,6 +66,12 @@ class LandedTables:
     def new_weather_files(self, files_per_batch: int | None = None) -> DataFrame:
         return self._warehouse.table("weather_files").stream(files_per_batch)
 
+    def unstreamed_weather_files(self) -> DataFrame:
+        return self.weather_files().limit(0)
+
+    def stray_files(self, source: str) -> None:
+        return None
+
 
 class LandingFolder:
     """Loose files, laid out as::
@@ -70,47 +84,53 @@ class LandingFolder:
 
     A fetch id is a number that belongs to one file and rises with every fetch. A file's
     modification time, in the session's zone, is its fetch time. ``export_dir`` replaces
-    ``<root>/export``. Files at other paths are not read, and Spark doesn't list files of zero bytes.
+    ``<root>/export``. Files at other paths are strays. A file of zero bytes has neither content nor fetch time.
     """
 
     def __init__(self, spark: SparkSession, root: str, export_dir: str | None = None) -> None:
         self._spark = spark
         self._root = str(root).rstrip("/")
-        self._export_dir = str(export_dir or f"{self._root}/export")
+        self._export_dir = export_dir and str(export_dir)
 
     def load_files(self) -> DataFrame:
         exports, interties = (
-            _fetches(self._files(folder), "file_id", "area_id").withColumn("source", F.lit(source))
-            for source, folder in (("export", self._export_dir), ("intertie", f"{self._root}/intertie"))
+            _fetches(self._files(source), "file_id", "area_id").withColumn("source", F.lit(source))
+            for source in ("export", "intertie")
         )
         return exports.unionByName(interties).select(
-            "file_id", "area_id", "source", "file_name", "fetched_at", _utf8_text().alias("content")
+            "file_id", "area_id", "source", "file_name", "fetched_at", utf8_text().alias("content")
         )
 
     def report_pages(self) -> DataFrame:
-        pages = _fetches(self._files(f"{self._root}/report"), "report_id", "area_id")
-        return pages.select("report_id", "area_id", "fetched_at", _utf8_text().alias("html"))
+        pages = _fetches(self._files("report"), "report_id", "area_id")
+        return pages.select("report_id", "area_id", "fetched_at", utf8_text().alias("html"))
 
     def weather_files(self) -> DataFrame:
-        return _station_files(self._files(f"{self._root}/weather"))
+        return _station_files(self._files("weather"))
 
     def zone_files(self) -> DataFrame:
-        area_id = F.regexp_extract("path", r"/(\d+)\.geojson$", 1).try_cast("bigint")
-        files = self._files(f"{self._root}/zones").select(area_id.alias("area_id"), _utf8_text().alias("geojson"))
+        area_id = F.regexp_extract("path", _MAP_PATH, 1).try_cast("bigint")
+        files = self._files("zones").select(area_id.alias("area_id"), utf8_text().alias("geojson"))
         return files.where("area_id IS NOT NULL")
 
     def new_weather_files(self, files_per_batch: int | None = None) -> DataFrame:
-        reader = self._spark.readStream.format("binaryFile").schema(_FILE_COLUMNS)
+        reader = self._spark.readStream.format("binaryFile").schema(FILE_COLUMNS)
         return _station_files(reader.options(**stream_options(files_per_batch)).load(f"{self._root}/weather/*"))
 
-    def _files(self, folder: str) -> DataFrame:
-        folders = [folder] if Files(self._spark, folder).exists(folder) else []
-        reader = self._spark.read.format("binaryFile").schema(_FILE_COLUMNS)
-        return reader.option("recursiveFileLookup", True).load(folders)
+    def unstreamed_weather_files(self) -> DataFrame:
+        return _station_files(empty_files(self._spark, [f"{self._root}/weather"]))
+
+    def stray_files(self, source: str) -> DataFrame:
+        layout = _MAP_PATH if source == "zones" else _FETCH_PATH
+        return self._files(source).select("path").where(~F.col("path").rlike(layout))
+
+    def _files(self, source: str) -> DataFrame:
+        folder = self._export_dir if source == "export" and self._export_dir else f"{self._root}/{source}"
+        return read_files(self._spark, [folder])
 
 
 def _fetches(files: DataFrame, id_column: str, site_column: str) -> DataFrame:
-    site, fetch, name = (F.regexp_extract("path", r"/(\d+)/(\d+)/([^/]+)$", group) for group in (1, 2, 3))
+    site, fetch, name = (F.regexp_extract("path", _FETCH_PATH, group) for group in (1, 2, 3))
     fetches = files.select(
         fetch.try_cast("bigint").alias(id_column),
         site.try_cast("bigint").alias(site_column),
@@ -124,8 +144,3 @@ def _fetches(files: DataFrame, id_column: str, site_column: str) -> DataFrame:
 def _station_files(files: DataFrame) -> DataFrame:
     month = F.regexp_extract("file_name", r"\d{4}-\d\d", 0).try_cast("date").alias("file_month")
     return _fetches(files, "file_id", "station_id").select("file_id", "station_id", month, "fetched_at", "content")
-
-
-def _utf8_text() -> Column:
-    """The file's bytes as text; a broken byte sequence becomes U+FFFD instead of failing the job."""
-    return F.make_valid_utf8(F.col("content").cast("string"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,12 +13,21 @@ from gridcast.operators.columns import require_columns, with_evaluated
 # Loads outside this inclusive range, in MW, are taken for meter or transmission errors.
 PLAUSIBLE_LOAD_MW = (300, 3000)
 
+# The least and greatest plausible load of the sources that have a range of their own.
+Bounds = Mapping[str, tuple[float, float]]
+
 
-def is_plausible_load(load_mw: str = "load_mw") -> Column:
-    return F.col(load_mw).between(*PLAUSIBLE_LOAD_MW)
+def is_plausible_load(load_mw: str = "load_mw", bounds: Bounds | None = None) -> Column:
+    """Whether a load lies in the range of the row's ``source``, compared exactly, or else in the default one."""
+    plausible = F.col(load_mw).between(*PLAUSIBLE_LOAD_MW)
+    for source, (low, high) in (bounds or {}).items():
+        if not low <= high:
+            raise ValueError(f"the bounds of {source!r} must rise, not go from {low} to {high}")
+        plausible = F.when(F.col("source") == source, F.col(load_mw).between(low, high)).otherwise(plausible)
+    return plausible
 
 
-def typed_feed(feed: DataFrame) -> DataFrame:
+def typed_feed(feed: DataFrame, bounds: Bounds | None = None) -> DataFrame:
     """Add ``datetime``, ``load_mw`` and a ``verdict`` to every delivery. Works on streams too."""
     require_columns(feed, "time_text", "load_text")
     typed = with_evaluated(
@@ -25,12 +36,12 @@ def typed_feed(feed: DataFrame) -> DataFrame:
     verdict = (
         F.when(F.col("datetime").isNull(), "bad_time")
         .when(F.col("load_mw").isNull(), "bad_load")
-        .when(~is_plausible_load(), "out_of_range")
+        .when(~is_plausible_load(bounds=bounds), "out_of_range")
         .otherwise("ok")
     )
     return typed.withColumn("verdict", verdict)
 
 
-def validated_feed(feed: DataFrame) -> DataFrame:
+def validated_feed(feed: DataFrame, bounds: Bounds | None = None) -> DataFrame:
     """One typed row per ``feed_id``, with the number of its ``deliveries``. Redeliveries are exact copies."""
-    return typed_feed(feed.groupBy(*feed.columns).agg(F.count("*").alias("deliveries")))
+    return typed_feed(feed.groupBy(*feed.columns).agg(F.count("*").alias("deliveries")), bounds)

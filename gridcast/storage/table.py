@@ -7,8 +7,10 @@ Nothing is overwritten or deleted, so a reader keeps its version and never sees
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
+from collections import Counter
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
@@ -25,7 +27,8 @@ MANIFEST = "_manifest.json"
 PARTITION = "part"
 # How much of an ISO date names the partition of a table that is laid out by time.
 GRAINS = {"month": len("yyyy-MM"), "day": len("yyyy-MM-dd")}
-# A partition is written by up to this many tasks, or by more where adaptive execution finds it large.
+DEFAULT_BUCKETS = 4
+# A period is written by up to this many tasks, or by more where adaptive execution finds it large.
 WRITERS_PER_PARTITION = 8
 # Sorted series compress so well that row groups limited by bytes alone would be too long to read in parallel.
 ROW_GROUP_ROWS = 250_000
@@ -52,24 +55,35 @@ class _Manifest:
     folders: list[str] = field(default_factory=list)
     last_id: int | None = None
     notes: Notes = field(default_factory=dict)
+    buckets: int = 1
+    intact: Mapping[str, int] = field(default_factory=dict)
+    """The writes of which no partition has been replaced, with their numbers of partitions."""
+    rewritten_in: int = 0
+    receipts: Mapping[str, list] = field(default_factory=dict)
+    """The token and version of the appends that must not be repeated."""
 
 
 class Table:
     """One version of a table. Writing moves it to the next, and fails if another writer got there first."""
 
     def __init__(
-        self, spark: SparkSession, path: str, spec: TableSpec, adopt: str | None = None, grain: str = "month"
+        self,
+        spark: SparkSession,
+        path: str,
+        spec: TableSpec,
+        adopt: str | None = None,
+        grain: str = "month",
+        buckets: int = DEFAULT_BUCKETS,
     ) -> None:
         self.spark, self.path, self.spec = spark, path, spec
         self.name = path.rpartition("/")[2]
         self._files = Files(spark, path)
         self.version = max((int(name[1:]) for name in self._files.names(path) if name.startswith("v")), default=0)
         if self.version:
-            text = self._files.read_text(f"{path}/{_version_name(self.version)}/{MANIFEST}")
-            self._manifest = _Manifest(**json.loads(text))
+            self._manifest = self._manifest_of(self.version)
         else:
             adopted = adopt and Files(spark, adopt).find(adopt)
-            self._manifest = _Manifest(spec.columns, grain, adopted, reads_adopted=bool(adopted))
+            self._manifest = _Manifest(spec.columns, grain, adopted, bool(adopted), buckets=buckets if spec.bucketed else 1)
 
     @property
     def exists(self) -> bool:
@@ -92,16 +106,38 @@ class Table:
         """Progress marks that jobs have stored together with their writes."""
         return self._manifest.notes
 
+    @property
+    def buckets(self) -> int:
+        return self._manifest.buckets
+
+    @property
+    def reads_adopted(self) -> bool:
+        return self._manifest.reads_adopted
+
     def read(self, labels: Collection[str] | None = None) -> DataFrame:
         """All rows, or only the partitions that hold rows with these labels; see ``TableSpec.label``."""
-        folders = [name for name in self._manifest.folders if labels is None or self._holds(name, labels)]
+        folders = self._folders_for(labels)
         if not self._manifest.reads_adopted:
             return self._read_folders(folders)
-        adopted = self._read_adopted() if labels is None else self._read_adopted().where(self._belongs_with(labels))
+        adopted = self._read_adopted() if labels is None else self._read_adopted().where(self.belongs_with(labels))
         return adopted.unionByName(self._read_folders(folders)) if folders else adopted
 
+    def belongs_with(self, labels: Collection[str]) -> Column:
+        """Whether a row lies in one of the partitions that ``read(labels)`` reads."""
+        return self._partition().isin(*self._partitions_for(labels))
+
+    def changed_since(self, version: int) -> set[str]:
+        """A label for each partition that has been written to after a version."""
+        return {name.rpartition("=")[2] for name in self._manifest.folders if _version_of(name) > version}
+
+    def only_appended_since(self, version: int) -> bool:
+        """Whether ``appended_since`` tells all that has happened after a version."""
+        return self._manifest.rewritten_in <= version <= self.version and self._is_retained_after(version)
+
     def appended_since(self, version: int, writer: str | None = None) -> DataFrame:
         """The rows appended after a version, by one writer or by all."""
+        if not self._is_retained_after(version):
+            raise FileNotFoundError(f"{self.path} has lost versions after {version} that haven't been read yet")
         folders = [
             f"{name}/{entry}"
             for name in map(_version_name, range(version + 1, self.version + 1))
@@ -126,34 +162,74 @@ class Table:
 
     def append(self, rows: DataFrame, writer: str = "job", notes: Notes | None = None) -> Written:
         """Add rows. Those without the table's id column get ids above all stored ones."""
-        kept = self._manifest
-        if self.spec.id_column and kept.last_id is None and kept.reads_adopted:
-            kept = replace(kept, last_id=self._read_adopted().agg(F.max(self.spec.id_column)).first()[0])
-        return self._publish(rows, f"added-{writer}", kept, notes)
+        return self._publish(rows, f"added-{writer}", self._with_last_id(), notes)
 
     def append_once(self, rows: DataFrame, writer: str, token: str | int) -> Written:
-        """Append, unless the writer's last append had this token; then return what that one wrote."""
-        note = f"last_append:{writer}"
-        last = self.notes.get(note)
-        if last and last["token"] == token:
-            earlier = self.appended_since(last["version"] - 1, writer)
+        """Append, unless the writer has appended with this token before; then return what it wrote that time.
+
+        A text names a batch for good. An integer numbers a stream's batches, of which only the last can be replayed.
+        """
+        if isinstance(token, str):
+            token = hashlib.sha256(token.encode()).hexdigest()[:32]
+        name = f"{writer}:{token}" if isinstance(token, str) else writer
+        known, version = self._manifest.receipts.get(name, (None, None))
+        if known == token:
+            folder = f"{_version_name(version)}/added-{writer}"
+            earlier = self._read_folders([folder] if self._files.exists(f"{self.path}/{folder}") else [])
             return Written(earlier, earlier.count())
-        return self.append(rows, writer, {note: {"token": token, "version": self.version + 1}})
+        receipts = {**self._manifest.receipts, name: [token, self.version + 1]}
+        return self._publish(rows, f"added-{writer}", replace(self._with_last_id(), receipts=receipts), None)
 
     def replace(self, rows: DataFrame, labels: Collection[str] | None = None, notes: Notes | None = None) -> Written:
         """Put ``rows`` in the place of what ``read(labels)`` returns. They may be computed from it."""
-        others = [name for name in self._manifest.folders if labels is not None and not self._holds(name, labels)]
-        if labels is not None and self._manifest.reads_adopted:
-            rows = rows.unionByName(self._read_adopted().where(~self._belongs_with(labels)), allowMissingColumns=True)
-        return self._publish(rows, "rewritten", replace(self._manifest, folders=others, reads_adopted=False), notes)
+        return self._rewrite(rows, labels, replace(self._manifest, rewritten_in=self.version + 1), notes)
+
+    def compact(self) -> None:
+        """Merge the folders of each partition that has several. No row changes, so no reader has to catch up."""
+        if not self.spec.is_partitioned:
+            if len(self._manifest.folders) > 1:
+                self._rewrite(self.read().hint("rebalance"), None, self._manifest, None)
+            return
+        folders = Counter(name.rpartition("=")[2] for name in self._manifest.folders)
+        if labels := [label for label, count in folders.items() if count > 1]:
+            self._rewrite(self.read(labels), labels, self._manifest, None)
+
+    def expired(self, keep: int) -> list[str]:
+        """The folders that can be removed if no reader lags by ``keep`` versions or more. This removes nothing."""
+        names = [name for name in self._files.names(self.path) if name.startswith("v")]
+        oldest = max(self.version - max(keep, 1) + 1, min(map(_version_of, names), default=1))
+        # Whatever a later version reads, the oldest kept one reads too, or it was written since.
+        needed = set(map(_version_of, self._manifest_of(oldest).folders)) if names else ()
+        return [f"{self.path}/{name}" for name in names if oldest > _version_of(name) not in needed]
+
+    def _manifest_of(self, version: int) -> _Manifest:
+        return _Manifest(**json.loads(self._files.read_text(f"{self.path}/{_version_name(version)}/{MANIFEST}")))
+
+    def _is_retained_after(self, version: int) -> bool:
+        later = range(version + 1, self.version)
+        return all(self._files.exists(f"{self.path}/{_version_name(number)}") for number in later)
+
+    def _with_last_id(self) -> _Manifest:
+        kept = self._manifest
+        if self.spec.id_column and kept.last_id is None and kept.reads_adopted:
+            return replace(kept, last_id=self._read_adopted().agg(F.max(self.spec.id_column)).first()[0])
+        return kept
+
+    def _rewrite(self, rows: DataFrame, labels: Collection[str] | None, kept: _Manifest, notes: Notes | None) -> Written:
+        others = sorted(set(kept.folders) - set(self._folders_for(labels)))
+        if labels is not None and kept.reads_adopted:
+            rows = rows.unionByName(self._read_adopted().where(~self.belongs_with(labels)), allowMissingColumns=True)
+        kept = replace(kept, folders=others, reads_adopted=False, intact=self._intact_among(others))
+        return self._publish(rows, "rewritten", kept, notes)
 
     def _publish(self, rows: DataFrame, kind: str, kept: _Manifest, notes: Notes | None) -> Written:
         pending = self._pending_folder()
         published = f"{_version_name(self.version + 1)}/{kind}"
         count, last_id = self._write_files(rows, f"{pending}/{kind}", kept.last_id or 0)
-        if self.spec.is_partitioned:
+        if self.spec.is_partitioned and count:
             names = self._files.names(f"{pending}/{kind}")
             folders = [f"{published}/{name}" for name in names if name.startswith(f"{PARTITION}=")]
+            kept = replace(kept, intact={**kept.intact, published: len(folders)})
         else:
             folders = [published] if count else []
         manifest = replace(
@@ -196,17 +272,29 @@ class Table:
         self._manifest = manifest
 
     def _partition(self) -> Column:
-        label = self.spec.label()
-        return F.substring(label, 1, GRAINS[self._manifest.grain]) if self.spec.time_column else label
+        date, slot, category = (F.coalesce(part, F.lit("none")) for part in self.spec.label_parts())
+        bucket = (slot.cast("int") % self.buckets).cast("string") if self.buckets > 1 else F.lit("")
+        name = F.concat_ws("_", F.substring(date, 1, GRAINS[self._manifest.grain]), bucket, category)
+        return F.substring_index(name, "_", self._label_length())
 
     def _partitions_for(self, labels: Collection[str]) -> set[str]:
-        return {label[: GRAINS[self._manifest.grain]] if self.spec.time_column else label for label in labels}
+        def partition(date: str, slot: str = "", category: str = "") -> str:
+            bucket = str(int(slot) % self.buckets) if self.buckets > 1 else ""
+            period = date[: GRAINS[self._manifest.grain]] if self.spec.time_column else ""
+            return "_".join([period, bucket, category][: self._label_length()])
 
-    def _belongs_with(self, labels: Collection[str]) -> Column:
-        return self._partition().isin(*self._partitions_for(labels))
+        return {partition(*label.split("_", 2)) for label in labels}
 
-    def _holds(self, folder: str, labels: Collection[str]) -> bool:
-        return folder.rpartition("=")[2] in self._partitions_for(labels)
+    def _label_length(self) -> int:
+        """How many leading parts of a label name a partition."""
+        return 3 if self.spec.category else 2 if self.buckets > 1 or not self.spec.time_column else 1
+
+    def _folders_for(self, labels: Collection[str] | None) -> list[str]:
+        wanted = None if labels is None else self._partitions_for(labels)
+        return [name for name in self._manifest.folders if wanted is None or name.rpartition("=")[2] in wanted]
+
+    def _intact_among(self, folders: list[str]) -> dict[str, int]:
+        return dict(Counter(name.rpartition("/")[0] for name in folders).items() & self._manifest.intact.items())
 
     def _read_adopted(self) -> DataFrame:
         return self.spark.read.schema(self.columns).parquet(self._manifest.adopted)
@@ -214,9 +302,16 @@ class Table:
     def _read_folders(self, folders: list[str]) -> DataFrame:
         if not folders:
             return conform(self.spark.range(0).select(), StructType.fromDDL(self.columns)).limit(0)
+        # One path for a whole write is much quicker to open than one for each of its partitions.
+        whole = self._intact_among(folders)
+        names = [*whole, *(name for name in folders if name.rpartition("/")[0] not in whole)]
         reader = self.spark.read.schema(self.columns).option("recursiveFileLookup", True)
-        return reader.parquet(*(f"{self.path}/{name}" for name in folders))
+        return reader.parquet(*(f"{self.path}/{name}" for name in names))
 
 
 def _version_name(version: int) -> str:
     return f"v{version:08d}"
+
+
+def _version_of(folder: str) -> int:
+    return int(folder.partition("/")[0][1:])

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridcast.arguments import checked_choice
+from gridcast.arguments import checked_choice, checked_count
 from gridcast.checkpoints import scratch_folder
-from gridcast.schemas import TABLES, TableSpec
+from gridcast.schemas import AREA_SLOTS, TABLES, TableSpec
 from gridcast.session import enable_skew_handling
-from gridcast.storage.table import GRAINS, Table
+from gridcast.sources.load_feed import Bounds
+from gridcast.storage.table import DEFAULT_BUCKETS, GRAINS, Table
 
 
 class Warehouse:
@@ -17,14 +18,26 @@ class Warehouse:
     A table that hasn't been written yet starts from ``<data_dir>/<name>.parquet`` if that exists.
     Such data is read in place: it is neither copied nor changed. New tables of time series are
     partitioned by ``grain``; choose ``"day"`` where rewriting a month for every refresh is too much.
+    Those that refreshes rewrite are also split into ``buckets`` of areas. ``load_bounds`` names the
+    sources whose loads the jobs hold to a plausible range of their own.
     """
 
-    def __init__(self, spark: SparkSession, root: str, data_dir: str | None = None, grain: str = "month") -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        data_dir: str | None = None,
+        grain: str = "month",
+        buckets: int = DEFAULT_BUCKETS,
+        load_bounds: Bounds | None = None,
+    ) -> None:
         enable_skew_handling(spark)
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.data_dir = str(data_dir).rstrip("/") if data_dir else None
         self.grain = checked_choice("grain", grain, GRAINS)
+        self.buckets = checked_count("buckets", buckets, AREA_SLOTS)
+        self.load_bounds = dict(load_bounds or {})
 
     @classmethod
     def over(cls, spark: SparkSession, data_dir: str) -> Warehouse:
@@ -34,10 +47,11 @@ class Warehouse:
     def path(self, *parts: str) -> str:
         return "/".join((self.root, *parts))
 
-    def table(self, name: str) -> Table:
-        """The current version of a table."""
+    def table(self, name: str, buckets: int | None = None) -> Table:
+        """The current version of a table. ``buckets`` overrides the warehouse's number if the table is new."""
         adopt = f"{self.data_dir}/{name}.parquet" if self.data_dir and name in TABLES else None
-        return Table(self.spark, self.path(name), TABLES.get(name, TableSpec()), adopt, self.grain)
+        spec = TABLES.get(name, TableSpec())
+        return Table(self.spark, self.path(name), spec, adopt, self.grain, buckets or self.buckets)
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()

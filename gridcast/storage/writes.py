@@ -23,7 +23,7 @@ VERSION_STAMPS = ("created_in", "updated_in")
 
 @dataclass(frozen=True)
 class Batch:
-    """Materialized rows, their number, and their distinct partition labels, which the calendar bounds."""
+    """Materialized rows, their number, and their distinct partition labels, which calendar and slots bound."""
 
     rows: DataFrame
     count: int
@@ -72,8 +72,22 @@ def upsert_into(
     return table.replace(merged, labels, notes)
 
 
+def overwrite_with(
+    table: Table, rows: DataFrame, keep: Sequence[str] = (), notes: Mapping[str, Any] | None = None
+) -> Written:
+    """Like ``upsert_into``, but stored rows whose key is not among ``rows`` go."""
+    stored, keys = table.read(), table.spec.keys
+    rows = conform(rows.withColumns(dict.fromkeys(VERSION_STAMPS, F.lit(table.version + 1))), stored.schema)
+    merged = upsert(stored, rows, keys, keep=[*keep, "created_in"])
+    return table.replace(merged.where(F.col("updated_in") > table.version), notes=notes)
+
+
 def update_columns(table: Table, columns: Sequence[str], update: Callable[[DataFrame], DataFrame]) -> None:
     """Store the values that ``update`` gives to ``columns``. Partitions in which none changes aren't rewritten."""
+    if table.reads_adopted:
+        # Adopted data has no partitions to spare.
+        table.replace(update(table.read()))
+        return
     values = F.struct(*columns)
     changed = update(table.read().withColumn("_before", values)).where(~values.eqNullSafe(F.col("_before")))
     if labels := changed.agg(F.collect_set(table.spec.label())).first()[0]:

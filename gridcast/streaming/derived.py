@@ -63,7 +63,8 @@ def keep_hourly_load(feed: DataFrame, warehouse: Warehouse, every: str | None =
         )
         replace_groups(hourly, hours, rows.groupBy("area_id", "hour_start").agg(*figures))
 
-    valid = typed_feed(feed).where("verdict = 'ok'").select("area_id", "datetime", "feed_id", "load_mw")
+    typed = typed_feed(feed, warehouse.load_bounds)
+    valid = typed.where("verdict = 'ok'").select("area_id", "datetime", "feed_id", "load_mw")
     return start(valid.writeStream.foreachBatch(apply), warehouse, name, every)
 
 

@@ -12,7 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gridcast.checkpoints import materialize
 from gridcast.operators.columns import named
+from gridcast.operators.merge import absent_from
 from gridcast.plans import staging
+from gridcast.sources.landing import Landing
 from gridcast.sources.load_feed import typed_feed
 from gridcast.sources.weather_files import weather_records
 from gridcast.storage.warehouse import Warehouse
@@ -25,8 +27,8 @@ def ingest_load(feed: DataFrame, warehouse: Warehouse, every: str | None = None)
     name = "ingest-load"
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        offered = typed_feed(batch).withColumnRenamed("feed_id", "origin_id")
-        rows = staging.load_to_store(offered, F.col("received_at"))
+        offered = typed_feed(batch, warehouse.load_bounds).withColumnRenamed("feed_id", "origin_id")
+        rows = staging.load_to_store(offered, F.col("received_at"), warehouse.load_bounds)
         inserted = insert_new(warehouse.table("stg_load"), rows, name, batch_id).count
         is_valid = F.col("verdict") == "ok"
         counts = named(
@@ -40,15 +42,23 @@ def ingest_load(feed: DataFrame, warehouse: Warehouse, every: str | None = None)
     return start(feed.writeStream.foreachBatch(store), warehouse, name, every)
 
 
-def ingest_weather(files: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Store the records of a stream of station files, and note what each file added in ``weather_ingest_ledger``."""
+def ingest_weather(
+    files: DataFrame, warehouse: Warehouse, every: str | None = None, landing: Landing | None = None
+) -> StreamingQuery:
+    """Store the records of a stream of station files, and note what each file added in ``weather_ingest_ledger``.
+
+    Given the ``landing`` that the stream reads, the ledger also gets the files that a stream passes over.
+    """
     name = "ingest-weather"
 
     def store(batch: DataFrame, batch_id: int) -> None:
+        ledger = warehouse.table("weather_ingest_ledger")
         records = materialize(weather_records(batch))
         rows = staging.weather_to_store(records.where("in_file_month"), F.col("fetched_at"))
         inserted = insert_new(warehouse.table("stg_weather"), rows, name, batch_id).rows
-        warehouse.table("weather_ingest_ledger").append_once(_ledger(batch, records, inserted), name, batch_id)
+        if landing:
+            batch = batch.unionByName(absent_from(landing.unstreamed_weather_files(), ledger.read(), ["file_id"]))
+        ledger.append_once(_ledger(batch, records, inserted), name, batch_id)
 
     return start(files.writeStream.foreachBatch(store), warehouse, name, every)
 

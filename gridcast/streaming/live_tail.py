@@ -50,7 +50,8 @@ class LiveTail:
         """Answer the open poll too. Call this when the stream has stopped and that poll's time has passed."""
         state = self._state()
         if state.exists:
-            self._answer(state.read(), state.notes["open_poll"] + 1, state.notes["batch_id"])
+            open_poll = max(state.notes["open_poll"], 1) + 1
+            self._answer(state.read(), open_poll, state.notes["batch_id"], ("flush", open_poll))
 
     def messages(self) -> DataFrame:
         return self.warehouse.read(f"{self.client}_messages")
@@ -65,15 +66,19 @@ class LiveTail:
         open_poll = state.notes.get("open_poll", 0)
         rows = batch.withColumn("poll", F.greatest("poll", F.lit(open_poll)))
         rows, seen = materialize_measured(rows.unionByName(state.read()) if state.exists else rows, poll=F.max("poll"))
-        self._answer(rows, seen["poll"] or open_poll, batch_id)
+        self._answer(rows, seen["poll"] or open_poll, batch_id, ("batch", batch_id))
 
-    def _answer(self, rows: DataFrame, open_poll: int, batch_id: int) -> None:
+    def _answer(self, rows: DataFrame, open_poll: int, batch_id: int, receipt: tuple[str, int]) -> None:
         """Send the messages of all polls before ``open_poll``, then store the new state."""
+        on_connecting = (F.col("poll") == 0) & F.lit(open_poll > 0)
+        history = history_tail(rows.where(on_connecting), self.connected_at).withColumn("sent_at", self._time_of(0))
+        # Connecting moves no cursor: what was visible then is offered again, together with the rest of poll 1.
+        rows = rows.withColumn("poll", F.when(on_connecting, 1).otherwise(F.col("poll")))
+        rows = rows.where(F.col("datetime") > at(self.connected_at)) if open_poll else rows
         is_open = F.col("poll").eqNullSafe(open_poll)
         answered = rows.where(~is_open)
-        history = history_tail(answered.where("poll = 0"), self.connected_at).withColumn("sent_at", self._time_of(0))
         messages = _as_messages(history, "historical").unionByName(_as_messages(self._live(answered), "live_actual"))
-        self.warehouse.table(f"{self.client}_messages").append_once(messages, "tail", f"{batch_id} {open_poll}")
+        self.warehouse.table(f"{self.client}_messages").append_once(messages, *receipt)
 
         cursors = answered.groupBy("area_id").agg(F.max("datetime").alias("datetime"))
         state = rows.where(is_open).unionByName(cursors, allowMissingColumns=True)
@@ -82,8 +87,8 @@ class LiveTail:
     def _live(self, rows: DataFrame) -> DataFrame:
         """The rows that lie past their area's cursor at their poll: past all that earlier polls have seen."""
         is_cursor = F.col("load_id").isNull()
-        sent_at = self._time_of(F.when(is_cursor, 0).otherwise(F.greatest("poll", F.lit(1))))
-        ahead = rows.where(F.col("datetime") > at(self.connected_at)).withColumn("sent_at", sent_at)
+        sent_at = self._time_of(F.when(is_cursor, 0).otherwise(F.col("poll")))
+        ahead = rows.withColumn("sent_at", sent_at)
         polls = ahead.groupBy("area_id", "sent_at").agg(F.max("datetime").alias("newest"))
         cursors = with_earlier_max(polls, ["area_id"], "sent_at", F.col("newest"), "cursor")
         visible = first_per_key(ahead.where(~is_cursor), ["area_id", "sent_at", "datetime"], "load_id")

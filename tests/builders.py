@@ -65,6 +65,10 @@ def values(rows, *columns):
     return [row[0] for row in found] if len(columns) == 1 else found
 
 
+def partitions_of(files) -> set[str]:
+    return {Path(file).parent.name for file in files}
+
+
 def daily_cycle(area_id: int, start: datetime, hours: int, noise: float = 10.0) -> list[tuple]:
     """Rows of load staging that follow the time of day and dip at weekends."""
     luck, rows = random.Random(area_id), []

@@ -27,6 +27,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -54,8 +56,8 @@ def empty_dir(tmp_path_factory):
 def warehouse_with(spark, tmp_path_factory):
     """Makes a warehouse that starts from the given rows; all other input tables are empty."""
 
-    def make(grain="month", **tables):
+    def make(grain="month", load_bounds=None, **tables):
         data_dir = write_snapshot(tmp_path_factory.mktemp("data"), **tables)
-        return Warehouse(spark, tmp_path_factory.mktemp("warehouse"), data_dir, grain)
+        return Warehouse(spark, tmp_path_factory.mktemp("warehouse"), data_dir, grain, load_bounds=load_bounds)
 
     return make

@@ -26,12 +26,20 @@ def name_of(command):
 def test_from_staging_to_served_forecasts(spark, run, tmp_path):
     for line in ("build-fact", "extract-feed", "refresh-fact", "train --algorithm linear --horizon h1 --rolling"):
         assert run(line) == 0, line
-    assert run("forecast --model linear") == 0
+    for line in ("forecast --model linear", "release first --model linear", "roll-back --area 1", "tidy stg_load"):
+        assert run(line) == 0, line
     assert run(f"--output {tmp_path}/served show-predictions --horizon H1 --limit 5") == 0
     served = spark.read.parquet(f"{tmp_path}/served").where("area_id IN (1, 2)")
     assert values(served, "model_run_at") == [NOW] * 10
 
 
+def test_a_flat_folder_loads_under_the_bounds_given(run, warehouse, tmp_path):
+    (tmp_path / "downloads").mkdir()
+    (tmp_path / "downloads" / "small.csv").write_text("datetime,load\n2023-05-01 12:00,42\n")
+    assert run(f"--bounds export=10:100 import-exports 1={tmp_path}/downloads") == 0
+    assert values(warehouse.table("stg_load").appended_since(0), "area_id", "load_mw") == [(1, 42)]
+
+
 def test_a_backup_undoes_a_compaction(run, warehouse, tmp_path):
     before = warehouse.read("stg_load")
     assert [run(f"backup {tmp_path}/csv"), run("compact"), run(f"restore {tmp_path}/csv")] == [0, 0, 0]

@@ -7,7 +7,8 @@ import pytest
 
 from gridcast.jobs import fact as fact_jobs
 from gridcast.plans import fact
-from tests.builders import HOUR, daily_cycle, frame, t, values, weather_cycle
+from gridcast.storage.table import Table
+from tests.builders import HOUR, daily_cycle, frame, partitions_of, t, values, weather_cycle
 from tests.compare import assert_same_rows
 
 START = t("2024-10-01")
@@ -62,6 +63,62 @@ def test_a_late_reading_changes_only_itself_and_the_next_168_and_keeps_edits(spa
 
 def test_the_scope_of_a_refresh_is_a_week_of_readings_on_both_sides(spark):
     stored = frame(spark, "stg_load", daily_cycle(1, START, 2400) + daily_cycle(2, START, 2400))
-    scope = fact.refresh_scope(stored, frame(spark, "area_id bigint, day date", [(1, date(2024, 11, 15))]))
+    touched = frame(spark, "area_id bigint, day date", [(1, date(2024, 11, 15))])
+    scope = fact.refresh_scope(fact.rows_per_day(stored), touched)
     expected = [(1, date(2024, 11, day), day >= 15) for day in range(8, 23)]
     assert values(scope, "area_id", "day", "is_affected") == expected
+
+
+def test_a_late_row_reads_and_rewrites_only_its_own_month_and_bucket(spark, warehouse_with, monkeypatch):
+    load = [row for area_id in range(1, 9) for row in daily_cycle(area_id, START, 2200)]
+    late = [load.pop(1050), load.pop(1050)]
+    warehouse = warehouse_with(stg_load=load)
+    built = set(fact_jobs.build(warehouse).inputFiles())
+    fact_jobs.day_counts(warehouse)
+
+    opened, read = set(), Table.read
+
+    def watched_read(table, labels=None):
+        rows = read(table, labels)
+        opened.update(rows.inputFiles() if table.name == fact_jobs.FACT else ())
+        return rows
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Table, "read", watched_read)
+        patch.setattr(fact_jobs, "changes_since", lambda *_: None)
+        for row in late:
+            warehouse.table("stg_load").append(frame(spark, "stg_load", [row]))
+            fact_jobs.refresh(warehouse)
+    stored = warehouse.read(fact_jobs.FACT)
+    assert len(partitions_of(built)) > 6
+    assert len(partitions_of(opened)) == 1 and partitions_of(built ^ set(stored.inputFiles())) == partitions_of(opened)
+    assert_same_rows(fact_jobs.day_counts(warehouse), fact.rows_per_day(stored))
+
+
+def test_a_refresh_follows_a_restore_of_staging(spark, warehouse_with):
+    load = daily_cycle(1, START, 1000)
+    warehouse = warehouse_with(stg_load=load[:800], holiday_dates=[(date(2024, 11, 2), "Fair")])
+    fact_jobs.apply_holidays(warehouse)
+    fact_jobs.day_counts(warehouse)
+    warehouse.publish("stg_load", frame(spark, "stg_load", load[750:]))
+
+    stored = fact_jobs.refresh(warehouse)
+    rebuilt = fact.build_fact(*map(warehouse.read, ("stg_load", "stg_weather", "grid_areas"))).drop("is_holiday")
+    assert_same_rows(stored.select(*rebuilt.columns), rebuilt)
+    assert stored.count() == 250 and stored.where("is_holiday").count() == 24
+    assert_same_rows(fact_jobs.day_counts(warehouse), fact.rows_per_day(stored))
+
+
+def test_a_merge_overwrites_computed_columns_even_with_null_and_keeps_edits(spark, warehouse_with):
+    columns = "area_id bigint, datetime timestamp_ntz, load_mw double, temp_c double, is_holiday boolean"
+    existing = [(1, START, 500.0, 10.0, True, 0.4), (2, START, 600.0, 11.0, True, 0.4)]
+    batch = frame(spark, columns, [(2, START, 650.0, None, False), (3, START, 700.0, 12.0, False)])
+    warehouse = warehouse_with()
+    fact_jobs.merge(warehouse, frame(spark, f"{columns}, commercial_area_pct double", existing))
+    once, twice = (fact_jobs.merge(warehouse, batch) for _ in range(2))
+    assert values(once, "load_mw", "action", "temp_c", "is_holiday", "commercial_area_pct") == [
+        (500, "kept", 10, True, 0.4),
+        (650, "updated", None, True, 0.4),
+        (700, "inserted", 12, False, None),
+    ]
+    assert_same_rows(once.drop("action"), twice.drop("action"))

@@ -1,16 +1,19 @@
 """The ingestion jobs: their options, repeated runs, and restarts after a stop between two writes."""
 
 from datetime import date
+from itertools import product
 from pathlib import Path
 
 import pytest
 
-from gridcast.jobs import extract, fact, maintenance, seed, sequences, watermarks
+from gridcast.jobs import extract, fact, maintenance, prediction_log, seed, sequences, watermarks
 from gridcast.plans.watermarks import Period
+from gridcast.sources import report_pages
 from gridcast.sources.landing import LandedTables
+from gridcast.storage.table import Table
 from gridcast.storage.warehouse import Warehouse
 from gridcast.storage.writes import VERSION_STAMPS
-from tests.builders import NOW, t, values
+from tests.builders import HOUR, NOW, frame, partitions_of, report_page, t, values
 from tests.compare import assert_same_rows
 
 
@@ -138,3 +141,83 @@ def test_upkeep_changes_the_table_once(odd, job, table):
     job(odd)
     assert not given.exceptAll(once).isEmpty()
     assert_same_rows(odd.read(table), once)
+
+
+def test_a_page_is_parsed_once_even_if_its_period_comes_later(spark, warehouse_with, monkeypatch):
+    pages = [(5, 1, NOW, report_page("700", "19-Jan-25 12:00:00")), (6, 1, NOW, report_page("701"))]
+    warehouse, parsed, parse = warehouse_with(report_pages=pages), [], report_pages.parse_pages
+    monkeypatch.setattr(report_pages, "parse_pages", lambda new: parsed.append(values(new, "report_id")) or parse(new))
+
+    def stored_on(days_later):
+        period = Period(NOW + 24 * days_later * HOUR)
+        return values(extract.extract_load(warehouse, LandedTables(warehouse), period), "load_mw")
+
+    assert [stored_on(0), stored_on(1)] == [[700], [701]] and parsed == [[5, 6]]
+    landed_late = frame(spark, "report_pages", [(4, 1, NOW - 999 * HOUR, report_page("702", "21-Jan-25 12:00:00"))])
+    warehouse.table("report_pages").append(landed_late)
+    assert stored_on(2) == [702] and parsed == [[5, 6], [4]]
+
+
+def test_a_backfill_rewrites_only_the_partitions_whose_residuals_change(spark, warehouse_with):
+    times = [t("2024-11-10"), t("2024-12-10")]
+    log = [(n, 1, time, 900.0, None, None, name) for n, (time, name) in enumerate(product(times, ["H1", "H2"]))]
+    warehouse = warehouse_with(model_predictions=log)
+    files = set(maintenance.backfill_residuals(warehouse).inputFiles())
+    assert len(files) == 4 and set(maintenance.backfill_residuals(warehouse).inputFiles()) == files
+
+    warehouse.table("stg_load").append(frame(spark, "stg_load", [(1, 1, t("2024-12-12"), 950.0)]))
+    stored = maintenance.backfill_residuals(warehouse)
+    assert partitions_of(files ^ set(stored.inputFiles())) == {"part=2024-12__H2"}
+    assert values(stored, "pred_id", "target_residual_mw") == [(0, None), (1, None), (2, None), (3, 50)]
+
+
+def test_deliveries_of_both_layouts_are_logged_whole_and_move_the_latest_run(spark, warehouse_with):
+    def delivery(run_at, *horizons):
+        rows = [(7, 1, NOW, 900.0, 1.0, 1.0, name, "v", run_at, False, "linear", True, False) for name in horizons]
+        return frame(spark, "model_predictions", rows)
+
+    def latest():
+        return values(prediction_log.latest_runs(warehouse), "forecast_horizon", "model_run_at")
+
+    warehouse, narrow = warehouse_with(), ("model_algorithm", "use_weather", "use_rolling")
+    assert maintenance.append_predictions(warehouse, delivery(NOW, "H1", "H1", None).drop(*narrow)) == 3
+    assert maintenance.append_predictions(warehouse, delivery(NOW - HOUR, "H1", "H2", "h1")) == 3
+    assert values(warehouse.read("model_predictions"), "model_algorithm", "forecast_horizon") == [
+        *((None, name) for name in (None, "H1", "H1")),
+        *(("linear", name) for name in ("H1", "H2", "h1")),
+    ]
+    assert latest() == [("H1", NOW), ("H2", NOW - HOUR)]
+    assert all("/latest_runs/" in file for file in prediction_log.latest_runs(warehouse).inputFiles())
+
+    warehouse.table("model_predictions").append(delivery(NOW, "H2"))
+    assert latest() == [("H1", NOW), ("H2", NOW)]
+    warehouse.publish("model_predictions", delivery(NOW - HOUR, "H1"))
+    assert latest() == [("H1", NOW - HOUR)]
+
+
+def test_a_small_load_is_stored_under_its_sources_own_bounds(warehouse_with):
+    feed = [(n, n, source, "2025-01-19 12:00", "120", NOW) for n, source in enumerate(["report", "Report", None])]
+    pages = [(n, n, NOW, report_page(load, "19-Jan-25 12:00:00")) for n, load in [(8, "900"), (9, "110")]]
+    warehouse = warehouse_with(load_bounds={"report": (50, 200)}, load_feed=feed, report_pages=pages)
+    extract.store_feed(warehouse, warehouse.read("load_feed"), NOW)
+    extract.extract_load(warehouse, LandedTables(warehouse), Period(NOW))
+    assert values(warehouse.read("stg_load"), "area_id", "load_mw") == [(0, 120), (9, 110)]
+
+
+def test_a_stopped_replay_of_the_quarantine_loses_and_repeats_nothing(warehouse_with, monkeypatch):
+    offers = [("01", "0"), ("01", "20"), ("02", "30"), ("02", "400"), ("03", "-1"), ("04", "much"), ("25", "40")]
+    feed = [(n, 1, "intertie", f"2025-01-19 {hour}:00", load, NOW) for n, (hour, load) in enumerate(offers)]
+    warehouse = warehouse_with(load_feed=[*feed, feed[0], (9, 1, None, "2025-01-19 05:00", "50", NOW)])
+    extract.store_feed(warehouse, warehouse.read("load_feed"), NOW)
+    extract.validate_feed(warehouse, warehouse.read("load_feed"), NOW)
+
+    def replay():
+        return dict(values(extract.replay_quarantine(warehouse, NOW, {"intertie": (0, 3000)}), "feed_id", "outcome"))
+
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(Table, "replace", stop)
+        replay()
+    staying = {4: "out_of_range", 5: "unreadable", 6: "unreadable", 9: "out_of_range"}
+    assert replay() == {0: "inserted", 1: "repeated", 2: "already_stored", **staying}
+    assert replay() == staying
+    assert values(warehouse.read("stg_load"), "load_mw") == [0, 400]

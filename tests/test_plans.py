@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether a job survives at scale."""
 
 import re
+import uuid
 from contextlib import contextmanager
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gridcast.operators import balance
 from gridcast.operators.series import over_series
-from gridcast.queries import accuracy, features, files, quality, serving, training, zones
+from gridcast.queries import accuracy, fact, features, files, quality, serving, training, zones
 from tests.builders import values
 
 
@@ -16,6 +17,21 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def plans_run_by(spark, query, data_dir):
+    """The physical plan of every step of a query, those that it checkpoints or writes included."""
+    store, events = spark._jsparkSession.sharedState().statusStore(), spark.sparkContext._jsc.sc().listenerBus()
+    name = uuid.uuid4().hex
+    spark.sparkContext.setJobDescription(name)
+    settings = {"spark.sql.ui.explainMode": "simple", "spark.sql.maxMetadataStringLength": "1000"}
+    with configured(spark, settings):
+        query(spark, data_dir).collect()
+    spark.sparkContext.setJobDescription(None)
+    events.waitUntilEmpty()
+    runs = store.executionsList().takeRight(50)
+    own = (run for run in map(runs.apply, range(runs.size())) if run.description() == name)
+    return [run.physicalPlanDescription().partition("== Initial Plan ==")[0] for run in own]
+
+
 @contextmanager
 def configured(spark, settings):
     for key, value in settings.items():
@@ -47,7 +63,27 @@ def configured(spark, settings):
     ids=lambda query: query.__name__,
 )
 def test_no_cross_join_single_partition_or_python_rows(spark, small_dir, query):
-    assert not re.search("Cartesian|NestedLoop|SinglePartition|EvalPython", plan_of(query(spark, small_dir)))
+    plans = plans_run_by(spark, query, small_dir)
+    assert plans and not re.search("Cartesian|NestedLoop|SinglePartition|EvalPython", "".join(plans))
+
+
+@pytest.mark.parametrize("query", [fact.gold_build, features.feature_matrix], ids=lambda query: query.__name__)
+def test_staging_is_scanned_once(spark, small_dir, query):
+    assert len(re.findall(r"FileScan.*stg_load", "".join(plans_run_by(spark, query, small_dir)))) == 1
+
+
+@pytest.mark.parametrize(
+    ("query", "step"),
+    [
+        (serving.recent_actuals, "WindowGroupLimit.*dense_rank.*Partial"),
+        (serving.data_explorer, "WindowGroupLimit.*dense_rank.*Partial"),
+        (zones.zone_map_export, "BroadcastHashJoin.*LeftSemi"),
+        (zones.zone_allocation, "BroadcastHashJoin.*LeftSemi"),
+    ],
+)
+def test_staging_is_cut_down_before_its_first_shuffle(spark, small_dir, query, step):
+    plans = "".join(plans_run_by(spark, query, small_dir))
+    assert re.search(rf"{step}.*\n((?!.*Exchange).*\n)*.*FileScan.*stg_load", plans)
 
 
 def test_filters_and_columns_reach_the_scan_and_limits_precede_the_shuffle(spark, small_dir):

@@ -56,6 +56,16 @@ def test_each_horizon_has_its_own_latest_run(log):
     assert values(predictions.predictions_in_range(log, NOW, "h1", latest_run_only=False), "pred_id") == [1, 2]
 
 
+def test_all_runs_and_the_chart_at_target_times_are_not_cut(spark):
+    minute, day = HOUR / 60, 24 * HOUR
+    times = [NOW - 5 * step * minute for step in range(1500)]
+    load = frame(spark, "stg_load", [(n, 1, time, 500.0 + n) for n, time in enumerate(times)])
+    run = [(n, 1, time - day, 400.0 + n, None, None, "H1", None, NOW) for n, time in enumerate(times)]
+    log = frame(spark, "model_predictions", run)
+    assert predictions.all_predictions(log, NOW).count() == 1500
+    assert predictions.forecast_vs_actual_at_target(load, log, NOW).where("actual - predicted = 100").count() == 1500
+
+
 def test_configuration_filters_apply_only_when_given(log):
     def served(**options):
         return values(predictions.predictions_by_config(log, **options), "pred_id")

@@ -2,13 +2,17 @@
 
 import json
 import os
+from datetime import date
 from pathlib import Path
 from zoneinfo import ZoneInfo
 
 import pytest
+from pyspark.sql import functions as F
 
 from gridcast.arguments import history_range
 from gridcast.jobs import intake, reports
+from gridcast.jobs.imports import import_export_folders
+from gridcast.jobs.seed import SeedOptions
 from gridcast.sources.csv_backup import read_backup, write_backup
 from gridcast.sources.landing import LandedTables, LandingFolder, open_landing
 from gridcast.sources.load_feed import typed_feed
@@ -95,18 +99,21 @@ def test_exported_maps_keep_everything_and_gain_the_loads(odd, tmp_path, file_pe
 
 def test_a_landing_folder_reads_like_the_packed_tables(spark, odd, tmp_path):
     def land(path, content, fetched_at=NOW):
-        if content:
-            file = Path(tmp_path, path)
-            file.parent.mkdir(parents=True, exist_ok=True)
-            file.write_bytes(content.encode() if isinstance(content, str) else content)
-            moment = fetched_at.replace(tzinfo=ZoneInfo(spark.conf.get("spark.sql.session.timeZone"))).timestamp()
-            os.utime(file, (moment, moment))
+        file = Path(tmp_path, path)
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_bytes(content.encode() if isinstance(content, str) else content or b"")
+        moment = fetched_at.replace(tzinfo=ZoneInfo(spark.conf.get("spark.sql.session.timeZone"))).timestamp()
+        os.utime(file, (moment, moment))
+
+    def as_landed(files, content):
+        unknown = {content, "fetched_at"} & set(files.columns)
+        return files.withColumns({name: F.when(F.length(content) > 0, F.col(name)) for name in unknown})
 
     tables = odd_tables()
     for file_id, area, source, name, fetched_at, content in tables["load_files"]:
         land(f"{source.replace('export', 'elsewhere')}/{area}/{file_id}/{name}", content, fetched_at)
     for report_id, area, fetched_at, html in tables["report_pages"]:
-        land(f"report/{area}/{report_id}/status page.html", html, fetched_at)
+        land(f"report/{area}/{report_id}/status page+1 é%.html", html, fetched_at)
     for file_id, station, month, fetched_at, content in tables["weather_files"]:
         land(f"weather/{station}/{file_id}/hourly_{month:%Y-%m}.csv", content, fetched_at)
     for area, geojson in tables["zone_files"]:
@@ -115,15 +122,57 @@ def test_a_landing_folder_reads_like_the_packed_tables(spark, odd, tmp_path):
 
     loose = open_landing(odd, tmp_path, tmp_path / "elsewhere")
     packed = open_landing(odd)
-    assert_same_rows(loose.load_files(), packed.load_files().where("length(content) > 0 AND source != 'other'"))
-    assert_same_rows(loose.report_pages(), packed.report_pages().where("html IS NOT NULL"))
-    assert_same_rows(loose.weather_files(), packed.weather_files().where("length(content) > 0"))
-    assert_same_rows(loose.zone_files(), packed.zone_files().where("geojson IS NOT NULL"))
+    assert_same_rows(loose.load_files(), as_landed(packed.load_files().where("source != 'other'"), "content"))
+    assert_same_rows(loose.report_pages(), as_landed(packed.report_pages(), "html"))
+    assert_same_rows(loose.weather_files(), as_landed(packed.weather_files(), "content"))
+    assert_same_rows(loose.zone_files(), as_landed(packed.zone_files(), "geojson"))
     assert LandingFolder(spark, tmp_path / "nothing").load_files().isEmpty()
-
-    ingest_weather(loose.new_weather_files(), odd).awaitTermination()
-    ledger = odd.read("weather_ingest_ledger")
-    assert values(ledger, "file_id", "inserted_rows") == [(1, 2), (2, 1), (3, 1), (4, 1), (5, 0)]
+    assert_same_rows(reports.header_audit(odd, loose), reports.header_audit(odd, packed).where("source != 'other'"))
+
+    intake.read_reports(odd, loose.report_pages(), NOW, loose.stray_files("report"))
+    stray = (None, "off_layout", f"file:{tmp_path}/report/notes.txt")
+    skipped = values(odd.read("skipped_report"), "file_id", "reason", "path")
+    assert skipped == [stray, (10, "no_load", None), (11, "no_load", None)]
+
+    for file_id in (8, 9):
+        ingest_weather(loose.new_weather_files(), odd, landing=loose).awaitTermination()
+        land(f"weather/7/{file_id}/hourly_2025-01.csv", "no header")
+    ledger = values(odd.read("weather_ingest_ledger"), "file_id", "inserted_rows")
+    assert ledger == [(1, 2), (2, 1), (3, 1), (4, 1), (5, 0), (6, 0), (7, 0), (8, 0)]
+
+
+def test_flat_export_folders_account_for_every_file_and_record(warehouse_with, tmp_path, caplog):
+    loads = [(10, 500), (10, 501), (11, 5), (12, 502), (13, 503)]
+    hours = "".join(f"2025-01-10 {hour}:00,{load}\n" for hour, load in loads)
+    files = {
+        "north/a.csv": f"datetime,load\nsoon,500\n2024-12-31 23:00,500\n\n{hours}",
+        "north/b 2.csv": "Date,Load\n2025-01-10 11:00,600\n2025-01-10 14:00,601",
+        "north/c.csv": "",
+        "north/d.csv": "when,what\n",
+        "north/e.txt": "",
+        "north/old/f.csv": "datetime,load\n2025-01-09 10:00,500",
+        "south/a.csv": "",
+    }
+    for name, content in files.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(content)
+    stored = [(1, 1, t("2025-01-10 10:00"), 900.0)]
+    warehouse = warehouse_with(grid_areas=[(1, "North", None, "Etc/GMT+2")], stg_load=stored)
+    folders = {area_id: str(tmp_path / name) for area_id, name in enumerate(["north", "south", "missing"], 1)}
+
+    account, again = (import_export_folders(warehouse, folders, SeedOptions(NOW, date(2025, 1, 1))) for _ in range(2))
+    assert values(account, *account.columns) == [
+        (1, "a.csv", "ok", 7, 1, 1, 1, 1, 1, 2),
+        (1, "b 2.csv", "ok", 2, 0, 0, 1, 0, 0, 1),
+        (1, "c.csv", "empty", *[0] * 7),
+        (1, "d.csv", "no_columns", *[0] * 7),
+        (1, "e.txt", "ignored", *[0] * 7),
+        (2, "a.csv", "unknown_area", *[0] * 7),
+    ]
+    assert set(values(again, "inserted_rows")) == {0}
+    assert values(warehouse.read("stg_load").where("source = 'export'"), "load_mw") == [500, 503, 601]
+    assert values(warehouse.read("etl_watermark"), "site_id", "rows_inserted", "status") == [(1, 3, "SEEDED")]
+    assert "missing is missing" in caplog.text and "skipped 4 files" in caplog.text
 
 
 def test_a_feed_without_its_load_column_is_refused(odd):

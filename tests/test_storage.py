@@ -1,5 +1,6 @@
 """Tables: all-or-nothing writes, adoption of existing data, partition pruning and replays."""
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,6 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from gridcast.checkpoints import checkpoint_root
+from gridcast.jobs import maintenance
 from gridcast.storage.writes import insert_new, upsert_into
 from tests.builders import frame, t, values
 
@@ -79,6 +81,33 @@ def test_a_replayed_insert_stores_nothing_but_reports_the_same_rows(spark, wareh
     assert values(table.read(), "load_mw") == [500, 600, 700]
 
 
+def test_a_named_batch_is_remembered_after_others(spark, warehouse_with):
+    warehouse = warehouse_with()
+    batches = [("a", 1), ("b", 2), ("none", 0), ("a", 7), ("none", 7)]
+    counts = [warehouse.table("numbers").append_once(spark.range(size), "job", token).count for token, size in batches]
+    assert counts == [1, 2, 0, 1, 0] and warehouse.read("numbers").count() == 3
+
+
+def test_after_compaction_old_versions_can_go(spark, warehouse_with):
+    warehouse = warehouse_with()
+    table = warehouse.table("stg_load")
+    for area_id, time in enumerate([FEBRUARY, JANUARY, JANUARY, LATER_IN_JANUARY]):
+        table.append(loads(spark, (area_id, time, 500.0)))
+    before = values(table.read(), "load_id", "area_id")
+    assert values(maintenance.tidy(warehouse, "stg_load", keep_versions=2), "folder") == []
+    assert warehouse.table("stg_load").only_appended_since(0)
+
+    expired = values(maintenance.tidy(warehouse, "stg_load", keep_versions=1), "folder")
+    assert [Path(folder).name for folder in expired] == ["v00000002", "v00000003", "v00000004"]
+    for folder in expired:
+        shutil.rmtree(folder)
+    table = warehouse.table("stg_load")
+    assert values(table.read(), "load_id", "area_id") == before and len(table.read().inputFiles()) == 2
+    assert table.only_appended_since(4) and not table.only_appended_since(1)
+    with pytest.raises(FileNotFoundError, match="lost versions"):
+        table.appended_since(1)
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -1,6 +1,7 @@
 """Streams reach the batch result whatever the batches, across restarts, and when a batch is replayed."""
 
 import random
+from itertools import starmap
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -17,7 +18,7 @@ from gridcast.storage.warehouse import Warehouse
 from gridcast.storage.writes import VERSION_STAMPS
 from gridcast.streaming import derived, ingest, publish
 from gridcast.streaming.live_tail import LiveTail
-from tests.builders import HOUR, arrow_table, frame, values
+from tests.builders import HOUR, arrow_table, frame, partitions_of, values
 from tests.compare import assert_same_rows, run_sql
 
 
@@ -159,6 +160,26 @@ def test_a_day_disappears_when_its_only_pair_is_overruled(deliveries, odd):
     assert odd.table("daily_forecast_errors").version == 2 and odd.read("daily_forecast_errors").isEmpty()
 
 
+@pytest.mark.parametrize("table", ["hourly_load", "daily_forecast_errors"])
+def test_a_late_row_rewrites_only_its_areas_bucket(deliveries, odd, table):
+    def start():
+        if table == "hourly_load":
+            return derived.keep_hourly_load(deliveries.stream("load_feed"), odd)
+        return track_errors(deliveries, odd)
+
+    time = CLIENT_CONNECTS_AT
+    batches = [[(area_id, area_id, time) for area_id in range(1, 13)], [(99, 1, time - HOUR)]]
+    rows = {
+        "load_feed": lambda number, area_id, at: (number, area_id, "report", str(at), "900", time),
+        "model_predictions": lambda number, area_id, at: (number, area_id, at, 900.0, None, None, "H1", None, time),
+        "stg_load": lambda number, area_id, at: (number, area_id, at + 24 * HOUR, 950.0),
+    }
+    parts = {name: [arrow_table(name, starmap(row, batch)) for batch in batches] for name, row in rows.items()}
+    deliveries.feed(start, crash=False, **parts)
+    files = odd.read(table).inputFiles()
+    assert len(partitions_of(files)) == 4 and len(partitions_of(file for file in files if "v00000002" in file)) == 1
+
+
 def polled_one_by_one(rows, connected, polls):
     """The messages of a client that really polls every 30 seconds."""
 
@@ -190,6 +211,18 @@ def test_live_tail_equals_polling_one_by_one(deliveries, odd):
     assert values(tail.messages(), "message_type", "load_id", "sent_at") == expected
 
 
+@pytest.mark.parametrize(("count", "cuts"), [(1, ()), (2, ()), (4, (1, 2, 3))])
+def test_the_first_poll_sends_all_its_rows_wherever_batches_end(deliveries, odd, count, cuts):
+    connected, second = CLIENT_CONNECTS_AT, HOUR / 3600
+    times = [(7200, -60), (10, 20), (15, 25), (9000, 45)][:count]
+    rows = [(dated, 1, connected + dated * second, 700.0, None, connected + seen * second) for dated, seen in times]
+    tail, parts = LiveTail(odd, connected), cut(arrow_table("stg_load", rows), *cuts)
+    deliveries.feed(lambda: tail.start(deliveries.stream("stg_load")), crash=False, stg_load=parts)
+    tail.flush()
+    messages = values(tail.messages(), "message_type", "load_id", "sent_at")
+    assert messages == sorted(polled_one_by_one(rows, connected, 2)) and len(messages) == count + 1
+
+
 def test_a_row_that_misses_its_poll_joins_the_open_one(deliveries, odd):
     connected, tail = CLIENT_CONNECTS_AT, LiveTail(odd, CLIENT_CONNECTS_AT)
     on_time = [(1, 1, connected + HOUR, 700.0, None, connected + HOUR)]

@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from gridcast.jobs import forecasting, nightly
+from gridcast.jobs import fact, forecasting, nightly, registry
 from gridcast.jobs.training import TrainingOptions, backtest, train
 from gridcast.models.catalog import FOREST, LEARNERS
 from gridcast.models.ensembles import TreeLearner
@@ -14,7 +14,7 @@ from gridcast.models.evaluation import FEATURE_SETS
 from gridcast.queries import training
 from gridcast.queries.features_sql import FEATURE_MATRIX, SUPERVISED_FRAME
 from gridcast.storage.warehouse import Warehouse
-from tests.builders import NOW, daily_cycle, t, values, write_snapshot
+from tests.builders import NOW, daily_cycle, frame, t, values, write_snapshot
 from tests.by_hand import least_squares, rmse
 from tests.compare import assert_same_rows, run_sql
 from tests.odd_rows import odd_tables
@@ -23,6 +23,8 @@ AWKWARD, STUCK, REGULAR = 1, 2, 4
 MODEL = ["area_id", "forecast_horizon"]
 ROW = [*MODEL, "datetime"]
 QUERIES = (
+    training.release_model_versions,
+    training.saved_model_inventory,
     training.files_to_forecasts,
     training.score_saved_models,
     training.retrain_holdout_forecast,
@@ -183,9 +185,10 @@ def test_no_load_from_its_start_on_reaches_a_backtests_model(warehouse_with):
 def test_runs_are_logged_once_and_models_replaced(spark, data_dir):
     warehouse, later = Warehouse.over(spark, data_dir), t("2025-01-21 04:00")
     plain = TrainingOptions("linear", ["h1", "H2"], use_weather=False, use_rolling=True)
-    logged = [train(warehouse, NOW, plain).logged.count() for _ in range(2)]
+    other = TrainingOptions("linear", ["H2"], use_weather=False)
+    first, second, repeated = (train(warehouse, NOW, options).logged.count() for options in (plain, other, plain))
     new_rows = warehouse.table("model_predictions").appended_since(0)
-    assert logged == [new_rows.count()] * 2
+    assert repeated == first and new_rows.count() == first + second
     described = ("model_version", "model_algorithm", "use_weather", "use_rolling", "is_backtest", "model_run_at")
     assert set(values(new_rows, *described)) == {("v2.0", "linear", False, False, False, NOW)}
     assert values(warehouse.read("untrained_areas"), "area_id", "readings") == [(3, 4), (5, 1), (6, 1)]
@@ -208,7 +211,7 @@ def test_nightly_models_forecast_with_their_saved_scaling(warehouse_with):
 
 
 def test_a_model_fitted_across_the_cluster_is_saved_and_forecasts_like_the_others(warehouse_with, monkeypatch):
-    monkeypatch.setitem(LEARNERS, "random_forest", TreeLearner(FOREST, max_task_rows=400))
+    monkeypatch.setitem(LEARNERS, "random_forest", TreeLearner(FOREST._replace(trees=10), block_rows=400))
     series = {1: daily_cycle(1, t("2024-12-01"), 624), 2: daily_cycle(2, t("2024-12-01"), 456)}
     warehouse = warehouse_with(stg_load=[row for rows in series.values() for row in rows[:-24]])
     train(warehouse, NOW, TrainingOptions("random_forest", ["H1"], min_readings=400))
@@ -218,6 +221,70 @@ def test_a_model_fitted_across_the_cluster_is_saved_and_forecasts_like_the_other
         assert rmse([row[3] for row in rows[-24:]], predicted) < 30
 
 
+def test_training_and_forecasts_see_readings_stored_after_the_fact_was_built(spark, warehouse_with):
+    load = daily_cycle(1, t("2024-12-01"), 400)
+    warehouse = warehouse_with(stg_load=load[:200])
+    fact.build(warehouse)
+    warehouse.table("stg_load").append(frame(spark, "stg_load", load[200:300]))
+    assert train(warehouse, NOW, TrainingOptions("linear", ["H1"], min_readings=100)).logged.count() == 300 - 24
+    warehouse.table("stg_load").append(frame(spark, "stg_load", load[300:350]))
+    ahead = forecasting.forecast_ahead(warehouse, NOW, "linear", min_readings=100)
+    assert values(ahead, "datetime") == [row[2] for row in load[326:350]]
+    warehouse.table("stg_load").append(frame(spark, "stg_load", load[350:]))
+    assert nightly.predictor_rows(warehouse, NOW, ["H1"], 100).count() == 400
+
+
+def test_the_inventory_lists_saved_and_lacking_models(spark, results, data_dir):
+    found = results[training.saved_model_inventory]
+    assert len(found) == 4 * 3 and (found.has_model == (found.area_id != 3)).all()
+    assert (found.has_model == (found.readings >= 1000)).all() and (found.model_count == 3 * found.has_model).all()
+    assert found.loc[:, "artifact_name":].notna().eq(found.has_model, axis=0).all(axis=None)
+    saved = found[found.has_model].set_index(MODEL).sort_index()
+    assert (saved.size_bytes > 0).all() and saved.artifact_name.nunique() == 3
+    np.testing.assert_allclose(saved.run_rmse, results[training.train_boosted_forecast].groupby(MODEL).run_rmse.first())
+    assert values(forecasting.inventory(Warehouse.over(spark, data_dir), NOW), "has_model") == [False] * 12
+
+
+def test_the_better_of_two_released_versions_is_served(results):
+    found = results[training.release_model_versions].set_index(MODEL).sort_index()
+    for number, query in enumerate([training.retrain_holdout_forecast, training.train_boosted_forecast], 1):
+        np.testing.assert_allclose(found[f"rmse_v{number}"], results[query].groupby(MODEL).run_rmse.first())
+    np.testing.assert_allclose(found.served_rmse, np.minimum(found.rmse_v1, found.rmse_v2))
+    assert list(found.active_version) == list(np.where(found.rmse_v2 > found.rmse_v1, "v1.0", "v2.0"))
+    assert found.active_version.nunique() == 2 and (found.stored_versions == 2).all()
+
+
+def test_a_stopped_release_serves_the_old_version_and_a_rollback_only_its_own_model(spark, data_dir, monkeypatch):
+    def served():
+        return values(registry.active_models(warehouse), "area_id", "model_version", "use_weather")
+
+    warehouse = Warehouse.over(spark, data_dir)
+    train(warehouse, NOW, TrainingOptions("linear", ["H1"], use_weather=False))
+    registry.release(warehouse, NOW, "linear", "old")
+    train(warehouse, NOW, TrainingOptions("linear", ["H1"]))
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(registry, "upsert_into", None)
+        registry.release(warehouse, NOW, "linear", "new")
+    assert served() == [(area_id, "old", False) for area_id in (AWKWARD, STUCK, REGULAR)]
+
+    registry.release(warehouse, NOW, "linear", "new")
+    stuck = frame(spark, "area_id bigint, forecast_horizon string", [(STUCK, "H1")])
+    assert [registry.roll_back(warehouse, NOW, stuck).count() for _ in range(2)] == [1, 0]
+    assert served() == [(AWKWARD, "new", True), (STUCK, "old", False), (REGULAR, "new", True)]
+    history = values(warehouse.read(registry.RELEASES).join(stuck, MODEL), "release_id", "action", "to_version")
+    assert [event[1:] for event in history] == [("activate", "old"), ("activate", "new"), ("rollback", "old")]
+    assert registry.forecast_active(warehouse, NOW).where("model_version = 'old'").count() == 24
+
+
+@pytest.mark.parametrize("query", [training.train_boosted_forecast, training.retrain_holdout_forecast])
+def test_most_sample_areas_beat_their_mean_by_a_tenth(spark, medium_dir, query):
+    labelled = run_sql(SUPERVISED_FRAME, medium_dir).to_pandas()
+    labelled = labelled.join(labelled[labelled.is_train].groupby(MODEL).target_load.mean().rename("mean"), MODEL)
+    by_mean = labelled[~labelled.is_train].eval("error = (target_load - mean) ** 2").groupby(MODEL).error.mean() ** 0.5
+    errors = query(spark, medium_dir).select(*MODEL, "run_rmse").distinct().toPandas().set_index(MODEL).run_rmse
+    assert len(errors) == len(by_mean) and ((errors / by_mean < 0.9).groupby("forecast_horizon").mean() >= 0.5).all()
+
+
 def test_empty_tables_train_nothing(spark, empty_dir, results):
     for query, found in run_all(spark, empty_dir).items():
         assert found.empty and list(found.columns) == list(results[query].columns)
