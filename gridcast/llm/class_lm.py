@@ -4,14 +4,18 @@
 
 Tokens are the words between ASCII white space, with A to Z in lower case, and one end per text,
 which also serves as the context of the first word. Every training token is counted, and every word
-has its own emission probability. For clustering, a frequent word is a *unit* of its own; the others,
-too rare to be placed by their own contexts, move together with all words that end like them. That
-also gives unseen words a class, and bounds the table of unit bigrams by the settings alone.
+has its own emission probability. Classes are found by exchange clustering, in two phases:
+
+1. On *units*: the most frequent words, and the other words pooled by their endings. The settings
+   alone bound the table of unit bigrams, so these moves are made strictly one after the other.
+2. On every other word that occurs often enough to be placed by its own neighbours, however many
+   there are. Spark sums each word's neighbours by class and moves all of them side by side, as in
+   Uszkoreit and Brants (2008). Rarer and unseen words keep the class of their ending.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -24,15 +28,19 @@ from pyspark.sql import functions as F
 
 from gridcast.checkpoints import materialize, materialize_measured
 from gridcast.llm import word_blocks
-from gridcast.llm.exchange import class_bigrams, exchange_classes
+from gridcast.llm.arrays import offsets_of, runs
 from gridcast.llm.documents import bytes_of, id_of
+from gridcast.llm.exchange import class_bigrams, exchange_classes, move
 from gridcast.llm.texts import Words, ascii_lower, binary_array, flat_bytes, plain_words, sums_per_text
 from gridcast.llm.word_blocks import Block
+from gridcast.operators.balance import shuffle_partitions
 
 END = b""
 ENDING_BYTES = 3
 PSEUDO_COUNT = 0.5
 
+_PAIR_SCHEMA = "pair long, count long"
+_NEIGHBOUR_SCHEMA = "word binary, old long, neighbours array<struct<cell: short, count: int>>"
 _SCORE_SCHEMA = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -43,7 +51,9 @@ class Settings:
     classes: int = 48
     words: int = 1500
     endings: int = 500
-    sweeps: int = 8
+    unit_sweeps: int = 8
+    word_sweeps: int = 1
+    min_count: int = 20
 
 
 class Units(NamedTuple):
@@ -62,20 +72,37 @@ class Units(NamedTuple):
 
 
 class Classes(NamedTuple):
-    """The bounded part of a model. A word's emission is its count plus a half, over its class's ``mass``."""
+    """The bounded part of a model: each unit's class, the class bigram counts and each class's distinct words."""
 
     units: Units
     class_of: np.ndarray
-    transitions: np.ndarray
-    mass: np.ndarray
-    tokens: int
-    distinct: int
+    bigrams: np.ndarray
+    sizes: np.ndarray
+
+    @property
+    def tokens(self) -> int:
+        return int(self.bigrams.sum())
+
+    @property
+    def mass(self) -> np.ndarray:
+        """A word's emission is its count plus a half, over this. Each class keeps one half for unseen words."""
+        return self.bigrams.sum(axis=0) + PSEUDO_COUNT * (self.sizes + 1)
+
+    @property
+    def transitions(self) -> np.ndarray:
+        """The probability of each class after each class, smoothed towards the classes' overall shares."""
+        smoothed = self.bigrams + len(self.sizes) * self.mass / self.mass.sum()
+        return smoothed / smoothed.sum(axis=1, keepdims=True)
+
+    def of(self, words: pa.Array, own_classes: pa.Array) -> np.ndarray:
+        """Each word's own class where it has one, and else that of its unit."""
+        return pc.coalesce(own_classes, self.class_of[self.units.of(words)]).to_numpy().astype(np.int32)
 
 
 class Model(NamedTuple):
-    """``counts`` has a row of ``word`` and ``count`` for every distinct training token."""
+    """``words`` has a row per distinct training token: ``word``, ``count`` and, if it has moved, ``own_class``."""
 
-    counts: DataFrame
+    words: DataFrame
     classes: Classes
 
 
@@ -89,23 +116,18 @@ def tokenize(documents: DataFrame, held_out: Column | None = None) -> DataFrame:
 def fit(corpus: DataFrame, settings: Settings = Settings()) -> Model:
     """Learn from all documents of a tokenized corpus that aren't held out. Equal counts rank by their bytes."""
     counted = word_blocks.map_blocks(corpus, _word_counts, "word binary, count long")
-    counts, total = materialize_measured(
-        counted.groupBy("word").agg(F.sum("count").alias("count")), tokens=F.sum("count"), distinct=F.count("*")
-    )
+    counts = counted.groupBy("word").agg(F.sum("count").alias("count"))
+    counts, total = materialize_measured(counts, distinct=F.count("*"))
     units, distinct = _units(counts, settings, total["distinct"])
+    pairs = word_blocks.map_blocks(corpus, lambda block: _pairs(block, units.of(block.vocabulary)), _PAIR_SCHEMA)
+    bigrams = _summed_pairs(pairs, units.size)
 
-    pairs = word_blocks.map_blocks(corpus, partial(_pair_counts, units), "pair long, count long")
-    pairs = pairs.groupBy("pair").agg(F.sum("count").alias("count")).toArrow()
-    bigrams = np.zeros((units.size, units.size))
-    bigrams.flat[pairs["pair"].to_numpy()] = pairs["count"].to_numpy()
-
-    class_of = exchange_classes(bigrams, settings.classes, settings.sweeps)
-    table = class_bigrams(bigrams, class_of, settings.classes)
-    # Each class keeps one pseudo-count for unseen words. Transitions lean on the classes' overall shares.
-    mass = table.sum(axis=0) + PSEUDO_COUNT * (np.bincount(class_of, distinct, settings.classes) + 1)
-    smoothed = table + settings.classes * mass / mass.sum()
-    transitions = smoothed / smoothed.sum(axis=1, keepdims=True)
-    return Model(counts, Classes(units, class_of, transitions, mass, total["tokens"] or 0, total["distinct"]))
+    class_of = exchange_classes(bigrams, settings.classes, settings.unit_sweeps)
+    table, sizes = class_bigrams(bigrams, class_of, settings.classes), np.bincount(class_of, distinct, settings.classes)
+    model = Model(counts.withColumn("own_class", F.lit(None).cast("long")), Classes(units, class_of, table, sizes))
+    for _ in range(settings.word_sweeps):
+        model = _with_words_exchanged(corpus, model, settings.min_count)
+    return model
 
 
 def score(corpus: DataFrame, model: Model) -> DataFrame:
@@ -114,14 +136,51 @@ def score(corpus: DataFrame, model: Model) -> DataFrame:
     ``score`` is the text's log10 probability and ``perplexity`` its inverse per token. ``base_score``
     is the log10 probability under add-half unigrams, and ``n_known`` counts the ``n_tokens`` seen in
     training. A null or empty text is one end token. Ids are only passed on, and repeated rows each
-    count and score. No rows give no rows, and a model of no tokens is uniform over its classes.
+    count and score. Other columns are ignored, no rows give no rows, and a model of no tokens is
+    uniform over its classes.
     """
-    asked = word_blocks.questions(corpus).join(model.counts, "word", "left")
-    answers = asked.select("slot", F.coalesce("count", F.lit(0)).alias("count"))
-    scored = word_blocks.with_answers(corpus, answers, partial(_scores, model.classes), _SCORE_SCHEMA)
+    scored = word_blocks.with_answers(corpus, _answers(corpus, model), partial(_scores, model.classes), _SCORE_SCHEMA)
     return scored.withColumn("perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")))
 
 
+def _answers(corpus: DataFrame, model: Model) -> DataFrame:
+    asked = word_blocks.questions(corpus).join(model.words, "word", "left")
+    return asked.select("slot", F.coalesce("count", F.lit(0)).alias("count"), "own_class")
+
+
+def _with_words_exchanged(corpus: DataFrame, model: Model, min_count: int) -> Model:
+    """Move each word to the class that is best while all others stay, then count the class bigrams again."""
+    classes = model.classes
+    neighbours = partial(_neighbours, classes, min_count)
+    seen = word_blocks.with_answers(corpus, _answers(corpus, model), neighbours, _NEIGHBOUR_SCHEMA)
+    by_word = seen.repartition(shuffle_partitions(corpus.sparkSession), "word")
+    cells = by_word.select("word", "old", F.inline("neighbours"))
+    summed = cells.groupBy("word", "old", "cell").agg(F.sum("count").alias("count"))
+    summed = summed.groupBy("word", "old").agg(F.collect_list(F.struct("cell", "count")).alias("neighbours"))
+    moves = materialize(summed.mapInArrow(partial(_moves, classes.bigrams), "word binary, old long, new long"))
+
+    sizes = classes.sizes.copy()
+    for old, new, count in (flows := moves.groupBy("old", "new").count().collect()):
+        sizes[[old, new]] += -count, count
+    if not flows:
+        return model
+    words = model.words.join(moves, "word", "left").selectExpr("word", "count", "coalesce(new, own_class) AS own_class")
+    model = model._replace(words=materialize(words))
+
+    def class_pairs(block: Block, answers: pa.Table) -> list[pa.RecordBatch]:
+        return [_pairs(block, classes.of(block.vocabulary, answers["own_class"]))]
+
+    pairs = word_blocks.with_answers(corpus, _answers(corpus, model), class_pairs, _PAIR_SCHEMA)
+    return model._replace(classes=classes._replace(bigrams=_summed_pairs(pairs, len(sizes)), sizes=sizes))
+
+
+def _summed_pairs(pairs: DataFrame, size: int) -> np.ndarray:
+    summed = pairs.groupBy("pair").agg(F.sum("count").alias("count")).toArrow()
+    table = np.zeros((size, size))
+    table[np.divmod(summed["pair"].to_numpy(), 1 << 16)] = summed["count"].to_numpy()
+    return table
+
+
 def _units(counts: DataFrame, settings: Settings, distinct: int) -> tuple[Units, np.ndarray]:
     """Choose the units, and count the distinct words of each."""
     words = counts.where(F.length("word") > 0)
@@ -153,16 +212,50 @@ def _word_counts(block: Block) -> pa.RecordBatch:
     return pa.record_batch({"word": block.vocabulary, "count": counts}).filter(counts > 0)
 
 
-def _pair_counts(units: Units, block: Block) -> pa.RecordBatch:
-    """Every text closes with the end token, so in the rolled stream it also precedes every text."""
-    stream = units.of(block.vocabulary).astype(np.uint32)[_training_codes(block)]
-    pairs, counts = np.unique(np.roll(stream, 1) * units.size + stream, return_counts=True)
+def _pairs(block: Block, labels: np.ndarray) -> pa.RecordBatch:
+    """Count the labels of adjacent words. Every text closes with an end, so rolling puts one before it too."""
+    stream = labels.astype(np.uint32)[_training_codes(block)]
+    pairs, counts = np.unique((np.roll(stream, 1) << 16) + stream, return_counts=True)
     return pa.record_batch({"pair": pairs.astype(np.int64), "count": counts})
 
 
+def _neighbours(classes: Classes, min_count: int, block: Block, answers: pa.Table) -> Iterator[pa.RecordBatch]:
+    """For each word that may move, cells that count: the classes after it, those ahead of it, and its loops."""
+    class_of, size = classes.of(block.vocabulary, answers["own_class"]), len(classes.sizes)
+    is_pooled = classes.units.of(block.vocabulary) >= len(classes.units.words)
+    codes = _training_codes(block)
+    wanted = (is_pooled & (answers["count"].to_numpy() >= min_count))[codes]
+    own = codes[wanted]
+    for side, step in enumerate((-1, 1)):
+        other = np.roll(codes, step)[wanted]
+        cell = np.where(other == own, 2 * size + side, side * size + class_of[other])
+        keys, counts = np.unique((own.astype(np.int64) << 16) + cell, return_counts=True)
+        firsts, lengths = runs(keys >> 16)
+        words = keys[firsts] >> 16
+        cells = pa.StructArray.from_arrays([keys.astype(np.int16), counts.astype(np.int32)], ["cell", "count"])
+        yield pa.record_batch(
+            {
+                "word": block.vocabulary.take(words),
+                "old": class_of[words].astype(np.int64),
+                "neighbours": pa.ListArray.from_arrays(offsets_of(lengths), cells),
+            }
+        )
+
+
+def _moves(bigrams: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    size = len(bigrams)
+    for words in batches:
+        cell, count = (column.to_numpy() for column in words["neighbours"].flatten().flatten())
+        seen = np.zeros((len(words), 2 * size + 2))
+        seen[pc.list_parent_indices(words["neighbours"]).to_numpy(), cell] = count
+        old = words["old"].to_numpy()
+        new = [move(bigrams.copy(), own, row[:size], row[size:-2], row[-1]) for own, row in zip(old, seen)]
+        yield words.select(["word", "old"]).append_column("new", pa.array(new, pa.int64())).filter(old != new)
+
+
 def _scores(classes: Classes, block: Block, answers: pa.Table) -> Iterator[pa.RecordBatch]:
-    counts, class_of = answers["count"].to_numpy(), classes.class_of[classes.units.of(block.vocabulary)]
-    unigram = np.log10((counts + PSEUDO_COUNT) / (classes.tokens + PSEUDO_COUNT * (classes.distinct + 1)))
+    counts, class_of = answers["count"].to_numpy(), classes.of(block.vocabulary, answers["own_class"])
+    unigram = np.log10((counts + PSEUDO_COUNT) / (classes.tokens + PSEUDO_COUNT * (classes.sizes.sum() + 1)))
     emission, transition = np.log10((counts + PSEUDO_COUNT) / classes.mass[class_of]), np.log10(classes.transitions)
     for rows, codes, offsets in block.slices():
         stream = class_of[codes]

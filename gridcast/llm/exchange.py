@@ -30,16 +30,25 @@ def exchange_classes(bigrams: np.ndarray, classes: int, sweeps: int) -> np.ndarr
             after, ahead = (np.bincount(class_of, counts, classes) for counts in (bigrams[unit], bigrams[:, unit]))
             after[old] -= loops
             ahead[old] -= loops
-            _add(table, old, -after, -ahead, -loops)
-            gains = _gains(table, after, ahead, loops)
-            best = 1 + gains[1:].argmax()
-            class_of[unit] = best if gains[best] > gains[old] + 1e-6 else old
-            _add(table, class_of[unit], after, ahead, loops)
+            class_of[unit] = move(table, old, after, ahead, loops)
         if np.array_equal(before, class_of):
             break
     return class_of
 
 
+def move(table: np.ndarray, old: int, after: np.ndarray, ahead: np.ndarray, loops: float) -> int:
+    """Move a unit from class ``old`` to its best one, which is returned, and update the class bigrams.
+
+    The unit follows itself ``loops`` times. ``after`` and ``ahead`` count its other neighbours by class.
+    """
+    _add(table, old, -after, -ahead, -loops)
+    gains = _gains(table, after, ahead, loops)
+    best = 1 + int(gains[1:].argmax())
+    new = best if gains[best] > gains[old] + 1e-6 else old
+    _add(table, new, after, ahead, loops)
+    return new
+
+
 def _add(table: np.ndarray, target: int, after: np.ndarray, ahead: np.ndarray, loops: float) -> None:
     table[target] += after
     table[:, target] += ahead

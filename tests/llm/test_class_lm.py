@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridcast.llm import class_lm, queries
+from gridcast.llm.class_lm import Settings
 from gridcast.llm.exchange import class_bigrams, exchange_classes
 from tests.llm.corpus import frame, odd_rows, with_clashing_columns
 
@@ -31,13 +32,18 @@ def log_likelihood(bigrams, class_of, classes):
     return cells - rows - columns
 
 
-def by_brute_force(training, texts, classes):
+def classes_of(words, model):
+    own = dict(model.words.select("word", "own_class").collect())
+    return model.classes.of(pa.array(words), pa.array(map(own.get, words), pa.int64()))
+
+
+def by_brute_force(training, texts, model):
     """Tokens, known tokens, base score and score of each text. Only the words' classes come from the model."""
     words = sorted({word for text in texts for word in tokens(text)})
-    class_of = dict(zip(words, classes.class_of[classes.units.of(pa.array(words))]))
+    class_of = dict(zip(words, classes_of(words, model)))
     counts = Counter(word for text in training for word in tokens(text))
     pairs = Counter((class_of[a], class_of[b]) for text in training for a, b in pairwise([b"", *tokens(text)]))
-    size, total = len(classes.mass), counts.total() + 0.5 * (len(counts) + 1)
+    size, total = len(model.classes.sizes), counts.total() + 0.5 * (len(counts) + 1)
     mass = [0.5 + sum(n + 0.5 for word, n in counts.items() if class_of[word] == c) for c in range(size)]
     contexts = [sum(pairs[c, d] for d in range(size)) for c in range(size)]
 
@@ -68,9 +74,12 @@ def test_no_single_move_improves_the_exchanged_classes():
             assert log_likelihood(bigrams, np.where(np.arange(14) == unit, target, class_of), 5) <= reached + 1e-5
 
 
-def test_classes_find_parts_of_speech_and_prefer_their_order(spark):
-    model = class_lm.fit(class_lm.tokenize(frame(spark, [(n, sentences(n, 10)) for n in range(40)])), class_lm.Settings(5))
-    found = [set(model.classes.class_of[model.classes.units.of(pa.array(words, pa.binary()))]) for words in PARTS_OF_SPEECH]
+@pytest.mark.parametrize("settings", [Settings(classes=5), Settings(classes=5, words=10, endings=0)])
+def test_classes_find_parts_of_speech_and_prefer_their_order(spark, settings):
+    """With only ten units, a rare verb shares a pool with two nouns and has to leave it on its own."""
+    rows = [(n, f"{sentences(n, 10).replace('hunts', 'eats')} a cat hunts now") for n in range(40)]
+    model = class_lm.fit(class_lm.tokenize(frame(spark, rows)), settings)
+    found = [set(classes_of([word.encode() for word in words], model)) for words in PARTS_OF_SPEECH]
     assert sorted(map(list, found)) == [[1], [2], [3], [4]]
 
     text = sentences("unseen", 5)
@@ -83,9 +92,10 @@ def test_classes_find_parts_of_speech_and_prefer_their_order(spark):
 def test_odd_rows_score_as_by_brute_force(spark):
     rows = odd_rows()
     corpus = class_lm.tokenize(with_clashing_columns(frame(spark, rows)), F.col("doc_id").isin(1, 3, 8))
-    model = class_lm.fit(corpus, class_lm.Settings(classes=6, words=50, endings=10))
+    model = class_lm.fit(corpus, Settings(classes=6, words=50, endings=10))
     found = class_lm.score(corpus, model).select("n_tokens", "n_known", "base_score", "score").collect()
-    expected = by_brute_force([row[1] for row in rows if row[0] not in (1, 3, 8)], [row[1] for row in rows], model.classes)
+    expected = by_brute_force([row[1] for row in rows if row[0] not in (1, 3, 8)], [row[1] for row in rows], model)
+    assert not model.words.where("own_class IS NOT NULL").isEmpty()
     np.testing.assert_allclose(sorted(map(tuple, found)), expected, rtol=1e-9)
 
 
@@ -101,5 +111,6 @@ def test_held_out_sample_documents_score_above_the_unigram_base(spark, small_dir
     rows = queries.document_perplexity(spark, small_dir).collect()
     held_out = [row for row in rows if row.held_out]
     assert {row.doc_id for row in held_out} == {n for n in texts if zlib.crc32(str(n).encode()) % 5 == 1}
-    assert {row.train_tokens for row in rows} == {sum(len(tokens(texts[row.doc_id])) for row in rows if not row.held_out)}
+    train_tokens = sum(len(tokens(texts[row.doc_id])) for row in rows if not row.held_out)
+    assert {row.train_tokens for row in rows} == {train_tokens}
     assert sum(row.score for row in held_out) > 0.97 * sum(row.base_score for row in held_out)
