@@ -1,12 +1,15 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage is a function of ``(spark, docs, sf_dir)`` and works on all that its predecessor kept.
-All but the last return the columns that they were given, extra ones included, and every stage
-turns an empty table into an empty table.
+All but the last return the columns that they were given, extra ones of any name included. Every
+stage reads texts of any length whole, accepts null or repeated ids, and turns no rows into no rows.
+
+Run it as ``spark-submit corpus_pipeline.py DATA_DIR WORK_DIR``.
 """
 
 from __future__ import annotations
 
+import argparse
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +18,7 @@ from gridcast.checkpoints import scratch_folder
 from gridcast.llm import exact_dedup, language_id, near_dedup, repeated_passages
 from gridcast.llm.queries import pack_for_training, piece_summary, read_table
 from gridcast.operators.balance import spread
-from gridcast.session import enable_skew_handling
+from gridcast.session import build_session, enable_skew_handling
 from gridcast.storage.files import Files
 
 
@@ -78,3 +81,11 @@ def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFr
             files.rename(pending, path)
         docs = spark.read.parquet(path)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data_dir", help="folder that holds documents.parquet")
+    parser.add_argument("work_dir", help="shared folder for the stages' results; the last is named packing")
+    folders = parser.parse_args()
+    run(build_session(), folders.data_dir, folders.work_dir)

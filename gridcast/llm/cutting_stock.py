@@ -30,7 +30,9 @@ def best_fills(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> tuple[np
     return value, patterns
 
 
-def relaxed_plan(sizes: np.ndarray, demand: np.ndarray, capacity: int, gap: float = GAP) -> tuple[np.ndarray, np.ndarray]:
+def relaxed_plan(
+    sizes: np.ndarray, demand: np.ndarray, capacity: int, gap: float = GAP
+) -> tuple[np.ndarray, np.ndarray]:
     """Patterns, one per row, and fractional numbers of bins that meet the demand with the fewest bins.
 
     This is the revised simplex method with one basic pattern per size. Each round prices the sizes

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.checkpoints import materialize
@@ -58,7 +58,8 @@ def near_vector_components(embeddings: DataFrame, settings: Settings = Settings(
 
     A row links with nothing if its label is null, or its vector is null, empty, zero, or holds a null
     or non-finite value. Vectors of different lengths never link. Identical vectors, repeated rows
-    among them, always do. A null id names a component only if it has no other. No rows give no rows.
+    among them, always do. A null id names a component only if it has no other. Other columns are
+    ignored, and no rows give no rows.
     """
     vector = embeddings["embedding"]
     usable = F.forall(vector, lambda x: F.abs(x) < float("inf")) & F.exists(vector, lambda x: x != 0)
@@ -89,31 +90,53 @@ def _links(points: DataFrame, settings: Settings) -> DataFrame:
         lambda batches: _keyed(batches, settings), "node long, group string, tie long, pass int, key long"
     )
     entries = ranked(materialize(keyed), "pass", "group", "key", "tie")
+    crowded = materialize(_crowd_members(entries, settings))
+    by_pass = crowded.groupBy("node").agg(F.map_from_entries(F.collect_list(F.struct("pass", "crowd"))).alias("crowds"))
+    vectors = points.join(by_pass, "node", "left").select("node", "copies", "embedding", "crowds")
+    return _by_windows(entries, vectors, settings).union(_by_crowds(crowded, vectors, settings))
+
 
+def _crowd_members(entries: DataFrame, settings: Settings) -> DataFrame:
     run = ["pass", "group", "prefix"]
     in_runs = entries.withColumn("prefix", F.shiftright("key", KEY_BITS - settings.prefix_bits))
     crowds = in_runs.groupBy(*run).count().where(F.col("count") > settings.window + 1)
     crowds = lookup(crowds.withColumn("crowd", F.monotonically_increasing_id()))
-    crowded = materialize(in_runs.join(crowds, run).select("node", "pass", "crowd", "count"))
-    # Per pass, a vector's crowd, or a number that no other vector has.
-    by_pass = crowded.groupBy("node").agg(F.map_from_entries(F.collect_list(F.struct("pass", "crowd"))).alias("crowds"))
-    crowd_ids = F.expr(f"transform(sequence(0, {settings.passes - 1}), p -> coalesce(try_element_at(crowds, p), ~node))")
-    vectors = points.join(by_pass, "node", "left").select("node", "copies", "embedding", "crowds")
-
-    stretch = F.array_distinct(F.array(*(F.expr(f"(rank - {back}) DIV {ROWS_PER_STRETCH}") for back in (0, settings.window))))
-    stretches = entries.select("node", "pass", "group", "rank", F.explode(stretch).alias("stretch")).join(vectors, "node")
-    pairs = stretches.repartition("stretch").withColumn("crowds", crowd_ids).groupBy("stretch").applyInArrow(
-        lambda rows: _window_pairs(rows, settings), ", ".join(f"{name} long" for name in _PAIR_COLUMNS)
+    return in_runs.join(crowds, run).select("node", "pass", "crowd", "count")
+
+
+def _by_windows(entries: DataFrame, vectors: DataFrame, settings: Settings) -> DataFrame:
+    """Cut the sorted order into stretches that overlap by a window, and unite the pairs found in them."""
+    reached = (F.expr(f"(rank - {back}) DIV {ROWS_PER_STRETCH}") for back in (0, settings.window))
+    placed = entries.withColumn("stretch", F.explode(F.array_distinct(F.array(*reached)))).drop("key", "tie")
+    pairs = (
+        placed.join(vectors, "node")
+        .repartition("stretch")
+        .withColumn("crowds", _crowd_per_pass(settings))
+        .groupBy("stretch")
+        .applyInArrow(lambda rows: _window_pairs(rows, settings), ", ".join(f"{name} long" for name in _PAIR_COLUMNS))
     )
-    by_window = pairs.distinct().selectExpr("stack(2, node, other_copies, other, other, copies, node) AS (node, links, other)")
+    both_ways = "stack(2, node, other_copies, other, other, copies, node) AS (node, links, other)"
+    return materialize(pairs.distinct()).selectExpr(both_ways)
+
 
+def _by_crowds(crowded: DataFrame, vectors: DataFrame, settings: Settings) -> DataFrame:
+    """Deal each crowd into blocks, and compare every two of them, ``low`` and ``high``, in a tile."""
     blocks = F.ceil(F.col("count") / ROWS_PER_TILE_SIDE)
-    dealt = crowded.withColumns({"block": F.pmod(F.hash("node"), blocks), "partner": F.explode(F.sequence(F.lit(0), blocks - 1))})
-    tiles = dealt.selectExpr("node", "pass", "crowd", "block", "least(block, partner) AS low", "greatest(block, partner) AS high")
-    by_crowd = tiles.join(vectors, "node").withColumn("crowds", crowd_ids).groupBy("crowd", "low", "high").applyInArrow(
-        lambda tile: _tile_links(tile, settings), "node long, links long, other long"
+    return materialize(
+        crowded.withColumn("block", F.pmod(F.hash("node"), blocks))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .selectExpr("node", "pass", "crowd", "block", "least(block, partner) low", "greatest(block, partner) high")
+        .join(vectors, "node")
+        .withColumn("crowds", _crowd_per_pass(settings))
+        .groupBy("crowd", "low", "high")
+        .applyInArrow(lambda tile: _tile_links(tile, settings), "node long, links long, other long")
     )
-    return materialize(by_window.union(by_crowd))
+
+
+def _crowd_per_pass(settings: Settings) -> Column:
+    """For each pass a vector's crowd, or a number that no other vector has."""
+    passes = F.sequence(F.lit(0), F.lit(settings.passes - 1))
+    return F.transform(passes, lambda number: F.coalesce(F.try_element_at("crowds", number), F.bitwise_not("node")))
 
 
 def _keyed(batches: Iterable[pa.RecordBatch], settings: Settings) -> Iterator[pa.RecordBatch]:
@@ -126,7 +149,8 @@ def _keyed(batches: Iterable[pa.RecordBatch], settings: Settings) -> Iterator[pa
             for rows in pa.table(batch.filter(lengths == length)).to_batches(_VECTORS_PER_PRODUCT):
                 keys = (_directions(rows["embedding"]) @ planes > 0).reshape(-1, KEY_BITS) @ place_values
                 repeated = rows.drop_columns("embedding").take(np.arange(len(rows)).repeat(len(passes)))
-                yield repeated.append_column("pass", pa.array(np.tile(passes, len(rows)))).append_column("key", pa.array(keys))
+                numbered = repeated.append_column("pass", pa.array(np.tile(passes, len(rows))))
+                yield numbered.append_column("key", pa.array(keys))
 
 
 def _window_pairs(stretch: pa.Table, settings: Settings) -> pa.Table:

@@ -33,7 +33,7 @@ def copy_groups(documents: DataFrame, salts: int = SALTS, digest: Callable[[Colu
     ``digest`` (of the text without white space) and ``text_hash``. Of a group, the text with the
     most code points stays; ties go to the smallest id, and a null id comes last. Null, empty and
     blank texts form one group. Repeats of a row each count in the size and share their verdict.
-    Texts of any length are compared whole, and an empty table gives no rows.
+    Texts of any length are compared whole, other columns are ignored, and no rows give no rows.
     """
     content = reduce(lambda text, space: F.replace(text, F.lit(space)), WHITE_SPACE, text_of(documents))
     rows = documents.select(

@@ -59,7 +59,7 @@ def scan(documents: DataFrame, known: DataFrame) -> DataFrame:
 
     Null and empty texts have the digest of no bytes and match nothing. Long texts are hashed whole.
     If known texts of several licences are equal, the first name counts. Ids are only passed on, and
-    repeated rows each get their row. No rows give no rows.
+    repeated rows each get their row. Other columns are ignored, and no rows give no rows.
     """
     entries = known.select("license", _entire(_canonical_lines(text_of(known))).alias("form"))
     entries = entries.where("license IS NOT NULL AND form != ''").groupBy(F.sha2("form", 256).alias("digest"))

@@ -44,14 +44,15 @@ class Settings:
 
 
 def near_copy_classes(documents: DataFrame, settings: Settings = Settings()) -> DataFrame:
-    """Link texts whose word shingles, weighted by their counts, have a probability Jaccard index at the threshold or above.
+    """Link texts whose word shingles, weighted by their counts, reach the threshold in probability Jaccard index.
 
     Returns one row per input row: ``doc_id``, ``class_id`` (the smallest id that links reach),
     ``class_size`` (in rows), ``kept`` (for the document that gives the class its id) and ``text_hash``.
 
     Texts of any length are shingled whole; one of fewer words is a single shingle. Null, empty and
     blank texts form one class. A null id comes last, and of linked texts under one id the lesser
-    hash stays. Repeats of a row each count in the size and share their verdict. No rows give no rows.
+    hash stays. Repeats of a row each count in the size and share their verdict. Other columns are
+    ignored, and no rows give no rows.
     """
     signed = documents.select(*identity_of(documents), bytes_of(documents)).mapInArrow(
         lambda batches: _signed(batches, settings), "doc_id long, text_hash long, size int, buckets array<long>"
@@ -132,10 +133,11 @@ def _tiles(members: DataFrame) -> DataFrame:
 
 def _signed(batches: Iterable[pa.RecordBatch], settings: Settings) -> Iterator[pa.RecordBatch]:
     for rows in slices(batches, "text"):
-        registers = signatures(shingle_bags(rows["text"], settings.shingle_words), settings.bands * settings.rows_per_band)
-        keys = band_keys(registers, settings.bands)
+        bags = shingle_bags(rows["text"], settings.shingle_words)
+        keys = band_keys(signatures(bags, settings.bands * settings.rows_per_band), settings.bands)
         buckets = pa.ListArray.from_arrays(np.arange(len(rows) + 1) * settings.bands, keys.ravel())
-        yield rows.drop_columns("text").append_column("size", pc.binary_length(rows["text"])).append_column("buckets", buckets)
+        sized = rows.drop_columns("text").append_column("size", pc.binary_length(rows["text"]))
+        yield sized.append_column("buckets", buckets)
 
 
 def _verified(batches: Iterable[pa.RecordBatch], settings: Settings) -> Iterator[pa.RecordBatch]:

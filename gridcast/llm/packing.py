@@ -52,7 +52,7 @@ def pack(documents: DataFrame, tokenizer: TokenizerFile, end_id: int, layout: La
 
     A null or empty text is the end id alone, and a long one fills as many sequences as it needs.
     Items of equal length rank by id. Every row is packed, also with a null or repeated id, so a
-    repeated row is packed again. No rows give no rows.
+    repeated row is packed again. Other columns are ignored, and no rows give no rows.
     """
     id_type = tokenizer.id_type(end_id)
     tokens = with_tokens(documents.select(*identity_of(documents), bytes_of(documents)), tokenizer, id_type, end_id)
@@ -65,9 +65,8 @@ def pack(documents: DataFrame, tokenizer: TokenizerFile, end_id: int, layout: La
         return binary_array(data.view(id_type).astype("<u4").view(np.uint8), offsets * (4 // id_type.itemsize))
 
     ids = F.substring("ids", F.col("start") * id_type.itemsize + 1, F.col("length") * id_type.itemsize)
-    return stored.join(pieces, "row").select(
-        "doc_id", "start", "length", F.col("n_tokens").alias("doc_tokens"), "sequence_id", "offset", widened(ids).alias("ids")
-    )
+    joined = stored.withColumnRenamed("n_tokens", "doc_tokens").join(pieces, "row")
+    return joined.select("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", widened(ids).alias("ids"))
 
 
 def place(lengths: DataFrame, layout: Layout, *order: str) -> DataFrame:

@@ -196,10 +196,13 @@ def _split_identical(pieces: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordB
     earliest = by_place[np.unique(codes[by_place], return_index=True)[1]]
     later = by_place[(places > places[earliest[codes]])[by_place]]
     firsts, _ = runs(places[later] - offsets_of(windows[later])[:-1])
-    return _as_repeats(pieces, later[firsts], 0, np.add.reduceat(windows[later], firsts)), pieces.take(np.sort(earliest))
+    repeats = _as_repeats(pieces, later[firsts], 0, np.add.reduceat(windows[later], firsts))
+    return repeats, pieces.take(np.sort(earliest))
 
 
-def _as_repeats(pieces: pa.RecordBatch, at: np.ndarray, skipped: np.ndarray | int, windows: np.ndarray) -> pa.RecordBatch:
+def _as_repeats(
+    pieces: pa.RecordBatch, at: np.ndarray, skipped: np.ndarray | int, windows: np.ndarray
+) -> pa.RecordBatch:
     starts = pieces["start"].to_numpy()[at] + skipped
     return pa.record_batch(
         {

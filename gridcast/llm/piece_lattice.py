@@ -38,7 +38,8 @@ def encode(documents: DataFrame, model: PieceModel, max_word_bytes: int = MAX_WO
     A run of over ``max_word_bytes`` that pieces could span throughout is cut into words of that size.
 
     Null and empty texts have no ids. Ids are only passed on, so null or repeated ones and repeated
-    rows need no rule. Of equally good paths, the one with the longest last piece wins. No rows give no rows.
+    rows need no rule. Of equally good paths, the one with the longest last piece wins. Other columns
+    are ignored, and no rows give no rows.
     """
     if not 4 <= max_word_bytes < 1 << 15:
         raise ValueError(f"max_word_bytes must be from 4 to 32767, not {max_word_bytes}")
@@ -81,9 +82,10 @@ def _best_paths(words: DataFrame, model: PieceModel) -> DataFrame:
     longest = max(map(len, model.surfaces))
 
     start, size = F.col("start"), F.col("size")
+    sizes = F.sequence(F.least(start, F.lit(1)), F.least(F.length("word") - start, F.lit(longest)))
     substrings = (
         words.withColumn("start", F.explode(F.sequence(F.lit(0), F.length("word") - 1)))
-        .withColumn("size", F.explode(F.sequence(F.least(start, F.lit(1)), F.least(F.length("word") - start, F.lit(longest)))))
+        .withColumn("size", F.explode(sizes))
         .withColumn("piece", F.substring("word", start + 1, size))
     )
     edges = substrings.join(F.broadcast(pieces), "piece").select(

@@ -47,8 +47,8 @@ class PieceModel:
         trainer, normalizer = (_last(b"".join(model[number])) for number in (_TRAINER, _NORMALIZER))
         pieces = [_last(piece) for piece in model[_PIECES]]
         kinds, model_type = [piece.get(_KIND, _NORMAL) for piece in pieces], trainer.get(_MODEL_TYPE, _UNIGRAM)
-        rewrites = normalizer.get(_CHARACTER_MAP) or normalizer.get(_TRIMS_SPACES, True) or trainer.get(_SPACE_AS_SUFFIX)
-        if rewrites or model_type not in (_UNIGRAM, _BPE) or kinds.count(_BYTE) != 256 or _USER_DEFINED in kinds:
+        is_lossy = normalizer.get(_CHARACTER_MAP) or normalizer.get(_TRIMS_SPACES, True) or kinds.count(_BYTE) != 256
+        if is_lossy or model_type not in (_UNIGRAM, _BPE) or trainer.get(_SPACE_AS_SUFFIX) or _USER_DEFINED in kinds:
             raise ValueError(f"{path} is not a lossless unigram or BPE model without user-defined pieces")
         return cls(
             [_surface(piece[_TEXT], kind) for piece, kind in zip(pieces, kinds)],

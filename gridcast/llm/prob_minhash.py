@@ -79,7 +79,8 @@ def signatures(bags: Bags, size: int) -> np.ndarray:
         winners[registers[won]] = np.broadcast_to(shingle, won.shape)[won]
 
         alive = np.flatnonzero(times[-1] < earliest.reshape(-1, size).max(axis=1)[text])
-        shingle, weight, text, clock, drawn = shingle[alive], weight[alive], text[alive], times[-1, alive], drawn + draws
+        shingle, weight, text, clock = shingle[alive], weight[alive], text[alive], times[-1, alive]
+        drawn += draws
     return winners.reshape(-1, size)
 
 

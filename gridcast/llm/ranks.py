@@ -16,7 +16,8 @@ def ranked(rows: DataFrame, *order: str) -> DataFrame:
     The rows are sorted by range. Only the size of each range is gathered and sent back.
     """
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    placed = materialize(in_order.withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}))
+    places = {"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+    placed = materialize(in_order.withColumns(places))
     sizes = placed.groupBy("_range").agg(F.count("*").alias("rows"), F.min("_id").alias("first_id"))
     sizes = sizes.toArrow().sort_by("_range")
     shift = offsets_of(sizes["rows"].to_numpy())[:-1] - sizes["first_id"].to_numpy()

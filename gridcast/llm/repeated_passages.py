@@ -22,6 +22,7 @@ from gridcast.checkpoints import materialize, materialize_measured
 from gridcast.llm.documents import IDENTITY, bytes_of, id_of, identity_of, join_findings
 from gridcast.llm.passage_pieces import KEY_SCHEMA, MAX_PIECES_PER_KEY, PIECE_SCHEMA, Cutter
 from gridcast.operators.balance import NARROW_ROW_BYTES, attach, broadcast_if_small, lookup, matching
+from gridcast.operators.columns import named
 
 MIN_BYTES = 100
 FRAGMENT_BYTES = 1 << 18
@@ -40,7 +41,8 @@ def repeated_spans(documents: DataFrame, min_bytes: int = MIN_BYTES) -> DataFram
 
     A null text is empty, and texts below the minimum have no spans. Long texts are searched whole.
     A null id comes last, and different texts under one id are ordered by their hash. Repeats of a
-    row are one document: they share its result and don't remove each other. No rows give no rows.
+    row are one document: they share its result and don't remove each other. Other columns are
+    ignored, and no rows give no rows.
     """
     joined, finding = join_findings(documents, _spans(documents, min_bytes), "left")
     spans = F.coalesce(finding.spans, F.array().cast(_SPANS_TYPE))
@@ -81,24 +83,21 @@ def _spans(documents: DataFrame, min_bytes: int) -> DataFrame:
     covered = [copies.select(*IDENTITY, F.lit(0).cast("long").alias("start"), F.col("n_bytes").alias("stop"))]
     for width in sorted({min_bytes // 2 - 3, min_bytes // 12, 1}, reverse=True):
         outcome, found = materialize_measured(_judged(fragments, Cutter(min_bytes, width)), open=F.count("text"))
-        covered.append(outcome.where("text IS NULL").selectExpr(*IDENTITY, "start", f"start + windows + {min_bytes - 1}"))
-        fragments = outcome.where("text IS NOT NULL")
+        repeats, fragments = outcome.where("text IS NULL"), outcome.where("text IS NOT NULL")
+        covered.append(repeats.selectExpr(*IDENTITY, "start", f"start + windows + {min_bytes - 1}"))
         if not found["open"]:
             break
 
-    spans, found = materialize_measured(
-        _merged(reduce(DataFrame.union, covered)), size=F.sum(NARROW_ROW_BYTES + _SPAN_BYTES * F.size("spans").cast("long"))
-    )
+    size = F.sum(NARROW_ROW_BYTES + _SPAN_BYTES * F.size("spans").cast("long"))
+    spans, found = materialize_measured(_merged(reduce(DataFrame.union, covered)), size=size)
     return broadcast_if_small(spans, found["size"] or 0)
 
 
 def _later_copies(documents: DataFrame, min_bytes: int) -> DataFrame:
     """Documents that repeat an earlier one byte for byte. They go whole and add nothing to the search."""
     text = bytes_of(documents)
-    index = documents.select(
-        *identity_of(documents), F.length(text).cast("long").alias("n_bytes"), F.unhex(F.sha2(text, 256)).alias("digest")
-    )
-    index = materialize(index.where(F.col("n_bytes") >= min_bytes))
+    described = named(n_bytes=F.length(text).cast("long"), digest=F.unhex(F.sha2(text, 256)))
+    index = materialize(documents.select(*identity_of(documents), *described).where(F.col("n_bytes") >= min_bytes))
     firsts = index.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("rows"))
     later = attach(index, firsts.where("rows > 1"), ["digest"]).where("NOT doc_id <=> first_id")
     return later.select(*IDENTITY, "n_bytes").distinct()
@@ -107,9 +106,9 @@ def _later_copies(documents: DataFrame, min_bytes: int) -> DataFrame:
 def _fragments(documents: DataFrame, min_bytes: int) -> DataFrame:
     """The texts in parts of bounded size, which overlap so that each window lies in exactly one."""
     rows = documents.select(*identity_of(documents), bytes_of(documents)).where(F.length("text") >= min_bytes)
-    starts = F.sequence(F.lit(0), F.length("text") - min_bytes, F.lit(FRAGMENT_BYTES))
+    starts = F.sequence(F.lit(0).cast("long"), F.length("text") - min_bytes, F.lit(FRAGMENT_BYTES))
     part = F.substring("text", F.col("start") + 1, FRAGMENT_BYTES + min_bytes - 1)
-    return rows.withColumn("start", F.explode(starts)).select(*IDENTITY, F.col("start").cast("long"), part.alias("text"))
+    return rows.withColumn("start", F.explode(starts)).select(*IDENTITY, "start", part.alias("text"))
 
 
 def _judged(fragments: DataFrame, cutter: Cutter) -> DataFrame:
@@ -142,7 +141,8 @@ def _merged(covered: DataFrame) -> DataFrame:
     """Unite the ranges of a document that overlap or touch."""
     in_order = Window.partitionBy(*IDENTITY).orderBy("start", "stop")
     reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    numbered = covered.withColumn("opens", F.col("start") > reached).withColumn("span", F.count_if("opens").over(in_order))
+    marked = covered.withColumn("opens", F.col("start") > reached)
+    numbered = marked.withColumn("span", F.count_if("opens").over(in_order))
     spans = numbered.groupBy(*IDENTITY, "span").agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
     return spans.groupBy(*IDENTITY).agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans"))
 

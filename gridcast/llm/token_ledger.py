@@ -25,7 +25,7 @@ def counted(documents: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
     """The keys and measures of each row, from its whole text. Committing them inserts the documents.
 
     A null or empty text is a document of no tokens. A null source or language is a key of its own.
-    Ids play no part, so repeated rows each count. No rows give no rows.
+    Ids play no part, so repeated rows each count. Other columns are ignored, and no rows give no rows.
     """
     return _as_change(with_tokens(_described(documents), tokenizer), tokenizer)
 

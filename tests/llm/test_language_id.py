@@ -31,7 +31,8 @@ def test_gradients_equal_finite_differences():
 
 
 def test_held_out_accuracy_on_sample_documents(spark, medium_dir):
-    rows = queries.document_languages(spark, medium_dir).join(queries.read_table(spark, medium_dir, "documents"), "doc_id")
+    documents = queries.read_table(spark, medium_dir, "documents")
+    rows = queries.document_languages(spark, medium_dir).join(documents, "doc_id")
     assert rows.where("held_out").agg(F.avg(F.expr("int(lang = lang_pred)"))).first()[0] > 0.98
 
 

@@ -24,18 +24,20 @@ def test_case_punctuation_copyright_lines_and_spellings_make_no_difference(spark
         yield textwrap.indent(f"Copyright [yyyy] [name of copyright owner]\n{text}", " * ")
 
     cases = [(name, variant) for name, text in TEXTS.items() for variant in variants(text)]
-    cases.append(("MIT", f"The MIT License (MIT)\n\n{HOLDER}\n\n{TEXTS['MIT'].replace('above copyright', 'above' + chr(10) + 'copyright')}"))
+    rewrapped = TEXTS["MIT"].replace("above copyright", "above\ncopyright")
+    cases.append(("MIT", f"The MIT License (MIT)\n\n{HOLDER}\n\n{rewrapped}"))
     assert findings(spark, [text for _, text in cases]) == [(name, [name]) for name, _ in cases]
 
 
 def test_any_other_change_of_wording_matches_nothing(spark):
     mit = TEXTS["MIT"]
-    texts = [mit.replace("free of charge", "for a fee"), f"{mit}\nNot for resale.", mit[:-20], "Not released under the MIT License."]
-    assert findings(spark, texts) == [(None, [])] * 4
+    texts = [mit.replace("free of charge", "for a fee"), f"{mit}\nNot for resale.", mit[:-20]]
+    assert findings(spark, [*texts, "Not released under the MIT License."]) == [(None, [])] * 4
 
 
 def test_entire_lines_declare_licences(spark):
-    text = f"{prose(0, 50)}\n// SPDX-License-Identifier: Apache-2.0\nreleased under the MIT licence\nAll Rights Reserved"
+    notices = ["// SPDX-License-Identifier: Apache-2.0", "released under the MIT licence", "All Rights Reserved"]
+    text = "\n".join([prose(0, 50), *notices])
     assert findings(spark, [text, "Licensed under CC BY-SA 4.0."]) == [
         (None, ["Apache-2.0", RESERVED, "MIT"]),
         ("CC-BY-SA-4.0", ["CC-BY-SA-4.0"]),
@@ -52,12 +54,14 @@ def test_a_catalogue_with_ties_and_nulls(spark):
 def test_odd_rows_and_columns(spark):
     rows = odd_rows()
     found = scan(with_clashing_columns(frame(spark, rows)), known_licenses(spark)).collect()
-    digests = [hashlib.sha256("".join(filter(str.isalnum, (row[1] or "").lower())).encode()).hexdigest() for row in rows]
+    forms = ["".join(filter(str.isalnum, (row[1] or "").lower())) for row in rows]
+    digests = [hashlib.sha256(form.encode()).hexdigest() for form in forms]
     assert ordered(found) == ordered((row[0], digest, None, []) for row, digest in zip(rows, digests))
     assert scan(frame(spark, []), known_licenses(spark)).count() == 0
 
 
 def test_sample_documents_with_a_notice_are_found(spark, medium_dir):
-    rows = queries.document_licenses(spark, medium_dir).join(queries.read_table(spark, medium_dir, "documents"), "doc_id")
-    flags = {("MIT" in row.licenses, "Released under the MIT License." in row.text.split("\n")) for row in rows.collect()}
+    documents = queries.read_table(spark, medium_dir, "documents")
+    rows = queries.document_licenses(spark, medium_dir).join(documents, "doc_id").collect()
+    flags = {("MIT" in row.licenses, "Released under the MIT License." in row.text.split("\n")) for row in rows}
     assert flags == {(True, True), (False, False)}

@@ -14,6 +14,8 @@ from gridcast.llm.near_dedup import drop_near_copies, near_copy_classes
 from gridcast.llm.prob_minhash import shingle_bags, signatures, similarity, similarity_bounds
 from tests.llm.corpus import edited, frame, least_reachable, odd_rows, ordered, prose, with_clashing_columns
 
+REPETITIVE_TEXTS = st.lists(st.sampled_from(["a", "B", "b", "c" * 9, "c" * 8]), min_size=1, max_size=30).map(" ".join)
+
 
 def bag(text, width=5):
     words = text.encode().lower().split()
@@ -27,12 +29,13 @@ def probability_jaccard(x, y):
 
 def by_brute_force(texts):
     bags = [bag(text) for text in texts]
-    pairs = [(a, b) for a, b in combinations(range(len(texts)), 2) if probability_jaccard(bags[a], bags[b]) > 0.8 - 1e-9]
-    return least_reachable(range(len(texts)), pairs)
+    pairs = combinations(range(len(texts)), 2)
+    links = [(a, b) for a, b in pairs if probability_jaccard(bags[a], bags[b]) > 0.8 - 1e-9]
+    return least_reachable(range(len(texts)), links)
 
 
 @settings(max_examples=200, deadline=None)
-@given(*[st.lists(st.sampled_from(["a", "B", "b", "ccccccccc", "cccccccc"]), min_size=1, max_size=30).map(" ".join)] * 2)
+@given(REPETITIVE_TEXTS, REPETITIVE_TEXTS)
 def test_similarity_follows_its_definition_and_stays_under_its_bound(one, other):
     left, right = (shingle_bags(pa.array([text]), 2) for text in (one, other))
     expected = probability_jaccard(bag(one, 2), bag(other, 2))
@@ -56,7 +59,8 @@ def test_classes_equal_those_of_all_pairs(spark, monkeypatch, tile_bytes):
     for step in range(25):
         chain.append(edited(chain[-1], step, 3))
     cousins = [edited(base, seed, 5) for seed in range(40)]
-    texts = [*chain, *cousins, *(edited(text, 99, 3) for text in cousins), *(edited(base, seed, 1) for seed in range(40))]
+    texts = [*chain, *cousins, *(edited(text, 99, 3) for text in cousins)]
+    texts += [edited(base, seed, 1) for seed in range(40)]
     texts += [base.upper(), chain[3], "few words", "few  words", "few words more", *(prose(n, 50) for n in range(20))]
     random.Random(0).shuffle(texts)
     rows = near_copy_classes(frame(spark, enumerate(texts))).collect()
@@ -75,7 +79,8 @@ def test_odd_rows_and_columns(spark):
     )
     kept = drop_near_copies(documents)
     assert kept.dtypes == documents.dtypes
-    assert ordered(kept.select("doc_id").collect()) == ordered([n] for n in (1, 2, 5, 6, 8, 8, None, -(2**63), 2**63 - 1))
+    ids = [1, 2, 5, 6, 8, 8, None, -(2**63), 2**63 - 1]
+    assert ordered(kept.select("doc_id").collect()) == ordered([doc_id] for doc_id in ids)
 
 
 def test_no_rows_give_no_rows(spark):

@@ -73,7 +73,8 @@ def test_any_mix_of_lengths_is_placed_whole_with_little_padding(spark, draw):
 def test_sample_documents_are_packed_by_patterns_with_their_true_ids(spark, medium_dir, tokenizer):
     encoder = Tokenizer.from_file(tokenizer.path)
     documents = queries.read_table(spark, medium_dir, "documents").collect()
-    ids = {row.doc_id: np.array([*encoder.encode(row.text, add_special_tokens=False).ids, 2], "<u4") for row in documents}
+    encodings = encoder.encode_batch([row.text for row in documents], add_special_tokens=False)
+    ids = {row.doc_id: np.array([*encoding.ids, 2], "<u4") for row, encoding in zip(documents, encodings)}
     pieces = queries.packed_sequences(spark, medium_dir).collect()
     for piece in pieces:
         assert piece.doc_tokens == len(ids[piece.doc_id])

@@ -36,7 +36,8 @@ def mixed_texts(model):
     rng = random.Random(0)
     pieces = [surface.decode() for surface in model.surfaces[259:]]
     glued = ["".join(rng.choices(pieces, k=12)) for _ in range(400)]
-    return [*glued, *(prose(seed, 80, lang) for seed in range(20) for lang in ("en", "de", "es")), "ᚠᚢᚦ 😀 漢字\n\tx"]
+    plain = [prose(seed, 80, lang) for seed in range(20) for lang in ("en", "de", "es")]
+    return [*glued, *plain, "ᚠᚢᚦ 😀 漢字\n\tx"]
 
 
 def ids_by_document(spark, texts, model):

@@ -1,3 +1,6 @@
+from collections import Counter
+from itertools import pairwise
+
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
@@ -16,19 +19,20 @@ def run(spark, documents, folder):
 
 def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path, monkeypatch):
     passage = prose("passage", 60)
-    clean = [(100 + 3 * seed + at, prose(f"clean{seed}", 150, lang), lang) for seed in range(9) for at, lang in enumerate(SYLLABLES)]
+    clean = [(doc_id, prose(doc_id, 150, lang), lang) for doc_id, lang in enumerate([*SYLLABLES] * 9, 100)]
     planted = [
         (200, clean[0][1].replace(" ", "\n")),
         (201, edited(clean[3][1], 0, 2)),
         (202, f"{prose('first', 100)} [{passage}]"),
         (203, f"({passage}) {prose('second', 100)}"),
     ]
-    documents = with_clashing_columns(frame(spark, [*clean, *planted, *odd_rows()])).where("NOT doc_id <=> -9223372036854775808")
+    odd = [row for row in odd_rows() if row[0] != -(2**63)]
+    documents = with_clashing_columns(frame(spark, [*clean, *planted, *odd]))
     pieces, stages = run(spark, documents, tmp_path)
 
     assert all(stage.dtypes == documents.dtypes for stage in stages)
-    steps = zip([documents, *stages], stages)
-    gone = [{row.doc_id for row in before.select("doc_id").exceptAll(after.select("doc_id")).collect()} for before, after in steps]
+    ids = [Counter(row.doc_id for row in rows.collect()) for rows in (documents, *stages)]
+    gone = [set(before - after) for before, after in pairwise(ids)]
     assert gone == [{2, 3, 4, None, 2**63 - 1}, {6, 7, 200}, {201}, set()]
 
     final = stages[-1].select("doc_id", "text")
