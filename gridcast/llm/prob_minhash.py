@@ -41,7 +41,7 @@ class Bags(NamedTuple):
 
 
 def shingle_bags(texts: pa.Array, width: int) -> Bags:
-    """Shingles of ``width`` words, with A to Z in lower case. A shorter text is one shingle, a blank one none."""
+    """Shingles of ``width`` words, with A to Z in lower case. A shorter text, even a blank one, is one shingle."""
     words = plain_words(ascii_lower(texts))
     lengths = np.diff(words.offsets)
     starts = offsets_of(lengths + width - 1)
@@ -51,7 +51,7 @@ def shingle_bags(texts: pa.Array, width: int) -> Bags:
     for step in range(width):
         chained = chained * GOLDEN + padded[step : step + len(chained)]
 
-    counts = np.maximum(lengths - width + 1, np.minimum(lengths, 1))
+    counts = np.maximum(lengths - width + 1, 1)
     shingles, offsets = scramble(chained[ranges(starts[:-1], counts)]), offsets_of(counts)
     for start, stop in pairwise(offsets):
         shingles[start:stop].sort()
