@@ -9,6 +9,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, LongType, StructType
 from tokenizers import Tokenizer
@@ -16,16 +17,18 @@ from tokenizers import Tokenizer
 from gridcast.llm.arrays import portions
 from gridcast.llm.texts import Words, binary_array, bundles, coded, cut_before, flat_bytes, is_space
 
-_BYTES_PER_CALL = 1 << 16
+_BYTES_PER_CALL = 1 << 12
+_REMEMBERED_BYTES = 16 << 20
+_ID_LIST = pa.list_(pa.uint32())
 
 
 @dataclass(frozen=True)
 class TokenizerFile:
     """A tokenizer, read where the job starts and sent to the tasks.
 
-    With ``by_word``, each distinct word of a bundle is encoded once, together with the white space
-    before it. That gives the same ids as whole texts for tokenizers that split there themselves, as
-    word-level and byte-level BPE do. Turn it off for one whose tokens reach across words.
+    With ``by_word``, each distinct word of a bundle is encoded once, with the white space before it and
+    without a stop or comma after it. That gives the same ids as whole texts for tokenizers that split
+    there themselves, as word-level and byte-level BPE do. Turn it off for one whose tokens reach further.
     """
 
     path: str
@@ -50,17 +53,18 @@ def with_tokens(
     rows: DataFrame, tokenizer: TokenizerFile, id_type: np.dtype | None = None, end_id: int | None = None
 ) -> DataFrame:
     """Replace the binary column ``text`` by ``n_tokens`` and, given an ``id_type``, by the ``ids`` as bytes."""
-    definition = rows.sparkSession.sparkContext.broadcast(Path(tokenizer.path).read_text(encoding="utf-8"))
+    definition = Path(tokenizer.path).read_text(encoding="utf-8")
+    # A worker keeps its copy of a broadcast from task to task, and with it the lexicon that it puts there.
+    per_worker = rows.sparkSession.sparkContext.broadcast({"definition": definition})
     split = _spaced_words if tokenizer.by_word else _whole_texts
 
     def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encoder = Tokenizer.from_str(definition.value)
-        encoder.no_truncation()
-        encoder.no_padding()
+        kept = per_worker.value
+        if "lexicon" not in kept:
+            kept["lexicon"] = _Lexicon(kept["definition"])
         for bundle in bundles(batches):
             vocabulary, parts = coded(bundle, split)
-            word_ids = _ids_of(vocabulary, encoder)
+            word_ids = kept["lexicon"].ids_of(vocabulary)
             for others, codes, offsets in parts:
                 listed = word_ids.take(codes)
                 ids, borders = listed.values.to_numpy(), listed.offsets.to_numpy()[offsets].astype(np.int64)
@@ -76,23 +80,48 @@ def with_tokens(
     return rows.mapInArrow(encoded, schema if id_type is None else schema.add("ids", BinaryType()))
 
 
-def _ids_of(words: pa.Array, encoder: Tokenizer) -> pa.ListArray:
-    def encoded(some: slice) -> pa.Array:
-        texts = [word.decode(errors="replace") for word in words[some].to_numpy(zero_copy_only=False)]
-        found = encoder.encode_batch_fast(texts, add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in found], pa.list_(pa.uint32()))
+class _Lexicon:
+    """Encodes words, and remembers the first ones up to a bound. The frequent words come early."""
 
-    sizes = np.diff(flat_bytes(words)[1])
-    return pa.chunked_array(map(encoded, portions(sizes, _BYTES_PER_CALL)), pa.list_(pa.uint32())).combine_chunks()
+    def __init__(self, definition: str) -> None:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._encoder = Tokenizer.from_str(definition)
+        self._encoder.no_truncation()
+        self._encoder.no_padding()
+        self._words, self._ids = pa.array([], pa.binary()), pa.array([], _ID_LIST)
+
+    def ids_of(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words."""
+        asked_at = pc.index_in(self._words, words)
+        known = asked_at.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(words)), known)
+        new_words = words.take(unknown)
+        new_ids = self._encoded(new_words)
+        ids = pa.concat_arrays([self._ids.filter(asked_at.is_valid()), new_ids])
+        if self._words.nbytes + new_words.nbytes <= _REMEMBERED_BYTES:
+            self._words, self._ids = pa.concat_arrays([self._words, new_words]), pa.concat_arrays([self._ids, new_ids])
+        return ids.take(np.argsort(np.concatenate([known, unknown])))
+
+    def _encoded(self, words: pa.Array) -> pa.ListArray:
+        def encoded(some: slice) -> pa.Array:
+            texts = [word.decode(errors="replace") for word in words[some].to_numpy(zero_copy_only=False)]
+            found = self._encoder.encode_batch_fast(texts, add_special_tokens=False)
+            return pa.array([encoding.ids for encoding in found], _ID_LIST)
+
+        calls = portions(np.diff(flat_bytes(words)[1]), _BYTES_PER_CALL)
+        return pa.chunked_array(map(encoded, calls), _ID_LIST).combine_chunks()
 
 
 def _spaced_words(texts: pa.Array) -> Words:
-    """Cut before ASCII white space that follows a character of one or two bytes which is no space of any kind."""
+    """Cut before ASCII white space that surely follows no other space, and between a letter and a stop or comma."""
     data, offsets = flat_bytes(texts)
-    closes = data - np.uint8(0x21) < 0x5E
-    closes[1:] |= data[:-1] - np.uint8(0xC3) < 0x1D
+    is_visible = (data > ord(" ")) & (data <= ord("~"))
+    # No character from U+00C0 to U+07FF is a space.
+    is_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+    is_letter = (data | np.uint8(32)) - np.uint8(ord("a")) < 26
     opens = is_space(data)
-    opens[1:] &= closes[:-1]
+    opens[1:] &= is_visible[:-1]
+    opens[1:] |= is_letter[:-1] & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
     return cut_before(data, offsets, opens)
 
 
