@@ -56,17 +56,18 @@ class Cutter:
                 yield _marked_keys(np.concatenate(keys), np.concatenate(owners))
 
     def pieces(self, fragments: Batches) -> Batches:
-        """The pieces whose key is among a fragment's ``wanted``. Identical ones are judged on the spot."""
-        waiting, size = [], 0
+        """The pieces whose key is among a fragment's ``wanted``. Copies of a crowded one are combined on the spot."""
+        crowded, size = [], 0
         for rows in slices(fragments, "text"):
             for pieces in self._wanted_pieces(rows):
-                waiting.append(pieces)
-                size += pieces.nbytes
+                yield pieces.filter(pc.greater_equal(pieces["key"], 0))
+                crowded.append(pieces.filter(pc.less(pieces["key"], 0)))
+                size += crowded[-1].nbytes
                 if size > _COMBINED_BYTES:
-                    yield from _split_identical(pa.concat_batches(waiting))
-                    waiting, size = [], 0
-        if waiting:
-            yield from _split_identical(pa.concat_batches(waiting))
+                    yield from _split_identical(pa.concat_batches(crowded))
+                    crowded, size = [], 0
+        if crowded:
+            yield from _split_identical(pa.concat_batches(crowded))
 
     def judge(self, sorted_pieces: Batches) -> Batches:
         """The repeats among pieces that arrive in key order, and the crowded pieces that remain open."""
@@ -74,8 +75,11 @@ class Cutter:
         for batch in sorted_pieces:
             is_open = pc.is_valid(batch["text"])
             yield batch.filter(pc.invert(is_open))
-            repeats, pieces = _split_identical(pa.concat_batches([*held, batch.filter(is_open)]))
+            pieces = pa.concat_batches([*held, batch.filter(is_open)])
+            crowded = int(np.searchsorted(pieces["key"].to_numpy(), 0))
+            repeats, earliest = _split_identical(pieces[:crowded])
             yield repeats
+            pieces = pa.concat_batches([earliest, pieces[crowded:]])
             complete = int(np.searchsorted(pieces["key"].to_numpy(), batch["key"][-1].as_py()))
             yield from self._settle(pieces[:complete])
             held = [pieces[complete:]]
@@ -83,13 +87,11 @@ class Cutter:
             yield from self._settle(pieces)
 
     def _settle(self, pieces: pa.RecordBatch) -> Batches:
-        keys = pieces["key"].to_numpy()
+        crowded = int(np.searchsorted(pieces["key"].to_numpy(), 0))
         if self.width > 1:
-            yield pieces.filter(keys < 0)
-        _, sizes = runs(keys)
-        contested = pieces.filter((keys >= 0) & (sizes > 1).repeat(sizes))
-        if len(contested):
-            yield self._later_windows(contested)
+            yield pieces[:crowded]
+        if crowded < len(pieces):
+            yield self._later_windows(pieces[crowded:])
 
     def _later_windows(self, pieces: pa.RecordBatch) -> pa.RecordBatch:
         """Sort the suffixes of each key's pieces. Equal windows become neighbours, and the earliest stays."""

@@ -5,10 +5,12 @@ such a way that equal strings of the minimum length meet under one key (see ``pa
 
 1. Only the keys are shuffled first. Most occur once, and their text is never moved.
 2. The other pieces are shuffled by key, and each key gets a suffix array (see ``suffix_arrays``).
-3. Keys with too many different pieces, as boilerplate makes them, go round again in narrower pieces.
-   The last round has one window per piece, so no key stays crowded and no window stays unjudged.
+3. Where a key has too many pieces, as with boilerplate, the earliest of identical ones stands for
+   them all and goes through these steps again in narrower pieces. The last pass has one window per
+   piece, so no key stays crowded and no window stays unjudged.
 
-Hashes only route pieces. Whether two of them match is decided on their bytes.
+Keys only route pieces; whether two of them match is decided on their bytes. Later copies of a whole
+document are set aside beforehand, by SHA-256.
 """
 
 from __future__ import annotations
@@ -112,7 +114,7 @@ def _fragments(documents: DataFrame, min_bytes: int) -> DataFrame:
 
 
 def _judged(fragments: DataFrame, cutter: Cutter) -> DataFrame:
-    """One round: the repeats found, and the pieces of crowded keys that need another."""
+    """One pass: the repeats found, and the pieces of crowded keys that need another."""
     # The return address of a key. Fragments that share one only learn of each other's keys.
     owner = F.coalesce("doc_id", "text_hash").bitwiseXOR(F.shiftleft("start", 32))
     fragments = fragments.select(*IDENTITY, "start", "text", owner.alias("owner"))
