@@ -77,7 +77,9 @@ def scan(documents: DataFrame, known: DataFrame) -> DataFrame:
     is_entire = F.col("line") == 0
     hashed = forms.where(is_entire | F.octet_length("form").between(1, found["longest"] or 0))
     matched = hashed.withColumn("digest", F.sha2("form", 256)).join(digests, "digest", "left")
-    findings = matched.where(is_entire | F.isnotnull("license")).groupBy(*IDENTITY).agg(
+    # Grouping by task too keeps the repeats of one row from gathering in one place.
+    matched = matched.where(is_entire | F.isnotnull("license")).withColumn("task", F.spark_partition_id())
+    findings = matched.groupBy(*IDENTITY, "task").agg(
         F.max(F.when(is_entire, F.col("digest"))).alias("canonical_sha256"),
         F.max(F.when(is_entire, F.col("license"))).alias("license"),
         F.sort_array(F.collect_set("license")).alias("licenses"),
