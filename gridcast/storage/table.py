@@ -83,7 +83,8 @@ class Table:
             self._manifest = self._manifest_of(self.version)
         else:
             adopted = adopt and Files(spark, adopt).find(adopt)
-            self._manifest = _Manifest(spec.columns, grain, adopted, bool(adopted), buckets=buckets if spec.bucketed else 1)
+            buckets = buckets if spec.bucketed else 1
+            self._manifest = _Manifest(spec.columns, grain, adopted, reads_adopted=bool(adopted), buckets=buckets)
 
     @property
     def exists(self) -> bool:
@@ -215,7 +216,9 @@ class Table:
             return replace(kept, last_id=self._read_adopted().agg(F.max(self.spec.id_column)).first()[0])
         return kept
 
-    def _rewrite(self, rows: DataFrame, labels: Collection[str] | None, kept: _Manifest, notes: Notes | None) -> Written:
+    def _rewrite(
+        self, rows: DataFrame, labels: Collection[str] | None, kept: _Manifest, notes: Notes | None
+    ) -> Written:
         others = sorted(set(kept.folders) - set(self._folders_for(labels)))
         if labels is not None and kept.reads_adopted:
             rows = rows.unionByName(self._read_adopted().where(~self.belongs_with(labels)), allowMissingColumns=True)
