@@ -18,11 +18,14 @@ from gridcast.llm.arrays import ranges
 from gridcast.llm.byte_cnn import Network, Shape, train, windows_at
 from gridcast.llm.documents import bytes_of, text_of
 from gridcast.llm.texts import ascii_lower, flat_bytes
+from gridcast.operators.balance import lookup
+from gridcast.operators.columns import named
 from gridcast.operators.picking import top_per_group
 
 UNDETERMINED = "und"
 MIN_SCORE = 0.5
 
+_DRAWN_PER_QUOTA = 3
 _WINDOWS_PER_BATCH = 64
 
 
@@ -66,15 +69,7 @@ def fit(documents: DataFrame, training: Training = Training(), shape: Shape = Sh
 
     Texts and excerpts are drawn by a hash of the text, so the model doesn't depend on row order.
     """
-    text, draw = bytes_of(documents), F.xxhash64(text_of(documents), F.lit(training.seed))
-    start = F.pmod(draw, F.greatest(F.length(text) - training.excerpt_bytes + 1, F.lit(1))).cast("int")
-    labelled = documents.where(documents["lang"].isNotNull() & _has_letter(documents)).select(
-        documents["lang"].cast("string").alias("lang"),
-        draw.alias("draw"),
-        F.substring(text, start + 1, training.excerpt_bytes).alias("excerpt"),
-    )
-    drawn = top_per_group(labelled, ["lang"], ["draw"], training.rows_per_language)
-    sample = drawn.orderBy("position", "lang").limit(training.max_rows).toArrow()
+    sample = _sample(documents, training).toArrow()
     if not len(sample):
         return LanguageModel([], None, shape)
     languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
@@ -88,7 +83,7 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model knows
     no language. Tied languages go by name. Ids are only passed on, so null or repeated ones and
-    repeated rows need no rule. No rows give no rows.
+    repeated rows need no rule. Other columns are ignored, and no rows give no rows.
     """
     return documents.select("doc_id", _guess(documents, model).alias("guess")).select("doc_id", "guess.*")
 
@@ -107,6 +102,20 @@ def keep_identified(
     return documents.where(F.forall(F.array(guess), lambda it: it.lang_pred.isin(wanted) & (it.score >= min_score)))
 
 
+def _sample(documents: DataFrame, training: Training) -> DataFrame:
+    """Excerpts of the distinct texts with the least draws. Only a few times the quota are shuffled to find them."""
+    text, draw = bytes_of(documents), F.shiftrightunsigned(F.xxhash64(text_of(documents), F.lit(training.seed)), 1)
+    start = (draw % F.greatest(F.length(text) - training.excerpt_bytes + 1, F.lit(1))).cast("int")
+    excerpt, lang = F.substring(text, start + 1, training.excerpt_bytes), documents["lang"].cast("string")
+    labelled = documents.where(_has_letter(documents)).select(*named(lang=lang, draw=draw, excerpt=excerpt))
+
+    reach = F.lit(_DRAWN_PER_QUOTA * training.rows_per_language * 2.0**63) / F.count("*")
+    reaches = lookup(documents.groupBy(lang.alias("lang")).agg(reach.alias("reach")))
+    likely = labelled.join(reaches, "lang").where("draw <= reach").drop("reach").distinct()
+    drawn = top_per_group(likely, ["lang"], ["draw"], training.rows_per_language)
+    return drawn.orderBy("position", "lang").limit(training.max_rows)
+
+
 def _has_letter(documents: DataFrame) -> Column:
     return text_of(documents).rlike(r"\p{L}")
 
