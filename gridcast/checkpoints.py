@@ -30,7 +30,10 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now, for several readers, and cut their lineage."""
     checkpoint_root(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    # Otherwise the shuffle files that led here would stay until a garbage collection happens to find them.
+    rows._jdf.queryExecution().toRdd().cleanShuffleDependencies(False)
+    return stored
 
 
 def materialize_measured(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:

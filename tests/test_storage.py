@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from gridcast.checkpoints import checkpoint_root
+from gridcast.checkpoints import checkpoint_root, materialize
 from gridcast.jobs import maintenance
 from gridcast.storage.writes import insert_new, upsert_into
 from tests.builders import frame, t, values
@@ -108,6 +108,17 @@ def test_after_compaction_old_versions_can_go(spark, warehouse_with):
         table.appended_since(1)
 
 
+def test_materializing_frees_the_shuffle_and_leaves_both_frames_usable(spark):
+    def shuffles():
+        known = spark.sparkContext._jsc.sc().env().mapOutputTracker().shuffleStatuses().keys()
+        return set(known.mkString(" ").split())
+
+    sums, before = spark.range(100).groupBy(F.col("id") % 2).agg(F.sum("id").alias("sum")), shuffles()
+    stored = materialize(sums)
+    assert shuffles() <= before
+    assert sorted(row.sum for row in sums.collect()) == values(stored, "sum") == [2450, 2500]
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
