@@ -44,7 +44,7 @@ def shingle_bags(texts: pa.Array, width: int) -> Bags:
     """Shingles of ``width`` words, with A to Z in lower case. A shorter text, even a blank one, is one shingle."""
     words = plain_words(ascii_lower(texts))
     lengths = np.diff(words.offsets)
-    starts = offsets_of(lengths + width - 1)
+    starts = offsets_of(lengths + width)
     padded = np.zeros(starts[-1] + width, np.uint64)
     padded[ranges(starts[:-1], lengths)] = _word_hashes(words.values)
     chained = np.zeros(starts[-1], np.uint64)

@@ -43,6 +43,13 @@ def test_similarity_follows_its_definition_and_stays_under_its_bound(one, other)
     assert similarity_bounds(left, right)[0, 0] >= expected - 1e-12
 
 
+def test_shingles_never_reach_into_a_neighbouring_text():
+    texts = ["", "one", " ", "a b c d", "", "a b c d e f", ""]
+    together = shingle_bags(pa.array(texts), 5)
+    for at, text in enumerate(texts):
+        assert np.array_equal(together.bag(at)[0], shingle_bags(pa.array([text]), 5).shingles)
+
+
 def test_signatures_estimate_the_weighted_similarity():
     texts = ["a " * 20 + "b c d", "a b c d " + "d " * 9, prose(0, 400), edited(prose(0, 400), 1, 60)]
     registers = signatures(shingle_bags(pa.array(texts), 1), 4000)
