@@ -1,6 +1,7 @@
 import random
 from pathlib import Path
 
+import numpy as np
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -49,19 +50,27 @@ def test_a_bpe_model_gives_the_ids_of_sentencepiece(spark, path, model):
     assert ids_by_document(spark, texts, model) == sentencepiece.SentencePieceProcessor(model_file=path).encode(texts)
 
 
-def test_a_unigram_model_gives_paths_as_good_as_those_of_sentencepiece(spark, path, tmp_path):
+def best_score(text, scores):
+    """The best sum over all segmentations of a whole text. A character that no piece holds counts nothing."""
+    best = [0.0]
+    for stop in range(1, len(text) + 1):
+        starts = (start for start in range(max(stop - 20, 0), stop) if text[start:stop] in scores)
+        best.append(max((best[start] + scores[text[start:stop]] for start in starts), default=best[-1]))
+    return best[-1]
+
+
+def test_a_unigram_model_gives_the_best_paths(spark, path, tmp_path):
+    """SentencePiece adds in single precision, which can't hold these scores, so it may fall short of the best."""
     unigram = altered(path, tmp_path, AS_UNIGRAM)
     model = PieceModel.load(unigram)
     texts = mixed_texts(model)
-    expected = sentencepiece.SentencePieceProcessor(model_file=unigram).encode(texts)
-
-    def scores(paths):
-        return [sum(model.scores[piece] for piece in ids) for ids in paths]
-
-    assert not model.is_bpe
-    for ours, theirs in zip(scores(ids_by_document(spark, texts, model)), scores(expected), strict=True):
-        # SentencePiece adds in single precision, and misses the best path where that no longer counts exactly.
-        assert ours == theirs or theirs < min(ours, -(2**24))
+    scores = {surface.decode(): score for surface, score in zip(model.surfaces[259:], model.scores[259:])}
+    ours, theirs = (
+        np.array([sum(model.scores[piece] for piece in ids) for ids in paths])
+        for paths in (ids_by_document(spark, texts, model), sentencepiece.SentencePieceProcessor(unigram).encode(texts))
+    )
+    assert not model.is_bpe and ours.tolist() == [best_score(f" {text}", scores) for text in texts]
+    assert (ours >= theirs).all()
 
 
 def test_sample_documents_get_the_ids_of_sentencepiece(spark, small_dir, path):
