@@ -33,14 +33,14 @@ from gridcast.llm.documents import bytes_of, id_of
 from gridcast.llm.exchange import class_bigrams, exchange_classes, move
 from gridcast.llm.texts import Words, ascii_lower, binary_array, flat_bytes, plain_words, sums_per_text
 from gridcast.llm.word_blocks import Block
-from gridcast.operators.balance import shuffle_partitions
+from gridcast.operators.balance import NARROW_ROW_BYTES, broadcast_if_small, shuffle_partitions
 
 END = b""
 ENDING_BYTES = 3
 PSEUDO_COUNT = 0.5
 
 _PAIR_SCHEMA = "pair long, count long"
-_NEIGHBOUR_SCHEMA = "word binary, old long, neighbours array<struct<cell: short, count: int>>"
+_NEIGHBOUR_SCHEMA = "word binary, old long, cell array<short>, count array<int>"
 _SCORE_SCHEMA = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -139,22 +139,30 @@ def score(corpus: DataFrame, model: Model) -> DataFrame:
     count and score. Other columns are ignored, no rows give no rows, and a model of no tokens is
     uniform over its classes.
     """
-    scored = word_blocks.with_answers(corpus, _answers(corpus, model), partial(_scores, model.classes), _SCORE_SCHEMA)
+    answers = _answers(corpus, model.words)
+    scored = word_blocks.with_answers(corpus, answers, partial(_scores, model.classes), _SCORE_SCHEMA)
     return scored.withColumn("perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")))
 
 
-def _answers(corpus: DataFrame, model: Model) -> DataFrame:
-    asked = word_blocks.questions(corpus).join(model.words, "word", "left")
+def _movable(words: DataFrame, min_count: int) -> DataFrame:
+    """The words that may have a class of their own, marked for broadcast if their measured size allows."""
+    size = F.sum(F.length("word") + NARROW_ROW_BYTES)
+    frequent, found = materialize_measured(words.where(F.col("count") >= min_count), size=size)
+    return broadcast_if_small(frequent, found["size"] or 0)
+
+
+def _answers(corpus: DataFrame, words: DataFrame) -> DataFrame:
+    asked = word_blocks.questions(corpus).join(words, "word", "left")
     return asked.select("slot", F.coalesce("count", F.lit(0)).alias("count"), "own_class")
 
 
 def _with_words_exchanged(corpus: DataFrame, model: Model, min_count: int) -> Model:
     """Move each word to the class that is best while all others stay, then count the class bigrams again."""
     classes = model.classes
-    neighbours = partial(_neighbours, classes, min_count)
-    seen = word_blocks.with_answers(corpus, _answers(corpus, model), neighbours, _NEIGHBOUR_SCHEMA)
+    answers = _answers(corpus, _movable(model.words, min_count))
+    seen = word_blocks.with_answers(corpus, answers, partial(_neighbours, classes), _NEIGHBOUR_SCHEMA)
     by_word = seen.repartition(shuffle_partitions(corpus.sparkSession), "word")
-    cells = by_word.select("word", "old", F.inline("neighbours"))
+    cells = by_word.select("word", "old", F.inline(F.arrays_zip("cell", "count")))
     summed = cells.groupBy("word", "old", "cell").agg(F.sum("count").alias("count"))
     summed = summed.groupBy("word", "old").agg(F.collect_list(F.struct("cell", "count")).alias("neighbours"))
     moves = materialize(summed.mapInArrow(partial(_moves, classes.bigrams), "word binary, old long, new long"))
@@ -167,15 +175,16 @@ def _with_words_exchanged(corpus: DataFrame, model: Model, min_count: int) -> Mo
     words = model.words.join(moves, "word", "left").selectExpr("word", "count", "coalesce(new, own_class) AS own_class")
     model = model._replace(words=materialize(words))
 
-    def class_pairs(block: Block, answers: pa.Table) -> list[pa.RecordBatch]:
-        return [_pairs(block, classes.of(block.vocabulary, answers["own_class"]))]
+    def class_pairs(block: Block, found: pa.Table) -> list[pa.RecordBatch]:
+        return [_pairs(block, classes.of(block.vocabulary, found["own_class"]))]
 
-    pairs = word_blocks.with_answers(corpus, _answers(corpus, model), class_pairs, _PAIR_SCHEMA)
+    answers = _answers(corpus, _movable(model.words, min_count))
+    pairs = word_blocks.with_answers(corpus, answers, class_pairs, _PAIR_SCHEMA)
     return model._replace(classes=classes._replace(bigrams=_summed_pairs(pairs, len(sizes)), sizes=sizes))
 
 
 def _summed_pairs(pairs: DataFrame, size: int) -> np.ndarray:
-    summed = pairs.groupBy("pair").agg(F.sum("count").alias("count")).toArrow()
+    summed = materialize(pairs.groupBy("pair").agg(F.sum("count").alias("count"))).toArrow()
     table = np.zeros((size, size))
     table[np.divmod(summed["pair"].to_numpy(), 1 << 16)] = summed["count"].to_numpy()
     return table
@@ -219,27 +228,29 @@ def _pairs(block: Block, labels: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"pair": pairs.astype(np.int64), "count": counts})
 
 
-def _neighbours(classes: Classes, min_count: int, block: Block, answers: pa.Table) -> Iterator[pa.RecordBatch]:
-    """For each word that may move, cells that count: the classes after it, those ahead of it, and its loops."""
+def _neighbours(classes: Classes, block: Block, answers: pa.Table) -> Iterator[pa.RecordBatch]:
+    """For each answered word of a pool, cells that count: the classes after it, those ahead of it, and its loops."""
     class_of, size = classes.of(block.vocabulary, answers["own_class"]), len(classes.sizes)
     is_pooled = classes.units.of(block.vocabulary) >= len(classes.units.words)
     codes = _training_codes(block)
-    wanted = (is_pooled & (answers["count"].to_numpy() >= min_count))[codes]
-    own = codes[wanted]
-    for side, step in enumerate((-1, 1)):
-        other = np.roll(codes, step)[wanted]
-        cell = np.where(other == own, 2 * size + side, side * size + class_of[other])
-        keys, counts = np.unique((own.astype(np.int64) << 16) + cell, return_counts=True)
-        firsts, lengths = runs(keys >> 16)
-        words = keys[firsts] >> 16
-        cells = pa.StructArray.from_arrays([keys.astype(np.int16), counts.astype(np.int32)], ["cell", "count"])
-        yield pa.record_batch(
-            {
-                "word": block.vocabulary.take(words),
-                "old": class_of[words].astype(np.int64),
-                "neighbours": pa.ListArray.from_arrays(offsets_of(lengths), cells),
-            }
-        )
+    wanted = (is_pooled & (answers["count"].to_numpy() > 0))[codes]
+    own = codes[wanted].astype(np.int64)
+
+    def cells(side: int, other: np.ndarray) -> np.ndarray:
+        return (own << 16) + np.where(other == own, 2 * size + side, side * size + class_of[other])
+
+    after, ahead = np.roll(codes, -1)[wanted], np.roll(codes, 1)[wanted]
+    keys, counts = np.unique(np.append(cells(0, after), cells(1, ahead)), return_counts=True)
+    firsts, lengths = runs(keys >> 16)
+    words = keys[firsts] >> 16
+    yield pa.record_batch(
+        {
+            "word": block.vocabulary.take(words),
+            "old": class_of[words].astype(np.int64),
+            "cell": pa.ListArray.from_arrays(offsets_of(lengths), keys.astype(np.int16)),
+            "count": pa.ListArray.from_arrays(offsets_of(lengths), counts.astype(np.int32)),
+        }
+    )
 
 
 def _moves(bigrams: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
