@@ -28,7 +28,8 @@ PARTITION = "part"
 # How much of an ISO date names the partition of a table that is laid out by time.
 GRAINS = {"month": len("yyyy-MM"), "day": len("yyyy-MM-dd")}
 DEFAULT_BUCKETS = 4
-# A period is written by up to this many tasks, or by more where adaptive execution finds it large.
+# A whole period or category is written by up to this many tasks, and a part of one by a single task.
+# Adaptive execution adds more where it finds them large.
 WRITERS_PER_PARTITION = 8
 # Sorted series compress so well that row groups limited by bytes alone would be too long to read in parallel.
 ROW_GROUP_ROWS = 250_000
@@ -253,7 +254,8 @@ class Table:
         if spec.columns:
             rows = conform(rows, StructType.fromDDL(spec.columns))
         if spec.is_partitioned:
-            writer = F.pmod(F.xxhash64(spec.keys[0]), F.lit(WRITERS_PER_PARTITION))
+            is_subdivided = self.buckets > 1 or (spec.time_column and spec.category)
+            writer = F.pmod(F.xxhash64(spec.keys[0]), F.lit(1 if is_subdivided else WRITERS_PER_PARTITION))
             placed = rows.withColumns({PARTITION: self._partition(), "_writer": writer})
             rows = placed.hint("rebalance", PARTITION, "_writer").drop("_writer")
         if needs_ids:
