@@ -11,84 +11,114 @@ from typing import NamedTuple
 
 import numpy as np
 
-from gridcast.llm.arrays import ranges, runs, runs_from
+from gridcast.llm.arrays import offsets_of, portions, ranges, runs, runs_from
+
+# Enough text side by side to hide NumPy's cost per call, and little enough for its tables to stay in cache.
+SIDE_BY_SIDE_BYTES = 1 << 17
 
 
 class _Closed(NamedTuple):
     """Groups whose Lyndon prefix is complete. A member is that prefix ``repeats`` times, then suffix ``rest``."""
 
-    slots: np.ndarray
+    heads: np.ndarray
+    sizes: np.ndarray
     members: np.ndarray
     repeats: np.ndarray
     rest: np.ndarray
 
 
 class _Groups:
-    """Suffixes in ordered groups. A group fills the slots of ``order`` from its ``head`` to ``end[head]``."""
+    """Suffixes in ordered groups. A group will fill the slots of the suffix array from its ``head`` to ``end[head]``.
+
+    Its members are written into ``roster`` once, in text order. Those that leave are only skipped when it is read.
+    """
 
     def __init__(self, symbols: np.ndarray):
         size = len(symbols)
-        self.order = np.argsort(symbols)
-        self.slot, self.head, self.end = (np.empty(size, np.int64) for _ in range(3))
-        heads, sizes = runs(symbols[self.order])
-        self.slot[self.order] = np.arange(size)
-        self.head[self.order] = heads.repeat(sizes)
-        self.end[heads] = heads + sizes
+        # A suffix is listed at the start and on each promotion, which uses up one of its children.
+        self.roster, self.listed = np.empty(2 * size, np.int64), 0
+        self.head, self.end, self.head_below, self.first_entry, self.entries = np.empty((5, size + 1), np.int64)
+        ordered = np.sort((symbols << 32) + np.arange(size))
+        heads, sizes = runs(ordered >> 32)
+        self._found(ordered & 0xFFFFFFFF, heads, heads, sizes)
+
+    def members(self, heads: np.ndarray) -> np.ndarray:
+        """The suffixes of these groups, each group's in text order."""
+        entries = self.entries[heads]
+        listed = self.roster[ranges(self.first_entry[heads], entries)]
+        return listed.compress(self.head[listed] == heads.repeat(entries))
 
     def promote(self, suffixes: np.ndarray, children: np.ndarray) -> None:
-        """Move suffixes into new groups just above their old ones; the more children, the higher."""
-        key = self.head[suffixes] * len(self.order) + children
-        by_key = key.argsort()
-        suffixes, key = suffixes[by_key], key[by_key]
-        old_head, old_slot = self.head[suffixes], self.slot[suffixes]
-        firsts, leaving = runs(old_head)
-        new_end = self.end[old_head[firsts]] - leaving
-        new_slot = ranges(new_end, leaving)
-
-        self.slot[suffixes] = -1
-        occupants = self.order[new_slot]
-        displaced, vacated = occupants[self.slot[occupants] >= 0], old_slot[old_slot < new_end.repeat(leaving)]
-        self.order[vacated], self.slot[displaced] = displaced, vacated
-        self.order[new_slot], self.slot[suffixes] = suffixes, new_slot
-
-        self.end[old_head[firsts]] = new_end
+        """Move suffixes, given in text order, into new groups just above their old; the more children, the higher."""
+        key = (self.head[suffixes] << 32) + children
+        by_key = key.argsort(kind="stable")
+        key = key[by_key]
         firsts, sizes = runs(key)
-        heads = new_slot[firsts]
-        self.head[suffixes], self.end[heads] = heads.repeat(sizes), heads + sizes
+        old_heads = key[firsts] >> 32
+        lowest, offspring = runs(old_heads)
+        past_siblings = (firsts + sizes)[lowest + offspring - 1].repeat(offspring)
+        heads = self.end[old_heads] - (past_siblings - firsts)
+
+        # A group that all its members leave passes its head on to the lowest new one.
+        shrunk = lowest.compress(heads[lowest] > old_heads[lowest])
+        self._span(old_heads[shrunk], heads[shrunk])
+        self._found(suffixes[by_key], firsts, heads, sizes)
+
+    def _found(self, suffixes: np.ndarray, firsts: np.ndarray, heads: np.ndarray, sizes: np.ndarray) -> None:
+        """Make a group of each run of the suffixes."""
+        self.roster[self.listed : self.listed + len(suffixes)] = suffixes
+        self.first_entry[heads], self.entries[heads] = self.listed + firsts, sizes
+        self.listed += len(suffixes)
+        self.head[suffixes] = heads.repeat(sizes)
+        self._span(heads, heads + sizes)
+
+    def _span(self, heads: np.ndarray, ends: np.ndarray) -> None:
+        self.end[heads], self.head_below[ends] = ends, heads
 
 
 def suffix_arrays(data: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The suffix array of each of the texts that lie end to end in ``data``, as positions in ``data``."""
+    offsets, suffixes = offsets_of(lengths), np.empty(len(data), np.int64)
+    # Texts of similar length take a similar number of steps.
+    by_length = lengths.argsort()
+    for portion in portions(lengths[by_length], SIDE_BY_SIDE_BYTES):
+        texts = by_length[portion]
+        positions = ranges(offsets[texts], lengths[texts])
+        suffixes[positions[_ranks(data[positions], lengths[texts])]] = positions
+    return suffixes
+
+
+def _ranks(data: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The slot of each suffix in the texts' suffix arrays, which lie end to end as the texts do."""
     number = np.arange(1, len(lengths) + 1)
     text_number = number.repeat(lengths)
     # A sentinel, smaller than any byte, stands before the first text and after every text.
     places, sentinels = np.arange(len(data)) + text_number, np.cumsum(lengths + 1)
     symbols = np.zeros(len(data) + len(lengths) + 1, np.int64)
     symbols[places], symbols[sentinels] = text_number * 257 + data + 1, number * 257
-
-    groups = _Groups(symbols)
-    steps = list(_close_descending(groups, sentinels, sentinels - lengths))
+    floor = sentinels - lengths + 1
+    steps = list(_close_descending(_Groups(symbols), floor + lengths, floor))
 
     # Members of a group share their Lyndon prefix, and what follows its repeats lies in a lower group.
-    order, rank = groups.order, groups.slot
-    for slots, members, repeats, rest in reversed(steps):
-        members = members[((groups.head[members] + repeats) * len(order) + rank[rest]).argsort()]
-        order[slots], rank[members] = members, slots
-    return order[places + 1] - text_number
+    rank = np.empty(len(symbols), np.int64)
+    rank[sentinels] = floor - 1
+    for heads, sizes, members, repeats, rest in reversed(steps):
+        order = (((heads.repeat(sizes) + repeats) << 32) + rank[rest]).argsort(kind="stable")
+        rank[members[order]] = ranges(heads, sizes)
+    return rank[places] - text_number - 1
 
 
 def _close_descending(groups: _Groups, top: np.ndarray, floor: np.ndarray) -> Iterator[_Closed]:
-    """Close the groups of each text from slot ``top`` down to its sentinel's slot ``floor``.
+    """Close the groups of each text, from the one that ends at slot ``top`` to the one that starts at ``floor``.
 
     Closing a group appends its prefix to that of each member's previous smaller suffix. Open
     suffixes are linked in text order, so that suffix is the open one before a run of members.
     """
-    previous, following = np.arange(-1, len(groups.order) - 1), np.arange(1, len(groups.order) + 1)
+    previous, following = np.arange(-1, len(groups.head) - 1), np.arange(1, len(groups.head) + 1)
     while (unfinished := top > floor).any():
         top, floor = top[unfinished], floor[unfinished]
-        heads = groups.head[groups.order[top]]
-        slots = ranges(heads, top - heads + 1)
-        members = np.sort(groups.order[slots])
+        heads = groups.head_below[top]
+        members = groups.members(heads)
 
         before = previous[members]
         opens = np.ones(len(members), bool)
@@ -99,5 +129,6 @@ def _close_descending(groups: _Groups, top: np.ndarray, floor: np.ndarray) -> It
         following[previous_smaller], previous[rest] = rest, previous_smaller
         groups.promote(previous_smaller, children)
 
-        yield _Closed(slots, members, ends.repeat(children) - np.arange(len(members)), rest.repeat(children))
-        top = heads - 1
+        repeats = ends.repeat(children) - np.arange(len(members))
+        yield _Closed(heads, top - heads, members, repeats, rest.repeat(children))
+        top = heads

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from gridcast.llm import repeated_passages
 from gridcast.llm.repeated_passages import remove_repeats, repeated_spans
-from gridcast.llm.suffix_arrays import suffix_arrays
+from gridcast.llm.suffix_arrays import SIDE_BY_SIDE_BYTES, suffix_arrays
 from tests.llm.corpus import edited, frame, odd_rows, ordered, prose, with_clashing_columns
 
 
@@ -31,9 +31,7 @@ def found(documents, length=100):
     return ordered((row.doc_id, row.n_bytes, len(row.spans), bytes(row.remaining)) for row in rows)
 
 
-@settings(max_examples=200, deadline=None)
-@given(st.lists(st.binary(max_size=40) | st.text("ab", max_size=60).map(str.encode), max_size=6))
-def test_suffix_arrays_equal_sorted_suffixes(texts):
+def assert_suffixes_are_sorted(texts):
     expected, start = [], 0
     for text in texts:
         expected += [start + at for at in sorted(range(len(text)), key=lambda at: text[at:])]
@@ -42,6 +40,19 @@ def test_suffix_arrays_equal_sorted_suffixes(texts):
     assert suffix_arrays(np.frombuffer(b"".join(texts), np.uint8), lengths).tolist() == expected
 
 
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.binary(max_size=40) | st.text("ab", max_size=60).map(str.encode), max_size=6))
+def test_suffix_arrays_equal_sorted_suffixes(texts):
+    assert_suffixes_are_sorted(texts)
+
+
+def test_texts_that_are_sorted_in_several_portions_keep_their_places():
+    rng = random.Random(0)
+    texts = [bytes(rng.choices(b"\x00ab\xff", k=rng.randrange(80))) * rng.randrange(12) for _ in range(1500)]
+    assert sum(map(len, texts)) > 2 * SIDE_BY_SIDE_BYTES
+    assert_suffixes_are_sorted(texts)
+
+
 def test_copies_boilerplate_and_periodic_texts_match_brute_force(spark):
     base, passage, line = prose("base", 300), prose("passage", 55, "es"), prose("line", 14)
     texts = [edited(base, seed, 4) for seed in range(60)]
