@@ -11,8 +11,9 @@ import hashlib
 import json
 import uuid
 from collections import Counter
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field, replace
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -39,11 +40,16 @@ Notes = Mapping[str, Any]
 
 @dataclass(frozen=True)
 class Written:
-    """The rows of one write, read back from their files, and their number."""
+    """The rows of one write and their number."""
 
-    rows: DataFrame
+    read_back: Callable[[], DataFrame]
     count: int
 
+    @cached_property
+    def rows(self) -> DataFrame:
+        """Opening the rows lists all their files, so that waits until they are asked for."""
+        return self.read_back()
+
 
 @dataclass(frozen=True)
 class _Manifest:
@@ -178,7 +184,7 @@ class Table:
         if known == token:
             folder = f"{_version_name(version)}/added-{writer}"
             earlier = self._read_folders([folder] if self._files.exists(f"{self.path}/{folder}") else [])
-            return Written(earlier, earlier.count())
+            return Written(lambda: earlier, earlier.count())
         receipts = {**self._manifest.receipts, name: [token, self.version + 1]}
         return self._publish(rows, f"added-{writer}", replace(self._with_last_id(), receipts=receipts), None)
 
@@ -244,7 +250,7 @@ class Table:
             notes={**kept.notes, **(notes or {})},
         )
         self._commit(pending, manifest)
-        return Written(self._read_folders(folders), count)
+        return Written(lambda: self._read_folders(folders), count)
 
     def _write_files(self, rows: DataFrame, folder: str, last_id: int) -> tuple[int, int]:
         """Write evenly sized files, sorted by key. Returns the number of rows and the greatest id in use."""

@@ -38,6 +38,13 @@ def test_appends_get_greater_ids_and_leave_adopted_data_alone(spark, warehouse_w
     assert Path(warehouse.data_dir, "stg_load.parquet").read_bytes() == original
 
 
+def test_a_write_gives_its_own_rows_after_the_table_has_moved_on(spark, warehouse_with):
+    table = warehouse_with().table("stg_load")
+    written = table.append(loads(spark, (2, JANUARY, 700.0), (3, FEBRUARY, 700.0)))
+    table.replace(loads(spark, (4, JANUARY, 800.0)), ["2025-01-05"])
+    assert (values(written.rows, "area_id"), values(table.read(), "area_id")) == ([2, 3], [3, 4])
+
+
 @pytest.mark.parametrize("write", ["append", "replace"])
 def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse_with, write):
     warehouse = warehouse_with()
