@@ -20,6 +20,10 @@ STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # One refresh generates more classes than the default cache holds, so each batch would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # A few years of monthly partitions are listed in less time than it takes to start a job for that.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "160",
 }
 
 
