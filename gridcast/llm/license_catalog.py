@@ -1,4 +1,4 @@
-"""The wording of common short licences and licence notices. Longer ones can be added as rows of any table."""
+"""Common licences: the wording of short ones and of notices, and the digests of long ones."""
 
 from __future__ import annotations
 
@@ -94,9 +94,28 @@ COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER I
 OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.""",
 }
 
+# The SHA-256 of the canonical form of long licences, as ``license_scan.scan`` gives it for their published texts.
+# The Apache licence is listed with and without its appendix.
+DIGESTS = (
+    ("Apache-2.0", "f60f8d2e92e99fe178d9276783a2fd857f8a3f6edf37446a099e0483cebce6d2"),
+    ("Apache-2.0", "e5973be2bfbeb124ea99d765ba259a425d123f4b33b3acb078ceb3a802d757fa"),
+    ("Artistic-1.0-Perl", "e1fa9a11cce5cc6214496f02833af373a6b77897fa3287b804c2488f505d058c"),
+    ("CC0-1.0", "6732d34039e50913eef13669b48f1056c8ed6b225729fe13c773598b482b55ea"),
+    ("GFDL-1.2", "addb910c36e51ff5cf47135e4af33f21e95f6538f8d458c6b53548c348146663"),
+    ("GFDL-1.3", "01ec3873ddc8f40c2b3117d3ffe2de0cab035e8aaaa7c2313b9227e86969239b"),
+    ("GPL-1.0", "a5cf67421233201578a029b2b2185205e54a5d33a8b4deea878f13b81b487e8d"),
+    ("GPL-2.0", "59ee3749c932f6779716a29783989632cfc9d7230254cdbcab08149b1e1db1d6"),
+    ("GPL-3.0", "35a1bcd0e01689012fc7071d0573f6cd10a1321d10e11f3e52fc5f29fce89982"),
+    ("LGPL-2.0", "9c605ac1baafe7fecfa5992647a430501a3e1d758205af8d28443f7b487d6cd4"),
+    ("LGPL-2.1", "c3eb20dce867ac44c490f1c9e22a60be1d3e3d7a14e446559b536ed01e99edce"),
+    ("LGPL-3.0", "a998df015deafedebb3ccb9677c0a7656a455b5b9aac95fb4356cdc13ef54d98"),
+    ("MPL-1.1", "dbc9a8f2193ffa9f5b400fb2923c138eaa5cffc75201643ca2f716c4f95d1a9d"),
+    ("MPL-2.0", "8634c42508452655a2ebcde0805ce2f94498dba6c0d3d4c998a10575633b395d"),
+)
+
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """Rows of ``license`` and ``text``: the licences with and without a title, and the one-line notices."""
+    """Rows of ``license`` and either ``text`` or ``digest``. Short licences come with and without a title."""
     rows = [(RESERVED, "All rights reserved.")]
     for name, text in TEXTS.items():
         titles = ("", *NAMES[name], *(f"The {title}" for title in NAMES[name]))
@@ -104,4 +123,5 @@ def known_licenses(spark: SparkSession) -> DataFrame:
     for name, titles in NAMES.items():
         rows.append((name, f"SPDX-License-Identifier: {name}"))
         rows += [(name, " ".join(words)) for words in product(SUBJECTS, VERBS, ARTICLES, (name, *titles))]
-    return spark.createDataFrame(pa.table(list(zip(*rows)), ["license", "text"]))
+    entries = [*((name, text, None) for name, text in rows), *((name, None, digest) for name, digest in DIGESTS)]
+    return spark.createDataFrame(pa.table(list(zip(*entries)), ["license", "text", "digest"]))

@@ -54,6 +54,8 @@ _NO_LETTER_OR_DIGIT = r"[^a-z\n\p{L}\p{N}]++"
 def scan(documents: DataFrame, known: DataFrame) -> DataFrame:
     """Look up each entire text, and each entire line of it, among ``known`` rows of ``license`` and ``text``.
 
+    A known row may give the ``digest`` of an entire text instead: the ``canonical_sha256`` of an earlier scan.
+
     Returns one row per input row: ``doc_id``, ``canonical_sha256``, ``license`` (if the text as a
     whole is a known one, else null) and ``licenses`` (that one, or else those of its lines, sorted).
 
@@ -61,12 +63,8 @@ def scan(documents: DataFrame, known: DataFrame) -> DataFrame:
     If known texts of several licences are equal, the first name counts. Ids are only passed on, and
     repeated rows each get their row. Other columns are ignored, and no rows give no rows.
     """
-    entries = known.select("license", _entire(_canonical_lines(text_of(known))).alias("form"))
-    entries = entries.where("license IS NOT NULL AND form != ''").groupBy(F.sha2("form", 256).alias("digest"))
     digests, found = materialize_measured(
-        entries.agg(F.min("license").alias("license"), F.max(F.octet_length("form")).alias("size")),
-        size=F.sum(F.octet_length("license") + 2 * NARROW_ROW_BYTES),
-        longest=F.max("size"),
+        _known_digests(known), size=F.sum(F.octet_length("license") + 2 * NARROW_ROW_BYTES), longest=F.max("size")
     )
     digests = broadcast_if_small(digests.drop("size"), found["size"] or 0)
 
@@ -90,6 +88,15 @@ def scan(documents: DataFrame, known: DataFrame) -> DataFrame:
     return repeated.select("doc_id", "canonical_sha256", "license", licenses.alias("licenses"))
 
 
+def _known_digests(known: DataFrame) -> DataFrame:
+    """One ``license`` per ``digest``, with the ``size`` of the canonical form where its text was given."""
+    given = F.lower(known["digest"]) if "digest" in known.columns else F.lit(None)
+    forms = known.select("license", given.alias("given"), _entire(_canonical_lines(text_of(known))).alias("form"))
+    entries = forms.withColumn("digest", F.when(F.col("form") != "", F.sha2("form", 256)).otherwise(F.col("given")))
+    usable = entries.where("license IS NOT NULL AND digest IS NOT NULL")
+    return usable.groupBy("digest").agg(F.min("license").alias("license"), F.max(F.octet_length("form")).alias("size"))
+
+
 def _canonical_lines(text: Column) -> Column:
     """The letters and digits that count, with the line breaks still between them."""
     lines = F.concat(F.lit("\n"), F.replace(F.lower(text), F.lit("\r"), F.lit("\n")))

@@ -1,5 +1,8 @@
 import hashlib
 import textwrap
+from pathlib import Path
+
+import pytest
 
 from gridcast.llm import queries
 from gridcast.llm.license_catalog import RESERVED, TEXTS, known_licenses
@@ -8,6 +11,7 @@ from tests.llm.corpus import frame, odd_rows, ordered, prose, with_clashing_colu
 
 # The copyright holders in these tests are made up.
 HOLDER = "Copyright (c) 2019-2021 Example Widgets Ltd."
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
 
 
 def findings(spark, texts, known=None):
@@ -51,6 +55,20 @@ def test_a_catalogue_with_ties_and_nulls(spark):
     assert findings(spark, ["Use freely."], known.limit(0)) == [(None, [])]
 
 
+def test_a_digest_stands_for_its_text(spark):
+    digest = hashlib.sha256(b"usefreely").hexdigest()
+    known = spark.createDataFrame([("A", None, digest.upper())], "license string, text string, digest string")
+    assert findings(spark, [f"{HOLDER}\nUse,\nfreely!", "Use rarely."], known) == [("A", ["A"]), (None, [])]
+
+
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="this system ships no licence texts")
+def test_long_licences_are_known_by_their_digests(spark):
+    files = {"Apache-2.0": "Apache-2.0", "CC0-1.0": "CC0-1.0", "GPL-3": "GPL-3.0", "MPL-2.0": "MPL-2.0"}
+    texts = [f"{HOLDER}\n{(SYSTEM_LICENSES / file).read_text()}".replace("icense", "icence") for file in files]
+    amended = [f"{text}\nNot for resale." for text in texts]
+    assert findings(spark, texts + amended) == [(name, [name]) for name in files.values()] + [(None, [])] * len(files)
+
+
 def test_odd_rows_and_columns(spark):
     rows = odd_rows()
     found = scan(with_clashing_columns(frame(spark, rows)), known_licenses(spark)).collect()
