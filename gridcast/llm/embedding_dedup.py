@@ -6,8 +6,16 @@ over the passes.
 
 A window can't hold a *crowd*: a run of more vectors with one key prefix than it is long. Crowds are
 therefore compared in full, in tiles of bounded size that report link counts and a spanning forest
-instead of pairs. Two vectors that share the prefix in any pass are thus always compared, and each
-link is counted once: in their first common crowd if they have one, and else by the windows.
+instead of pairs. No link between two vectors that share the prefix in any pass is thus missed.
+
+A family of near copies forms much the same crowd in every pass, so each vector calls its largest
+crowd its *home*, and each link is counted in the first of these places that holds both its ends:
+
+1. The *core* of a home: the vectors within half the threshold's angle of its centre. By the triangle
+   inequality they are all linked, so a tight family costs in proportion to its size.
+2. The tiles of a common home. In other crowds, most vectors share a home and need not meet again.
+3. The tiles of the first common crowd.
+4. The windows.
 """
 
 from __future__ import annotations
@@ -25,6 +33,7 @@ from gridcast.checkpoints import materialize
 from gridcast.llm.arrays import runs
 from gridcast.llm.components import components, with_component
 from gridcast.llm.ranks import ranked
+from gridcast.llm.tiles import deal
 from gridcast.operators.balance import attach, lookup
 
 KEY_BITS = 48
@@ -32,6 +41,7 @@ ROWS_PER_STRETCH = 2048
 ROWS_PER_TILE_SIDE = 512
 
 _VECTORS_PER_PRODUCT = 1024
+_ROUNDING = 1e-9
 _PAIR_COLUMNS = ("node", "copies", "other", "other_copies")
 
 
@@ -91,9 +101,10 @@ def _links(points: DataFrame, settings: Settings) -> DataFrame:
     )
     entries = ranked(materialize(keyed), "pass", "group", "key", "tie")
     crowded = materialize(_crowd_members(entries, settings))
-    by_pass = crowded.groupBy("node").agg(F.map_from_entries(F.collect_list(F.struct("pass", "crowd"))).alias("crowds"))
-    vectors = points.join(by_pass, "node", "left").select("node", "copies", "embedding", "crowds")
-    return _by_windows(entries, vectors, settings).union(_by_crowds(crowded, vectors, settings))
+    homes = materialize(_homes(crowded, points, settings))
+    vectors = points.select("node", "copies", "embedding").join(homes.drop("copies"), "node", "left")
+    in_crowds = _by_cores(homes).union(_by_tiles(_tiles(crowded, homes), vectors, settings))
+    return in_crowds.union(_by_windows(entries, vectors.drop("home", "in_core"), settings))
 
 
 def _crowd_members(entries: DataFrame, settings: Settings) -> DataFrame:
@@ -104,6 +115,36 @@ def _crowd_members(entries: DataFrame, settings: Settings) -> DataFrame:
     return in_runs.join(crowds, run).select("node", "pass", "crowd", "count")
 
 
+def _homes(crowded: DataFrame, points: DataFrame, settings: Settings) -> DataFrame:
+    """For each crowded vector its ``crowds`` by pass, its ``home``, and whether it lies ``in_core``."""
+    by_node = crowded.groupBy("node").agg(
+        F.map_from_entries(F.collect_list(F.struct("pass", "crowd"))).alias("crowds"),
+        F.max_by("crowd", F.struct("count", "crowd")).alias("home"),
+    )
+    members = by_node.join(points, "node").withColumn("norm", _norm("embedding"))
+    values = members.select("home", "norm", F.posexplode("embedding").alias("axis", "value"))
+    sums = values.groupBy("home", "axis").agg(F.sum(F.col("value") / F.col("norm")).alias("sum"))
+    centres = sums.groupBy("home").agg(F.sort_array(F.collect_list(F.struct("axis", "sum")))["sum"].alias("centre"))
+    half_angle_cosine = ((1 + settings.threshold) / 2) ** 0.5 + _ROUNDING
+    centres = centres.withColumn("border", _norm("centre") * half_angle_cosine)
+
+    product = F.aggregate(F.zip_with("embedding", "centre", lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
+    in_core = F.coalesce(product / F.col("norm") > F.col("border"), F.lit(False))
+    return attach(members, centres, ["home"]).select("node", "copies", "crowds", "home", in_core.alias("in_core"))
+
+
+def _norm(vector: str) -> Column:
+    """A vector's length, or null where doubles can't hold its squares precisely."""
+    squares = F.aggregate(F.col(vector).cast("array<double>"), F.lit(0.0), lambda total, x: total + x * x)
+    return F.when(squares.between(1e-200, 1e200), F.sqrt(squares))
+
+
+def _by_cores(homes: DataFrame) -> DataFrame:
+    inside = homes.where("in_core")
+    cores = inside.groupBy("home").agg(F.sum("copies").alias("rows"), F.min("node").alias("other"))
+    return attach(inside, cores, ["home"]).selectExpr("node", "rows - copies AS links", "other")
+
+
 def _by_windows(entries: DataFrame, vectors: DataFrame, settings: Settings) -> DataFrame:
     """Cut the sorted order into stretches that overlap by a window, and unite the pairs found in them."""
     reached = (F.expr(f"(rank - {back}) DIV {ROWS_PER_STRETCH}") for back in (0, settings.window))
@@ -119,14 +160,24 @@ def _by_windows(entries: DataFrame, vectors: DataFrame, settings: Settings) -> D
     return materialize(pairs.distinct()).selectExpr(both_ways)
 
 
-def _by_crowds(crowded: DataFrame, vectors: DataFrame, settings: Settings) -> DataFrame:
-    """Deal each crowd into blocks, and compare every two of them, ``low`` and ``high``, in a tile."""
-    blocks = F.ceil(F.col("count") / ROWS_PER_TILE_SIDE)
+def _tiles(crowded: DataFrame, homes: DataFrame) -> DataFrame:
+    """Deal each crowd into tiles. Its largest family whose links are counted elsewhere never meets itself."""
+    members = crowded.join(homes, "node").selectExpr(
+        "node", "pass", "crowd", "IF(in_core OR home != crowd, home, NULL) AS family"
+    )
+    families = members.groupBy("crowd", "family").agg(F.count("*").alias("rows"), F.count("family").alias("settled"))
+    unsettled = families.groupBy("crowd").agg(
+        F.max_by("family", "settled").alias("main"),
+        F.ceil(F.max("settled") / ROWS_PER_TILE_SIDE).alias("main_blocks"),
+        F.ceil((F.sum("rows") - F.max("settled")) / ROWS_PER_TILE_SIDE).alias("other_blocks"),
+    )
+    placed = members.join(lookup(unsettled.where("other_blocks > 0")), "crowd")
+    return deal(placed, F.col("family") == F.col("main")).drop("family", "main")
+
+
+def _by_tiles(tiles: DataFrame, vectors: DataFrame, settings: Settings) -> DataFrame:
     return materialize(
-        crowded.withColumn("block", F.pmod(F.hash("node"), blocks))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .selectExpr("node", "pass", "crowd", "block", "least(block, partner) low", "greatest(block, partner) high")
-        .join(vectors, "node")
+        tiles.join(vectors, "node")
         .withColumn("crowds", _crowd_per_pass(settings))
         .groupBy("crowd", "low", "high")
         .applyInArrow(lambda tile: _tile_links(tile, settings), "node long, links long, other long")
@@ -171,13 +222,11 @@ def _window_pairs(stretch: pa.Table, settings: Settings) -> pa.Table:
 
 
 def _tile_links(tile: pa.Table, settings: Settings) -> pa.Table:
-    """Each vector's links in a tile that no earlier crowd holds, and one vector that they all lead to."""
+    """Each vector's links that are this tile's to count, and one vector that they all lead to."""
     block, nodes, copies = (tile[name].to_numpy() for name in ("block", "node", "copies"))
     left, right = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("low", "high"))
     directions = _directions(tile["embedding"])
-    close = (directions[left] @ directions[right].T >= settings.threshold) & (left[:, None] != right)
-    for earlier in _matrix(tile["crowds"]).T[: tile["pass"][0].as_py()]:
-        close &= earlier[left, None] != earlier[right]
+    close = (directions[left] @ directions[right].T >= settings.threshold) & _counted_here(tile, left, right)
     linked = np.zeros((len(tile), len(tile)), bool)
     linked[np.ix_(left, right)] = close
     linked |= linked.T
@@ -191,6 +240,16 @@ def _tile_links(tile: pa.Table, settings: Settings) -> pa.Table:
     return pa.table({"node": nodes, "links": linked @ copies, "other": nodes[root]}).filter(root >= 0)
 
 
+def _counted_here(tile: pa.Table, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each left and right row of a tile, whether its crowd is the place that counts a link between them."""
+    homes, in_core = tile["home"].to_numpy(), tile["in_core"].to_numpy()
+    at_home = (homes[left, None] == tile["crowd"][0].as_py()) & ~(in_core[left, None] & in_core[right])
+    first_meeting = np.ones_like(at_home)
+    for earlier in _matrix(tile["crowds"]).T[: tile["pass"][0].as_py()]:
+        first_meeting &= earlier[left, None] != earlier[right]
+    return np.where(homes[left, None] == homes[right], at_home, first_meeting) & (left[:, None] != right)
+
+
 def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
 

@@ -26,6 +26,7 @@ from gridcast.llm.components import components, with_component
 from gridcast.llm.documents import IDENTITY, bytes_of, identity_of, join_findings, kept_rows
 from gridcast.llm.prob_minhash import band_keys, shingle_bags, signatures, similarity, similarity_bounds
 from gridcast.llm.texts import slices
+from gridcast.llm.tiles import deal
 from gridcast.operators.balance import lookup
 
 # Each side of a tile holds about this much text. No text counts as less than a thousandth of it.
@@ -121,14 +122,7 @@ def _tiles(members: DataFrame) -> DataFrame:
         "IF(load > 1, ceil(main_load), 0) AS main_blocks",
         "ceil(load - main_load) AS other_blocks",
     )
-    dealt = members.join(lookup(unsettled), "bucket").selectExpr(
-        "bucket",
-        "node",
-        "component",
-        "IF(component = main, other_blocks + pmod(hash(node), main_blocks), pmod(hash(node), other_blocks)) AS block",
-        "explode(sequence(0, other_blocks + IF(component = main, 0, main_blocks) - 1)) AS partner",
-    )
-    return dealt.selectExpr("* EXCEPT (partner)", "least(block, partner) AS low", "greatest(block, partner) AS high")
+    return deal(members.join(lookup(unsettled), "bucket"), F.col("component") == F.col("main")).drop("size", "main")
 
 
 def _signed(batches: Iterable[pa.RecordBatch], settings: Settings) -> Iterator[pa.RecordBatch]:

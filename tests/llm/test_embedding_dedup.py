@@ -9,7 +9,7 @@ COLUMNS = "vec_id long, embedding array<float>, label int"
 
 
 def clustered_vectors():
-    """Lone vectors, pairs about the threshold, a crowd far longer than a window, a chain and exact copies."""
+    """Lone vectors, pairs about the threshold, loose and tight crowds, a chain and exact copies."""
     rng = np.random.default_rng(0)
     lone, turn = rng.standard_normal((500, 32)), np.arange(15)[:, None] * 0.15
     vectors = np.concatenate(
@@ -17,8 +17,9 @@ def clustered_vectors():
             lone,
             lone[:150] + 0.2 * rng.standard_normal((150, 32)),
             lone[200] + 0.12 * rng.standard_normal((500, 32)),
+            lone[206] + rng.uniform(0.01, 0.2, (300, 1)) * rng.standard_normal((300, 32)),
             np.cos(turn) * lone[202] + np.sin(turn) * lone[204],
-            lone[[0, 0, 200, 200, 200, 300]],
+            lone[[0, 0, 200, 200, 200, 206, 206, 300]],
             3 * lone[300:310],
         ]
     ).astype(np.float32)
@@ -39,6 +40,17 @@ def test_links_and_components_equal_those_of_all_pairs(spark, monkeypatch, stret
     assert ordered(near_vector_components(rows).collect()) == ordered(expected)
 
 
+def test_a_tight_family_needs_no_tiles(spark, monkeypatch):
+    def refuse(tile, settings):
+        raise AssertionError("a tile was compared")
+
+    monkeypatch.setattr(embedding_dedup, "_tile_links", refuse)
+    rng = np.random.default_rng(1)
+    vectors = (rng.standard_normal(32) + 0.01 * rng.standard_normal((2000, 32))) * rng.uniform(0.1, 10, (2000, 1))
+    rows = spark.createDataFrame([(vec_id, vector, 1) for vec_id, vector in enumerate(vectors.tolist())], COLUMNS)
+    assert ordered(near_vector_components(rows).collect()) == ordered((row, 1999, 0, row == 0) for row in range(2000))
+
+
 def test_odd_rows_and_columns(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]] * 2
     rows = [
