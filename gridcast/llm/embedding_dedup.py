@@ -1,8 +1,9 @@
 """Near-duplicate vectors by sorted projection passes (Charikar, 2002).
 
 Each pass gives every vector a key of concatenated random hyperplane signs, sorts the vectors by
-label and key, and verifies each against a bounded window of its successors. The links are the union
-over the passes.
+label and key, and compares each with a bounded window of its successors. The passes move only a
+short *sketch* of further signs. Pairs with close sketches are united over the passes and verified
+once, so a vector that resembles no other is shuffled for none of them.
 
 A window can't hold a *crowd*: a run of more vectors with one key prefix than it is long. Crowds are
 therefore compared in full, in tiles of bounded size that report link counts and a spanning forest
@@ -20,6 +21,7 @@ crowd its *home*, and each link is counted in the first of these places that hol
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -30,19 +32,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.checkpoints import materialize
-from gridcast.llm.arrays import runs
 from gridcast.llm.components import components, with_component
 from gridcast.llm.ranks import ranked
+from gridcast.llm.texts import binary_array, flat_bytes
 from gridcast.llm.tiles import deal
-from gridcast.operators.balance import attach, lookup
+from gridcast.operators.balance import NARROW_ROW_BYTES, attach, lookup
 
 KEY_BITS = 48
+SKETCH_BITS = 256
+# The chance that the sketches of a pair right at the threshold differ too much for it to be verified.
+SKETCH_MISS = 1e-6
 ROWS_PER_STRETCH = 2048
 ROWS_PER_TILE_SIDE = 512
 
 _VECTORS_PER_PRODUCT = 1024
 _ROUNDING = 1e-9
-_PAIR_COLUMNS = ("node", "copies", "other", "other_copies")
+_ENTRY_BYTES = 16
+_LINK_SCHEMA = "node long, links long, other long"
 
 
 @dataclass(frozen=True)
@@ -74,19 +80,20 @@ def near_vector_components(embeddings: DataFrame, settings: Settings = Settings(
     vector = embeddings["embedding"]
     usable = F.forall(vector, lambda x: F.abs(x) < float("inf")) & F.exists(vector, lambda x: x != 0)
     group = F.when(usable, F.concat(F.size(vector).cast("string"), F.lit(":"), embeddings["label"].cast("string")))
-    rows = embeddings.select("vec_id", group.alias("group"), "embedding")
+    digest = F.array(F.xxhash64(F.lit(1), vector), F.xxhash64(F.lit(2), vector))
+    rows = embeddings.select("vec_id", group.alias("group"), digest.alias("digest"), "embedding")
 
-    distinct = rows.where("group IS NOT NULL").groupBy("group", "embedding")
+    distinct = rows.where("group IS NOT NULL").groupBy("group", "digest", "embedding")
     points = distinct.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
     points = materialize(points.withColumn("node", F.monotonically_increasing_id()))
     links = _links(points, settings)
 
     degrees = links.groupBy("node").agg(F.sum("links").alias("links"))
-    labelled = with_component(points.select("node", "first_id"), components(links.select("node", "other")))
+    counted = points.drop("embedding").join(degrees, "node", "left")
+    labelled = with_component(counted, components(links.select("node", "other")))
     names = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    found = attach(labelled.drop("first_id"), names, ["component"]).join(degrees, "node", "left").join(points, "node")
     component_id = F.coalesce("component_id", "vec_id")
-    return rows.join(found, ["group", "embedding"], "left").select(
+    return rows.join(attach(labelled, names, ["component"]), ["group", "digest"], "left").select(
         "vec_id",
         F.expr("coalesce(links, 0) + coalesce(copies, 1) - 1 AS n_links"),
         component_id.alias("component_id"),
@@ -96,15 +103,18 @@ def near_vector_components(embeddings: DataFrame, settings: Settings = Settings(
 
 def _links(points: DataFrame, settings: Settings) -> DataFrame:
     """Rows that give ``node`` so many ``links``, and connect it to ``other``."""
-    keyed = points.select("node", "group", F.xxhash64("embedding").alias("tie"), "embedding").mapInArrow(
-        lambda batches: _keyed(batches, settings), "node long, group string, tie long, pass int, key long"
+    keyed = points.select("node", "group", F.hash("digest").alias("tie"), "embedding").mapInArrow(
+        lambda batches: _keyed(batches, settings), "node long, group string, tie int, keys array<long>, sketch binary"
     )
-    entries = ranked(materialize(keyed), "pass", "group", "key", "tie")
+    keyed = materialize(keyed)
+    entries = keyed.select("node", "group", "tie", F.posexplode("keys").alias("pass", "key"))
+    entries = ranked(entries, "pass", "group", "key", "tie", "node")
     crowded = materialize(_crowd_members(entries, settings))
     homes = materialize(_homes(crowded, points, settings))
-    vectors = points.select("node", "copies", "embedding").join(homes.drop("copies"), "node", "left")
-    in_crowds = _by_cores(homes).union(_by_tiles(_tiles(crowded, homes), vectors, settings))
-    return in_crowds.union(_by_windows(entries, vectors.drop("home", "in_core"), settings))
+
+    sketches = keyed.select("node", "sketch").join(homes.select("node", "crowds"), "node", "left")
+    in_windows = _verified(_window_candidates(entries, sketches, settings), points, settings)
+    return materialize(in_windows.union(_by_tiles(_tiles(crowded, homes), homes, settings)).union(_by_cores(homes)))
 
 
 def _crowd_members(entries: DataFrame, settings: Settings) -> DataFrame:
@@ -116,12 +126,13 @@ def _crowd_members(entries: DataFrame, settings: Settings) -> DataFrame:
 
 
 def _homes(crowded: DataFrame, points: DataFrame, settings: Settings) -> DataFrame:
-    """For each crowded vector its ``crowds`` by pass, its ``home``, and whether it lies ``in_core``."""
+    """Each crowded vector with its ``crowds`` by pass, its ``home``, and whether it lies ``in_core``."""
     by_node = crowded.groupBy("node").agg(
         F.map_from_entries(F.collect_list(F.struct("pass", "crowd"))).alias("crowds"),
         F.max_by("crowd", F.struct("count", "crowd")).alias("home"),
     )
-    members = by_node.join(points, "node").withColumn("norm", _norm("embedding"))
+    by_node = lookup(by_node, NARROW_ROW_BYTES + _ENTRY_BYTES * settings.passes)
+    members = points.join(by_node, "node").withColumn("norm", _norm("embedding"))
     values = members.select("home", "norm", F.posexplode("embedding").alias("axis", "value"))
     sums = values.groupBy("home", "axis").agg(F.sum(F.col("value") / F.col("norm")).alias("sum"))
     centres = sums.groupBy("home").agg(F.sort_array(F.collect_list(F.struct("axis", "sum")))["sum"].alias("centre"))
@@ -130,7 +141,8 @@ def _homes(crowded: DataFrame, points: DataFrame, settings: Settings) -> DataFra
 
     product = F.aggregate(F.zip_with("embedding", "centre", lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
     in_core = F.coalesce(product / F.col("norm") > F.col("border"), F.lit(False))
-    return attach(members, centres, ["home"]).select("node", "copies", "crowds", "home", in_core.alias("in_core"))
+    located = attach(members, centres, ["home"])
+    return located.select("node", "copies", "embedding", "crowds", "home", in_core.alias("in_core"))
 
 
 def _norm(vector: str) -> Column:
@@ -145,19 +157,32 @@ def _by_cores(homes: DataFrame) -> DataFrame:
     return attach(inside, cores, ["home"]).selectExpr("node", "rows - copies AS links", "other")
 
 
-def _by_windows(entries: DataFrame, vectors: DataFrame, settings: Settings) -> DataFrame:
-    """Cut the sorted order into stretches that overlap by a window, and unite the pairs found in them."""
+def _window_candidates(entries: DataFrame, sketches: DataFrame, settings: Settings) -> DataFrame:
+    """Cut the sorted order into stretches that overlap by a window. Each pair found keeps its first ``stretch``."""
     reached = (F.expr(f"(rank - {back}) DIV {ROWS_PER_STRETCH}") for back in (0, settings.window))
     placed = entries.withColumn("stretch", F.explode(F.array_distinct(F.array(*reached)))).drop("key", "tie")
-    pairs = (
-        placed.join(vectors, "node")
+    return (
+        placed.join(sketches, "node")
         .repartition("stretch")
         .withColumn("crowds", _crowd_per_pass(settings))
         .groupBy("stretch")
-        .applyInArrow(lambda rows: _window_pairs(rows, settings), ", ".join(f"{name} long" for name in _PAIR_COLUMNS))
+        .applyInArrow(lambda rows: _window_pairs(rows, settings), "stretch long, node long, other long")
+        .groupBy("node", "other")
+        .agg(F.min("stretch").alias("stretch"))
+    )
+
+
+def _verified(candidates: DataFrame, points: DataFrame, settings: Settings) -> DataFrame:
+    """Send a vector once to each stretch in which it has partners, of which two windows bound the number."""
+    ends = candidates.selectExpr("stretch", "stack(2, node, other, other, NULL) AS (node, partner)")
+    wanted = ends.groupBy("stretch", "node").agg(F.collect_list("partner").alias("partners"))
+    wanted = lookup(wanted, NARROW_ROW_BYTES + _ENTRY_BYTES * settings.window)
+    return (
+        points.select("node", "copies", "embedding", F.size("embedding").alias("length"))
+        .join(wanted, "node")
+        .groupBy("stretch", "length")
+        .applyInArrow(lambda rows: _partner_links(rows, settings), _LINK_SCHEMA)
     )
-    both_ways = "stack(2, node, other_copies, other, other, copies, node) AS (node, links, other)"
-    return materialize(pairs.distinct()).selectExpr(both_ways)
 
 
 def _tiles(crowded: DataFrame, homes: DataFrame) -> DataFrame:
@@ -176,11 +201,11 @@ def _tiles(crowded: DataFrame, homes: DataFrame) -> DataFrame:
 
 
 def _by_tiles(tiles: DataFrame, vectors: DataFrame, settings: Settings) -> DataFrame:
-    return materialize(
+    return (
         tiles.join(vectors, "node")
         .withColumn("crowds", _crowd_per_pass(settings))
         .groupBy("crowd", "low", "high")
-        .applyInArrow(lambda tile: _tile_links(tile, settings), "node long, links long, other long")
+        .applyInArrow(lambda tile: _tile_links(tile, settings), _LINK_SCHEMA)
     )
 
 
@@ -191,34 +216,55 @@ def _crowd_per_pass(settings: Settings) -> Column:
 
 
 def _keyed(batches: Iterable[pa.RecordBatch], settings: Settings) -> Iterator[pa.RecordBatch]:
-    """One row per vector and pass."""
-    passes, place_values = np.arange(settings.passes, dtype=np.int32), 1 << np.arange(KEY_BITS)[::-1]
+    """Each vector's key for every pass, and its sketch."""
+    bits, place_values = SKETCH_BITS + settings.passes * KEY_BITS, 1 << np.arange(KEY_BITS)[::-1]
     for batch in batches:
         lengths = pc.list_value_length(batch["embedding"]).to_numpy()
         for length in np.unique(lengths):
-            planes = np.random.default_rng([settings.seed, length]).standard_normal((length, len(passes) * KEY_BITS))
+            planes = np.random.default_rng([settings.seed, length]).standard_normal((length, bits))
             for rows in pa.table(batch.filter(lengths == length)).to_batches(_VECTORS_PER_PRODUCT):
-                keys = (_directions(rows["embedding"]) @ planes > 0).reshape(-1, KEY_BITS) @ place_values
-                repeated = rows.drop_columns("embedding").take(np.arange(len(rows)).repeat(len(passes)))
-                numbered = repeated.append_column("pass", pa.array(np.tile(passes, len(rows))))
-                yield numbered.append_column("key", pa.array(keys))
+                signs, steps = _directions(rows["embedding"]) @ planes > 0, np.arange(len(rows) + 1)
+                keys = signs[:, SKETCH_BITS:].reshape(-1, KEY_BITS) @ place_values
+                sketches = binary_array(np.packbits(signs[:, :SKETCH_BITS]), steps * (SKETCH_BITS // 8))
+                rows = rows.append_column("keys", pa.ListArray.from_arrays(steps * settings.passes, keys))
+                yield rows.drop_columns("embedding").append_column("sketch", sketches)
+
+
+def sketch_tolerance(threshold: float) -> int:
+    """In how many bits the sketches of a link may differ. A plane parts two vectors in proportion to their angle."""
+    flip, bits = math.acos(threshold) / math.pi, SKETCH_BITS
+    chances = [math.comb(bits, flips) * flip**flips * (1 - flip) ** (bits - flips) for flips in range(bits + 1)]
+    return int(np.searchsorted(np.cumsum(chances), 1 - SKETCH_MISS))
 
 
 def _window_pairs(stretch: pa.Table, settings: Settings) -> pa.Table:
-    """The verified pairs, without a common crowd, within a window's reach in a stretch of the sorted order."""
-    stretch = stretch.sort_by("rank")
+    """The pairs with close sketches and no common crowd within a window's reach in a stretch of the sorted order."""
+    stretch, tolerance = stretch.sort_by("rank"), sketch_tolerance(settings.threshold)
     groups = stretch["group"].combine_chunks().dictionary_encode().indices.to_numpy()
-    found = [np.zeros((2, 0), np.int64)]
-    for start, length in zip(*runs(stretch["pass"].to_numpy(), groups)):
-        directions = _directions(stretch["embedding"].slice(start, length))
-        for ahead in range(1, min(settings.window + 1, length)):
-            close = np.flatnonzero(np.einsum("ij,ij->i", directions[:-ahead], directions[ahead:]) >= settings.threshold)
-            found.append(start + np.stack([close, close + ahead]))
+    lanes = groups * settings.passes + stretch["pass"].to_numpy()
+    sketches = flat_bytes(stretch["sketch"].combine_chunks())[0].view(np.uint64).reshape(len(stretch), -1)
+    found = []
+    for ahead in range(1, settings.window + 1):
+        distances = np.bitwise_count(sketches[:-ahead] ^ sketches[ahead:]).sum(axis=1)
+        close = np.flatnonzero((distances <= tolerance) & (lanes[:-ahead] == lanes[ahead:]))
+        found.append(np.stack([close, close + ahead]))
     pairs, crowds = np.concatenate(found, axis=1), _matrix(stretch["crowds"])
-    nodes, copies = stretch["node"].to_numpy(), stretch["copies"].to_numpy()
     pairs = pairs[:, (crowds[pairs[0]] != crowds[pairs[1]]).all(axis=1)]
-    low, high = np.where(nodes[pairs[0]] < nodes[pairs[1]], pairs, pairs[::-1])
-    return pa.table([nodes[low], copies[low], nodes[high], copies[high]], list(_PAIR_COLUMNS))
+    low, high = np.sort(stretch["node"].to_numpy()[pairs], axis=0)
+    return pa.table({"stretch": stretch["stretch"].take(pairs[0]), "node": low, "other": high})
+
+
+def _partner_links(rows: pa.Table, settings: Settings) -> pa.Table:
+    """Both directions of each link between a row and its ``partners``, which are among the rows too."""
+    rows = rows.sort_by("node").combine_chunks()
+    nodes, directions = rows["node"].to_numpy(), _directions(rows["embedding"])
+    own = pc.list_parent_indices(rows["partners"]).to_numpy()
+    pairs = np.stack([own, np.searchsorted(nodes, pc.list_flatten(rows["partners"]).to_numpy())])
+    portions = np.array_split(pairs, len(own) // _VECTORS_PER_PRODUCT + 1, axis=1)
+    cosines = np.concatenate([np.einsum("ij,ij->i", *directions[portion]) for portion in portions])
+    linked = pairs[:, cosines >= settings.threshold]
+    ours, theirs = linked.ravel(), linked[::-1].ravel()
+    return pa.table({"node": nodes[ours], "links": rows["copies"].to_numpy()[theirs], "other": nodes[theirs]})
 
 
 def _tile_links(tile: pa.Table, settings: Settings) -> pa.Table:

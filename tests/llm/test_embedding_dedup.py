@@ -51,6 +51,12 @@ def test_a_tight_family_needs_no_tiles(spark, monkeypatch):
     assert ordered(near_vector_components(rows).collect()) == ordered((row, 1999, 0, row == 0) for row in range(2000))
 
 
+@pytest.mark.parametrize("threshold", [0.5, 0.9, 0.98])
+def test_sketches_let_pairs_at_the_threshold_through(threshold):
+    flips = np.random.default_rng(2).binomial(embedding_dedup.SKETCH_BITS, np.arccos(threshold) / np.pi, 50_000)
+    assert flips.max() <= embedding_dedup.sketch_tolerance(threshold) < flips.max() + 12
+
+
 def test_odd_rows_and_columns(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]] * 2
     rows = [
