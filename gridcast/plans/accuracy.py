@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcast.functions import metrics
 from gridcast.functions.calendar import is_weekend
 from gridcast.functions.clock import day_of
 from gridcast.functions.horizons import target_time
+from gridcast.operators.balance import tasks_for
 from gridcast.operators.columns import named
 from gridcast.plans.calendar import with_holidays
 from gridcast.plans.predictions import forecasts, run_rows
@@ -32,20 +33,22 @@ def forecast_pairs(log: DataFrame, load: DataFrame, *more: str) -> DataFrame:
 def with_residuals(log: DataFrame, measured: DataFrame) -> DataFrame:
     """Fill actual minus predicted into every log row, at its own time and at its target time.
 
-    ``measured`` has one ``load_mw`` per area and time.
+    ``measured`` has one ``load_mw`` per area and time. Horizons are whole days, so both actuals lie among the
+    area's readings at the row's own time of day, and a single shuffle of the log finds them.
     """
-    at_own_time = measured.selectExpr(*LOAD_KEYS, "load_mw AS own_actual")
-    at_target = measured.selectExpr("area_id", "datetime AS target_datetime", "load_mw AS target_actual")
-    joined = (
-        log.join(at_own_time, list(LOAD_KEYS), "left")
-        .withColumn("target_datetime", target_time())
-        .join(at_target, ["area_id", "target_datetime"], "left")
-    )
-    residuals = {
-        "residual_mw": F.expr("own_actual - predicted_load_mw"),
-        "target_residual_mw": F.expr("target_actual - predicted_load_mw"),
-    }
-    return joined.withColumns(residuals).drop("own_actual", "target_actual", "target_datetime")
+    time = F.col("datetime")
+    actuals = measured.dropna(subset=list(LOAD_KEYS)).selectExpr(*LOAD_KEYS, "load_mw AS _actual", "true AS _is_actual")
+    both = log.unionByName(actuals, allowMissingColumns=True)
+    place = F.hash("area_id", F.hour(time), F.minute(time))
+    tasks = tasks_for(log.sparkSession, log.count() + measured.count())
+    placed = both.withColumn("_place", F.pmod(place, F.lit(tasks)).cast("int")).repartitionById(tasks, "_place")
+    aimed = placed.withColumn("_target", F.when(F.col("_is_actual"), time).otherwise(target_time()))
+
+    def residual_at(moment: str) -> Column:
+        return F.max("_actual").over(Window.partitionBy("area_id", moment, "_place")) - F.col("predicted_load_mw")
+
+    filled = aimed.withColumns({"residual_mw": residual_at("datetime"), "target_residual_mw": residual_at("_target")})
+    return filled.where("_is_actual IS NULL").drop("_actual", "_is_actual", "_place", "_target")
 
 
 def run_accuracy(log: DataFrame, load: DataFrame) -> DataFrame:
