@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gridcast.functions.clock import day_of, hour_start
 from gridcast.functions.horizons import target_time
 from gridcast.jobs import fact
-from gridcast.operators.balance import matching
+from gridcast.operators.balance import day_filter, matching
 from gridcast.operators.columns import named
 from gridcast.operators.picking import reversed_id
 from gridcast.parallel import side_by_side
@@ -80,7 +80,7 @@ def keep_forecast_errors(
         target_date = day_of(F.col("target_datetime")).alias("target_date")
         new = waiting.append_once(batch, name, batch_id).rows
         days = batch_for(errors, new.select("area_id", target_date).distinct())
-        rows = matching(waiting.read(days.labels).select("*", target_date), days.rows, days.count)
+        rows = day_filter(days.rows)(waiting.read(days.labels), day_of(F.col("target_datetime")))
         forecasts = rows.where("pred_id IS NOT NULL")
         actuals = rows.where("load_id IS NOT NULL")
         replace_groups(errors, days, accuracy.daily_errors(forecasts, actuals))
