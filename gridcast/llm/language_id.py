@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from gridcast.llm.arrays import ranges
 from gridcast.llm.byte_cnn import Network, Shape, train, windows_at
 from gridcast.llm.documents import bytes_of, text_of
+from gridcast.llm.memory import release_unused
 from gridcast.llm.texts import ascii_lower, flat_bytes
 from gridcast.operators.balance import lookup
 from gridcast.operators.columns import named
@@ -129,6 +130,7 @@ def _guess(documents: DataFrame, model: LanguageModel) -> Column:
     def guess(texts: pa.Array) -> pa.Array:
         shares = np.pad(model.shares(texts), ((0, 0), (1, 0)))
         columns = names.take(shares.argmax(axis=1)), pa.array(shares.max(axis=1).clip(0, 1))
+        release_unused()
         return pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
 
     return guess(F.when(_has_letter(documents), bytes_of(documents)).otherwise(F.lit(b"")))

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from gridcast.checkpoints import materialize
 from gridcast.llm.components import components, with_component
 from gridcast.llm.documents import IDENTITY, bytes_of, identity_of, join_findings, kept_rows
+from gridcast.llm.memory import releasing
 from gridcast.llm.prob_minhash import band_keys, shingle_bags, signatures, similarity, similarity_bounds
 from gridcast.llm.texts import slices
 from gridcast.llm.tiles import deal
@@ -56,7 +57,8 @@ def near_copy_classes(documents: DataFrame, settings: Settings = Settings()) ->
     ignored, and no rows give no rows.
     """
     signed = documents.select(*identity_of(documents), bytes_of(documents)).mapInArrow(
-        lambda batches: _signed(batches, settings), "doc_id long, text_hash long, size int, buckets array<long>"
+        releasing(lambda batches: _signed(batches, settings)),
+        "doc_id long, text_hash long, size int, buckets array<long>",
     )
     rows = materialize(signed.withColumns({"sample": F.col("buckets")[0], "row": F.monotonically_increasing_id()}))
     copies = rows.groupBy("text_hash", "sample").agg(F.min("row").alias("node"), F.count("*").alias("copies"))
@@ -93,7 +95,8 @@ def _linked(documents: DataFrame, nodes: DataFrame, settings: Settings) -> DataF
 
     others = shared.where("node != pivot")
     pairs = others.select("node", "pivot").distinct().join(texts, "node").join(texts.toDF("pivot", "other"), "pivot")
-    stars = components(pairs.mapInArrow(lambda batches: _verified(batches, settings), "node long, pivot long"))
+    links = pairs.mapInArrow(releasing(lambda batches: _verified(batches, settings)), "node long, pivot long")
+    stars = components(links)
 
     tiles = _tiles(materialize(with_component(others.where("members > 2").select("bucket", "node", "size"), stars)))
     bridges = tiles.join(texts, "node").groupBy("bucket", "low", "high").applyInArrow(

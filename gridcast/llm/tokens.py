@@ -15,6 +15,7 @@ from pyspark.sql.types import BinaryType, LongType, StructType
 from tokenizers import Tokenizer
 
 from gridcast.llm.arrays import portions
+from gridcast.llm.memory import releasing
 from gridcast.llm.texts import Words, binary_array, bundles, coded, cut_before, flat_bytes, is_space
 
 _BYTES_PER_CALL = 1 << 12
@@ -77,7 +78,7 @@ def with_tokens(
                 yield others
 
     schema = StructType([field for field in rows.schema if field.name != "text"]).add("n_tokens", LongType())
-    return rows.mapInArrow(encoded, schema if id_type is None else schema.add("ids", BinaryType()))
+    return rows.mapInArrow(releasing(encoded), schema if id_type is None else schema.add("ids", BinaryType()))
 
 
 class _Lexicon:
