@@ -7,20 +7,21 @@ word and folds the Viterbi recursion over them. The ids then return to the docum
 
 from __future__ import annotations
 
+import json
+from base64 import b64encode
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.llm import word_blocks
-from gridcast.llm.arrays import offsets_of, portions, ranges, runs_from
+from gridcast.llm.arrays import ranges, runs_from
 from gridcast.llm.documents import identity_of, text_of
 from gridcast.llm.piece_model import POSITION_SHIFT, PieceModel
-from gridcast.llm.texts import SLICE_BYTES, Words, binary_array, cut_before, flat_bytes
+from gridcast.llm.texts import Words, cut_before, flat_bytes
 from gridcast.operators.balance import shuffle_partitions
 
 MAX_WORD_BYTES = 256
@@ -63,13 +64,11 @@ def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
     A null list gives an empty text. Control ids, null ids and ids outside the model spell nothing,
     and bytes that form no character become U+FFFD.
     """
-    surfaces = pa.array([*model.surfaces, b""], pa.binary())
-
-    @F.arrow_udf("binary")
-    def spelled(ids: pa.Array) -> pa.Array:
-        return _spelled(ids, surfaces)
-
-    text = F.make_valid_utf8(spelled(encoded["ids"]).cast("string"))
+    # One literal that Spark parses once. A Python step here would double the workers of a task that also encodes.
+    listed = json.dumps([b64encode(surface).decode() for surface in model.surfaces])
+    surfaces = F.from_json(F.lit(listed), "array<binary>").cast("array<string>")
+    spelled = F.transform(encoded["ids"], lambda number: F.get(surfaces, number.try_cast("int")))
+    text = F.make_valid_utf8(F.concat_ws("", spelled))
     return encoded.withColumn("text", F.regexp_replace(text, r"\A ", "") if model.adds_prefix else text)
 
 
@@ -143,15 +142,3 @@ def _assembled(id_type: np.dtype, block: word_blocks.Block, answers: pa.Table) -
         data, borders = flat_bytes(word_ids.take(codes))
         ids = pa.ListArray.from_arrays(borders[offsets] // id_type.itemsize, data.view(id_type).astype(np.int32))
         yield rows.drop_columns("n_words").append_column("ids", ids)
-
-
-def _spelled(ids: pa.Array, surfaces: pa.Array) -> pa.Array:
-    """Concatenate the surfaces of each list of ids. The last surface is that of unknown ids."""
-    lengths = pc.fill_null(pc.list_value_length(ids), 0).to_numpy()
-
-    def texts(rows: slice) -> pa.Array:
-        numbers = pc.fill_null(ids[rows].flatten(), -1).to_numpy()
-        data, borders = flat_bytes(surfaces.take(np.minimum(numbers.astype(np.uint64), len(surfaces) - 1)))
-        return binary_array(data, borders[offsets_of(lengths[rows])])
-
-    return pa.chunked_array(map(texts, portions(lengths, SLICE_BYTES)), pa.binary()).combine_chunks()

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.llm.arrays import offsets_of, portions
+from gridcast.llm.memory import release_unused, releasing
 from gridcast.llm.texts import CodedTexts, Splitter, bundles, coded
 from gridcast.operators.balance import shuffle_partitions
 
@@ -60,7 +61,7 @@ def pack(rows: DataFrame, split: Splitter) -> DataFrame:
             yield _packed(first + serial, *coded(bundle, split))
 
     in_order = rows.sortWithinPartitions(F.xxhash64(*rows.columns))
-    return in_order.mapInArrow(packed, "block long, rows binary, vocabulary binary, codes array<binary>")
+    return in_order.mapInArrow(releasing(packed), "block long, rows binary, vocabulary binary, codes array<binary>")
 
 
 def placed(rows: DataFrame) -> DataFrame:
@@ -72,7 +73,7 @@ def map_blocks(blocks: DataFrame, rows_of: Callable[[Block], pa.RecordBatch], sc
     def mapped(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (rows_of(_unpacked(batch, row)) for batch in batches for row in range(len(batch)))
 
-    return blocks.mapInArrow(mapped, schema)
+    return blocks.mapInArrow(releasing(mapped), schema)
 
 
 def questions(blocks: DataFrame) -> DataFrame:
@@ -96,7 +97,10 @@ def with_answers(
         block, found = _unpacked(packed, 0), found.sort_by("slot")
         if not np.array_equal(found["slot"].to_numpy(), block.slots):
             raise ValueError("a block's words don't have one answer each; did the input change while it was read?")
-        return pa.Table.from_batches(list(rows_of(block, found)))
+        rows = pa.Table.from_batches(list(rows_of(block, found)))
+        del block, found
+        release_unused()
+        return rows
 
     addressed = placed(answers.withColumn("block", F.shiftright("slot", _CODE_BITS)))
     return blocks.groupBy("block").cogroup(addressed.groupBy("block")).applyInArrow(answered, schema)

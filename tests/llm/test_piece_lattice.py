@@ -97,6 +97,14 @@ def test_decoding_skips_ids_that_spell_nothing(spark, model):
     assert [row.text for row in decoded.orderBy("n").collect()] == ["", "the the", "the�"]
 
 
+def test_decoding_needs_no_python_worker_and_parses_its_pieces_once(spark, model):
+    ids = [*range(len(model.surfaces)), 1 << 40]
+    decoded = decode(spark.createDataFrame([(ids,)], "ids array<long>"), model)
+    plan = decoded._jdf.queryExecution().executedPlan().toString()
+    assert "EvalPython" not in plan and "from_json" not in plan
+    assert decoded.first().text == b"".join(model.surfaces).decode(errors="replace")
+
+
 def test_a_lossy_model_is_refused(path, tmp_path):
     with pytest.raises(ValueError, match="lossless"):
         PieceModel.load(altered(path, tmp_path, TRIMMING_SPACES))
