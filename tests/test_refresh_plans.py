@@ -30,3 +30,11 @@ def test_more_days_than_can_be_broadcast_one_by_one_are_still_filtered_in_the_sc
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plans = "".join(plans_run_by(spark, lambda *_: fact.refresh(warehouse), None))
     assert set(re.findall(r"(\w+Join) .*LeftSemi", plans)) == {"BroadcastHashJoin"}
+
+
+def test_a_first_build_derives_its_columns_after_its_last_shuffle(spark, warehouse_with):
+    load, weather = daily_cycle(1, START, 48), weather_cycle(7, START, 48)
+    warehouse = warehouse_with(stg_load=load, stg_weather=weather, grid_areas=[(1, "a", 7, "UTC")])
+    (write,) = (plan for plan in plans_run_by(spark, lambda *_: fact.build(warehouse), None) if "WriteFiles" in plan)
+    after, _, before = write.partition("REBALANCE_PARTITIONS_BY_COL")
+    assert "AS windchill" in after and before and "windchill" not in before
