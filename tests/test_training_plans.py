@@ -1,6 +1,6 @@
 """Training stores and moves no more of its rows than it reads."""
 
-from gridcast.jobs import nightly
+from gridcast.jobs import nightly, training
 from tests.builders import daily_cycle, t
 from tests.test_plans import plans_run_by
 
@@ -11,3 +11,9 @@ def test_standardizing_shifts_only_lags_and_targets(spark, warehouse_with):
     warehouse = warehouse_with(stg_load=daily_cycle(1, START, 200))
     plans = "".join(plans_run_by(spark, lambda *_: nightly.predictor_rows(warehouse, NOW, ["H1"], 100), None))
     assert "target_H1" in plans and "target_time" not in plans and "week_before_target" not in plans
+
+
+def test_training_and_scoring_leave_out_the_shifts_of_the_baselines(spark, warehouse_with):
+    warehouse, options = warehouse_with(stg_load=daily_cycle(1, START, 200)), training.TrainingOptions(min_readings=100)
+    plans = "".join(plans_run_by(spark, lambda *_: training.examples(warehouse, NOW, options), None))
+    assert "target_time_H1" in plans and "week_before_target" not in plans
