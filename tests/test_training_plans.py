@@ -1,6 +1,7 @@
 """Training stores and moves no more of its rows than it reads."""
 
 from gridcast.jobs import nightly, training
+from gridcast.models.catalog import BOOSTING
 from tests.builders import daily_cycle, t
 from tests.test_plans import plans_run_by
 
@@ -17,3 +18,9 @@ def test_training_and_scoring_leave_out_the_shifts_of_the_baselines(spark, wareh
     warehouse, options = warehouse_with(stg_load=daily_cycle(1, START, 200)), training.TrainingOptions(min_readings=100)
     plans = "".join(plans_run_by(spark, lambda *_: training.examples(warehouse, NOW, options), None))
     assert "target_time_H1" in plans and "week_before_target" not in plans
+
+
+def test_a_session_remembers_only_a_small_part_of_the_levels_of_a_long_series(spark):
+    histories = ("spark.sql.ui.retainedExecutions", "spark.ui.retainedJobs", "spark.ui.retainedStages")
+    longest = max(int(spark.sparkContext.getConf().get(name, "1000")) for name in histories)
+    assert longest < BOOSTING.trees * BOOSTING.max_depth / 10
